@@ -17,7 +17,6 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import ArrowUDFType
 
 # The code travels with its tasks, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -53,23 +52,25 @@ def decode_frames(frames: Column, schemas: Mapping[int, Record], wanted: Sequenc
     """
     ddl = ", ".join(["status string, schema_id bigint", *(f"v{i} {kind}" for i, (_, kind) in enumerate(wanted))])
 
-    def decode(batch):
+    def decode(batch: pa.Array) -> pa.Array:
         return decode_batch(batch, schemas, wanted)
 
-    as_bytes = F.arrow_udf(decode, ddl.replace(" string", " binary"), ArrowUDFType.SCALAR)
+    as_bytes = F.arrow_udf(decode, ddl.replace(" string", " binary"))
     return as_bytes(frames).cast(f"struct<{ddl}>")
 
 
-def encode_frames(schema_id: Column, rows: Column, schemas: Mapping[int, Record]) -> Column:
-    """The frame of each struct in `rows` under its `schema_id`, with fields taken by name.
+def encode_frames(schema_id: Column, values: Mapping[str, Column], schemas: Mapping[int, Record]) -> Column:
+    """Each row's frame under its `schema_id`, with the fields taken from `values` by name.
 
     It is null if the id is not in `schemas`, a required field is null, or a value does not fit its field.
     """
+    names = list(values)
 
-    def encode(ids, batch):
-        return encode_batch(ids, batch, schemas)
+    # Separate columns reach Python several times faster than one struct of them.
+    def encode(ids: pa.Array, *columns: pa.Array) -> pa.Array:
+        return encode_batch(ids, dict(zip(names, columns, strict=True)), schemas)
 
-    return F.arrow_udf(encode, "binary", ArrowUDFType.SCALAR)(schema_id, rows)
+    return F.arrow_udf(encode, "binary")(schema_id, *values.values())
 
 
 class _Cursors:
@@ -198,16 +199,15 @@ def _encode_field(values: pa.Array, field: AvroField) -> pa.Array:
     return pc.if_else(values.is_valid(), pc.binary_join_element_wise(value_tag, encoded, b""), null_tag)
 
 
-def encode_batch(schema_ids: pa.Array, rows: pa.StructArray, schemas: Mapping[int, Record]) -> pa.Array:
+def encode_batch(schema_ids: pa.Array, columns: Mapping[str, pa.Array], schemas: Mapping[int, Record]) -> pa.Array:
     """What `encode_frames` does to one Arrow batch."""
     ids = schema_ids.fill_null(-1).to_numpy()
-    columns = dict(zip(rows.type.names, rows.flatten(), strict=True))
-    pieces, source, encoded = [pa.nulls(1, pa.binary())], np.zeros(len(rows), np.int64), 1
+    pieces, source, encoded = [pa.nulls(1, pa.binary())], np.zeros(len(ids), np.int64), 1
     for schema_id in schemas.keys() & np.unique(ids).tolist():
         chosen = np.flatnonzero(ids == schema_id)
         header = pa.repeat(schema_id.to_bytes(HEADER_BYTES, "big"), len(chosen))
         fields = [
-            _encode_field(columns.get(field.name, pa.nulls(len(rows))).take(chosen), field)
+            _encode_field(columns.get(field.name, pa.nulls(len(ids))).take(chosen), field)
             for field in schemas[schema_id]
         ]
         pieces.append(pc.binary_join_element_wise(header, *fields, b""))

@@ -19,15 +19,14 @@ _DECIMAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
 
 def split_cells(line: Column) -> Column:
-    """A line's cells with their quotes still on, or null if its quoting is broken."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), quoted)
+    """The texts of a line's cells, or null if its quoting is broken."""
+    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), F.transform(as_written, _unquote))
 
 
-def unquote(cell: Column) -> Column:
-    """The text of a cell from `split_cells`; null if it is empty."""
+def _unquote(cell: Column) -> Column:
     inside = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.isin("", '""'), None).when(cell.startswith('"'), inside).otherwise(cell)
+    return F.when(cell.startswith('"'), inside).otherwise(cell)
 
 
 def convert(text: Column, kind: str) -> Column:

@@ -116,13 +116,14 @@ def encode_changes(addressed: DataFrame, registry: Registry, tables: Sequence[Ta
         return first_match(ids).cast("bigint")
 
     has_value = F.col("op").isNotNull()
-    key = F.struct(*[F.col("row_key").alias(name) for name in sorted({table.key for table in tables})])
-    return addressed.withColumns(
-        {
-            "msg_key": avro.encode_frames(schema_id("key"), key, registry.schemas),
-            "msg_value": avro.encode_frames(F.when(has_value, schema_id("value")), F.col("row_after"), registry.schemas),
-        }
-    ).withColumn("is_encoded", F.col("msg_key").isNotNull() & (F.col("msg_value").isNotNull() | ~has_value))
+    key = {table.key: F.col("row_key") for table in tables}
+    row = {name: F.col("row_after")[name] for name in addressed.schema["row_after"].dataType.names}
+    frames = {
+        "msg_key": avro.encode_frames(schema_id("key"), key, registry.schemas),
+        "msg_value": avro.encode_frames(F.when(has_value, schema_id("value")), row, registry.schemas),
+    }
+    is_encoded = F.col("msg_key").isNotNull() & (F.col("msg_value").isNotNull() | ~has_value)
+    return addressed.withColumns(frames).withColumn("is_encoded", is_encoded)
 
 
 def publish_changes(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemill.functions.csv_cells import convert
 from tidemill.functions.logic import any_of, first_match
 from tidemill.operators.records import RECORD, belongs_to, has_column, row_key
-from tidemill.runtime import union_all
+from tidemill.runtime import materialize, union_all
 from tidemill.schema import TABLES, Table, column_types
 
 PER_LOAD = ("load_id",)
@@ -93,6 +93,7 @@ def duplicate_keys(
     records: DataFrame, stored: Mapping[str, DataFrame], tables: Sequence[Table] = TABLES
 ) -> DataFrame:
     """Each record whose primary key repeats in its file or is stored, with `copies` and `is_stored`."""
+    records = materialize(records.select(*RECORD, *[table.key for table in tables]), "keys")
     keyed = records.withColumn("row_key", row_key(tables))
     return keyed.join(key_clashes(records, stored, tables), ["row_key", "table_name", *PER_LOAD]).select(
         *RECORD, "row_key", "copies", F.col("stored_key").isNotNull().alias("is_stored")

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions.logic import differing_fields, first_match
+from tidemill.functions.logic import any_of, differing_fields, evaluated_once, first_match
 from tidemill.functions.money import HALF_CENT
 from tidemill.operators.changes import flat_changes, is_delete, row_changes
 from tidemill.operators.ordering import Sequences
-from tidemill.schema import ORDER_ITEMS, PRODUCTS, TABLES, Table
+from tidemill.schema import ORDER_ITEMS, PRODUCTS, TABLES, Table, column_types
 
 
 def version_history(events: DataFrame, table: Table) -> DataFrame:
@@ -67,9 +67,10 @@ def sequence_findings(events: DataFrame, tables: Sequence[Table] = TABLES) -> Da
     The findings are missing_create, missing_delete and before_mismatch. Snapshot reads are exempt.
     """
     is_create, old_row = F.col("op") == "c", F.col("row_before")
-    old_row_differs = first_match(
-        (_is_of(table), differing_fields(F.col("previous.row_after"), old_row, table.columns) != "")
-        for table in tables
+    old_row_differs = any_of(
+        ~old_row[name].eqNullSafe(F.col("previous.row_after")[name])
+        & F.col("source_table").isin([table.name for table in tables if name in table.columns])
+        for name in column_types(tables)
     )
     finding = (
         F.when(is_create, F.when(_was_live(), "missing_delete"))
@@ -84,7 +85,7 @@ def sequence_findings(events: DataFrame, tables: Sequence[Table] = TABLES) -> Da
             F.col("source_table").alias("table_name"),
             "row_key",
             "op",
-            finding.alias("finding"),
+            evaluated_once(finding).alias("finding"),
             F.col("previous.change_seq").alias("previous_seq"),
         )
         .where(F.col("finding").isNotNull())

@@ -10,12 +10,9 @@ from tidemill.runtime import union_all
 MAX_BROADCAST_ROWS = 200_000
 
 
-def broadcast_if_few(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Marks a side of fixed-width rows for broadcast after counting them; more are left to a shuffle.
-
-    This is for a few rows filtered out of a large table, whose size Spark cannot estimate.
-    """
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Marks a side of at most `count` narrow, fixed-width rows for broadcast, unless they are too many."""
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
 
 
 def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:

@@ -15,9 +15,10 @@ from tidemill.functions.logic import any_of, first_match
 from tidemill.operators.constraints import is_too_long, key_clashes, lacks_value, missing_parents, value_clashes
 from tidemill.operators.merge import latest_per_key, upsert
 from tidemill.operators.records import FILE, RECORD, belongs_to, row_key, typed_records
-from tidemill.runtime import materialize, small_frame, union_all
+from tidemill.runtime import concurrently, materialize, small_frame, union_all
 from tidemill.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES, TABLES_BY_NAME, Table
-from tidemill.sources.csv_files import read_delivery
+from tidemill.sources.csv_files import LINE_SCHEMA, read_delivery
+from tidemill.sources.jdbc import Database
 from tidemill.sources.lake import Lake
 
 QUARANTINE = "quarantine"
@@ -31,18 +32,30 @@ _LOADED_COLUMNS = {table.name: [*table.columns, "load_id", "line_no"] for table
 _QUARANTINE_COLUMNS = [*RECORD, "row_key", "verdict", "line_text"]
 
 
-def load_folder(folder: str, target: Lake, load_id: int, quarantine: bool = False) -> DataFrame:
-    """Loads `<folder>/<table>.csv` into `target`, checked against its other loads, and reports on it."""
-    stored = {
-        table.name: (
-            target.read(table.name).where(F.col("load_id") != load_id)
-            if target.table(table.name).exists()
-            else small_frame(target.spark, [], table.ddl)
-        )
-        for table in TABLES
-    }
-    load = load_with_quarantine if quarantine else load_validated
-    return load(materialize(read_delivery(target.spark, folder, load_id), "lines"), stored, target)
+def load_folder(
+    folder: str, target: Lake, load_id: int, quarantine: bool = False, database: Database | None = None
+) -> DataFrame:
+    """Loads `<folder>/<table>.csv` into `target`, checked against its other loads, and reports on it.
+
+    With a `database`, its rows are the ones to check against, and the loaded rows go there as well.
+    """
+    # The blank line is no record, but gets the load into the report even if it has no files at all.
+    blank = small_frame(target.spark, [(load_id, CUSTOMERS.name, 0, "")], LINE_SCHEMA)
+    lines = materialize(read_delivery(target.spark, folder, load_id).unionByName(blank), "lines")
+    target.create(typed_records(blank), _LOADED_COLUMNS)
+
+    def of_this_load(table: Table) -> DataFrame:
+        return target.read(table.name).where(F.col("load_id") == load_id)
+
+    if database:
+        database.create_missing()
+        stored = {t.name: database.scan(t).join(of_this_load(t), t.key, "left_anti") for t in TABLES}
+    else:
+        stored = {name: target.read(name).where(F.col("load_id") != load_id) for name in TABLES_BY_NAME}
+    report = (load_with_quarantine if quarantine else load_validated)(lines, stored, target)
+    if database:
+        database.load({table.name: of_this_load(table) for table in TABLES})
+    return report
 
 
 def load_validated(lines: DataFrame, stored: Mapping[str, DataFrame], target: Lake) -> DataFrame:
@@ -65,7 +78,7 @@ def load_with_quarantine(lines: DataFrame, stored: Mapping[str, DataFrame], targ
     too_long, duplicate_key, duplicate_<unique column> and orphan, or else loaded.
     """
     records = materialize(typed_records(lines).withColumn("row_key", row_key()), "records")
-    judged = _refuse_orphans(materialize(_refuse_faulty(records, stored), "verdicts"), stored)
+    judged = _refuse_orphans(_refuse_faulty(records, stored), stored)
     destination = F.when(F.col("verdict").isNull(), F.col("table_name")).otherwise(QUARANTINE)
     _append_new(judged, destination, {**_LOADED_COLUMNS, QUARANTINE: _QUARANTINE_COLUMNS}, target)
     return verdicts(target)
@@ -144,8 +157,9 @@ def _refuse_faulty(records: DataFrame, stored: Mapping[str, DataFrame]) -> DataF
         values = value_clashes(records, stored[table.name], table, column, scope=())
         clashes[f"duplicate_{column}"] = values.select(column, F.lit(table.name).alias("table_name"))
 
+    # Clashes are usually few. Written out, they have a known size, and spare the records a shuffle if so.
     flagged = records
-    for verdict, values in clashes.items():
+    for verdict, values in zip(clashes, concurrently(records.sparkSession, materialize, clashes.values()), strict=True):
         flagged = flagged.join(values.withColumn(verdict, F.lit(True)), values.columns, "left")
     cases = [
         (F.col("is_malformed"), "malformed"),

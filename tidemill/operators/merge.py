@@ -83,11 +83,11 @@ def stage_merge(
 ) -> Merge:
     """Rewrites only the partitions that `rows` fall in. `combine` reduces old and new rows together.
 
-    `rows` are read twice if the table exists, so cache them if they are costly.
+    `rows` are read twice unless the table is empty, so cache them if they are costly.
     """
     version = target.version()
     touched = version.parts_for(rows, partition)
-    before = target.scan(version, touched) if version.number else rows.limit(0)
+    before = target.scan(version, touched)
     return Merge(target, target.stage_partitions(combine(before.unionByName(rows)), partition), touched, before)
 
 

@@ -36,10 +36,11 @@ _WHOLE = -1.0
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows ordered within `keys` by the integer column `order`. Neither may be null.
+    """Rows ordered within `keys` by the integer column `order`, which must not be null.
 
     The `with_*` methods add one column per keyword argument, and `rows` holds the result.
-    Except for `with_max_before`, they need `order` to be unique within a key.
+    Except for `with_max_before`, they need `order` to be unique within a key. Rows with a null key
+    are kept, but as in a join they cannot rely on seeing each other.
     """
 
     rows: DataFrame

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions.csv_cells import convert, split_cells, unquote
+from tidemill.functions.csv_cells import convert, split_cells
 from tidemill.functions.logic import evaluated_once, first_match
 from tidemill.operators.joins import broadcast_if_few
 from tidemill.schema import TABLES, Table, column_types
@@ -42,32 +42,24 @@ def text_records(lines: DataFrame, tables: Sequence[Table] = TABLES) -> DataFram
     their cell counts differ. Its cells are then null, like those that are empty or not in the header.
     """
     columns = column_types(tables)
-    lines = lines.where(belongs_to(*tables))
+    split = lines.where(belongs_to(*tables)).withColumn("_cells", evaluated_once(split_cells(F.col("line_text"))))
     is_header, cells = F.col("line_no") == 1, F.col("_cells")
 
-    places = [F.when(has_column(name, tables), F.array_position(cells, name) - 1).cast("int") for name in columns]
-    headers = (
-        lines.where(is_header)
-        .withColumn("_cells", F.transform(split_cells(F.col("line_text")), unquote))
-        .select(*FILE, F.array_size(cells).alias("_width"), F.array(*places).alias("_places"))
+    places = {name: F.when(has_column(name, tables), F.array_position(cells, name) - 1) for name in columns}
+    headers = split.where(is_header).select(
+        *FILE, F.array_size(cells).alias("_width"), *[place.cast("int").alias(name) for name, place in places.items()]
     )
-
-    is_malformed = ~F.coalesce(F.array_size(cells) == F.col("_width"), F.lit(False))
+    is_sound = F.array_size(cells) == F.col("_width")
     return (
-        lines.where(~is_header & (F.col("line_text") != ""))
-        .join(broadcast_if_few(headers), list(FILE), "left")
-        .withColumn("_cells", evaluated_once(split_cells(F.col("line_text"))))
-        .withColumn("is_malformed", is_malformed)
+        split.where(~is_header & (F.col("line_text") != ""))
+        .join(broadcast_if_few(headers, lines.where(is_header).count()), list(FILE), "left")
+        .withColumns({"is_malformed": ~F.coalesce(is_sound, F.lit(False)), "_cells": F.when(is_sound, cells)})
         .select(
             *RECORD,
             "line_text",
             "is_malformed",
-            *[
-                F.when(~F.col("is_malformed"), F.get(cells, F.col("_places")[i])).alias(name)
-                for i, name in enumerate(columns)
-            ],
+            *[F.nullif(F.get(cells, F.col(name)), F.lit("")).alias(name) for name in columns],
         )
-        .withColumns({name: unquote(F.col(name)) for name in columns})
     )
 
 

@@ -221,6 +221,11 @@ class Lake:
     def table_names(self) -> list[str]:
         return [name for name in self.files.names(self.root) if self.table(name).exists()]
 
+    def create(self, like: DataFrame, tables: Mapping[str, Sequence[str]]) -> None:
+        """Makes those of `tables` that are missing, empty and with the named columns of `like`."""
+        for name, columns in tables.items():
+            self.table(name).create(_project(like.schema, columns))
+
     def append(self, frames: Mapping[str, DataFrame]) -> None:
         """Adds rows to several tables."""
         for table, staged in self._stage(frames):
@@ -257,7 +262,7 @@ class Lake:
         if not all(route.isdigit() for route in written):
             raise ValueError(f"Some rows have a destination other than {', '.join(tables)}.")
         for route, name in enumerate(pending):
-            table, schema = self.table(name), StructType([rows.schema[column] for column in tables[name]])
+            table, schema = self.table(name), _project(rows.schema, tables[name])
             table.commit(table._stage_written(written.get(str(route)), schema, batch), batch)
         self.files.remove(folder)
 
@@ -266,6 +271,10 @@ class Lake:
         return zip(map(self.table, frames), staged, strict=True)
 
 
+def _project(schema: StructType, columns: Sequence[str]) -> StructType:
+    return StructType([schema[name] for name in columns])
+
+
 def _part_name(partition: Column) -> Column:
     return F.coalesce(partition.cast("string"), F.lit("none"))
 

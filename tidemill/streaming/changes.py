@@ -31,13 +31,14 @@ _NET_METRICS_ORDERS = "net_order_metrics_orders"
 
 def start_mirror(events: DataFrame, table: Table, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Merges each batch of a table's changes into a copy of it, which `read_mirror` reads."""
-    mirror = lake.table(_mirror_name(table))
+    changes, mirror = flat_changes(events, table).drop("commit_time"), lake.table(_mirror_name(table))
+    mirror.create(changes.schema)
 
-    def merge(changes: DataFrame, batch: Batch) -> None:
+    def merge(rows: DataFrame, batch: Batch) -> None:
         if not mirror.version().has(batch):
-            _merge_changes(mirror, changes, table).commit(batch)
+            _merge_changes(mirror, rows, table).commit(batch)
 
-    return start_flow(flat_changes(events, table).drop("commit_time"), lake, _mirror_name(table), merge, every=every)
+    return start_flow(changes, lake, _mirror_name(table), merge, every=every)
 
 
 def read_mirror(lake: Lake, table: Table) -> DataFrame:
@@ -63,17 +64,19 @@ def start_net_metrics(events: DataFrame, lake: Lake, every: str | None = None) -
     Each batch takes back what the orders it rewrites had added, and adds what they have become.
     Cents make that exact, however often an order is amended.
     """
+    changes = flat_changes(events, METRIC_INPUT).drop("commit_time")
     metrics, orders = lake.table(NET_METRICS), lake.table(_NET_METRICS_ORDERS)
+    metrics.create(_contributions(changes, 1).schema)
+    orders.create(changes.schema)
 
-    def update(changes: DataFrame, batch: Batch) -> None:
+    def update(rows: DataFrame, batch: Batch) -> None:
         if orders.version().has(batch):
             return
-        merge = _merge_changes(orders, changes, METRIC_INPUT)
+        merge = _merge_changes(orders, rows, METRIC_INPUT)
         old = metrics.version()
         if not old.has(batch):
-            terms = [_contributions(merge.after, 1), _contributions(merge.before, -1)]
             totals = (
-                union_all([*terms, metrics.scan(old)] if old.number else terms)
+                union_all([metrics.scan(old), _contributions(merge.before, -1), _contributions(merge.after, 1)])
                 .groupBy("window")
                 .agg(F.sum("order_count").alias("order_count"), F.sum("sales_cents").alias("sales_cents"))
             )
@@ -81,7 +84,7 @@ def start_net_metrics(events: DataFrame, lake: Lake, every: str | None = None) -
         # The orders go last: after a crash in between, the replay still finds what they were before.
         merge.commit(batch)
 
-    return start_flow(flat_changes(events, METRIC_INPUT).drop("commit_time"), lake, NET_METRICS, update, every=every)
+    return start_flow(changes, lake, NET_METRICS, update, every=every)
 
 
 def _mirror_name(table: Table) -> str:

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -72,7 +72,8 @@ class LakeSink:
     every: str | None = None
 
     def start(self, rows: DataFrame, name: str, mode: str = APPEND) -> StreamingQuery:
-        table = self.lake.table(name)
+        def stored(batch_rows: DataFrame, number: int) -> DataFrame:
+            return batch_rows.select("*", _batch_no(number)) if mode == UPDATE else batch_rows
 
         def write(batch_rows: DataFrame, batch: Batch) -> None:
             if mode == COMPLETE:
@@ -80,13 +81,11 @@ class LakeSink:
             elif table.version().has(batch):
                 # The rows are stored already, but computing them is what commits the stream's state.
                 batch_rows.write.format("noop").mode("append").save()
-            elif mode == UPDATE:
-                table.append(batch_rows.withColumn("batch_no", F.lit(batch.number).cast("bigint")), batch)
             else:
-                table.append(batch_rows, batch)
+                table.append(stored(batch_rows, batch.number), batch)
 
-        if mode != UPDATE:
-            table.create(rows.schema)
+        table = self.lake.table(name)
+        table.create(stored(rows, 0).schema)
         return start_flow(rows, self.lake, name, write, mode, self.every)
 
 
@@ -119,20 +118,18 @@ class PreviewSink:
     every: str | None = None
 
     def start(self, rows: DataFrame, name: str, mode: str = APPEND) -> StreamingQuery:
-        table = self.lake.table(f"preview_{name}")
+        def rendered(batch_rows: DataFrame, number: int) -> DataFrame:
+            origin = F.lit(name).alias("table_name"), F.lit(mode).alias("output_mode"), _batch_no(number)
+            return batch_rows.select(*origin, json_fields.render("*").alias("row_json"))
 
         def write(batch_rows: DataFrame, batch: Batch) -> None:
-            rendered = batch_rows.select(
-                F.lit(name).alias("table_name"),
-                F.lit(mode).alias("output_mode"),
-                F.lit(batch.number).cast("bigint").alias("batch_no"),
-                json_fields.render("*").alias("row_json"),
-            )
-            staged = table.stage(rendered, batch)
+            staged = table.stage(rendered(batch_rows, batch.number), batch)
             table.commit(staged, batch)
             lines = [f"  {row.row_json}" for row in preview(table.scan(staged)).collect()]
             self.show("\n".join([f"{name}, batch {batch.number}", *lines]))
 
+        table = self.lake.table(f"preview_{name}")
+        table.create(rendered(rows, 0).schema)
         return start_flow(rows, self.lake, f"preview_{name}", write, mode, self.every)
 
     def read(self, name: str) -> DataFrame:
@@ -140,6 +137,10 @@ class PreviewSink:
         return self.lake.read(f"preview_{name}")
 
 
+def _batch_no(number: int) -> Column:
+    return F.lit(number).cast("bigint").alias("batch_no")
+
+
 def _start(writer: DataStreamWriter, checkpoint: str, mode: str, every: str | None) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.queryName(checkpoint).outputMode(mode).trigger(**trigger).start(checkpointLocation=checkpoint)

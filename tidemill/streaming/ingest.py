@@ -74,6 +74,7 @@ def start_avro_ingest(
     destination = first_match([(is_bad(), BAD_FRAMES), *[(F.col("topic") == t.topic, t.name) for t in tables]])
     columns = {table.name: [*POSITION, *table.columns] for table in tables}
     columns[BAD_FRAMES] = [*MESSAGE_COLUMNS, "status"]
+    lake.create(decoded, columns)
 
     def write(rows: DataFrame, batch: Batch) -> None:
         lake.append_routed(rows, destination, columns, batch)

@@ -67,6 +67,7 @@ def start_throughput(messages: DataFrame, lake: Lake, every: str | None = None)
     state store that would grow for ever and be written out whole after every batch.
     """
     table = lake.table(TOPIC_THROUGHPUT)
+    table.create(throughput(messages).schema)
 
     def add(rows: DataFrame, batch: Batch) -> None:
         if not table.version().has(batch):

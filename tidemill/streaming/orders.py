@@ -31,6 +31,7 @@ def start_pricing(lines: DataFrame, products: DataFrame, lake: Lake, every: str
     """Appends cart lines to `PRICED_LINES`, or to `UNPRICED_LINES` if their product is not known."""
     destination = F.when(F.col("price").isNull(), UNPRICED_LINES).otherwise(PRICED_LINES)
     columns = {PRICED_LINES: [*lines.columns, "price", "line_amount"], UNPRICED_LINES: lines.columns}
+    lake.create(price_lines(lines, products), columns)
 
     def write(rows: DataFrame, batch: Batch) -> None:
         lake.append_routed(price_lines(rows, products), destination, columns, batch)
@@ -51,6 +52,7 @@ def start_order_lines(
     items = _timed_messages(topics, ORDER_ITEMS, "item").withColumnsRenamed({"id": "item_id", "price": "unit_price"})
     sides = {_SEEN_ORDERS: orders.columns, _SEEN_ITEMS: items.columns}
     reach = within // timedelta(microseconds=1)
+    lake.create(union_all([orders, items]), {ORDER_LINES: _PAIR_COLUMNS})
 
     def earlier(side: str, time: str, batch: Batch, arrived: DataFrame, arrived_time: str) -> DataFrame:
         parts = lake.table(side).version().parts.keys() - {batch.part}
