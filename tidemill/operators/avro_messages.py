@@ -133,14 +133,14 @@ def publish_changes(
 
     Each file holds a sorted run of offsets, so a partition with a hot key is spread over many tasks.
     """
-    log_order = ("source_table", *POSITION)
-    in_order = address_changes(events, tables).repartitionByRange(*log_order).sortWithinPartitions(*log_order)
+    segments = address_changes(events, tables).repartitionByRange("source_table", *POSITION)
     lake.append_routed(
-        encode_changes(in_order, registry, tables),
+        encode_changes(segments, registry, tables),
         F.when(F.col("is_encoded"), F.col("topic")).otherwise(UNENCODABLE),
         {
             **{table.topic: MESSAGE_COLUMNS for table in tables},
             UNENCODABLE: ("change_seq", "topic", "row_key", "op", "row_after"),
         },
         batch,
+        sort_by=POSITION,
     )

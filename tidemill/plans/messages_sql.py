@@ -76,13 +76,14 @@ def _orphans(table: Table) -> str:
 ORPHANS = for_each(_orphans, [ORDERS, ORDER_ITEMS])
 
 LATENESS_BY_DAY = f"""
+WITH dated AS (SELECT * FROM {decoded(ORDERS)} WHERE order_date IS NOT NULL), instants AS (
+    SELECT msg_time, max(max(order_date)) OVER earlier AS latest_before
+    FROM dated GROUP BY msg_time
+    WINDOW earlier AS (ORDER BY msg_time ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
 SELECT order_date, count(*) AS message_count, count(*) FILTER (delay >= 2) AS late_count,
        coalesce(sum(total_amount) FILTER (delay >= 2), 0) AS late_sales, max(delay)::INT AS max_delay_days
-FROM (
-    SELECT *, greatest(0, max(order_date) OVER earlier - order_date) AS delay
-    FROM {decoded(ORDERS)} WHERE order_date IS NOT NULL
-    WINDOW earlier AS (ORDER BY epoch_us(msg_time) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-)
+FROM (SELECT *, greatest(0, latest_before - order_date) AS delay FROM dated JOIN instants USING (msg_time))
 GROUP BY order_date
 """
 

@@ -237,7 +237,12 @@ class Lake:
             table.commit(staged, drop=table.version().parts)
 
     def append_routed(
-        self, rows: DataFrame, destination: Column, tables: Mapping[str, Sequence[str]], batch: Batch | None = None
+        self,
+        rows: DataFrame,
+        destination: Column,
+        tables: Mapping[str, Sequence[str]],
+        batch: Batch | None = None,
+        sort_by: Sequence[str] = (),
     ) -> None:
         """Appends each row to the table that `destination` names, in a single pass over `rows`.
 
@@ -257,7 +262,8 @@ class Lake:
             return F.when(F.col(_PART).isin(routes), F.col(column)).alias(column)
 
         folder = f"{self.root}/staging/{uuid4().hex}"
-        routed.select(_PART, *map(if_wanted, columns)).write.parquet(folder, partitionBy=_PART)
+        laid_out = routed.select(_PART, *map(if_wanted, columns)).sortWithinPartitions(_PART, *sort_by)
+        laid_out.write.parquet(folder, partitionBy=_PART)
         written = {route: f"{folder}/{leaf}" for route, leaf in _partition_folders(self.files, folder).items()}
         if not all(route.isdigit() for route in written):
             raise ValueError(f"Some rows have a destination other than {', '.join(tables)}.")
