@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, settings
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import Inbox
-from tidemill.operators.ordering import MIN_SLICE_ROWS
+from tidemill.operators.hot_keys import MIN_SLICE_ROWS
 from tidemill.runtime import CHECKPOINT_DIR
 from tidemill.session import SHUFFLE_PARTITIONS, build_session, overriding
 from tidemill.sources.lake import Lake, LakeTable
@@ -22,13 +22,10 @@ def spark(tmp_path_factory):
     """A session that is far from UTC, since no result may depend on the time zone."""
     session = build_session(
         "local[*]",
-        {
-            SHUFFLE_PARTITIONS: "8",
-            CHECKPOINT_DIR: str(tmp_path_factory.mktemp("scratch")),
-            "spark.driver.memory": "4g",
-            "spark.sql.session.timeZone": "America/Los_Angeles",
-        },
+        {SHUFFLE_PARTITIONS: "8", "spark.driver.memory": "4g", "spark.sql.session.timeZone": "America/Los_Angeles"},
     )
+    if not session.conf.get(CHECKPOINT_DIR, None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("scratch")))
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

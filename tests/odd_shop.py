@@ -15,6 +15,7 @@ from tidemill.schema import TABLES, Field, Table
 
 KEYS = [-5, 0, *range(1, 30), 2**40]
 _TEXTS = ["", " ", "Ann", "ann ", 'say "hi", \\', "Жé😀", "null"]
+_NAMES = [*_TEXTS, "😀" * 100, "x" * 101]
 _AMOUNTS = [0.0, -3.5, 0.125, 1.005, 2.675, 19.99, 0.1 + 0.2, 1e6]
 _BROKEN_VALUES = [b"", b"  ", b"[]", b"null", b"7", b'{"id":1,', b"\xff\xfe", b'{"payload":{"id":1}}', b"{}"]
 _BROKEN_CELLS = ["", "x", "2.5", " 7 ", "+007", "1e400", "NaN", "2024-2-30", "2024-1-5", "9" * 20, "a" * 101, '"', '""']
@@ -25,7 +26,7 @@ def write_odd_shop(inbox: Inbox, seed: int) -> None:
     for table in TABLES:
         inbox.deliver(f"db_{table.name}", shop.stored_rows(table))
     requests = {
-        "signup_requests": lambda: (shop.maybe(shop.choice([*_TEXTS, "😀" * 100, "x" * 101])), shop.maybe(shop.email())),
+        "signup_requests": lambda: (shop.maybe(shop.choice(_NAMES)), shop.maybe(shop.email())),
         "cart_lines": lambda: (shop.randrange(-3, 60), shop.maybe(shop.key()), shop.maybe(shop.key()), shop.maybe(2)),
         "stock_deltas": lambda: (shop.maybe(shop.key()), shop.maybe(shop.randint(-12, 10))),
     }
@@ -86,7 +87,8 @@ class _OddShop(random.Random):
 
         op = self.choice(["c", "c", "r", "u", "u", "u", "u", "d", None, "t"])
         captured = self.maybe(int(committed.timestamp() * 1000) + self.randint(-50, 5000))
-        return (seq, self.choice(["public"] * 9 + ["Public"]), table.name, key, op, committed, captured, image(), image())
+        schema = self.choice(["public"] * 9 + ["Public"])
+        return (seq, schema, table.name, key, op, committed, captured, image(), image())
 
     def message(self, table: Table, partition: int, offset: int) -> tuple:
         key = self.key()

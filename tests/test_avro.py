@@ -63,7 +63,8 @@ def test_batch_decoding_equals_the_plain_reader(frames):
     decoded = avro.decode_batch(pa.array([b"sliced off", *frames], pa.binary())[1:], SCHEMAS, WANTED)
     expected = [read_frame(each, SCHEMAS) for each in frames]
     assert [tuple(row.values()) for row in decoded.to_pylist()] == [
-        (status.encode(), schema_id, *(fields.get(name) for name, _ in WANTED)) for status, schema_id, fields in expected
+        (status.encode(), schema_id, *(fields.get(name) for name, _ in WANTED))
+        for status, schema_id, fields in expected
     ]
 
 

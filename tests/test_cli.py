@@ -1,11 +1,11 @@
 import pytest
 
-from tests.builders import event, order_message
+from tests.builders import event, message, order_message
 from tests.compare import assert_rows
 from tests.test_csv_loading import CLEAN, write_folder
 from tidemill import cli
 from tidemill.operators.inspection import order_progress
-from tidemill.schema import ORDERS
+from tidemill.schema import CUSTOMERS, ORDERS
 from tidemill.sources.jdbc import embedded_database
 from tidemill.sources.lake import Lake
 
@@ -53,6 +53,15 @@ def test_a_day_in_the_life_of_a_lake(spark, run, inbox, lake, tmp_path):
     assert_rows(order_progress(Lake(spark, tmp_path / "new")), [(1, 2, 2, 24.0)])
 
 
+def test_deleted_customers_are_erased_from_the_streamed_history(run, inbox, lake):
+    log = [(1, {"customer_id": 1, "name": "Gone"}), (2, {"customer_id": 2, "name": "Here"}), (1, None)]
+    inbox.deliver("topic_messages", [message(CUSTOMERS, offset, *entry) for offset, entry in enumerate(log)])
+    places = ["--archive", inbox.path("topic_messages"), "--lake", lake.root]
+    run("stream", *places)
+    assert run("erase", *places, status=1).split() == lake.table(CUSTOMERS.name).unused_folders()
+    assert_rows(lake.read(CUSTOMERS.name).select("customer_id", "name"), [(1, None), (2, "Here"), (None, None)])
+
+
 def test_change_events_are_captured(run, inbox, lake):
     inbox.deliver("change_events", [event(1, ORDERS, 1, "c", order_date=0, total_amount=2.0)])
     run("capture", inbox.path("change_events"), "--lake", lake.root)

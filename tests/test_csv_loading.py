@@ -73,8 +73,9 @@ def test_cells_bind_to_each_files_own_header(spark):
         *csv_file(3, CUSTOMERS, "3", header='"customer_id'),
         *csv_file(4, CUSTOMERS, "4,Di,di@example.com,2024-01-01")[1:],
     ]
+    records = text_records(frame(spark, "csv_lines", lines))
     assert_rows(
-        text_records(frame(spark, "csv_lines", lines)).select("load_id", "line_no", "is_malformed", "customer_id", "name"),
+        records.select("load_id", "line_no", "is_malformed", "customer_id", "name"),
         [
             (1, 2, False, "1", "Ann"),
             (1, 4, True, None, None),

@@ -21,7 +21,8 @@ def test_message_dates_must_be_real_padded_days(spark):
 
 def test_csv_dates_may_lack_padding(spark):
     junk = dict.fromkeys(["2023-2", "23-2-1", "2023-13-1", "2023-2-1T", "1/2/2023", "２０２３-2-1"])
-    assert_maps(spark, dates.parse_csv_date, "string", junk | dict.fromkeys(["2023-2-1", "2023-02-01"], date(2023, 2, 1)))
+    real = dict.fromkeys(["2023-2-1", "2023-02-01"], date(2023, 2, 1))
+    assert_maps(spark, dates.parse_csv_date, "string", junk | real)
 
 
 def test_day_numbers_count_from_1970(spark):
@@ -34,5 +35,9 @@ def test_days_and_instants_convert_in_utc(spark):
     assert_maps(spark, dates.utc_day, "timestamp", {instant: instant.date() for instant in instants})
 
 
+def test_an_absurd_day_number_gives_no_instant(spark):
+    assert_maps(spark, lambda days: dates.utc_midnight(dates.from_epoch_days(days)), "int", {2**31 - 1: None})
+
+
 def test_half_cents_round_away_from_zero(spark):
     assert_maps(spark, cents, "double", {0.125: 13, -0.125: -13, 0.1 + 0.2: 30, 1e12: 10**14, None: None})

@@ -43,6 +43,10 @@ def customers(spark, lake):
     return table
 
 
+def erase_deleted(history):
+    return maintenance.erase(history, maintenance.deleted_customers(history.read()))
+
+
 def names_in_files(folder):
     return {name for file in Path(folder).rglob("*.parquet") for name in pq.read_table(file)["name"].to_pylist()}
 
@@ -68,13 +72,13 @@ def test_compaction_does_not_switch_to_changed_rows(orders, monkeypatch):
 
 def test_erasure_leaves_the_values_in_no_file_and_can_be_repeated(customers):
     for _ in range(2):
-        assert maintenance.erase_deleted(customers) == []
+        assert erase_deleted(customers) == []
         assert names_in_files(customers.path) == {"Back", "Unknown", None}
         assert_rows(customers.read().select("msg_offset", "is_erased"), [(n, n < 3) for n in range(7)])
 
 
 def test_erasure_names_the_folders_of_earlier_runs_that_still_hold_the_values(spark, lake, customers):
-    (left,) = maintenance.erase_deleted(Lake(spark, lake.root).table("history"))
+    (left,) = erase_deleted(Lake(spark, lake.root).table("history"))
     assert "Gone" in names_in_files(left)
     assert customers.read().where("name = 'Gone'").isEmpty()
 

@@ -51,7 +51,7 @@ def test_no_window_gets_a_large_share_of_a_hot_key(spark, hot_order):
 
 
 def test_even_keys_are_not_sliced(spark):
-    assert not Sequences.of(spark.range(200_000).selectExpr("id % 5000 AS k", "id"), ["k"], "id").is_sliced
+    assert not Sequences.of(spark.range(200_000).selectExpr("id % 5000 AS k", "id"), ["k"], "id").hot_keys.marks
 
 
 @pytest.mark.parametrize(("existing", "first"), [([(1005,), (-2,)], 1006), ([], 1), ([(-7,)], -6)])

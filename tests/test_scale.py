@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemill.operators import joins
+from tidemill.operators.maintenance import fingerprint
 from tidemill.plans import analytics, changes, messages
-from tidemill.runtime import CHECKPOINT_DIR, materialize, scratch_path
+from tidemill.runtime import CHECKPOINT_DIR, scratch_path
 from tidemill.session import overriding
 
 
@@ -43,19 +44,21 @@ def test_hot_groups_shrink_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 5, Partial", plan_of(analytics.top_products_per_category))
 
 
-def test_the_children_of_a_hot_parent_are_spread_over_tasks(spark):
-    children = spark.range(0, 300_000, 1, 16).selectExpr("if(id % 3 = 0, 1, id) AS key", "xxhash64(id) AS child")
-    at_a_small_scale = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-        "spark.sql.shuffle.partitions": 32,
-    }
-    with overriding(spark, at_a_small_scale):
-        joined = joins.with_children(spark.range(300_000).toDF("key"), children, "key")
+def test_the_children_of_a_hot_parent_are_spread_over_tasks_without_adaptive_execution(spark):
+    children = spark.range(300_000).selectExpr("if(id % 3 = 0, 1, id) AS key", "id AS child")
+    parents = spark.range(290_000).toDF("key")
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}):
+        joined = joins.with_children(parents, children, "key", "child")
         per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("child")).collect()
-    assert max(count for _, count in per_task) < 30_000
+    assert max(count for _, count in per_task) < 75_000
+    assert fingerprint(joined) == fingerprint(parents.join(children, "key", "left"))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_lookups_equal_plain_joins_with_hot_null_and_unknown_keys(spark, sliced, how):
+    rows = spark.range(900).selectExpr("CASE id % 4 WHEN 0 THEN 1 WHEN 1 THEN -1 WHEN 2 THEN id END AS key", "id")
+    lookup = spark.range(500).selectExpr("int(id) AS key", "-id AS value")
+    assert fingerprint(joins.look_up(rows, lookup, ["key"], "id", how)) == fingerprint(rows.join(lookup, "key", how))
 
 
 def test_only_few_rows_are_broadcast(spark):
@@ -64,14 +67,17 @@ def test_only_few_rows_are_broadcast(spark):
     assert joins.broadcast_if_few(rows, joins.MAX_BROADCAST_ROWS) is not rows
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    assert all(spark.conf.get(CHECKPOINT_DIR) in file for file in materialize(spark.range(3)).inputFiles())
+def session_on(master, settings):
+    return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
 
 
-def test_a_cluster_never_falls_back_on_a_temporary_folder():
-    def session(master):
-        return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+def test_scratch_paths_are_new_and_in_the_shared_folder():
+    session = session_on("yarn", {CHECKPOINT_DIR: "hdfs:///shared/"})
+    first, second = (scratch_path(session, "step") for _ in range(2))
+    assert first.startswith("hdfs:///shared/tidemill-step-") and first != second
 
-    assert scratch_path(session("local[2]"), "step").startswith("file:")
+
+def test_a_cluster_never_falls_back_on_a_temporary_folder():
+    assert scratch_path(session_on("local[2]", {}), "step").startswith("file:")
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
-        scratch_path(session("yarn"), "step")
+        scratch_path(session_on("yarn", {}), "step")

@@ -13,8 +13,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.operators import avro_messages, backup, inspection, loading, maintenance, metrics
+from tidemill.operators.json_messages import decode_rows
 from tidemill.plans import analytics, changes, deliveries, messages, shop, streams
-from tidemill.schema import LAKE_TABLES, ORDER_METRICS, ORDERS, TABLES, TABLES_BY_NAME
+from tidemill.schema import CUSTOMERS, LAKE_TABLES, ORDER_METRICS, ORDERS, TABLES, TABLES_BY_NAME
 from tidemill.session import build_session
 from tidemill.sources.dataset import CHANGE_SCHEMA
 from tidemill.sources.jdbc import Database
@@ -71,11 +72,11 @@ def _load(spark: SparkSession, options: Options) -> bool:
 
 def _stream(spark: SparkSession, options: Options) -> None:
     """Lands the four change topics and keeps the daily metrics."""
-    every = options.every
-    sinks = [FormatSink(options.lake, options.format, every) if options.format else LakeSink(Lake(spark, options.lake), every)]
+    lake, every = Lake(spark, options.lake), options.every
+    sinks = [FormatSink(lake.root, options.format, every) if options.format else LakeSink(lake, every)]
     if options.preview:
         sinks.append(PreviewSink(Lake.scratch(spark), print, every))
-    decode = ingest.avro_decoder(_registry(spark, options)) if options.registry else ingest.decode_rows
+    decode = ingest.avro_decoder(_registry(spark, options)) if options.registry else decode_rows
     await_flows(*ingest.start_all(_topics(spark, options), *sinks, decode=decode))
 
 
@@ -94,7 +95,8 @@ def _consume(spark: SparkSession, options: Options) -> None:
 
 def _profile(spark: SparkSession, options: Options) -> bool:
     """Shows each lake table's first rows, schema and row count."""
-    read = partial(FormatSink(options.lake, options.format).read, spark) if options.format else Lake(spark, options.lake).read
+    lake = Lake(spark, options.lake)
+    read = partial(FormatSink(lake.root, options.format).read, spark) if options.format else lake.read
     rows = inspection.profile_tables(spark, read, options.tables or LAKE_TABLES, print).collect()
     for row in rows:
         print(json.dumps(row.asDict()))
@@ -121,6 +123,15 @@ def _compact(spark: SparkSession, options: Options) -> None:
     maintenance.compact(table, maintenance.utc_month(options.by), [options.by])
 
 
+def _erase(spark: SparkSession, options: Options) -> bool:
+    """Blanks deleted customers in the lake's history, and lists old folders that must still be removed."""
+    history = maintenance.customer_history(_topics(spark, options).read(CUSTOMERS.topic))
+    left = maintenance.erase(Lake(spark, options.lake).table(CUSTOMERS.name), maintenance.deleted_customers(history))
+    for folder in left:
+        print(folder)
+    return bool(left)
+
+
 def _backfill(spark: SparkSession, options: Options) -> None:
     """Recomputes a range of days of the stored metrics from the source's orders."""
     orders = _source_tables(spark, options)[ORDERS.name]
@@ -129,7 +140,9 @@ def _backfill(spark: SparkSession, options: Options) -> None:
 
 def _topics(spark: SparkSession, options: Options) -> Topics:
     settings = dict(option.split("=", 1) for option in options.option)
-    return KafkaTopics(spark, options.kafka, settings) if options.kafka else ArchivedTopics(spark, options.archive, settings)
+    if options.kafka:
+        return KafkaTopics(spark, options.kafka, settings)
+    return ArchivedTopics(spark, options.archive, settings)
 
 
 def _registry(spark: SparkSession, options: Options) -> Registry:
@@ -139,7 +152,8 @@ def _registry(spark: SparkSession, options: Options) -> Registry:
 def _database(spark: SparkSession, options: Options) -> Database | None:
     if not options.jdbc_url:
         return None
-    return Database(spark, options.jdbc_url, json.loads(options.jdbc_properties.read_text()) if options.jdbc_properties else {})
+    properties = json.loads(options.jdbc_properties.read_text()) if options.jdbc_properties else {}
+    return Database(spark, options.jdbc_url, properties)
 
 
 def _source_tables(spark: SparkSession, options: Options) -> dict[str, DataFrame]:
@@ -173,7 +187,9 @@ def _parser() -> argparse.ArgumentParser:
     _add_database(load, load)
 
     stream = command(_stream)
-    _add_topics(stream, needs_registry=False)
+    _add_topics(stream)
+    _add_interval(stream)
+    stream.add_argument("--registry", help="the Parquet table of schemas, if the topics are Avro and not JSON")
     stream.add_argument("--format", help="write with this Spark format's own sink, such as delta")
     stream.add_argument("--preview", action="store_true", help="also show every batch")
 
@@ -181,7 +197,10 @@ def _parser() -> argparse.ArgumentParser:
     capture.add_argument("changes")
     _add_interval(capture)
 
-    _add_topics(command(_consume, needs_lake=False), needs_registry=True)
+    consume = command(_consume, needs_lake=False)
+    _add_topics(consume)
+    _add_interval(consume)
+    consume.add_argument("--registry", required=True, help="the Parquet table of schemas")
 
     profile = command(_profile)
     profile.add_argument("tables", nargs="*")
@@ -201,6 +220,8 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("--table", default=ORDERS.name)
     compact.add_argument("--by", default="order_date", help="the timestamp column whose month lays the table out")
 
+    _add_topics(command(_erase))
+
     backfill = command(_backfill)
     backfill.add_argument("first_day", type=date.fromisoformat)
     backfill.add_argument("last_day", type=date.fromisoformat)
@@ -209,16 +230,14 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_interval(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--every", help='keep running at this interval, such as "10 seconds"; by default, drain and stop')
+    parser.add_argument("--every", help='keep running at this interval, such as "10 seconds", instead of stopping')
 
 
-def _add_topics(parser: argparse.ArgumentParser, needs_registry: bool) -> None:
+def _add_topics(parser: argparse.ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--archive", help="a Parquet archive of messages")
     source.add_argument("--kafka", help="bootstrap servers")
     parser.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="an option of the source")
-    parser.add_argument("--registry", required=needs_registry, help="the Parquet table of schemas, for Avro topics")
-    _add_interval(parser)
 
 
 def _add_source(parser: argparse.ArgumentParser, required: bool) -> None:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,9 +26,9 @@ def from_epoch_days(days: Column) -> Column:
     return F.date_from_unix_date(days)
 
 
-def utc_midnight(day: Column | date) -> Column:
-    """The instant at which a day begins in UTC."""
-    return F.timestamp_seconds(F.unix_date(F.lit(day)).cast("bigint") * SECONDS_PER_DAY)
+def utc_midnight(day: Column | str) -> Column:
+    """The instant at which a day begins in UTC; null for a day beyond the range of timestamps."""
+    return F.timestamp_micros(F.try_multiply(F.unix_date(day), F.lit(SECONDS_PER_DAY * 1_000_000)))
 
 
 def utc_day(instant: Column | str) -> Column:

@@ -16,6 +16,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemill.operators.joins import look_up
 from tidemill.operators.ordering import Sequences
 from tidemill.runtime import materialize, union_all
 
@@ -56,9 +57,9 @@ def recommend(orders: DataFrame, items: DataFrame, before: date, offers: int = 1
 
 def _purchases(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Each purchase with its `place` in its customer's history, from 0, and the `previous_product`."""
-    bought = materialize(items.join(orders, "order_id").select("customer_id", "id", "product_id"), "purchases")
+    bought = look_up(items, orders, ["order_id"], "id").select("customer_id", "id", "product_id")
     histories = (
-        Sequences.of(bought, ["customer_id"], "id")
+        Sequences.of(materialize(bought, "purchases"), ["customer_id"], "id")
         .with_previous(previous_product=F.col("product_id"))
         .with_sum_before(place=F.lit(1))
     )

@@ -32,12 +32,15 @@ def segment_customers(orders: DataFrame, segments: int = 5) -> DataFrame:
     features = [F.col("recency_days"), F.log1p("order_count"), F.log1p(F.greatest("total_spend", F.lit(0)))]
     points, grid_cell = _standardise(buyers, features)
 
-    centres = _starting_centres(points, grid_cell, segments)
+    centres = proposed = _starting_centres(points, grid_cell, segments)
     for _ in range(MAX_ITERATIONS):
-        moved, _sizes = _group_means(points, _nearest(centres))
-        if len(moved) < len(centres) or np.abs(moved - centres).max(initial=0) <= TOLERANCE:
+        means, _sizes = _group_means(points, _nearest(proposed))
+        if len(means) < len(proposed):
+            # The last step emptied a segment, so the centres before it stand.
+            break
+        centres, proposed = proposed, means
+        if np.abs(proposed - centres).max(initial=0) <= TOLERANCE:
             break
-        centres = moved
     return points.select(*buyers.columns, _nearest(centres[np.lexsort(centres.T)]).alias("segment"))
 
 

@@ -41,12 +41,13 @@ def decode_avro(
     Each frame is read under the schema that it names, so versions can be mixed. A field that this
     schema lacks is null, as are all fields unless the status is ok.
     """
-    wanted = [(name, kind) for name, kind in registry.fields() if name in columns and kind in _WRITTEN_AS[columns[name]]]
+    wanted = [(name, kind) for name, kind in registry.fields() if kind in _WRITTEN_AS.get(columns.get(name), ())]
 
     def value(name: str, kind: str) -> Column:
         found = [F.col("_record")[f"v{i}"] for i, field in enumerate(wanted) if field[0] == name]
         plain = F.coalesce(*[each.try_cast("int" if kind == "date" else kind) for each in found or [F.lit(None)]])
-        return (from_epoch_days(plain) if kind == "date" else plain).alias(name)
+        finish = {"date": from_epoch_days, "string": F.make_valid_utf8}.get(kind)
+        return (finish(plain) if finish else plain).alias(name)
 
     record = evaluated_once(avro.decode_frames(F.col(frame), registry.schemas, wanted))
     return messages.select(*keep, record.alias("_record")).select(

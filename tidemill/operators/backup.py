@@ -62,7 +62,8 @@ class Backup:
         return cls(spark, path, manifest["label"], entries, manifest["has_checkpoints"])
 
     def read(self, entry: Entry) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(entry.schema)).parquet(f"{self.path}/{entry.area}/{entry.name}")
+        schema = StructType.fromJson(entry.schema)
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{entry.area}/{entry.name}")
 
     def manifest(self) -> DataFrame:
         rows = [(entry.area, entry.name, self.label, entry.row_count) for entry in self.entries]
@@ -89,7 +90,8 @@ def back_up(source: Mapping[str, DataFrame], lake: Lake, root: str, label: str |
         area, name, rows, batches = original
         folder = f"{path}/{area}/{name}"
         rows.write.parquet(folder)
-        return Entry(area, name, spark.read.schema(rows.schema).parquet(folder).count(), rows.schema.jsonValue(), batches)
+        copied = spark.read.schema(rows.schema).parquet(folder)
+        return Entry(area, name, copied.count(), rows.schema.jsonValue(), batches)
 
     entries = concurrently(spark, copy, originals)
     has_checkpoints = files.exists(lake.checkpoints)

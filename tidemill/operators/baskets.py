@@ -55,8 +55,9 @@ class _Baskets:
 
     def profiles(self, side: str) -> DataFrame:
         """`product_<side>` and its `profile_<side>`, a 128-bit fingerprint of its set of large baskets."""
-        fingerprint = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "order_id")).alias(half) for half in ("high", "low")])
-        return self.large.groupBy(F.col("product_id").alias(f"product_{side}")).agg(fingerprint.alias(f"profile_{side}"))
+        halves = [F.bit_xor(F.xxhash64(F.lit(half), "order_id")).alias(half) for half in ("high", "low")]
+        profiles = self.large.groupBy("product_id").agg(F.struct(*halves))
+        return profiles.toDF(f"product_{side}", f"profile_{side}")
 
     def profile_overlaps(self) -> DataFrame:
         """How many `large_orders` two profiles share, in both directions and for each with itself."""

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.csv_cells import convert
 from tidemill.functions.logic import any_of, first_match
-from tidemill.operators.records import RECORD, belongs_to, has_column, row_key
+from tidemill.operators.joins import look_up
+from tidemill.operators.records import FILE, RECORD, belongs_to, has_column, row_key
 from tidemill.runtime import materialize, union_all
 from tidemill.schema import TABLES, Table, column_types
 
@@ -95,15 +96,15 @@ def duplicate_keys(
     """Each record whose primary key repeats in its file or is stored, with `copies` and `is_stored`."""
     records = materialize(records.select(*RECORD, *[table.key for table in tables]), "keys")
     keyed = records.withColumn("row_key", row_key(tables))
-    return keyed.join(key_clashes(records, stored, tables), ["row_key", "table_name", *PER_LOAD]).select(
+    return look_up(keyed, key_clashes(records, stored, tables), ["row_key", *FILE], "line_no").select(
         *RECORD, "row_key", "copies", F.col("stored_key").isNotNull().alias("is_stored")
     )
 
 
 def duplicate_values(records: DataFrame, stored_rows: DataFrame, table: Table, column: str) -> DataFrame:
     """Each record whose value of a unique column repeats in its file or is held by a `stored_key`."""
-    clashes = value_clashes(records, stored_rows, table, column)
-    clashing = records.where(belongs_to(table)).join(clashes, [column, *PER_LOAD])
+    records = materialize(records.where(belongs_to(table)).select(*RECORD, column), "values")
+    clashing = look_up(records, value_clashes(records, stored_rows, table, column), [column, *PER_LOAD], "line_no")
     return clashing.select(*RECORD, column, "copies", "stored_key")
 
 

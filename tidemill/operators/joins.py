@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.runtime import union_all
+from tidemill.operators.hot_keys import HotKeys
 
 MAX_BROADCAST_ROWS = 200_000
 
@@ -15,12 +17,17 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
 
 
-def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], position: str, how: str = "inner") -> DataFrame:
+    """Joins stored rows to a `lookup` with few rows per key, spreading their hot keys by `position`."""
+    return HotKeys.of(rows, keys, position).join(rows, lookup, how)
+
+
+def with_children(parents: DataFrame, children: DataFrame, key: str, child_key: str) -> DataFrame:
     """Left-joins parents to their children.
 
-    Adaptive execution cannot split the right side of a left join, where the rows of a hot parent
-    lie, nor broadcast the left. It can do both for an inner join, so the childless parents are
-    found separately, against child keys that are made distinct before they are shuffled.
+    Adaptive execution cannot split the children of a hot parent here, as they are on the optional
+    side. Salting can: a hot parent is known to have children, so its unmatched copies are dropped.
     """
-    childless = parents.join(children.select(key).distinct(), key, "left_anti")
-    return union_all([parents.join(children, key), childless])
+    hot_keys = HotKeys.of(children, [key], child_key)
+    joined = hot_keys.join(children, parents, "right").where(F.col(child_key).isNotNull() | ~hot_keys.is_hot)
+    return joined.select(*parents.columns, *children.drop(key).columns)

@@ -113,7 +113,8 @@ def schema_drift(messages: DataFrame, tables: Sequence[Table] = TABLES) -> DataF
     )
     is_declared = any_of((F.col("topic") == t.topic) & F.col("field_name").isin(t.columns) for t in tables)
     return (
-        fields.groupBy("topic", F.col("key").alias("field_name"), json_fields.kind_of(F.col("value")).alias("value_kind"))
+        fields.withColumns({"field_name": F.col("key"), "value_kind": json_fields.kind_of(F.col("value"))})
+        .groupBy("topic", "field_name", "value_kind")
         .agg(
             F.count("*").alias("message_count"),
             F.min("msg_time").alias("first_seen"),

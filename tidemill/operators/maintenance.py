@@ -57,7 +57,7 @@ def orders_by_month(orders: LakeTable) -> DataFrame:
 
 
 def customer_history(messages: DataFrame) -> DataFrame:
-    """One row per customers message, keeping what `erase_deleted` needs to tell who was deleted."""
+    """One row per customers message, keeping what `deleted_customers` needs to tell who is gone."""
     keep = [*POSITION, message_key(CUSTOMERS).alias("row_key"), is_tombstone().alias("is_tombstone")]
     return decode_rows(messages, CUSTOMERS, keep).select(
         *POSITION,
@@ -68,21 +68,24 @@ def customer_history(messages: DataFrame) -> DataFrame:
     )
 
 
-def erase_deleted(history: LakeTable) -> list[str]:
-    """Blanks the personal columns in all `customer_history` rows of those whose last message deleted them.
+def deleted_customers(history: DataFrame) -> DataFrame:
+    """The keys of those whose last message in a `customer_history` deleted them."""
+    keyed = history.where(F.col(CUSTOMERS.key).isNotNull()).select(CUSTOMERS.key, *MESSAGE_ORDER, "is_tombstone")
+    return latest_per_key(keyed, [CUSTOMERS.key], MESSAGE_ORDER).where("is_tombstone").select(CUSTOMERS.key)
+
+
+def erase(table: LakeTable, customers: DataFrame) -> list[str]:
+    """Blanks the personal columns in all rows of `customers`, and sets `is_erased` if the table has it.
 
     The table is rewritten, and replaced files that this run wrote are removed at once. Files of other
     runs are never removed here: their folders are returned, and erasure is complete once they are gone.
     """
-    rows = history.read()
-    keyed = rows.where(F.col(CUSTOMERS.key).isNotNull()).select(CUSTOMERS.key, *MESSAGE_ORDER, "is_tombstone")
-    deleted = latest_per_key(keyed, [CUSTOMERS.key], MESSAGE_ORDER).where("is_tombstone")
-    is_erased = F.col("is_deleted").isNotNull()
-    history.replace(
-        rows.join(deleted.select(CUSTOMERS.key, F.lit(True).alias("is_deleted")), CUSTOMERS.key, "left")
-        .withColumns({name: F.when(~is_erased, F.col(name)) for name in PERSONAL_COLUMNS})
-        .withColumn("is_erased", F.col("is_erased") | is_erased)
-        .select(rows.columns)
-    )
-    history.remove_replaced()
-    return history.unused_folders()
+    rows = table.read()
+    is_listed = F.col("is_listed").isNotNull()
+    erased = {name: F.when(~is_listed, F.col(name)) for name in PERSONAL_COLUMNS}
+    if "is_erased" in rows.columns:
+        erased["is_erased"] = F.col("is_erased") | is_listed
+    listed = customers.select(CUSTOMERS.key).distinct().withColumn("is_listed", F.lit(True))
+    table.replace(rows.join(listed, CUSTOMERS.key, "left").withColumns(erased).select(rows.columns))
+    table.remove_replaced()
+    return table.unused_folders()

@@ -3,32 +3,19 @@
 A window over a key sorts all of its rows in one task. `Sequences` instead cuts hot keys into
 slices, by ranges of the order column. Windows run inside slices, and one summary row per slice
 carries the result across the cuts. Other keys stay whole and pay for nothing but the one window.
-
-Hot keys and cuts are estimated from a small sample, as for a range partitioning. They decide only
-how the work is spread: every row is processed, and any choice of cuts gives the same result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from math import inf
 
-import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidemill.session import task_count
-
-# The session setting for the fewest rows that are worth a slice of their own.
-MIN_SLICE_ROWS = "spark.tidemill.minSliceRows"
-_DEFAULT_MIN_SLICE_ROWS = "10000"
-
-# Several slices per task let hash partitioning even out. A key is hot from half a task's share.
-_SLICES_PER_TASK = 8
-_HOT_SLICES = _SLICES_PER_TASK // 2
-_MAX_SLICES = 32_768
-_SAMPLES_PER_SLICE = 32
+from tidemill.operators.hot_keys import HotKeys
 
 _SLICE = "_slice"
 _WHOLE = -1.0
@@ -44,9 +31,7 @@ class Sequences:
     """
 
     rows: DataFrame
-    keys: tuple[str, ...]
-    order: str
-    is_sliced: bool
+    hot_keys: HotKeys
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: str, drop_copies: bool = False) -> Sequences:
@@ -54,16 +39,27 @@ class Sequences:
 
         With `drop_copies`, rows with the same keys and order are copies, of which one is kept.
         """
-        key_hash = F.xxhash64(*keys) if keys else F.lit(0)
-        hot_hashes, cuts, has_hot_copies = _measure(rows.select(key_hash.alias("key"), order), bool(keys))
-        if drop_copies and has_hot_copies:
+        hot_keys = HotKeys.of(rows, keys, order)
+        # Copies normally drop out after the shuffle, for free. Too many of one row must go before it.
+        drop_early = drop_copies and hot_keys.has_hot_position
+        if drop_early:
             rows = rows.distinct()
 
-        if cuts:
-            rows = Bucketizer(splits=[-np.inf, *cuts, np.inf], inputCol=order, outputCol=_SLICE).transform(rows)
-        in_slice = F.when(key_hash.isin(hot_hashes), F.col(_SLICE)).otherwise(_WHOLE) if cuts else F.lit(_WHOLE)
-        sequences = cls(rows.withColumn(_SLICE, in_slice), tuple(keys), order, bool(cuts))
-        return sequences._without_copies() if drop_copies and not has_hot_copies else sequences
+        in_slice = F.lit(_WHOLE)
+        if hot_keys.marks:
+            cuts = sorted(set(map(float, hot_keys.marks)))
+            rows = Bucketizer(splits=[-inf, *cuts, inf], inputCol=order, outputCol=_SLICE).transform(rows)
+            in_slice = F.when(hot_keys.is_hot, F.col(_SLICE)).otherwise(_WHOLE)
+        sequences = cls(rows.withColumn(_SLICE, in_slice), hot_keys)
+        return sequences._without_copies() if drop_copies and not drop_early else sequences
+
+    @property
+    def keys(self) -> tuple[str, ...]:
+        return self.hot_keys.keys
+
+    @property
+    def order(self) -> str:
+        return self.hot_keys.position
 
     def where(self, condition: Column) -> Sequences:
         """Leaves rows out of the sequences, so that later steps no longer see them."""
@@ -122,7 +118,7 @@ class Sequences:
     ) -> Sequences:
         """Runs `along` over the rows of each slice and over the slices' summaries, and combines the two."""
         rows = self.rows.withColumns({name: along(value, self._inside_slice) for name, value in values.items()})
-        if not self.is_sliced:
+        if not self.hot_keys.marks:
             return replace(self, rows=rows)
 
         carried_as = {name: f"_carried_{name}" for name in values}
@@ -141,25 +137,3 @@ class Sequences:
 
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _measure(pairs: DataFrame, is_keyed: bool) -> tuple[list[int], list[float], bool]:
-    """From `(key, order)` pairs: the hot keys, where to cut them, and whether one pair fills a slice."""
-    spark = pairs.sparkSession
-    total = pairs.count()
-    slices = min(
-        total // int(spark.conf.get(MIN_SLICE_ROWS, _DEFAULT_MIN_SLICE_ROWS)),
-        _SLICES_PER_TASK * task_count(spark),
-        _MAX_SLICES,
-    )
-    if total == 0 or (is_keyed and slices <= _HOT_SLICES):
-        return [], [], False
-
-    slices = max(slices, _HOT_SLICES)
-    sample = pairs.sample(min(1.0, slices * _SAMPLES_PER_SLICE / total), seed=0).toArrow()
-    keys, orders = (column.to_numpy() for column in sample.columns)
-    per_slice = max(1, len(keys) // slices)
-    distinct_keys, counts = np.unique(keys, return_counts=True)
-    hot = distinct_keys[counts >= (_HOT_SLICES * per_slice if is_keyed else 0)]
-    marks = np.sort(orders[np.isin(keys, hot)])[::per_slice]
-    return hot.tolist(), np.unique(marks.astype(float)).tolist(), len(np.unique(marks)) < len(marks)

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.money import HALF_CENT, line_amount
-from tidemill.operators.joins import with_children
+from tidemill.operators.hot_keys import HotKeys
+from tidemill.operators.joins import look_up, with_children
 from tidemill.operators.ordering import Sequences
+from tidemill.runtime import concurrently
 
 _ORDER_ENTRY = ("order_id", "order_date", "total_amount")
 _ITEM_NAMES = {"id": "item_id", "price": "unit_price"}
@@ -15,18 +17,26 @@ _ITEM_NAMES = {"id": "item_id", "price": "unit_price"}
 
 def customers_with_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per customer and order; a customer without orders has one row with nulls."""
-    return with_children(customers, orders, "customer_id")
+    return with_children(customers, orders, "customer_id", "order_id")
 
 
 def orders_with_items(orders: DataFrame, items: DataFrame) -> DataFrame:
     """One row per order and item; an order without items has one row with nulls."""
-    return with_children(orders, items.withColumnsRenamed(_ITEM_NAMES), "order_id")
+    return with_children(orders, items.withColumnsRenamed(_ITEM_NAMES), "order_id", "item_id")
 
 
 def products_with_items(products: DataFrame, items: DataFrame) -> DataFrame:
     """One row per product and item, with `list_price` beside the charged `unit_price`; unsold ones stay."""
     listed = products.select("product_id", "name", "category", F.col("price").alias("list_price"))
-    return with_children(listed, items.withColumnsRenamed(_ITEM_NAMES), "product_id")
+    return with_children(listed, items.withColumnsRenamed(_ITEM_NAMES), "product_id", "item_id")
+
+
+def items_with_parents(items: DataFrame, orders: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
+    """Each item with the columns of its order and of its product."""
+    hot_orders, hot_products = concurrently(
+        items.sparkSession, lambda key: HotKeys.of(items, [key], "id"), ["order_id", "product_id"]
+    )
+    return hot_products.join(hot_orders.join(items, orders, how), products, how)
 
 
 def nest_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -89,13 +99,11 @@ def sales_facts(customers: DataFrame, products: DataFrame, orders: DataFrame, it
     """One wide row per item. Where its order, customer or product is missing, their columns are null."""
     buyers = customers.select("customer_id", F.col("name").alias("customer_name"))
     catalogue = products.withColumnsRenamed({"name": "product_name", "price": "list_price"})
-    return (
-        items.withColumn("line_amount", line_amount())
-        .withColumnsRenamed(_ITEM_NAMES)
-        .join(orders.join(buyers, "customer_id", "left"), "order_id", "left")
-        .join(catalogue, "product_id", "left")
-        .select(
-            *("item_id", "order_id", "order_date", "customer_id", "customer_name"),
-            *("product_id", "product_name", "category", "list_price", "quantity", "unit_price", "line_amount"),
-        )
+    named_orders = look_up(orders, buyers, ["customer_id"], "order_id", "left")
+    return items_with_parents(items, named_orders, catalogue, "left").select(
+        F.col("id").alias("item_id"),
+        *("order_id", "order_date", "customer_id", "customer_name"),
+        *("product_id", "product_name", "category", "list_price", "quantity"),
+        F.col("price").alias("unit_price"),
+        line_amount().alias("line_amount"),
     )

@@ -11,16 +11,14 @@ from tidemill.functions.dates import month_of
 from tidemill.functions.logic import first_match
 from tidemill.functions.money import cents, line_amount
 from tidemill.operators.ordering import Sequences
+from tidemill.operators.relations import items_with_parents
 from tidemill.runtime import materialize
 
 
 def category_rollup(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Exact orders, buyers, units and revenue by month and category, by each alone, and in total."""
-    sales = (
-        items.join(products.select("product_id", "category"), "product_id")
-        .join(orders, "order_id")
-        .withColumn("order_month", month_of("order_date"))
-    )
+    sales = items_with_parents(items, orders, products.select("product_id", "category"))
+    sales = sales.withColumn("order_month", month_of("order_date"))
     grains = F.array(*map(F.lit, ["month_category", "month", "category", "total"]))
     figures = sales.cube("order_month", "category").agg(
         grains[F.grouping_id().cast("int")].alias("grain"),

@@ -34,11 +34,17 @@ class Outcome(NamedTuple):
     refused: DataFrame
 
 
-def with_customer_defaults(customers: DataFrame) -> DataFrame:
-    """Fills in a null name or email. Text that was given stays as it is, even if empty."""
-    defaults = {"name": DEFAULT_NAME, "email": DEFAULT_EMAIL}
+def with_customer_defaults(customers: DataFrame, registered_at: Column | None = None) -> DataFrame:
+    """Fills in a null name or email, and dates the registration, by default to today.
+
+    Text that was given stays as it is, even if empty.
+    """
     return customers.withColumns(
-        {name: F.coalesce(name, F.format_string(pattern, "customer_id")) for name, pattern in defaults.items()}
+        {
+            "name": F.coalesce("name", F.format_string(DEFAULT_NAME, "customer_id")),
+            "email": F.coalesce("email", F.format_string(DEFAULT_EMAIL, "customer_id")),
+            "registration_date": utc_day(F.current_timestamp() if registered_at is None else registered_at),
+        }
     )
 
 
@@ -47,7 +53,8 @@ def register(requests: DataFrame, customers: DataFrame) -> Outcome:
 
     A request is refused if a text is too long, or if a customer or an earlier request has its email.
     """
-    claims = union_all([requests.select("email", "request_id"), customers.select("email", F.lit(True).alias("is_taken"))])
+    taken = customers.select("email", F.lit(True).alias("is_taken"))
+    claims = union_all([requests.select("email", "request_id"), taken])
     contested = (
         claims.where(F.col("email").isNotNull())
         .groupBy("email")
@@ -69,7 +76,7 @@ def register(requests: DataFrame, customers: DataFrame) -> Outcome:
     )
 
     keyed = assign_keys(judged.where("reason IS NULL"), customers, "customer_id", "request_id")
-    new = with_customer_defaults(keyed).withColumn("registration_date", utc_day("requested_at"))
+    new = with_customer_defaults(keyed, F.col("requested_at"))
     return Outcome(
         materialize(new.select("request_id", *CUSTOMERS.columns), "new-customers"), judged.where("reason IS NOT NULL")
     )
@@ -109,15 +116,11 @@ def place(
             "first_item_id": highest_key(items, ORDER_ITEMS.key) + F.col("earlier_items") + 1,
         }
     )
-    placed = (
-        lines.drop("customer_id")
-        .join(new_orders, "cart_id")
-        .select(
-            "line_id",
-            (F.col("first_item_id") + F.col("place")).alias("item_id"),
-            *("order_id", "customer_id", "order_date", "product_id", "quantity", "price", "total_amount"),
-            (F.col("place") == 0).alias("is_first_line"),
-        )
+    placed = in_cart.hot_keys.join(lines.drop("customer_id"), new_orders).select(
+        "line_id",
+        (F.col("first_item_id") + F.col("place")).alias("item_id"),
+        *("order_id", "customer_id", "order_date", "product_id", "quantity", "price", "total_amount"),
+        (F.col("place") == 0).alias("is_first_line"),
     )
     return Outcome(materialize(placed, "placed-lines"), carts.where("reason IS NOT NULL"))
 

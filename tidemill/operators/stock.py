@@ -34,7 +34,7 @@ def apply_adjustments(products: DataFrame, deltas: DataFrame) -> DataFrame:
         .with_max_before(deepest_dip=-(net + delta))
     )
     old_stock = net + F.greatest("stock", "deepest_dip")
-    return running.rows.join(products.select("product_id", "stock"), "product_id").select(
+    return running.hot_keys.join(running.rows, products.select("product_id", "stock")).select(
         "delta_id",
         "product_id",
         "stock_delta",
@@ -76,6 +76,7 @@ def stockouts(events: DataFrame) -> DataFrame:
         anchor=F.when(~is_out, F.col("change_seq")), was_out=is_out
     )
     ended_by_delete = F.bool_or(F.when(~is_out, is_deleted))
+    end_reason = F.when(ended_by_delete, "deleted").when(~ended_by_delete, "restocked").otherwise("open")
     return (
         anchored.rows.where(is_out | F.col("was_out"))
         .groupBy("product_id", "anchor")
@@ -84,7 +85,7 @@ def stockouts(events: DataFrame) -> DataFrame:
             F.min_by("commit_time", "change_seq").alias("started_at"),
             F.max(F.when(~is_out, F.col("commit_time"))).alias("ended_at"),
             F.count_if(is_out).alias("change_count"),
-            F.when(ended_by_delete, "deleted").when(~ended_by_delete, "restocked").otherwise("open").alias("end_reason"),
+            end_reason.alias("end_reason"),
         )
         .drop("anchor")
     )

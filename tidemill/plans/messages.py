@@ -45,7 +45,8 @@ def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = Dataset(spark, data_dir).json_topics().read(ORDERS.topic)
     decoded = json_messages.decode_json(messages, ORDERS.only("order_date"), POSITION)
     text = F.col("order_date")
-    return decoded.select(*POSITION, text.alias("date_text"), utc_midnight(parse_message_date(text)).alias("event_time"))
+    event_time = utc_midnight(parse_message_date(text))
+    return decoded.select(*POSITION, text.alias("date_text"), event_time.alias("event_time"))
 
 
 def decode_error_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +112,8 @@ def topic_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the log with only the newest message per key, and lists what was kept."""
     log = Lake.scratch(spark).table("compacted_messages")
     log.replace(topic_log.compact(Dataset(spark, data_dir).json_topics().read()))
-    return log.read().select("topic", *POSITION, "msg_time", F.length("msg_value").cast("bigint").alias("value_bytes"), "superseded")
+    value_bytes = F.length("msg_value").cast("bigint").alias("value_bytes")
+    return log.read().select("topic", *POSITION, "msg_time", value_bytes, "superseded")
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:

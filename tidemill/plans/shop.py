@@ -24,12 +24,13 @@ def register_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sign-up request once, with the customer key that it would get if none were refused."""
     data = Dataset(spark, data_dir)
-    return keys.assign_keys(data.read("signup_requests").distinct(), data.stored(CUSTOMERS), "customer_id", "request_id")
+    waiting = data.read("signup_requests").distinct()
+    return keys.assign_keys(waiting, data.stored(CUSTOMERS), "customer_id", "request_id")
 
 
 def customer_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests of `assign_keys`, with a missing name or email made up from the key."""
-    return requests.with_customer_defaults(assign_keys(spark, data_dir))
+    """The requests of `assign_keys` with their registration date, and a missing name or email made from the key."""
+    return requests.with_customer_defaults(assign_keys(spark, data_dir), F.col("requested_at"))
 
 
 def place_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,9 @@ SELECT * REPLACE ({utc("requested_at")} AS requested_at), {_NEXT_CUSTOMER} AS cu
 FROM (SELECT DISTINCT * FROM signup_requests)
 """
 
-REQUESTS_WITH_DEFAULTS = f"SELECT * REPLACE ({_DEFAULTS}) FROM ({KEYED_REQUESTS})"
+REQUESTS_WITH_DEFAULTS = f"""
+SELECT * REPLACE ({_DEFAULTS}), requested_at::DATE AS registration_date FROM ({KEYED_REQUESTS})
+"""
 
 PLACED_LINES = f"""
 WITH lines AS (

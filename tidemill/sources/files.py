@@ -46,6 +46,12 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(location))
 
+    def last_match(self, pattern: str) -> str | None:
+        """The last in sorted order of the paths that match a pattern."""
+        system, location = self._locate(pattern)
+        matches = system.globStatus(location)
+        return matches[-1].getPath().toString() if matches else None
+
     def make_folder(self, path: str) -> None:
         system, location = self._locate(path)
         system.mkdirs(location)

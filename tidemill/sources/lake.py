@@ -89,10 +89,8 @@ class LakeTable:
 
     def version(self) -> Version:
         """The latest committed state."""
-        names = [name for name in self._files.names(f"{self.path}/versions") if name.endswith(".json")]
-        if not names:
-            return Version()
-        return Version(**json.loads(self._files.read_text(f"{self.path}/versions/{names[-1]}")))
+        latest = self._files.last_match(f"{self.path}/versions/*.json")
+        return Version(**json.loads(self._files.read_text(latest))) if latest else Version()
 
     def exists(self) -> bool:
         return self.version().number > 0

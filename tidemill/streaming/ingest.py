@@ -87,7 +87,8 @@ def start_publishing(events: DataFrame, registry: Registry, root: str, every: st
     encoded = encode_changes(address_changes(events), registry)
     failure = F.raise_error(F.format_string("Change %d fits no schema of its topic.", "change_seq"))
     messages = encoded.withColumn("msg_key", F.when(F.col("is_encoded"), F.col("msg_key")).otherwise(failure))
-    return FormatSink(root, every=every, partition_by=["topic"]).start(messages.select(*MESSAGE_COLUMNS), PUBLISHED_TOPICS)
+    archive = FormatSink(root, every=every, partition_by=["topic"])
+    return archive.start(messages.select(*MESSAGE_COLUMNS), PUBLISHED_TOPICS)
 
 
 def run_from_changes(events: DataFrame, lake: Lake, every: str | None = None) -> None:
