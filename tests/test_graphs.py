@@ -39,9 +39,8 @@ def test_frequent_pairs_equal_counting_every_pair(spark, max_small):
     assert_rows(baskets.bought_together(as_items(spark, orders), max_small=max_small), expected)
 
 
-@pytest.mark.parametrize(("max_small", "max_broadcast"), [(0, 100), (5, 0), (100, 100)])
-def test_rank_equals_following_every_link(spark, monkeypatch, max_small, max_broadcast):
-    monkeypatch.setattr(baskets, "MAX_BROADCAST_SCORES", max_broadcast)
+@pytest.mark.parametrize("max_small", [0, 5, 100], ids=["all large", "mixed", "all small"])
+def test_rank_equals_following_every_link(spark, sliced, max_small):
     orders = random_orders()
     weights, totals = link_weights(orders), Counter()
     for (source, _), weight in weights.items():
@@ -66,6 +65,15 @@ def test_an_order_with_twenty_billion_pairs_is_never_taken_apart(spark):
     assert_rows(ranked.groupBy("neighbour_count").agg(F.count("*"), F.sum("score")), [(size - 1, size, 1.0)])
 
 
+def test_a_giant_order_is_not_paired_even_if_other_large_orders_tell_its_products_apart(spark):
+    size = 120_000
+    overlapping_orders = f"explode(array(-1, id div 6, {size} + (id + 3) div 6)) AS order_id"
+    items = spark.range(size).selectExpr(overlapping_orders, "id AS product_id")
+    assert baskets.bought_together(items, max_small=5).count() == size
+    ranked = baskets.copurchase_rank(items, iterations=1, max_small=5)
+    assert_rows(ranked.groupBy("neighbour_count").count(), [(size - 1, size)])
+
+
 @pytest.mark.parametrize("shuffled", [False, True])
 def test_a_long_chain_and_a_large_star_become_one_group_each(spark, shuffled):
     chain = random.Random(1).sample(range(500), 500) if shuffled else range(500)

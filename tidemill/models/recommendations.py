@@ -67,14 +67,16 @@ def _purchases(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _by_popularity(owned: DataFrame, purchase_count: int) -> DataFrame:
-    """Products with their `popularity` and its `rank` from 0, ties going to the lower key."""
-    buyers = materialize(owned.groupBy("product_id").agg(F.count("*").alias("buyers")), "buyers")
+    """Products with their `purchases`, their `popularity`, and its `rank` from 0; ties go to the lower key."""
+    counts = F.count("*").alias("buyers"), F.sum("times").alias("purchases")
+    buyers = materialize(owned.groupBy("product_id").agg(*counts), "buyers")
     # Distinct buyer counts add up to no more than the purchases, so there are at most about their root.
     more_popular = F.sum("count").over(Window.orderBy(F.desc("buyers"))) - F.col("count")
     levels = buyers.groupBy("buyers").count().select("buyers", more_popular.alias("more_popular"))
     tied = Sequences.of(buyers, ["buyers"], "product_id").with_sum_before(tied_before=F.lit(1))
-    return tied.rows.join(levels, "buyers").select(
+    return tied.hot_keys.join(tied.rows, levels).select(
         "product_id",
+        "purchases",
         (F.col("buyers") / purchase_count).alias("popularity"),
         (F.col("more_popular") + F.col("tied_before")).alias("rank"),
     )
@@ -84,11 +86,10 @@ def _rules(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """From `product_id` to `next_product`. Confidences add up to under 1, so a product has few rules."""
     both_ways = F.stack(F.lit(2), "product_id", "previous_product", "previous_product", "product_id")
     steps = purchases.where("product_id != previous_product").select(both_ways.alias("product_id", "next_product"))
-    totals = steps.groupBy("product_id").agg(F.count("*").alias("all_steps"))
     return (
         steps.groupBy("product_id", "next_product")
         .count()
-        .join(totals, "product_id")
+        .join(products.select("product_id", (2 * F.col("purchases")).alias("all_steps")), "product_id")
         .withColumn("confidence", F.col("count") / (F.col("all_steps") + PRIOR_STEPS))
         .where(F.col("confidence") >= MIN_CONFIDENCE)
         .join(products.withColumnRenamed("product_id", "next_product"), "next_product")

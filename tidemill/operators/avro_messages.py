@@ -134,7 +134,9 @@ def publish_changes(
 
     Each file holds a sorted run of offsets, so a partition with a hot key is spread over many tasks.
     """
-    segments = address_changes(events, tables).repartitionByRange("source_table", *POSITION)
+    # Copies of one event share a position, so the task that read them decides between segments.
+    addressed = address_changes(events, tables).withColumn("read_by", F.spark_partition_id())
+    segments = addressed.repartitionByRange("source_table", *POSITION, "read_by")
     lake.append_routed(
         encode_changes(segments, registry, tables),
         F.when(F.col("is_encoded"), F.col("topic")).otherwise(UNENCODABLE),

@@ -1,115 +1,43 @@
 """Products that are ordered together. A basket is the distinct products of one order.
 
 The pairs of a basket grow with the square of its size, so only small baskets are taken apart into
-pairs. Large ones count exactly too, but in bulk: products that lie in the very same large baskets
-are interchangeable there and share a *profile*, and it is profiles that are matched. An order of
-a million products adds one profile.
+pairs. The others count just as exactly, but in bulk, through `LargeBaskets`.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemill.operators.hot_keys import HotKeys
+from tidemill.operators.large_baskets import LargeBaskets
 from tidemill.runtime import materialize, union_all
-from tidemill.session import task_count
 
 MAX_SMALL_BASKET = 256
-# Scores of up to this many products, 16 bytes each, are broadcast; more are shuffled.
-MAX_BROADCAST_SCORES = 1_000_000
-_ITERATIONS_PER_CHECKPOINT = 5
-
-
-@dataclass(frozen=True)
-class _Baskets:
-    """`small` has a sorted `products` array per basket, and `large` a row per order and product."""
-
-    small: DataFrame
-    large: DataFrame
-
-    @classmethod
-    def of(cls, items: DataFrame, max_small: int) -> _Baskets:
-        items = items.select("order_id", "product_id")
-        sizes = items.groupBy("order_id").count()
-        large_orders = materialize(sizes.where(F.col("count") > max_small).select("order_id"), "large-orders")
-        if large_orders.isEmpty():
-            # Known to be empty, it lets the optimizer drop every step that concerns large baskets.
-            large_orders = large_orders.limit(0)
-        small = (
-            items.join(large_orders, "order_id", "left_anti")
-            .groupBy("order_id")
-            .agg(F.sort_array(F.collect_set("product_id")).alias("products"))
-        )
-        return cls(
-            materialize(small.select("products"), "baskets"),
-            items.join(large_orders, "order_id", "left_semi").distinct(),
-        )
-
-    def small_pairs(self) -> DataFrame:
-        """`product_a` < `product_b`, once for each small basket that holds both."""
-        later = F.slice("products", F.col("place") + 2, F.size("products"))
-        firsts = self.small.select("products", F.posexplode("products").alias("place", "product_a"))
-        return firsts.select("product_a", F.explode(later).alias("product_b"))
-
-    def profiles(self, side: str) -> DataFrame:
-        """`product_<side>` and its `profile_<side>`, a 128-bit fingerprint of its set of large baskets."""
-        halves = [F.bit_xor(F.xxhash64(F.lit(half), "order_id")).alias(half) for half in ("high", "low")]
-        profiles = self.large.groupBy("product_id").agg(F.struct(*halves))
-        return profiles.toDF(f"product_{side}", f"profile_{side}")
-
-    def profile_overlaps(self) -> DataFrame:
-        """How many `large_orders` two profiles share, in both directions and for each with itself."""
-        blocks = task_count(self.large.sparkSession)
-
-        def members(side: str) -> DataFrame:
-            placed = self.large.withColumnRenamed("product_id", f"product_{side}")
-            return placed.join(self.profiles(side), f"product_{side}").select("order_id", f"profile_{side}").distinct()
-
-        left = members("a").withColumn("block", F.pmod(F.hash("profile_a"), F.lit(blocks)))
-        right = members("b").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        matched = left.join(right, ["order_id", "block"])
-        return matched.groupBy("profile_a", "profile_b").agg(F.count("*").alias("large_orders"))
-
-    def with_large_orders(self, pairs: DataFrame) -> DataFrame:
-        """Adds to pairs of products the number of `large_orders` that hold both."""
-        overlapping = (
-            pairs.select("product_a", "product_b")
-            .join(self.profiles("a"), "product_a")
-            .join(self.profiles("b"), "product_b")
-            .join(self.profile_overlaps(), ["profile_a", "profile_b"])
-        )
-        counted = pairs.join(overlapping, ["product_a", "product_b"], "left")
-        return counted.select(*pairs.columns, F.zeroifnull("large_orders").alias("large_orders"))
+_JOINS_PER_CHECKPOINT = 10
 
 
 def bought_together(items: DataFrame, min_orders: int = 3, max_small: int = MAX_SMALL_BASKET) -> DataFrame:
     """Pairs of products that share at least `min_orders` baskets, with confidence both ways and lift."""
-    baskets = _Baskets.of(items, max_small)
-    frequent_in_large = (
-        baskets.profile_overlaps()
-        .where(F.col("large_orders") >= min_orders)
-        .join(baskets.profiles("a"), "profile_a")
-        .repartition(task_count(items.sparkSession), "product_a")
-        .join(baskets.profiles("b"), "profile_b")
-        .where("product_a < product_b")
-        .select("product_a", "product_b")
-    )
-    candidates = (
-        union_all([baskets.small_pairs().withColumn("in_small", F.lit(True)), frequent_in_large])
-        .groupBy("product_a", "product_b")
-        .agg(F.count("in_small").alias("small_orders"))
-    )
+    small, large = _split_by_size(items, max_small)
+    sightings = _pairs(small).withColumn("in_small_basket", F.lit(True))
+    contents = small.select(F.explode("products").alias("product_id"))
+    basket_count = small.count()
+    if large:
+        sightings = union_all([sightings, large.frequent_pairs(min_orders)])
+        contents = union_all([contents, large.contents])
+        basket_count += large.members.select("order_id").distinct().count()
 
-    members = union_all([baskets.small.select(F.explode("products").alias("product_id")), baskets.large])
-    support = members.groupBy("product_id").count()
-    basket_count = baskets.small.count() + baskets.large.select("order_id").distinct().count()
     together, orders_a, orders_b = F.col("pair_orders"), F.col("orders_a"), F.col("orders_b")
+    pairs = sightings.groupBy("product_a", "product_b").agg(F.count("in_small_basket").alias("pair_orders"))
+    if large:
+        pairs = large.with_shared_orders(materialize(pairs, "pairs"))
+        pairs = pairs.withColumn("pair_orders", together + F.col("large_orders"))
+    support = materialize(contents.groupBy("product_id").count(), "support")
     return (
-        baskets.with_large_orders(candidates)
-        .withColumn("pair_orders", F.col("small_orders") + F.col("large_orders"))
-        .where(together >= min_orders)
+        pairs.where(together >= min_orders)
         .join(support.toDF("product_a", "orders_a"), "product_a")
         .join(support.toDF("product_b", "orders_b"), "product_b")
         .select(
@@ -129,63 +57,96 @@ def copurchase_rank(
     A large basket acts as a hub: its products pay into it, and each gets back the total less its own
     payment. That equals following all of the basket's links, at the cost of one row per product.
     """
-    baskets = _Baskets.of(items, max_small)
+    small, large = _split_by_size(items, max_small)
     both_ways = F.stack(F.lit(2), "product_a", "product_b", "product_b", "product_a").alias("product_a", "product_b")
-    pair_weights = baskets.small_pairs().groupBy("product_a", "product_b").agg(F.count("*").alias("weight"))
+    pair_weights = _pairs(small).groupBy("product_a", "product_b").agg(F.count("*").alias("weight"))
     links = materialize(pair_weights.select(both_ways, "weight"), "links")
-    nodes = materialize(_nodes(baskets, links), "products")
+    nodes = materialize(_nodes(links, large), "products")
     node_count = max(nodes.count(), 1)
-    has_hubs = not baskets.large.isEmpty()
-    hubs = baskets.large.toDF("hub", "member")
-    if has_hubs:
-        hubs = materialize(hubs, "hubs")
-
-    source = F.col("member").alias("product_id")
-    payments = union_all(
-        [
-            links.toDF("product_id", "target", "weight"),
-            hubs.select(source, "hub", F.lit(1).alias("weight")),
-            hubs.select(source, F.col("member").alias("target"), F.lit(-1).alias("weight")),
-        ]
-    )
-    share = (F.col("weight") / F.col("total_weight")).alias("share")
-    payments = materialize(payments.join(nodes, "product_id").select("product_id", "target", "hub", share), "payments")
+    steps = [_Transfers.of(shares) for shares in _shares(links, large, nodes)]
 
-    scores = nodes.select("product_id", F.lit(1 / node_count).alias("score"))
+    scores = nodes.select("product_id", F.lit(False), F.lit(1 / node_count)).toDF("source", "from_hub", "amount")
     for done in range(1, iterations + 1):
-        payers = scores.hint("broadcast" if node_count <= MAX_BROADCAST_SCORES else "shuffle_hash")
-        paid = payments.join(payers, "product_id").withColumn("amount", F.col("score") * F.col("share"))
-        if has_hubs:
-            pooled = paid.groupBy("target", "hub").agg(F.sum("amount").alias("amount"))
-            paid_out = pooled.join(hubs, "hub").select(F.col("member").alias("target"), "amount")
-            paid = union_all([pooled.where("hub IS NULL"), paid_out])
-        score = (1 - damping) / node_count + damping * F.sum("amount")
-        scores = paid.groupBy(F.col("target").alias("product_id")).agg(score.alias("score"))
-        if has_hubs or done % _ITERATIONS_PER_CHECKPOINT == 0:
+        for step in steps:
+            scores = step.pay(scores)
+        scores = scores.withColumn("amount", (1 - damping) / node_count + damping * F.col("amount"))
+        if done * len(steps) % _JOINS_PER_CHECKPOINT == 0:
             scores = materialize(scores, "scores")
+    scores = scores.select(F.col("source").alias("product_id"), F.col("amount").alias("score"))
     return nodes.join(scores, "product_id").select("product_id", "neighbour_count", "score")
 
 
-def _nodes(baskets: _Baskets, links: DataFrame) -> DataFrame:
+class _Transfers(NamedTuple):
+    """The `share` of what each `source` holds that goes to a `target`. Either is a product or a hub."""
+
+    shares: DataFrame
+    hot_sources: HotKeys
+
+    @classmethod
+    def of(cls, shares: DataFrame) -> _Transfers:
+        shares = materialize(shares.toDF("source", "from_hub", "target", "to_hub", "share"), "shares")
+        return cls(shares, HotKeys.of(shares, ["source", "from_hub"], "target"))
+
+    def pay(self, holdings: DataFrame) -> DataFrame:
+        """What each target holds afterwards, as `source`, `from_hub` and `amount` for the next step."""
+        paid = self.hot_sources.join(self.shares, holdings.hint("shuffle_hash"))
+        received = paid.groupBy("target", "to_hub").agg(F.sum(F.col("amount") * F.col("share")))
+        return received.toDF("source", "from_hub", "amount")
+
+
+def _split_by_size(items: DataFrame, max_small: int) -> tuple[DataFrame, LargeBaskets | None]:
+    """A sorted `products` array for each order of up to `max_small` items, and the other orders, if any."""
+    items = items.select("order_id", "product_id")
+    large_orders = materialize(items.groupBy("order_id").count().where(F.col("count") > max_small), "large-orders")
+    small = (
+        items.join(large_orders, "order_id", "left_anti")
+        .groupBy("order_id")
+        .agg(F.sort_array(F.collect_set("product_id")).alias("products"))
+    )
+    large = None if large_orders.isEmpty() else LargeBaskets.of(items.join(large_orders, "order_id", "left_semi"))
+    return materialize(small.select("products"), "baskets"), large
+
+
+def _pairs(small: DataFrame) -> DataFrame:
+    """`product_a` < `product_b`, once for each small basket that holds both."""
+    later = F.slice("products", F.col("place") + 2, F.size("products"))
+    firsts = small.select("products", F.posexplode("products").alias("place", "product_a"))
+    return firsts.select("product_a", F.explode(later).alias("product_b"))
+
+
+def _nodes(links: DataFrame, large: LargeBaskets | None) -> DataFrame:
     """The products that have a neighbour, with their `neighbour_count` and the `total_weight` of their links."""
     product_id = F.col("product_a").alias("product_id")
-    through_small = baskets.with_large_orders(links).select(
-        product_id, "weight", (F.col("large_orders") == 0).cast("bigint").alias("neighbours")
-    )
-    large_weights = baskets.large.join(baskets.large.groupBy("order_id").count(), "order_id").select(
-        "product_id", (F.col("count") - 1).alias("weight")
-    )
-    large_neighbours = (
-        baskets.profile_overlaps()
-        .join(baskets.profiles("b").groupBy("profile_b").count(), "profile_b")
-        .groupBy("profile_a")
-        .agg((F.sum("count") - 1).alias("neighbours"))
-        .join(baskets.profiles("a"), "profile_a")
-        .select(product_id, "neighbours")
-    )
+    if large:
+        only_in_small = (F.col("large_orders") == 0).cast("int")
+        terms = [
+            large.with_shared_orders(links).select(product_id, "weight", only_in_small.alias("neighbours")),
+            large.contents.select("product_id", (F.col("size") - 1).alias("weight")),
+            large.neighbour_counts(),
+        ]
+    else:
+        terms = [links.select(product_id, "weight", F.lit(1).alias("neighbours"))]
     return (
-        union_all([through_small, large_weights, large_neighbours])
+        union_all(terms)
         .groupBy("product_id")
         .agg(F.sum("neighbours").alias("neighbour_count"), F.sum("weight").alias("total_weight"))
         .where("total_weight > 0")
     )
+
+
+def _shares(links: DataFrame, large: LargeBaskets | None, nodes: DataFrame) -> list[DataFrame]:
+    """The transfers of one iteration: out of the products, and then out of the hubs if there are any."""
+    product, hub = F.lit(False), F.lit(True)
+    weighted = [links.select("product_a", "product_b", product, "weight")]
+    if large:
+        weighted.append(large.contents.select("product_id", "order_id", hub, F.lit(1)))
+        weighted.append(large.contents.select("product_id", "product_id", product, F.lit(-1)))
+    paying_in = (
+        union_all(rows.toDF("product_id", "target", "to_hub", "weight") for rows in weighted)
+        .join(nodes, "product_id")
+        .select("product_id", product, "target", "to_hub", F.col("weight") / F.col("total_weight"))
+    )
+    if not large:
+        return [paying_in]
+    keeping = nodes.select("product_id", product, "product_id", product, F.lit(1.0))
+    return [paying_in, keeping.union(large.contents.select("order_id", hub, "product_id", product, F.lit(1.0)))]

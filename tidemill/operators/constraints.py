@@ -94,7 +94,7 @@ def duplicate_keys(
     records: DataFrame, stored: Mapping[str, DataFrame], tables: Sequence[Table] = TABLES
 ) -> DataFrame:
     """Each record whose primary key repeats in its file or is stored, with `copies` and `is_stored`."""
-    records = materialize(records.select(*RECORD, *[table.key for table in tables]), "keys")
+    records = _keys_only(records, tables)
     keyed = records.withColumn("row_key", row_key(tables))
     return look_up(keyed, key_clashes(records, stored, tables), ["row_key", *FILE], "line_no").select(
         *RECORD, "row_key", "copies", F.col("stored_key").isNotNull().alias("is_stored")
@@ -108,33 +108,48 @@ def duplicate_values(records: DataFrame, stored_rows: DataFrame, table: Table, c
     return clashing.select(*RECORD, column, "copies", "stored_key")
 
 
-def missing_parents(
-    records: DataFrame, stored: Mapping[str, DataFrame], tables: Sequence[Table] = TABLES
-) -> DataFrame:
-    """Each foreign key whose parent is neither stored nor among the records of the same load."""
-    links = [(table, key) for table in tables for key in table.foreign_keys]
-    parents = [table for table in tables if table.name in {key.parent for _, key in links}]
-    wanted = [
+def foreign_keys(records: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
+    """One row per record and foreign key that is not null: `column_name`, `parent` table and `parent_key`."""
+    links = [
         F.when(
             belongs_to(table) & F.col(key.name).isNotNull(),
             F.struct(
                 F.lit(key.name).alias("column_name"),
                 F.lit(key.parent).alias("parent"),
-                F.col(key.name).alias("missing_key"),
+                F.col(key.name).alias("parent_key"),
             ),
         )
-        for table, key in links
+        for table in tables
+        for key in table.foreign_keys
     ]
-    as_parent = {"table_name": "parent", "row_key": "missing_key"}
-    delivered = records.where(belongs_to(*parents)).select(*PER_LOAD, "table_name", row_key(parents).alias("row_key"))
+    return _one_row_each(records, links)
+
+
+def absent_parents(records: DataFrame, stored: Mapping[str, DataFrame], tables: Sequence[Table] = TABLES) -> DataFrame:
+    """Per file, each `parent` and `parent_key` that it names which is neither stored nor in its load."""
+    parents = [table for table in tables if any(key.parent == table.name for t in tables for key in t.foreign_keys)]
+    as_parent = {"row_key": "parent_key", "table_name": "parent"}
+    parent = list(as_parent.values())
+    delivered = records.where(belongs_to(*parents)).select(*FILE, row_key(parents).alias("row_key")).distinct()
     return (
-        _one_row_each(records.where(belongs_to(*[table for table, _ in links])), wanted)
-        .join(delivered.withColumnsRenamed(as_parent).distinct(), ["missing_key", "parent", *PER_LOAD], "left_anti")
-        .join(stored_keys(stored, parents).withColumnsRenamed(as_parent), ["missing_key", "parent"], "left_anti")
-        .select(*RECORD, "column_name", "missing_key")
+        foreign_keys(records, tables)
+        .select(*parent, *FILE)
+        .distinct()
+        .join(delivered.withColumnsRenamed(as_parent), [*parent, *PER_LOAD], "left_anti")
+        .join(stored_keys(stored, parents).withColumnsRenamed(as_parent), parent, "left_anti")
     )
 
 
+def missing_parents(
+    records: DataFrame, stored: Mapping[str, DataFrame], tables: Sequence[Table] = TABLES
+) -> DataFrame:
+    """Each record's foreign keys that are among the `absent_parents`, as `column_name` and `missing_key`."""
+    records = _keys_only(records, tables)
+    absent = absent_parents(records, stored, tables)
+    orphans = look_up(foreign_keys(records, tables), absent, absent.columns, "line_no")
+    return orphans.select(*RECORD, "column_name", F.col("parent_key").alias("missing_key"))
+
+
 def stored_keys(stored: Mapping[str, DataFrame], tables: Sequence[Table]) -> DataFrame:
     """`table_name` and `row_key` of every stored row."""
     return union_all(
@@ -143,6 +158,12 @@ def stored_keys(stored: Mapping[str, DataFrame], tables: Sequence[Table]) -> Dat
     )
 
 
+def _keys_only(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """The records' primary and foreign keys, parsed once for a check that reads them several times."""
+    keys = {field.name for table in tables for field in table.fields if field.parent or field.name == table.key}
+    return materialize(records.select(*RECORD, *sorted(keys)), "keys")
+
+
 def _clashes(records: DataFrame, holders: DataFrame, value: list[str], scope: Sequence[str]) -> DataFrame:
     counted = records.groupBy(*value, *scope).agg(F.count(value[0]).alias("copies")).where("copies > 0")
     return counted.join(holders, value, "left").where("copies > 1 OR stored_key IS NOT NULL")

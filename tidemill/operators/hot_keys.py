@@ -66,16 +66,16 @@ class HotKeys:
         """Whether a single position fills a slice, as very many copies of one row do."""
         return len(set(self.marks)) < len(self.marks)
 
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner", spread_by: str | None = None) -> DataFrame:
         """Joins `rows` to a `lookup` that has few rows per key.
 
-        A hot key's rows are dealt out by their position, which a retried task repeats exactly, and
-        its lookup rows are copied to each share.
+        A hot key's rows are dealt out by their position or `spread_by`, which a retried task repeats
+        exactly, and its lookup rows are copied to each share.
         """
         if not self.hashes:
             return rows.join(lookup, list(self.keys), how)
         salts = F.when(self.is_hot, min(len(self.marks), _MAX_SALTS)).otherwise(1)
-        dealt = rows.withColumn("_salt", F.pmod(F.hash(self.position), salts))
+        dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by or self.position), salts))
         # Equal keys of different widths would hash differently.
         alike = lookup.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in self.keys})
         copied = alike.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.operators.changes import WRITE_OPS, captured
-from tidemill.runtime import materialize
+from tidemill.operators.hot_keys import HotKeys
+from tidemill.operators.joins import look_up
+from tidemill.runtime import materialize, union_all
 from tidemill.schema import CUSTOMERS
 
 
@@ -22,17 +24,22 @@ def identity_groups(events: DataFrame) -> DataFrame:
     uses = materialize(writes.select(F.col("row_key").alias("node"), address.alias("address")).distinct(), "addresses")
 
     # Linking an address's users to the first of them connects them with one edge each.
-    first_users = uses.where(F.col("address") != "").groupBy("address").agg(F.min("node").alias("parent"))
-    parents = connected_components(uses.join(first_users, "address").where("node > parent").select("node", "parent"))
+    addressed = uses.where(F.col("address") != "")
+    shared = addressed.groupBy("address").agg(F.min("node").alias("parent"), F.count("*").alias("users"))
+    edges = look_up(addressed, shared.where("users > 1"), ["address"], "node").where("node > parent")
+    parents = connected_components(edges.select("node", "parent"))
 
-    sizes = parents.groupBy(F.col("parent").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
+    groups = parents.groupBy("parent").agg((F.count("*") + 1).alias("size"))
+    linked = union_all([look_up(parents, groups, ["parent"], "node"), groups.withColumn("node", F.col("parent"))])
     return (
         uses.select("node")
         .distinct()
-        .join(parents, "node", "left")
-        .select(F.col("node").alias("customer_id"), F.coalesce("parent", "node").alias("group_id"))
-        .join(sizes, "group_id", "left")
-        .select("customer_id", "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size"))
+        .join(linked, "node", "left")
+        .select(
+            F.col("node").alias("customer_id"),
+            F.coalesce("parent", "node").alias("group_id"),
+            F.coalesce("size", F.lit(1)).alias("group_size"),
+        )
     )
 
 
@@ -42,16 +49,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). Edges never multiply, and a chain halves with each pass.
     """
+    both_ways = F.stack(F.lit(2), "node", "parent", "parent", "node").alias("node", "neighbour")
     while True:
         edges = materialize(edges.distinct(), "edges")
-        adjacent = edges.select(F.stack(F.lit(2), "node", "parent", "parent", "node").alias("centre", "other"))
-        stars = adjacent.groupBy("centre").agg(
-            F.min(F.least("other", "centre")).alias("lowest"), F.count("*").alias("degree")
+        adjacent = edges.select(both_ways)
+        stars = adjacent.groupBy("node").agg(
+            F.min(F.least("neighbour", "node")).alias("lowest"), F.count("*").alias("degree")
         )
-        if stars.where("lowest < centre AND degree > 1").isEmpty():
+        if stars.where("lowest < node AND degree > 1").isEmpty():
             return edges
+        hubs = HotKeys.of(adjacent, ["node"], "neighbour")
+
+        # Large star: a node's higher neighbours move to the lowest node that it knows.
+        moved_up = hubs.join(adjacent.where("neighbour > node"), stars)
+        edges = moved_up.select("neighbour", "lowest").toDF("node", "parent")
 
-        edges = adjacent.where("other > centre").join(stars, "centre").select("other", "lowest").toDF("node", "parent")
+        # Small star: a node and all its parents move to the lowest of those parents.
         lowest_parents = edges.groupBy("node").agg(F.min("parent").alias("lowest"))
-        moved = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-        edges = edges.join(lowest_parents, "node").select(moved, "lowest").toDF("node", "parent")
+        mover = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
+        edges = hubs.join(edges, lowest_parents, spread_by="parent").select(mover, "lowest").toDF("node", "parent")

@@ -1,4 +1,8 @@
-"""Join shapes that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and never on
+the optional side of an outer join. A join to an aggregate by the same key is thus not covered either.
+"""
 
 from __future__ import annotations
 
@@ -23,11 +27,7 @@ def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], position: s
 
 
 def with_children(parents: DataFrame, children: DataFrame, key: str, child_key: str) -> DataFrame:
-    """Left-joins parents to their children.
-
-    Adaptive execution cannot split the children of a hot parent here, as they are on the optional
-    side. Salting can: a hot parent is known to have children, so its unmatched copies are dropped.
-    """
+    """Left-joins parents to their children. A hot parent has children, so its unmatched copies are dropped."""
     hot_keys = HotKeys.of(children, [key], child_key)
     joined = hot_keys.join(children, parents, "right").where(F.col(child_key).isNotNull() | ~hot_keys.is_hot)
     return joined.select(*parents.columns, *children.drop(key).columns)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.logic import any_of, first_match
-from tidemill.operators.constraints import is_too_long, key_clashes, lacks_value, missing_parents, value_clashes
+from tidemill.operators.constraints import absent_parents, is_too_long, key_clashes, lacks_value, value_clashes
 from tidemill.operators.merge import latest_per_key, upsert
 from tidemill.operators.records import FILE, RECORD, belongs_to, row_key, typed_records
 from tidemill.runtime import concurrently, materialize, small_frame, union_all
@@ -115,7 +115,7 @@ def load_updates(lines: DataFrame, table: Table, target: Lake) -> None:
 def _judge_loads(load_ids: DataFrame, records: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
     faults = [
         key_clashes(records, stored),
-        missing_parents(records, stored),
+        absent_parents(records, stored),
         *[
             value_clashes(records, stored[table.name], table, column).withColumn("table_name", F.lit(table.name))
             for table, column in _UNIQUE_COLUMNS

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tidemill.functions.dates import month_of, utc_day
+from tidemill.operators.joins import look_up
 from tidemill.operators.json_messages import decode_rows, is_tombstone, message_key
 from tidemill.operators.merge import latest_per_key
 from tidemill.operators.topic_state import MESSAGE_ORDER
@@ -86,6 +87,7 @@ def erase(table: LakeTable, customers: DataFrame) -> list[str]:
     if "is_erased" in rows.columns:
         erased["is_erased"] = F.col("is_erased") | is_listed
     listed = customers.select(CUSTOMERS.key).distinct().withColumn("is_listed", F.lit(True))
-    table.replace(rows.join(listed, CUSTOMERS.key, "left").withColumns(erased).select(rows.columns))
+    marked = look_up(rows.withColumn("task", F.spark_partition_id()), listed, [CUSTOMERS.key], "task", "left")
+    table.replace(marked.withColumns(erased).select(rows.columns))
     table.remove_replaced()
     return table.unused_folders()

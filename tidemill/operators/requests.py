@@ -7,12 +7,13 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.dates import utc_day
 from tidemill.functions.logic import any_of
 from tidemill.functions.money import line_amount
+from tidemill.operators.hot_keys import HotKeys
 from tidemill.operators.keys import assign_keys, highest_key
 from tidemill.operators.ordering import Sequences
 from tidemill.runtime import materialize, union_all
@@ -70,10 +71,8 @@ def register(requests: DataFrame, customers: DataFrame) -> Outcome:
         .when(F.col("is_taken"), "email_taken")
         .when(F.col("request_id") > F.col("first_request"), "email_requested_earlier")
     )
-    judged = materialize(
-        requests.distinct().join(contested, "email", "left").select(*requests.columns, reason.alias("reason")),
-        "signups",
-    )
+    checked = HotKeys.of(requests, ["email"], "request_id").join(requests.distinct(), contested, "left")
+    judged = materialize(checked.select(*requests.columns, reason.alias("reason")), "signups")
 
     keyed = assign_keys(judged.where("reason IS NULL"), customers, "customer_id", "request_id")
     new = with_customer_defaults(keyed, F.col("requested_at"))

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemill.operators.joins import look_up
 from tidemill.operators.json_messages import decode_rows, is_tombstone, message_key
 from tidemill.operators.merge import latest_per_key
-from tidemill.runtime import union_all
-from tidemill.schema import TABLES, Table
+from tidemill.runtime import concurrently, materialize, union_all
+from tidemill.schema import TABLES, Field, Table
 from tidemill.sources.topics import Topics
 
 # A key normally stays in one partition. Where it does not, the partition only breaks ties.
@@ -39,29 +40,25 @@ def current_state(messages: DataFrame, table: Table) -> DataFrame:
 
 def orphans(topics: Topics, tables: Sequence[Table] = TABLES) -> DataFrame:
     """Live rows whose foreign key has no live parent, and whether that was deleted or never seen."""
-    states = {
-        table.name: last_messages(topics.read(table.topic), table.only(*[key.name for key in table.foreign_keys]))
-        for table in tables
-    }
-    parents = {
-        table.name: states[table.name].select(F.col(table.key).alias("missing_key"), "is_deleted") for table in tables
-    }
-    links = [
-        states[table.name]
-        .where(~F.col("is_deleted") & F.col(key.name).isNotNull())
-        .select(
-            F.lit(table.name).alias("table_name"),
-            F.col(table.key).alias("row_key"),
-            F.lit(key.name).alias("column_name"),
-            F.col(key.name).alias("missing_key"),
+
+    def store_links(table: Table) -> tuple[str, DataFrame]:
+        state = last_messages(topics.read(table.topic), table.only(*[key.name for key in table.foreign_keys]))
+        return table.name, materialize(state.drop(*MESSAGE_ORDER).withColumnRenamed(table.key, "row_key"), "state")
+
+    def unmatched(table: Table, key: Field) -> DataFrame:
+        children = states[table.name].where(~F.col("is_deleted") & F.col(key.name).isNotNull())
+        parents = states[key.parent].select(F.col("row_key").alias(key.name), "is_deleted")
+        return (
+            look_up(children.select("row_key", key.name), parents, [key.name], "row_key", "left")
+            .where("is_deleted IS NOT FALSE")
+            .select(
+                F.lit(table.name).alias("table_name"),
+                "row_key",
+                F.lit(key.name).alias("column_name"),
+                F.col(key.name).alias("missing_key"),
+                F.when(F.col("is_deleted"), "deleted").otherwise("never_seen").alias("parent_state"),
+            )
         )
-        .join(parents[key.parent], "missing_key", "left")
-        for table in tables
-        for key in table.foreign_keys
-    ]
-    parent_state = F.when(F.col("is_deleted"), "deleted").otherwise("never_seen")
-    return (
-        union_all(links)
-        .where("is_deleted IS NOT FALSE")
-        .select("table_name", "row_key", "column_name", "missing_key", parent_state.alias("parent_state"))
-    )
+
+    states = dict(concurrently(topics.spark, store_links, tables))
+    return union_all(unmatched(table, key) for table in tables for key in table.foreign_keys)

@@ -23,6 +23,8 @@ POSITION = ("msg_partition", "msg_offset")
 class Topics(Protocol):
     """A source of messages in `MESSAGE_SCHEMA`. Naming no topic means all of them."""
 
+    spark: SparkSession
+
     def read(self, *topics: str) -> DataFrame:
         """The messages that are there now."""
 
