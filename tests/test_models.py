@@ -47,7 +47,9 @@ def unexplained_share(segmented):
     return sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups) / (points**2).sum()
 
 
-def test_segments_are_tight_and_do_not_depend_on_the_layout(spark, shop):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_segments_are_tight_and_do_not_depend_on_the_layout(spark, data_root, scale):
+    shop = Dataset(spark, str(data_root / scale))
     segmented = analytics.customer_segments(spark, shop.folder)
     assert unexplained_share(segmented.toPandas()) < 0.3
     assert_rows(segment_customers(shop.stored(ORDERS).repartition(13)), rows_of(segmented))

@@ -47,6 +47,7 @@ EXPECTED = {
     messages.cdc_current_state: messages_sql.CURRENT_PRODUCTS,
     messages.current_daily_order_metrics: messages_sql.METRICS_OF_CURRENT_ORDERS,
     messages.lake_orphan_audit: messages_sql.ORPHANS,
+    messages.lake_constraint_audit: messages_sql.CONSTRAINT_BREACHES,
     messages.late_order_audit: messages_sql.LATENESS_BY_DAY,
     messages.topic_compaction: messages_sql.COMPACTED_LOG,
     messages.topic_offset_audit: messages_sql.OFFSET_GAPS,

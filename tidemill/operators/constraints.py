@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from tidemill.functions.csv_cells import convert
 from tidemill.functions.logic import any_of, first_match
 from tidemill.operators.joins import look_up
-from tidemill.operators.records import FILE, RECORD, belongs_to, has_column, row_key
+from tidemill.operators.records import FILE, RECORD, belongs_to, has_column, row_key, table_records
 from tidemill.runtime import materialize, union_all
 from tidemill.schema import TABLES, Table, column_types
 
 PER_LOAD = ("load_id",)
+UNIQUE_COLUMNS = [(table, field.name) for table in TABLES for field in table.fields if field.unique]
 
 
 def lacks_value(tables: Sequence[Table] = TABLES) -> Column:
@@ -150,6 +151,33 @@ def missing_parents(
     return orphans.select(*RECORD, "column_name", F.col("parent_key").alias("missing_key"))
 
 
+def violations(frames: Mapping[str, DataFrame]) -> DataFrame:
+    """Checks a copy of the four tables on its own: `table_name`, `row_key`, `rule` and `column_name` of each breach.
+
+    The rules are not_null, max_length, primary_key, unique and foreign_key.
+    """
+    records = materialize(table_records(frames), "records")
+    nothing_stored = {name: rows.limit(0) for name, rows in frames.items()}
+    nulls = [
+        F.when(has_column(name, TABLES) & F.col(name).isNull(), F.struct(F.lit(name).alias("column_name")))
+        for name in column_types()
+    ]
+    key_name = first_match((belongs_to(table), table.key) for table in TABLES)
+    found = [
+        ("not_null", _one_row_each(records, nulls)),
+        ("max_length", overlong_values(records)),
+        ("primary_key", duplicate_keys(records, nothing_stored).withColumn("column_name", key_name)),
+        ("foreign_key", missing_parents(records, nothing_stored)),
+    ]
+    for table, column in UNIQUE_COLUMNS:
+        repeated = duplicate_values(records, nothing_stored[table.name], table, column)
+        found.append(("unique", repeated.withColumn("column_name", F.lit(column))))
+    return union_all(
+        rows.select("table_name", F.col("line_no").alias("row_key"), F.lit(rule).alias("rule"), "column_name")
+        for rule, rows in found
+    )
+
+
 def stored_keys(stored: Mapping[str, DataFrame], tables: Sequence[Table]) -> DataFrame:
     """`table_name` and `row_key` of every stored row."""
     return union_all(

@@ -12,7 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.logic import any_of, first_match
-from tidemill.operators.constraints import absent_parents, is_too_long, key_clashes, lacks_value, value_clashes
+from tidemill.operators.constraints import (
+    UNIQUE_COLUMNS,
+    absent_parents,
+    is_too_long,
+    key_clashes,
+    lacks_value,
+    value_clashes,
+)
 from tidemill.operators.merge import latest_per_key, upsert
 from tidemill.operators.records import FILE, RECORD, belongs_to, row_key, typed_records
 from tidemill.runtime import concurrently, materialize, small_frame, union_all
@@ -27,7 +34,6 @@ QUARANTINE = "quarantine"
 STAGES = ((CUSTOMERS,), (PRODUCTS,), (ORDERS, ORDER_ITEMS))
 REQUIRED_TABLES = (CUSTOMERS, PRODUCTS, ORDERS)
 
-_UNIQUE_COLUMNS = [(table, field.name) for table in TABLES for field in table.fields if field.unique]
 _LOADED_COLUMNS = {table.name: [*table.columns, "load_id", "line_no"] for table in TABLES}
 _QUARANTINE_COLUMNS = [*RECORD, "row_key", "verdict", "line_text"]
 
@@ -118,7 +124,7 @@ def _judge_loads(load_ids: DataFrame, records: DataFrame, stored: Mapping[str, D
         absent_parents(records, stored),
         *[
             value_clashes(records, stored[table.name], table, column).withColumn("table_name", F.lit(table.name))
-            for table, column in _UNIQUE_COLUMNS
+            for table, column in UNIQUE_COLUMNS
         ],
     ]
     evidence = union_all(
@@ -153,7 +159,7 @@ def _judge_loads(load_ids: DataFrame, records: DataFrame, stored: Mapping[str, D
 def _refuse_faulty(records: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
     """Adds a `verdict` to records that are bad whatever becomes of their parents; null for the rest."""
     clashes = {"duplicate_key": key_clashes(records, stored, scope=()).select("row_key", "table_name")}
-    for table, column in _UNIQUE_COLUMNS:
+    for table, column in UNIQUE_COLUMNS:
         values = value_clashes(records, stored[table.name], table, column, scope=())
         clashes[f"duplicate_{column}"] = values.select(column, F.lit(table.name).alias("table_name"))
 

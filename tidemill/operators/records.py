@@ -7,7 +7,7 @@ record's table lacks are null, so a delivery is parsed and checked in a single p
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tidemill.functions.csv_cells import convert, split_cells
 from tidemill.functions.logic import evaluated_once, first_match
 from tidemill.operators.joins import broadcast_if_few
-from tidemill.schema import TABLES, Table, column_types
+from tidemill.runtime import union_all
+from tidemill.schema import TABLES, TABLES_BY_NAME, Table, column_types
 
 FILE = ("load_id", "table_name")
 RECORD = (*FILE, "line_no")
@@ -71,3 +72,19 @@ def conform(records: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
 def typed_records(lines: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
     """The `text_records` of `lines`, converted."""
     return conform(text_records(lines, tables), tables)
+
+
+def table_records(frames: Mapping[str, DataFrame]) -> DataFrame:
+    """Typed tables from any source as the records of one load, so that they can be checked too.
+
+    Each row's primary key stands in for its line number, or 0 if it has none.
+    """
+    return union_all(
+        rows.select(
+            F.lit(0).cast("bigint").alias("load_id"),
+            F.lit(name).alias("table_name"),
+            F.zeroifnull(TABLES_BY_NAME[name].key).alias("line_no"),
+            *TABLES_BY_NAME[name].columns,
+        )
+        for name, rows in frames.items()
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.dates import parse_message_date, utc_midnight
-from tidemill.operators import avro_messages, json_messages, topic_log, topic_state
+from tidemill.operators import avro_messages, constraints, json_messages, topic_log, topic_state
 from tidemill.operators.metrics import flatten_window, lateness_by_day, order_metrics
 from tidemill.runtime import union_all
 from tidemill.schema import ORDERS, PRODUCTS, TABLES, TABLES_BY_NAME, column_types
@@ -102,6 +102,13 @@ def lake_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_state.orphans(Dataset(spark, data_dir).json_topics())
 
 
+def lake_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every breach of the source's constraints in the tables rebuilt from the topics."""
+    topics = Dataset(spark, data_dir).json_topics()
+    rebuilt = {table.name: topic_state.current_state(topics.read(table.topic), table) for table in TABLES}
+    return constraints.violations(rebuilt)
+
+
 def late_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the orders and sales that a strictly enforced one-day lateness limit would lose."""
     messages = Dataset(spark, data_dir).json_topics().read(ORDERS.topic)

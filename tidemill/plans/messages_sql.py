@@ -75,6 +75,31 @@ def _orphans(table: Table) -> str:
 
 ORPHANS = for_each(_orphans, [ORDERS, ORDER_ITEMS])
 
+
+def _breaches(table: Table) -> str:
+    conditions = []
+    for field in table.fields:
+        conditions.append(("not_null", field, f"{field.name} IS NULL"))
+        if field.max_length:
+            conditions.append(("max_length", field, f"length({field.name}) > {field.max_length}"))
+        if field.unique:
+            repeated = f"SELECT {field.name} FROM live_{table.name} GROUP BY ALL HAVING count(*) > 1"
+            conditions.append(("unique", field, f"{field.name} IN ({repeated})"))
+        if field.parent:
+            is_orphan = f"{field.name} IS NOT NULL AND {field.name} NOT IN (SELECT row_key FROM live_{field.parent})"
+            conditions.append(("foreign_key", field, is_orphan))
+    return " UNION ALL ".join(
+        f"""SELECT '{table.name}' AS table_name, row_key, '{rule}' AS rule, '{field.name}' AS column_name
+            FROM live_{table.name} WHERE {condition}"""
+        for rule, field, condition in conditions
+    )
+
+
+CONSTRAINT_BREACHES = f"""
+WITH {", ".join(f"live_{t.name} AS MATERIALIZED (FROM {last_messages(t)} WHERE msg_value IS NOT NULL)" for t in TABLES)}
+{for_each(_breaches)}
+"""
+
 LATENESS_BY_DAY = f"""
 WITH dated AS (SELECT * FROM {decoded(ORDERS)} WHERE order_date IS NOT NULL), instants AS (
     SELECT msg_time, max(max(order_date)) OVER earlier AS latest_before

@@ -41,8 +41,7 @@ class Batch:
     number: int
 
     @property
-    def part(self) -> str:
-        """The name of the part that holds the rows which this batch appended."""
+    def name(self) -> str:
         return f"{self.writer}-{self.number}"
 
 
@@ -118,18 +117,18 @@ class LakeTable:
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Adds rows, unless the table already has `batch`."""
         if not self.version().has(batch):
-            self.commit(self.stage(rows, batch), batch)
+            self.commit(self.stage(rows), batch)
 
     def replace(self, rows: DataFrame, partition: Column | None = None) -> None:
         """Swaps all rows for `rows`, which may be computed from the table itself."""
         staged = self.stage(rows) if partition is None else self.stage_partitions(rows, partition)
         self.commit(staged, drop=self.version().parts)
 
-    def stage(self, rows: DataFrame, batch: Batch | None = None) -> Contents:
+    def stage(self, rows: DataFrame) -> Contents:
         """Writes rows as one part, without making them visible."""
         folder = f"data/{uuid4().hex}"
         rows.write.parquet(f"{self.path}/{folder}")
-        return self._staged(rows.schema, {batch.part if batch else folder: folder})
+        return self._staged(rows.schema, {folder: folder})
 
     def stage_partitions(self, rows: DataFrame, partition: Column, sort_by: Sequence[str] = ()) -> Contents:
         """Writes one part per value of `partition`, a number or date. Large parts get several files."""
@@ -140,6 +139,14 @@ class LakeTable:
         parts = {name: f"{folder}/{leaf}" for name, leaf in leaves.items()}
         return self._staged(rows.schema, parts, str(partition))
 
+    def stage_folder(self, written: str | None, schema: StructType) -> Contents:
+        """Takes over a folder of Parquet files that was just written for this table, or no rows for None."""
+        if written is None:
+            return self._staged(schema, {})
+        folder = f"data/{uuid4().hex}"
+        self._files.move(written, f"{self.path}/{folder}")
+        return self._staged(schema, {folder: folder})
+
     def commit(self, staged: Contents, *batches: Batch | None, drop: Collection[str] = ()) -> None:
         """Makes staged parts visible, in place of those with the same names and those in `drop`."""
         old = self.version()
@@ -181,13 +188,6 @@ class LakeTable:
         self._written.update(parts.values())
         return Contents(StructType.fromDDL(schema.toNullable().toDDL()).jsonValue(), parts, layout)
 
-    def _stage_written(self, source: str | None, schema: StructType, batch: Batch | None) -> Contents:
-        if source is None:
-            return self._staged(schema, {})
-        folder = f"data/{uuid4().hex}"
-        self._files.move(source, f"{self.path}/{folder}")
-        return self._staged(schema, {batch.part if batch else folder: folder})
-
 
 class Lake:
     """A folder of tables, with the checkpoints of the streams that write them.
@@ -267,7 +267,7 @@ class Lake:
             raise ValueError(f"Some rows have a destination other than {', '.join(tables)}.")
         for route, name in enumerate(pending):
             table, schema = self.table(name), _project(rows.schema, tables[name])
-            table.commit(table._stage_written(written.get(str(route)), schema, batch), batch)
+            table.commit(table.stage_folder(written.get(str(route)), schema), batch)
         self.files.remove(folder)
 
     def _stage(self, frames: Mapping[str, DataFrame]) -> Iterable[tuple[LakeTable, Contents]]:

@@ -123,7 +123,7 @@ class PreviewSink:
             return batch_rows.select(*origin, json_fields.render("*").alias("row_json"))
 
         def write(batch_rows: DataFrame, batch: Batch) -> None:
-            staged = table.stage(rendered(batch_rows, batch.number), batch)
+            staged = table.stage(rendered(batch_rows, batch.number))
             table.commit(staged, batch)
             lines = [f"  {row.row_json}" for row in preview(table.scan(staged)).collect()]
             self.show("\n".join([f"{name}, batch {batch.number}", *lines]))

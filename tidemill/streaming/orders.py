@@ -50,27 +50,32 @@ def start_order_lines(
     """
     orders = _timed_messages(topics, ORDERS.only("customer_id", "order_date"), "order")
     items = _timed_messages(topics, ORDER_ITEMS, "item").withColumnsRenamed({"id": "item_id", "price": "unit_price"})
-    sides = {_SEEN_ORDERS: orders.columns, _SEEN_ITEMS: items.columns}
+    both = union_all([orders, items])
+    sides = {_SEEN_ORDERS: [*orders.columns, "batch"], _SEEN_ITEMS: [*items.columns, "batch"]}
+    side = F.when(F.col("item_time").isNull(), _SEEN_ORDERS).otherwise(_SEEN_ITEMS)
     reach = within // timedelta(microseconds=1)
-    lake.create(union_all([orders, items]), {ORDER_LINES: _PAIR_COLUMNS})
-
-    def earlier(side: str, time: str, batch: Batch, arrived: DataFrame, arrived_time: str) -> DataFrame:
-        parts = lake.table(side).version().parts.keys() - {batch.part}
-        rows = lake.table(side).read(parts)
-        if not parts:
-            return rows
-        first, last = arrived.agg(F.min(arrived_time) - reach, F.max(arrived_time) + reach).first()
-        return rows.where(F.col(time).between(first, last))
+    lake.create(both, {ORDER_LINES: _PAIR_COLUMNS})
 
     def join(rows: DataFrame, batch: Batch) -> None:
-        lake.append_routed(rows, F.when(F.col("item_time").isNull(), _SEEN_ORDERS).otherwise(_SEEN_ITEMS), sides, batch)
-        new_orders, new_items = (lake.table(side).read([batch.part]) for side in sides)
-        old_orders = earlier(_SEEN_ORDERS, "order_time", batch, new_items, "item_time")
-        old_items = earlier(_SEEN_ITEMS, "item_time", batch, new_orders, "order_time")
-        pairs = [_pair(new_orders, union_all([new_items, old_items]), reach), _pair(old_orders, new_items, reach)]
-        lake.table(ORDER_LINES).append(union_all(pairs), batch)
-
-    return start_flow(union_all([orders, items]), lake, ORDER_LINES, join, every=every)
+        has_history = lake.table(_SEEN_ORDERS).exists()
+        lake.append_routed(rows.withColumn("batch", F.lit(batch.name)), side, sides, batch)
+        seen_orders, seen_items = map(lake.read, sides)
+        is_new = F.col("batch") == batch.name
+        new_orders, new_items = seen_orders.where(is_new), seen_items.where(is_new)
+        meetings = [(new_orders, new_items)]
+        if has_history:
+            meetings = [
+                (new_orders, seen_items.where(_is_near("item_time", new_orders, "order_time", reach))),
+                (seen_orders.where(~is_new & _is_near("order_time", new_items, "item_time", reach)), new_items),
+            ]
+        lake.table(ORDER_LINES).append(union_all(_pair(*meeting, reach) for meeting in meetings), batch)
+
+    return start_flow(both, lake, ORDER_LINES, join, every=every)
+
+
+def _is_near(time: str, others: DataFrame, their_time: str, reach: int) -> Column:
+    """Whether a time is within reach of the span that `others` cover, as a filter that reaches the scan."""
+    return F.col(time).between(*others.agg(F.min(their_time) - reach, F.max(their_time) + reach).first())
 
 
 def _timed_messages(topics: Topics, table: Table, side: str) -> DataFrame:

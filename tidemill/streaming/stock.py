@@ -34,8 +34,10 @@ def start_stock_levels(deltas: DataFrame, products: DataFrame, lake: Lake, every
     def update(rows: DataFrame, batch: Batch) -> None:
         if levels.version().has(batch):
             return
-        log.append(unseen(rows, log, "delta_id"), batch)
-        new, earlier = log.read([batch.part]), log.read(log.version().parts.keys() - {batch.part})
+        has_history = log.exists()
+        log.append(unseen(rows, log, "delta_id").withColumn("batch", F.lit(batch.name)), batch)
+        is_new = F.col("batch") == batch.name
+        new, earlier = log.read().where(is_new), log.read().where(~is_new) if has_history else None
         current = levels.read(levels.version().parts_for(new, partition))
         with cached(_next_levels(current, new, earlier)) as changed:
             stage_merge(levels, changed, partition, most_applied).commit(batch)
@@ -54,7 +56,7 @@ def _opening_levels(products: DataFrame) -> DataFrame:
     )
 
 
-def _next_levels(levels: DataFrame, new: DataFrame, earlier: DataFrame) -> DataFrame:
+def _next_levels(levels: DataFrame, new: DataFrame, earlier: DataFrame | None) -> DataFrame:
     """The new level of each product that has `new` adjustments."""
     starts_over = F.col("first_new_id") < F.col("last_delta_id")
     touched = levels.join(new.groupBy("product_id").agg(F.min("delta_id").alias("first_new_id")), "product_id")
@@ -65,7 +67,7 @@ def _next_levels(levels: DataFrame, new: DataFrame, earlier: DataFrame) -> DataF
         F.when(starts_over, 0).otherwise(F.col("applied_count")).alias("applied_before"),
     )
     deltas, late = new, touched.where(starts_over)
-    if earlier.inputFiles() and not late.isEmpty():
+    if earlier is not None and not late.isEmpty():
         deltas = new.unionByName(earlier.join(late, "product_id", "left_semi"))
     return (
         closing_stock(apply_adjustments(starts, deltas))
