@@ -14,11 +14,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidemill.runtime import small_frame
-from tidemill.schema import ORDERS, Table
+from tidemill.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Table
 from tidemill.sources.dataset import SCHEMAS, Dataset
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
 
+# The records of a delivery that loads without a fault.
+CLEAN = {
+    CUSTOMERS: ["1,Ann,ann@example.com,2024-1-5"],
+    PRODUCTS: ["7,Lamp,Light,9.5,3"],
+    ORDERS: ["20,1,2024-02-01,19"],
+    ORDER_ITEMS: ["300,20,7,2,9.5"],
+}
+
 
 def day_number(day: date) -> int:
     return (day - date(1970, 1, 1)).days
@@ -57,6 +65,14 @@ def csv_file(load_id: int, table: Table, *records: str, header: str | None = Non
     return [(load_id, table.name, number, text) for number, text in enumerate(lines, 1)]
 
 
+def write_folder(folder: Path, files: dict[Table, list[str]]) -> str:
+    """Writes a delivery of one headed CSV file per table."""
+    folder.mkdir()
+    for table, records in files.items():
+        (folder / f"{table.name}.csv").write_text("\n".join([",".join(table.columns), *records]))
+    return str(folder)
+
+
 class Inbox(Dataset):
     """A data folder whose tables receive one more file with each delivery."""
 

@@ -1,8 +1,7 @@
 import pytest
 
-from tests.builders import event, message, order_message
+from tests.builders import CLEAN, event, message, order_message, write_folder
 from tests.compare import assert_rows
-from tests.test_csv_loading import CLEAN, write_folder
 from tidemill import cli
 from tidemill.operators.inspection import order_progress
 from tidemill.schema import CUSTOMERS, ORDERS
@@ -62,10 +61,19 @@ def test_deleted_customers_are_erased_from_the_streamed_history(run, inbox, lake
     assert_rows(lake.read(CUSTOMERS.name).select("customer_id", "name"), [(1, None), (2, "Here"), (None, None)])
 
 
-def test_change_events_are_captured(run, inbox, lake):
-    inbox.deliver("change_events", [event(1, ORDERS, 1, "c", order_date=0, total_amount=2.0)])
-    run("capture", inbox.path("change_events"), "--lake", lake.root)
-    assert_rows(order_progress(lake), [(1, 1, 1, 2.0)])
+def test_a_delivery_reaches_the_metrics_through_a_snapshot_and_later_changes(run, inbox, lake, tmp_path):
+    source, change_log = tmp_path / "source", inbox.path("change_events")
+    run("load", write_folder(tmp_path / "delivery", CLEAN), "--lake", source, "--load-id", 1)
+    run("snapshot", change_log, "--source-lake", source)
+    inbox.deliver("change_events", [event(9, ORDERS, 1, "c", order_date=0, total_amount=2.0)])
+    run("capture", change_log, "--topics", tmp_path / "topics", "--lake", lake.root)
+    assert_rows(order_progress(lake), [(2, 2, 2, 21.0)])
+
+
+def test_mistyped_paths_are_refused(run, tmp_path):
+    run("backup", "--lake", tmp_path / "nowhere", "--to", tmp_path / "backups", status=2)
+    run("restore", tmp_path / "backups", "--lake", tmp_path / "new", "--source-lake", tmp_path / "source", status=2)
+    assert not list(tmp_path.iterdir())
 
 
 def test_avro_topics_are_shown_and_landed(run, data_root, lake):

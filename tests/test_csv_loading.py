@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import csv_file, frame
+from tests.builders import CLEAN, csv_file, frame, write_folder
 from tests.compare import assert_rows
 from tidemill.functions.csv_cells import convert, split_cells
 from tidemill.operators import loading
@@ -16,20 +16,6 @@ from tidemill.session import overriding
 from tidemill.sources.csv_files import read_delivery
 from tidemill.sources.jdbc import embedded_database
 
-CLEAN = {
-    CUSTOMERS: ["1,Ann,ann@example.com,2024-1-5"],
-    PRODUCTS: ["7,Lamp,Light,9.5,3"],
-    ORDERS: ["20,1,2024-02-01,19"],
-    ORDER_ITEMS: ["300,20,7,2,9.5"],
-}
-
-
-def write_folder(folder, files):
-    folder.mkdir()
-    for table, records in files.items():
-        (folder / f"{table.name}.csv").write_text("\n".join([",".join(table.columns), *records]))
-    return str(folder)
-
 
 def counts(lake):
     return [lake.read(table.name).count() for table in TABLES]

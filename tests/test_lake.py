@@ -103,4 +103,21 @@ def test_a_merge_takes_in_rows_that_were_laid_out_differently(spark, lake):
     table.append(spark.range(15, 30))
     stage_merge(table, spark.range(25, 35), by_tens, lambda rows: rows.distinct()).commit()
     assert ids(table.read()) == list(range(35))
-    assert ids(table.read(["1"])) == list(range(10, 20))
+    assert ids(table.read(by_tens, 1)) == list(range(10, 20))
+
+
+def test_a_partition_is_read_with_later_appends_but_without_other_partitions(spark, lake):
+    table, by_tens = lake.table("t"), key_range("id", keys_per_range=10)
+    table.replace(spark.range(15), by_tens)
+    table.append(spark.range(15, 30, numPartitions=1))
+    assert ids(table.read(by_tens, 1)) == list(range(10, 20))
+    assert len(table.read(by_tens, 1).inputFiles()) == 2
+
+
+def test_rows_with_other_columns_can_replace_a_table_but_not_join_it(spark, lake):
+    table, as_text = lake.table("t"), spark.range(1).selectExpr("string(id)")
+    table.append(spark.range(1))
+    with pytest.raises(ValueError, match="columns"):
+        table.append(as_text)
+    table.replace(as_text)
+    assert ids(table.read()) == ["0"]

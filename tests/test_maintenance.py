@@ -55,7 +55,7 @@ def test_compaction_keeps_the_rows_and_gives_each_month_its_own_file(orders):
     before = rows_of(orders.read())
     maintenance.compact(orders, maintenance.utc_month("order_date"))
     assert_rows(orders.read(), before)
-    assert_rows(orders.read(["2024-02-01"]).select("order_id"), [(2,)] * 3)
+    assert_rows(orders.read(maintenance.utc_month("order_date"), date(2024, 2, 1)).select("order_id"), [(2,)] * 3)
     assert_rows(
         maintenance.orders_by_month(orders),
         [(date(2024, 1, 1), 3, 1, 3.0, 1), (date(2024, 2, 1), 3, 1, 6.0, 1), (None, 3, 0, None, 1)],

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import START, day_number, event, message, order_message
 from tests.compare import assert_rows, rows_of
+from tidemill.operators.backup import back_up, restore
 from tidemill.operators.inspection import order_progress
 from tidemill.operators.json_messages import decode_rows
 from tidemill.runtime import small_frame
@@ -124,7 +125,7 @@ def test_previews_show_new_rows_and_all_totals_untruncated(inbox, lake):
     assert any(text.startswith("customers, batch 0") and long_name in text for text in shown)
 
 
-def test_values_survive_the_whole_path(inbox, lake):
+def test_values_survive_the_whole_path_and_a_restore_on_the_way(spark, inbox, lake, tmp_path):
     day = day_number(date(2024, 3, 10))
     events = [
         event(1, CUSTOMERS, 2**40, "c", name=' "Жé😀" ', registration_date=-1),
@@ -132,14 +133,16 @@ def test_values_survive_the_whole_path(inbox, lake):
         event(3, ORDERS, 1, "d"),
         event(4, ORDERS, 1, None),
     ]
-    for delivery in (events[:2], events[2:]):
-        ingest.run_from_changes(inbox.deliver("change_events", delivery).stream("change_events"), lake)
+    topics, lost = str(tmp_path / "topics"), Lake.scratch(spark)
+    ingest.run_from_changes(inbox.deliver("change_events", events[:2]).stream("change_events"), topics, lost)
+    restore(back_up({}, lost, str(tmp_path / "backups")).path, Lake.scratch(spark), lake)
+    ingest.run_from_changes(inbox.deliver("change_events", events[2:]).stream("change_events"), topics, lake)
     assert_rows(lake.read(CUSTOMERS.name), [(2**40, ' "Жé😀" ', None, datetime(1969, 12, 31))])
     assert_rows(lake.read(ORDERS.name), [(1, None, datetime(2024, 3, 10), float("inf")), (None,) * 4])
     assert_rows(order_progress(lake), [(2, 1, 1, float("inf"))])
 
 
-def test_the_whole_path_keeps_running_at_an_interval(spark, inbox, lake):
+def test_the_whole_path_keeps_running_at_an_interval(spark, inbox, lake, tmp_path):
     def wait_until(condition):
         deadline = time.monotonic() + 60
         while not condition():
@@ -149,7 +152,7 @@ def test_the_whole_path_keeps_running_at_an_interval(spark, inbox, lake):
 
     events = inbox.deliver("change_events").stream("change_events")
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(ingest.run_from_changes, events, lake, "200 milliseconds")
+        running = pool.submit(ingest.run_from_changes, events, str(tmp_path / "topics"), lake, "200 milliseconds")
         try:
             wait_until(lambda: len(spark.streams.active) == 6)
             for key in (1, 2):

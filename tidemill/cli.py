@@ -5,21 +5,23 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import sys
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.operators import avro_messages, backup, inspection, loading, maintenance, metrics
+from tidemill.operators.changes import snapshot_events
 from tidemill.operators.json_messages import decode_rows
 from tidemill.plans import analytics, changes, deliveries, messages, shop, streams
 from tidemill.schema import CUSTOMERS, LAKE_TABLES, ORDER_METRICS, ORDERS, TABLES, TABLES_BY_NAME
 from tidemill.session import build_session
 from tidemill.sources.dataset import CHANGE_SCHEMA
 from tidemill.sources.jdbc import Database
-from tidemill.sources.lake import Lake
+from tidemill.sources.lake import Lake, TableNotFound
 from tidemill.sources.registry import Registry
 from tidemill.sources.topics import ArchivedTopics, KafkaTopics, Topics, parquet_stream
 from tidemill.streaming import ingest
@@ -29,13 +31,17 @@ Options = argparse.Namespace
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Runs one command, and returns 1 if it finished but left something that needs attention."""
+    """Runs one command. Returns 1 if it left something that needs attention, and 2 if it was refused."""
     options = _parser().parse_args(argv)
     if options.command == "jobs":
         for name, job in ready_made_jobs().items():
             print(f"{name}: {job.__doc__}")
         return 0
-    return int(bool(options.run(build_session(options.master), options)))
+    try:
+        return int(bool(options.run(build_session(options.master), options)))
+    except (backup.BadBackup, TableNotFound, FileExistsError) as refusal:
+        print(f"{type(refusal).__name__}: {refusal}", file=sys.stderr)
+        return 2
 
 
 def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -80,10 +86,15 @@ def _stream(spark: SparkSession, options: Options) -> None:
     await_flows(*ingest.start_all(_topics(spark, options), *sinks, decode=decode))
 
 
+def _snapshot(spark: SparkSession, options: Options) -> None:
+    """Writes every source row as a change event to a new folder, which is how a change log begins."""
+    snapshot_events(_source_tables(spark, options), datetime.now(UTC)).write.parquet(options.changes)
+
+
 def _capture(spark: SparkSession, options: Options) -> None:
     """Takes a folder of change events through topics to the lake tables and the daily metrics."""
     events = parquet_stream(spark, options.changes, CHANGE_SCHEMA)
-    ingest.run_from_changes(events, Lake(spark, options.lake), options.every)
+    ingest.run_from_changes(events, options.topics, Lake(spark, options.lake), options.every)
 
 
 def _consume(spark: SparkSession, options: Options) -> None:
@@ -193,8 +204,13 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--format", help="write with this Spark format's own sink, such as delta")
     stream.add_argument("--preview", action="store_true", help="also show every batch")
 
+    snapshot = command(_snapshot, needs_lake=False)
+    snapshot.add_argument("changes")
+    _add_source(snapshot, required=True)
+
     capture = command(_capture)
     capture.add_argument("changes")
+    capture.add_argument("--topics", required=True, help="the folder for the published topics, outside the lake")
     _add_interval(capture)
 
     consume = command(_consume, needs_lake=False)

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tidemill.runtime import concurrently, small_frame
 from tidemill.sources.files import Files
-from tidemill.sources.lake import Batch, Contents, Lake
+from tidemill.sources.lake import Batch, Contents, Lake, TableNotFound
 
 SOURCE, LAKE = "source", "lake"
 LABEL_FORMAT = "%Y%m%d_%H%M%S"
@@ -80,9 +80,11 @@ def back_up(source: Mapping[str, DataFrame], lake: Lake, root: str, label: str |
     path = f"{root.rstrip('/')}/{label}"
     if files.exists(path):
         raise FileExistsError(path)
+    if not (names := lake.table_names()):
+        raise TableNotFound(f"There are no tables to back up at {lake.root}.")
 
     originals = [(SOURCE, name, rows, {}) for name, rows in source.items()]
-    for name in lake.table_names():
+    for name in names:
         version = lake.table(name).version()
         originals.append((LAKE, name, lake.table(name).scan(version), version.batches))
 

@@ -8,7 +8,7 @@ so an envelope can come twice, and in any order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from tidemill.functions.dates import from_epoch_days
 from tidemill.functions.logic import differing_fields
 from tidemill.operators.merge import latest_per_key
-from tidemill.schema import SOURCE_SCHEMA, TABLES, TOPIC_PREFIX, Table
+from tidemill.operators.ordering import Sequences
+from tidemill.runtime import materialize, union_all
+from tidemill.schema import SOURCE_SCHEMA, TABLES, TOPIC_PREFIX, Table, column_types
 
 WRITE_OPS = ("c", "r", "u")
 CHANGE_OPS = (*WRITE_OPS, "d")
@@ -32,6 +34,37 @@ def is_published() -> Column:
     return F.col("op").isNull() | F.col("op").isin(*WRITE_OPS)
 
 
+def snapshot_events(frames: Mapping[str, DataFrame], taken_at: datetime) -> DataFrame:
+    """Every row of the source tables as a snapshot read, numbered from 1 by key and with parents first."""
+
+    def image(table: Table) -> Column:
+        values = []
+        for name, kind in column_types().items():
+            value = (F.col(name) if name in table.columns else F.lit(None)).cast(kind)
+            values.append((F.unix_date(value) if kind == "date" else value).alias(name))
+        return F.struct(*values)
+
+    envelopes, earlier_tables = [], 0
+    for table in (table for table in TABLES if table.name in frames):
+        # Numbering reads the rows more than once, and a live source could change in between.
+        rows = materialize(frames[table.name].select(table.columns), "snapshot")
+        numbered = Sequences.of(rows, [], table.key).with_sum_before(earlier_rows=F.lit(1))
+        envelope = {
+            "change_seq": F.col("earlier_rows") + earlier_tables + 1,
+            "source_schema": F.lit(SOURCE_SCHEMA),
+            "source_table": F.lit(table.name),
+            "row_key": F.col(table.key),
+            "op": F.lit("r"),
+            "commit_time": F.lit(taken_at),
+            "ts_ms": F.unix_millis(F.lit(taken_at)),
+            "row_before": F.when(F.lit(False), image(table)),
+            "row_after": image(table),
+        }
+        envelopes.append(numbered.rows.select(*envelope.values()).toDF(*envelope))
+        earlier_tables += rows.count()
+    return union_all(envelopes)
+
+
 def captured(events: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
     """The envelopes of the listed tables."""
     names = [table.name for table in tables]

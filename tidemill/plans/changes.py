@@ -25,6 +25,12 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).read("change_events")
 
 
+def cdc_initial_snapshot(spark: SparkSession, data_dir: str, taken_at: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """The source tables as the snapshot events with which a change log begins, with the new row flattened."""
+    events = changes.snapshot_events(Dataset(spark, data_dir).stored_tables(), taken_at)
+    return events.select("change_seq", "source_table", "row_key", "op", "commit_time", "row_after.*")
+
+
 def cdc_table_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of the captured tables, each with the topic that it belongs on."""
     return changes.route(_events(spark, data_dir)).select("change_seq", "topic", "row_key", "op")

@@ -1,10 +1,25 @@
 """What the jobs of `changes` return, in DuckDB SQL."""
 
 from tidemill.plans.sql_parts import changes, for_each, state_before
-from tidemill.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES_BY_NAME, Table
+from tidemill.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES, TABLES_BY_NAME, Table, column_types
 
 _BY_KEY = "WINDOW by_key AS (PARTITION BY row_key ORDER BY change_seq)"
 
+
+def _snapshot_rows(table: Table) -> str:
+    values = [f"({c} - DATE '1970-01-01')::INT AS {c}" if c in table.date_columns else c for c in table.columns]
+    return f"""
+        SELECT {TABLES.index(table)} AS place, '{table.name}' AS source_table, {table.key} AS row_key,
+               {", ".join(values)}
+        FROM db_{table.name}"""
+
+
+SNAPSHOT_EVENTS = f"""
+SELECT row_number() OVER (ORDER BY place, row_key) AS change_seq, source_table, row_key, 'r' AS op,
+       TIMESTAMP '2024-12-01' AS commit_time, {", ".join(column_types())}
+FROM ({for_each(_snapshot_rows)})
+"""
+
 ROUTED_EVENTS = f"""
 SELECT change_seq, 'business.public.' || source_table AS topic, row_key, op
 FROM change_events WHERE source_schema = 'public' AND source_table IN {tuple(TABLES_BY_NAME)}

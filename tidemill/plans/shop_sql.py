@@ -49,16 +49,13 @@ FROM cart_lines l JOIN db_products USING (product_id)
 """
 
 STOCK_LEDGER = """
-WITH RECURSIVE steps AS (
-    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY delta_id) AS step
+SELECT delta_id, product_id, stock_delta,
+       list_reduce([stock::BIGINT] || so_far[:-2], lambda level, delta: greatest(0, level + delta)) AS old_stock,
+       greatest(0, old_stock + stock_delta) AS new_stock
+FROM db_products JOIN (
+    SELECT *, list(stock_delta::BIGINT) OVER (PARTITION BY product_id ORDER BY delta_id) AS so_far
     FROM (SELECT DISTINCT * FROM stock_deltas WHERE stock_delta IS NOT NULL)
-), ledger(step, delta_id, product_id, stock_delta, old_stock, new_stock) AS (
-    SELECT 0::BIGINT, NULL::BIGINT, product_id, NULL::INT, NULL::BIGINT, stock::BIGINT FROM db_products
-    UNION ALL
-    SELECT s.step, s.delta_id, s.product_id, s.stock_delta, l.new_stock, greatest(0, l.new_stock + s.stock_delta)
-    FROM ledger l JOIN steps s ON s.product_id = l.product_id AND s.step = l.step + 1
-)
-SELECT * EXCLUDE (step) FROM ledger WHERE step > 0
+) USING (product_id)
 """
 
 CUSTOMERS_WITH_ORDERS = "SELECT * FROM db_customers LEFT JOIN db_orders USING (customer_id)"

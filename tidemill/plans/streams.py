@@ -81,7 +81,7 @@ def ingest_avro_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def changes_to_order_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Takes change events through topics to the lake, and returns the daily metrics at the end of that path."""
     lake = Lake.scratch(spark)
-    ingest.run_from_changes(Dataset(spark, data_dir).stream("change_events"), lake)
+    ingest.run_from_changes(Dataset(spark, data_dir).stream("change_events"), scratch_path(spark, "topics"), lake)
     return flatten_window(lake.read(ORDER_METRICS))
 
 

@@ -14,6 +14,7 @@ import json
 import time
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +28,7 @@ from tidemill.sources.files import Files
 # How long replaced files stay, for readers that started before the replacement.
 RETENTION_SECONDS = 6 * 3600
 _PART = "lake_part"
+_NULL_PART = "none"
 
 
 class TableNotFound(LookupError):
@@ -47,15 +49,21 @@ class Batch:
 
 @dataclass(frozen=True)
 class Contents:
-    """Written rows: `parts` maps names to folders, and `layout` says what they are partitioned by."""
+    """Written rows. `parts` maps names to folders, and `layout` is the expression that names partitions."""
 
     schema: dict | None = None
     parts: dict[str, str] = field(default_factory=dict)
     layout: str | None = None
 
+    def loose_parts(self, partition: Column) -> set[str]:
+        """The parts that are not laid out by `partition`, and so may hold rows of any of its values."""
+        if self.layout != str(partition):
+            return set(self.parts)
+        return {name for name, folder in self.parts.items() if name == folder}
+
     def parts_for(self, rows: DataFrame, partition: Column) -> set[str]:
-        """The parts that can hold rows of the same partitions as `rows`."""
-        if not self.parts or self.layout != str(partition):
+        """The parts that must be rewritten to merge `rows` in. Loose parts can spill into all the others."""
+        if not self.parts or self.loose_parts(partition):
             return set(self.parts)
         names = rows.select(_part_name(partition).alias(_PART)).where(F.col(_PART).isin(*self.parts))
         return {name for (name,) in names.distinct().collect()}
@@ -94,12 +102,15 @@ class LakeTable:
     def exists(self) -> bool:
         return self.version().number > 0
 
-    def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        """The committed rows, or only those of the named parts, such as the month "2024-03-01"."""
+    def read(self, partition: Column | None = None, value: int | date | None = None) -> DataFrame:
+        """The committed rows, or only those whose `partition` is `value`, without opening other partitions."""
         version = self.version()
         if not version.number:
             raise TableNotFound(f"No table has been committed at {self.path}.")
-        return self.scan(version, parts)
+        if partition is None:
+            return self.scan(version)
+        parts = {_NULL_PART if value is None else str(value), *version.loose_parts(partition)}
+        return self.scan(version, parts).where(partition.eqNullSafe(value))
 
     def scan(self, contents: Contents, parts: Collection[str] | None = None) -> DataFrame:
         """The rows of a given version or of a staged write."""
@@ -151,10 +162,12 @@ class LakeTable:
         """Makes staged parts visible, in place of those with the same names and those in `drop`."""
         old = self.version()
         kept = {name: folder for name, folder in old.parts.items() if name not in drop}
+        if kept and staged.schema != old.schema:
+            raise ValueError(f"The new rows do not have the columns of the table at {self.path}.")
         new = Version(
             schema=staged.schema,
             parts=kept | staged.parts,
-            layout=staged.layout if not kept or old.layout == staged.layout else None,
+            layout=staged.layout or old.layout,
             number=old.number + 1,
             batches=old.batches | {batch.writer: batch.number for batch in batches if batch},
         )
@@ -280,7 +293,7 @@ def _project(schema: StructType, columns: Sequence[str]) -> StructType:
 
 
 def _part_name(partition: Column) -> Column:
-    return F.coalesce(partition.cast("string"), F.lit("none"))
+    return F.coalesce(partition.cast("string"), F.lit(_NULL_PART))
 
 
 def _partition_folders(files: Files, folder: str) -> dict[str, str]:

@@ -91,11 +91,15 @@ def start_publishing(events: DataFrame, registry: Registry, root: str, every: st
     return archive.start(messages.select(*MESSAGE_COLUMNS), PUBLISHED_TOPICS)
 
 
-def run_from_changes(events: DataFrame, lake: Lake, every: str | None = None) -> None:
-    """Runs the whole path: change events to topics, topics to history tables, and orders to metrics."""
+def run_from_changes(events: DataFrame, topics_root: str, lake: Lake, every: str | None = None) -> None:
+    """Runs the whole path: change events to topics, topics to history tables, and orders to metrics.
+
+    The topics are kept under `topics_root`. Like a broker it lies outside the lake, so that a lake which
+    was restored from a backup can catch up from it.
+    """
     registry = Registry.for_tables()
-    archive = f"{lake.root}/{PUBLISHED_TOPICS}"
-    publishing = start_publishing(events, registry, lake.root, every)
+    archive = f"{topics_root}/{PUBLISHED_TOPICS}"
+    publishing = start_publishing(events, registry, topics_root, every)
     try:
         if every is None:
             await_flows(publishing)

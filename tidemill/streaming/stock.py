@@ -32,13 +32,14 @@ def start_stock_levels(deltas: DataFrame, products: DataFrame, lake: Lake, every
     most_applied = partial(latest_per_key, keys=["product_id"], order=["applied_count"])
 
     def update(rows: DataFrame, batch: Batch) -> None:
-        if levels.version().has(batch):
+        version, has_history = levels.version(), log.exists()
+        if version.has(batch):
             return
-        has_history = log.exists()
         log.append(unseen(rows, log, "delta_id").withColumn("batch", F.lit(batch.name)), batch)
-        is_new = F.col("batch") == batch.name
-        new, earlier = log.read().where(is_new), log.read().where(~is_new) if has_history else None
-        current = levels.read(levels.version().parts_for(new, partition))
+        logged, is_new = log.read(), F.col("batch") == batch.name
+        new = logged.where(is_new)
+        earlier = logged.where(~is_new) if has_history else None
+        current = levels.scan(version, version.parts_for(new, partition))
         with cached(_next_levels(current, new, earlier)) as changed:
             stage_merge(levels, changed, partition, most_applied).commit(batch)
 
