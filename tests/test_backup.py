@@ -20,7 +20,7 @@ def run_order_flows(inbox, lake):
 
 @pytest.fixture
 def targets(spark):
-    return Lake.scratch(spark), Lake.scratch(spark)
+    return Lake(spark), Lake(spark)
 
 
 @pytest.fixture

@@ -1,3 +1,5 @@
+from inspect import signature
+
 import pytest
 
 from tests.builders import CLEAN, event, message, order_message, write_folder
@@ -8,6 +10,8 @@ from tidemill.schema import CUSTOMERS, ORDERS
 from tidemill.sources.jdbc import embedded_database
 from tidemill.sources.lake import Lake
 
+WRITING_JOBS = [name for name, job in cli.ready_made_jobs().items() if "lake_dir" in signature(job).parameters]
+
 
 @pytest.fixture
 def run(spark, monkeypatch, capsys):
@@ -33,6 +37,16 @@ def test_a_job_is_shown_or_written(spark, run, data_root, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 20
 
 
+@pytest.mark.parametrize("job", WRITING_JOBS)
+def test_running_a_job_again_on_its_lake_changes_no_table(run, data_root, lake, job):
+    def run_and_count():
+        run("run", job, data_root / "sf0.001", "--lake", lake.root)
+        return {name: lake.read(name).count() for name in lake.table_names()}
+
+    assert run_and_count() == run_and_count()
+    assert lake.files.exists(lake.root)
+
+
 def test_a_day_in_the_life_of_a_lake(spark, run, inbox, lake, tmp_path):
     source, folder = tmp_path / "source", write_folder(tmp_path / "delivery", CLEAN)
     assert "loaded" in run("load", folder, "--lake", source, "--load-id", 1)
@@ -80,5 +94,6 @@ def test_avro_topics_are_shown_and_landed(run, data_root, lake):
     data = data_root / "sf0.001"
     topics = ["--archive", data / "avro_messages.parquet", "--registry", data / "avro_schemas.parquet"]
     assert '"status":"ok"' in run("consume", *topics)
-    run("stream", *topics, "--lake", lake.root)
+    run("stream", *topics, "--lake", lake.root, "--metrics", "running", "final")
+    assert 0 < lake.read("final_order_metrics").count() < lake.read("order_metrics").count()
     assert order_progress(lake).first().order_count > 0

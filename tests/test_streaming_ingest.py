@@ -101,7 +101,7 @@ def test_a_rebuilt_lake_equals_the_streamed_one(spark, inbox, lake):
     for orders in DELIVERIES:
         deliver_orders(inbox, orders)
     inbox.deliver("topic_messages", [message(CUSTOMERS, 0, 1, None), order_message(9, "junk", 1)])
-    rebuilt = Lake.scratch(spark)
+    rebuilt = Lake(spark)
     ingest.rebuild_lake(inbox.json_topics(), rebuilt)
     await_flows(*ingest.start_all(inbox.json_topics(), LakeSink(lake)))
     for name in LAKE_TABLES:
@@ -133,9 +133,9 @@ def test_values_survive_the_whole_path_and_a_restore_on_the_way(spark, inbox, la
         event(3, ORDERS, 1, "d"),
         event(4, ORDERS, 1, None),
     ]
-    topics, lost = str(tmp_path / "topics"), Lake.scratch(spark)
+    topics, lost = str(tmp_path / "topics"), Lake(spark)
     ingest.run_from_changes(inbox.deliver("change_events", events[:2]).stream("change_events"), topics, lost)
-    restore(back_up({}, lost, str(tmp_path / "backups")).path, Lake.scratch(spark), lake)
+    restore(back_up({}, lost, str(tmp_path / "backups")).path, Lake(spark), lake)
     ingest.run_from_changes(inbox.deliver("change_events", events[2:]).stream("change_events"), topics, lake)
     assert_rows(lake.read(CUSTOMERS.name), [(2**40, ' "Жé😀" ', None, datetime(1969, 12, 31))])
     assert_rows(lake.read(ORDERS.name), [(1, None, datetime(2024, 3, 10), float("inf")), (None,) * 4])

@@ -26,6 +26,7 @@ from tidemill.sources.registry import Registry
 from tidemill.sources.topics import ArchivedTopics, KafkaTopics, Topics, parquet_stream
 from tidemill.streaming import ingest
 from tidemill.streaming.flows import FormatSink, LakeSink, PreviewSink, await_flows
+from tidemill.streaming.metrics import METRIC_FORMS
 
 Options = argparse.Namespace
 
@@ -56,7 +57,10 @@ def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _run(spark: SparkSession, options: Options) -> None:
     """Runs a ready-made job on a folder of input tables."""
-    result = ready_made_jobs()[options.job](spark, options.data_dir)
+    job = ready_made_jobs()[options.job]
+    if options.lake and "lake_dir" not in inspect.signature(job).parameters:
+        raise SystemExit(f"{options.job} writes no tables; use --output to keep its result.")
+    result = job(spark, options.data_dir, **({"lake_dir": options.lake} if options.lake else {}))
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -81,9 +85,10 @@ def _stream(spark: SparkSession, options: Options) -> None:
     lake, every = Lake(spark, options.lake), options.every
     sinks = [FormatSink(lake.root, options.format, every) if options.format else LakeSink(lake, every)]
     if options.preview:
-        sinks.append(PreviewSink(Lake.scratch(spark), print, every))
+        sinks.append(PreviewSink(Lake(spark), print, every))
     decode = ingest.avro_decoder(_registry(spark, options)) if options.registry else decode_rows
-    await_flows(*ingest.start_all(_topics(spark, options), *sinks, decode=decode))
+    forms = [METRIC_FORMS[name] for name in dict.fromkeys(options.metrics)]
+    await_flows(*ingest.start_all(_topics(spark, options), *sinks, decode=decode, metrics=forms))
 
 
 def _snapshot(spark: SparkSession, options: Options) -> None:
@@ -101,7 +106,7 @@ def _consume(spark: SparkSession, options: Options) -> None:
     """Shows the first messages of each batch of the Avro topics, decoded."""
     arriving = _topics(spark, options).stream(*[table.topic for table in TABLES])
     rendered = avro_messages.render_messages(arriving, _registry(spark, options))
-    await_flows(PreviewSink(Lake.scratch(spark), print, options.every).start(rendered, "messages"))
+    await_flows(PreviewSink(Lake(spark), print, options.every).start(rendered, "messages"))
 
 
 def _profile(spark: SparkSession, options: Options) -> bool:
@@ -189,6 +194,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command(_run, needs_lake=False)
     run.add_argument("job", choices=ready_made_jobs(), metavar="job")
     run.add_argument("data_dir")
+    run.add_argument("--lake", help="where the job keeps its tables and checkpoints from run to run")
     run.add_argument("--output", help="a new folder for the result; without it, the first rows are shown")
 
     load = command(_load)
@@ -201,6 +207,13 @@ def _parser() -> argparse.ArgumentParser:
     _add_topics(stream)
     _add_interval(stream)
     stream.add_argument("--registry", help="the Parquet table of schemas, if the topics are Avro and not JSON")
+    stream.add_argument(
+        "--metrics",
+        nargs="+",
+        choices=METRIC_FORMS,
+        default=["running"],
+        help="running totals of all orders; or each day's final figures, or its updates, under a lateness limit",
+    )
     stream.add_argument("--format", help="write with this Spark format's own sink, such as delta")
     stream.add_argument("--preview", action="store_true", help="also show every batch")
 

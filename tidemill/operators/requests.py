@@ -18,7 +18,7 @@ from tidemill.operators.keys import assign_keys, highest_key
 from tidemill.operators.ordering import Sequences
 from tidemill.runtime import materialize, union_all
 from tidemill.schema import CUSTOMERS, ORDER_ITEMS, ORDERS
-from tidemill.sources.lake import Lake
+from tidemill.sources.lake import Batch, Lake
 
 # The name and address of a customer who gave none, from their key.
 DEFAULT_NAME = "Customer%d"
@@ -124,14 +124,15 @@ def place(
     return Outcome(materialize(placed, "placed-lines"), carts.where("reason IS NOT NULL"))
 
 
-def save_orders(outcome: Outcome, lake: Lake) -> None:
+def save_orders(outcome: Outcome, lake: Lake, batch: Batch | None = None) -> None:
     """Appends the new items before their orders, so that no order is ever seen without all its items."""
     lake.append(
         {
             ORDER_ITEMS.name: outcome.accepted.withColumnRenamed("item_id", "id").select(ORDER_ITEMS.columns),
             ORDERS.name: outcome.accepted.where("is_first_line").select(ORDERS.columns),
             REFUSED_CARTS: outcome.refused,
-        }
+        },
+        batch,
     )
 
 

@@ -1,6 +1,7 @@
 """Ready-made jobs. Each takes `(spark, data_dir)` and returns its result as a DataFrame.
 
 `data_dir` holds the input tables that `tidemill.sources.dataset` describes. A plan only wires
-those tables to operators and flows; one that writes does so to a new lake in the scratch folder.
+those tables to operators and flows. One that writes takes a `lake_dir`, where running it again
+continues from the last run; without one it writes to a new lake in the scratch folder.
 Beside each module, a `*_sql` module states the same results in DuckDB SQL for the tests.
 """

@@ -49,18 +49,21 @@ def epoch_days_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cdc_merge_into_snapshot(spark: SparkSession, data_dir: str, since: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """Stores the orders snapshot in the lake and brings it up to date with the changes committed `since`."""
-    orders = Lake.scratch(spark).table(ORDERS.name)
-    orders.replace(Dataset(spark, data_dir).stored(ORDERS))
+def cdc_merge_into_snapshot(
+    spark: SparkSession, data_dir: str, since: datetime = SNAPSHOT_TIME, lake_dir: str | None = None
+) -> DataFrame:
+    """Brings the lake's copy of the orders, at first the snapshot, up to date with the changes `since`."""
+    orders = Lake(spark, lake_dir).table(ORDERS.name)
+    if not orders.exists():
+        orders.replace(Dataset(spark, data_dir).stored(ORDERS))
     recent = _events(spark, data_dir).where(F.col("commit_time") >= since)
     upsert_in_place(orders, changes.last_changes(recent, ORDERS), ORDERS)
     return orders.read()
 
 
-def customer_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_version_history(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Writes the customer dimension, with one row per version and the period in which it was valid."""
-    versions = Lake.scratch(spark).table("customer_versions")
+    versions = Lake(spark, lake_dir).table("customer_versions")
     versions.replace(history.version_history(_events(spark, data_dir), CUSTOMERS))
     return versions.read()
 

@@ -64,21 +64,22 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.missing_parents(typed_records(_lines(spark, data_dir)), Dataset(spark, data_dir).stored_tables())
 
 
-def validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def validated_load(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Loads each delivery parents first, refusing a whole stage for one faulty record, and reports on it."""
     stored = Dataset(spark, data_dir).stored_tables()
-    return loading.load_validated(_lines(spark, data_dir), stored, Lake.scratch(spark))
+    return loading.load_validated(_lines(spark, data_dir), stored, Lake(spark, lake_dir))
 
 
-def csv_quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_quarantine_load(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Loads the good records of all deliveries, quarantines the others, and returns each one's verdict."""
     stored = Dataset(spark, data_dir).stored_tables()
-    return loading.load_with_quarantine(_lines(spark, data_dir), stored, Lake.scratch(spark))
+    return loading.load_with_quarantine(_lines(spark, data_dir), stored, Lake(spark, lake_dir))
 
 
-def csv_upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stores the product catalogue in the lake and refreshes it from the delivered products files."""
-    lake = Lake.scratch(spark)
-    lake.table(PRODUCTS.name).replace(Dataset(spark, data_dir).stored(PRODUCTS))
+def csv_upsert_products(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Refreshes the lake's product catalogue, at first a copy of the source's, from the delivered files."""
+    lake = Lake(spark, lake_dir)
+    if not lake.table(PRODUCTS.name).exists():
+        lake.table(PRODUCTS.name).replace(Dataset(spark, data_dir).stored(PRODUCTS))
     loading.load_updates(_lines(spark, data_dir), PRODUCTS, lake)
     return lake.read(PRODUCTS.name)

@@ -49,10 +49,10 @@ def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select(*POSITION, text.alias("date_text"), event_time.alias("event_time"))
 
 
-def decode_error_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_error_split(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Writes good messages decoded and the rest as dead letters, and returns where each one went."""
-    lake = Lake.scratch(spark)
-    json_messages.split_dead_letters(Dataset(spark, data_dir).json_topics().read(), lake)
+    lake, data = Lake(spark, lake_dir), Dataset(spark, data_dir)
+    json_messages.split_dead_letters(data.json_topics().read(), lake, batch=data.batch)
     return union_all(
         lake.read(name).select("topic", *POSITION, "status", F.lit(name in TABLES_BY_NAME).alias("is_good"))
         for name in (*TABLES_BY_NAME, json_messages.DEAD_LETTERS)
@@ -77,10 +77,10 @@ def consume_avro_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return avro_messages.render_messages(data.avro_topics().read(*TOPICS), data.registry())
 
 
-def publish_change_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_change_topics(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Writes the change events as Avro messages to one log per topic, and returns these in hexadecimal."""
-    lake, data = Lake.scratch(spark), Dataset(spark, data_dir)
-    avro_messages.publish_changes(data.read("change_events"), data.registry(), lake)
+    lake, data = Lake(spark, lake_dir), Dataset(spark, data_dir)
+    avro_messages.publish_changes(data.read("change_events"), data.registry(), lake, batch=data.batch)
     published = topic_log.printable(union_all(lake.read(topic) for topic in TOPICS))
     return published.select(F.col("msg_offset").alias("change_seq"), "topic", "key_hex", "value_hex")
 
@@ -115,9 +115,9 @@ def late_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness_by_day(json_messages.decode_rows(messages, _DATED_AMOUNTS, ["msg_time"]))
 
 
-def topic_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_compaction(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Writes the log with only the newest message per key, and lists what was kept."""
-    log = Lake.scratch(spark).table("compacted_messages")
+    log = Lake(spark, lake_dir).table("compacted_messages")
     log.replace(topic_log.compact(Dataset(spark, data_dir).json_topics().read()))
     value_bytes = F.length("msg_value").cast("bigint").alias("value_bytes")
     return log.read().select("topic", *POSITION, "msg_time", value_bytes, "superseded")

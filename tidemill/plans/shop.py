@@ -13,11 +13,11 @@ from tidemill.sources.jdbc import embedded_database
 from tidemill.sources.lake import Lake
 
 
-def register_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def register_customers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Adds the acceptable sign-up requests to the customers table, and returns the new customers."""
     data = Dataset(spark, data_dir)
     outcome = requests.register(data.read("signup_requests"), data.stored(CUSTOMERS))
-    requests.save_registrations(outcome, data.stored(CUSTOMERS), Lake.scratch(spark))
+    requests.save_registrations(outcome, data.stored(CUSTOMERS), Lake(spark, lake_dir))
     return outcome.accepted
 
 
@@ -33,11 +33,11 @@ def customer_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.with_customer_defaults(assign_keys(spark, data_dir), F.col("requested_at"))
 
 
-def place_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def place_orders(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Writes the acceptable carts as orders and order items, and returns their lines."""
     data = Dataset(spark, data_dir)
     outcome = requests.place(data.read("cart_lines"), *map(data.stored, TABLES))
-    requests.save_orders(outcome, Lake.scratch(spark))
+    requests.save_orders(outcome, Lake(spark, lake_dir), data.batch)
     return outcome.accepted.drop("is_first_line")
 
 
@@ -47,9 +47,9 @@ def price_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.price_lines(data.read("cart_lines"), data.stored(PRODUCTS)).where(F.col("price").isNotNull())
 
 
-def apply_stock_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_stock_adjustments(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Writes the products with their adjusted stock, and returns the stock before and after each step."""
-    lake, data = Lake.scratch(spark), Dataset(spark, data_dir)
+    lake, data = Lake(spark, lake_dir), Dataset(spark, data_dir)
     ledger = lake.table("stock_ledger")
     ledger.replace(stock.apply_adjustments(data.stored(PRODUCTS), data.read("stock_deltas")))
     lake.table(PRODUCTS.name).replace(stock.restocked_products(data.stored(PRODUCTS), ledger.read()))
@@ -96,9 +96,9 @@ def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return relations.billing_findings(data.stored(ORDERS), data.stored(ORDER_ITEMS))
 
 
-def sales_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_fact_table(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Writes items, orders, customers and products as one wide table for reporting."""
-    facts = Lake.scratch(spark).table("sales_facts")
+    facts = Lake(spark, lake_dir).table("sales_facts")
     facts.replace(relations.sales_facts(*map(Dataset(spark, data_dir).stored, TABLES)))
     return facts.read()
 

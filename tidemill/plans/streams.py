@@ -29,135 +29,135 @@ from tidemill.streaming import changes, ingest, metrics, orders, stock
 from tidemill.streaming.flows import COMPLETE, FormatSink, LakeSink, PreviewSink, await_flows
 
 
-def ingest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_customers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The customers topic as an append-only history, with registration dates as timestamps."""
-    return _ingest(spark, data_dir, CUSTOMERS)
+    return _ingest(spark, data_dir, CUSTOMERS, lake_dir)
 
 
-def ingest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_products(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The products topic as an append-only history, with a row for every stock or price change."""
-    return _ingest(spark, data_dir, PRODUCTS)
+    return _ingest(spark, data_dir, PRODUCTS, lake_dir)
 
 
-def ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_orders(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The orders topic as an append-only history, with order dates as timestamps."""
-    return _ingest(spark, data_dir, ORDERS)
+    return _ingest(spark, data_dir, ORDERS, lake_dir)
 
 
-def ingest_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_order_items(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The order items topic as an append-only history."""
-    return _ingest(spark, data_dir, ORDER_ITEMS)
+    return _ingest(spark, data_dir, ORDER_ITEMS, lake_dir)
 
 
-def _ingest(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    lake = Lake.scratch(spark)
+def _ingest(spark: SparkSession, data_dir: str, table: Table, lake_dir: str | None) -> DataFrame:
+    lake = Lake(spark, lake_dir)
     await_flows(ingest.start_ingest(Dataset(spark, data_dir).json_topics(), table, LakeSink(lake)))
     return lake.read(table.name)
 
 
-def stream_order_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_metrics(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Order count and sales per day, kept up to date from the orders topic. Every message counts."""
-    lake, messages = Lake.scratch(spark), Dataset(spark, data_dir).json_topics().stream(ORDERS.topic)
+    lake, messages = Lake(spark, lake_dir), Dataset(spark, data_dir).json_topics().stream(ORDERS.topic)
     await_flows(metrics.start_running_metrics(decode_rows(messages, metrics.METRIC_INPUT), LakeSink(lake)))
     return flatten_window(lake.read(ORDER_METRICS))
 
 
-def run_all_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_all_streams(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Runs the four ingests and the daily metrics together, and returns each table's control totals."""
-    lake = Lake.scratch(spark)
+    lake = Lake(spark, lake_dir)
     await_flows(*ingest.start_all(Dataset(spark, data_dir).json_topics(), LakeSink(lake)))
     totals = control_totals({name: lake.read(name) for name in LAKE_TABLES})
     return totals.select("table_name", "row_count", "keyed_rows", "amount_sum")
 
 
-def ingest_avro_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_avro_topics(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Lands the four Avro topics, setting bad frames aside, and returns the four tables stacked."""
-    lake, data = Lake.scratch(spark), Dataset(spark, data_dir)
+    lake, data = Lake(spark, lake_dir), Dataset(spark, data_dir)
     await_flows(ingest.start_avro_ingest(data.avro_topics(), data.registry(), lake))
     landed = union_all(lake.read(name).withColumn("table_name", F.lit(name)) for name in TABLES_BY_NAME)
     return landed.select("table_name", *POSITION, *column_types())
 
 
-def changes_to_order_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Takes change events through topics to the lake, and returns the daily metrics at the end of that path."""
-    lake = Lake.scratch(spark)
-    ingest.run_from_changes(Dataset(spark, data_dir).stream("change_events"), scratch_path(spark, "topics"), lake)
+def changes_to_order_metrics(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Takes change events through topics, kept beside the lake, to its tables, and returns the daily metrics."""
+    lake = Lake(spark, lake_dir)
+    ingest.run_from_changes(Dataset(spark, data_dir).stream("change_events"), f"{lake.root}-topics", lake)
     return flatten_window(lake.read(ORDER_METRICS))
 
 
-def preview_stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_stream_sink(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Every batch of the five flows as JSON: new rows for the four tables, and all totals for the metrics."""
-    sink = PreviewSink(Lake.scratch(spark))
+    sink = PreviewSink(Lake(spark, lake_dir))
     await_flows(*ingest.start_all(Dataset(spark, data_dir).json_topics(), sink))
     return union_all(sink.read(name) for name in LAKE_TABLES)
 
 
-def topic_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_stream_scan(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Archives the products topic from its earliest message, undecoded."""
-    lake, messages = Lake.scratch(spark), Dataset(spark, data_dir).json_topics().stream(PRODUCTS.topic)
+    lake, messages = Lake(spark, lake_dir), Dataset(spark, data_dir).json_topics().stream(PRODUCTS.topic)
     await_flows(LakeSink(lake).start(messages, PRODUCTS.topic))
     return printable(lake.read(PRODUCTS.topic))
 
 
-def append_stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_stream_sink(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Appends the unwrapped order changes to a plain Parquet folder, for readers outside this library."""
-    sink = FormatSink(scratch_path(spark, "export"))
+    sink = FormatSink(lake_dir or scratch_path(spark, "export"))
     await_flows(sink.start(unwrap(Dataset(spark, data_dir).stream("change_events"), ORDERS), ORDERS.name))
     return sink.read(spark, ORDERS.name)
 
 
-def complete_stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def complete_stream_sink(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """How far each topic partition has been read, in a table that is replaced whole after each batch."""
-    lake, messages = Lake.scratch(spark), Dataset(spark, data_dir).json_topics().stream()
+    lake, messages = Lake(spark, lake_dir), Dataset(spark, data_dir).json_topics().stream()
     progress = messages.groupBy(*LOG).agg(F.count("*").alias("message_count"), F.max("msg_offset").alias("last_offset"))
     await_flows(metrics.start_small_aggregate(progress, LakeSink(lake), "topic_progress", COMPLETE))
     return lake.read("topic_progress")
 
 
-def stream_cdc_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cdc_upsert(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The current customers, kept by merging the change stream into a lake table batch by batch."""
-    lake = Lake.scratch(spark)
+    lake = Lake(spark, lake_dir)
     await_flows(changes.start_mirror(Dataset(spark, data_dir).stream("change_events"), CUSTOMERS, lake))
     return changes.read_mirror(lake, CUSTOMERS)
 
 
-def stream_dedup_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_changes(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The change stream as a log that holds every event exactly once."""
-    lake = Lake.scratch(spark)
+    lake = Lake(spark, lake_dir)
     await_flows(changes.start_change_log(Dataset(spark, data_dir).stream("change_events"), lake))
     return lake.read(changes.CHANGE_LOG).drop("ts_ms", "row_before", "row_after")
 
 
-def stream_net_order_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_net_order_metrics(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Daily order count and sales in cents, net of amended, re-dated and cancelled orders."""
-    lake = Lake.scratch(spark)
+    lake = Lake(spark, lake_dir)
     await_flows(changes.start_net_metrics(Dataset(spark, data_dir).stream("change_events"), lake))
     return flatten_window(lake.read(changes.NET_METRICS))
 
 
-def stream_order_item_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_item_join(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Order and item messages of the same order that were sent within an hour of each other."""
-    lake = Lake.scratch(spark)
+    lake = Lake(spark, lake_dir)
     await_flows(orders.start_order_lines(Dataset(spark, data_dir).json_topics(), lake))
     return lake.read(orders.ORDER_LINES)
 
 
-def stream_price_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_order_items(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Arriving cart lines with their product's price; lines of unknown products are set aside."""
-    lake, data = Lake.scratch(spark), Dataset(spark, data_dir)
+    lake, data = Lake(spark, lake_dir), Dataset(spark, data_dir)
     await_flows(orders.start_pricing(data.stream("cart_lines"), data.stored(PRODUCTS), lake))
     return lake.read(orders.PRICED_LINES).drop("customer_id", "requested_at")
 
 
-def stream_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stock_levels(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Every product's stock after the stream of adjustments, each applied once and in its place."""
-    lake, data = Lake.scratch(spark), Dataset(spark, data_dir)
+    lake, data = Lake(spark, lake_dir), Dataset(spark, data_dir)
     await_flows(stock.start_stock_levels(data.stream("stock_deltas"), data.stored(PRODUCTS), lake))
     return lake.read(stock.STOCK_LEVELS).drop("opening_stock")
 
 
-def stream_topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_topic_throughput(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Messages, deletes and bytes per topic in one-hour windows that start every 15 minutes."""
-    lake = Lake.scratch(spark)
+    lake = Lake(spark, lake_dir)
     await_flows(metrics.start_throughput(Dataset(spark, data_dir).json_topics().stream(), lake))
     return flatten_window(lake.read(metrics.TOPIC_THROUGHPUT))

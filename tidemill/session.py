@@ -35,7 +35,7 @@ def task_count(spark: SparkSession) -> int:
 
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Applies SQL settings for the length of a block."""
+    """Applies SQL settings for the length of a block. Other threads see them too, so keep it short."""
     before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():

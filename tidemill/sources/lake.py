@@ -208,17 +208,13 @@ class Lake:
     Writes to several tables finish all their files first, and then commit in the order given.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+        """Opens the lake at `root`, or without one a new lake in the shared scratch folder."""
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.root = scratch_path(spark, "lake") if root is None else str(root).rstrip("/")
         self.files = Files(spark)
         self._tables: dict[str, LakeTable] = {}
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> Lake:
-        """A new, empty lake in the shared scratch folder."""
-        return cls(spark, scratch_path(spark, "lake"))
-
     @property
     def checkpoints(self) -> str:
         return f"{self.root}/checkpoints"
@@ -237,10 +233,11 @@ class Lake:
         for name, columns in tables.items():
             self.table(name).create(_project(like.schema, columns))
 
-    def append(self, frames: Mapping[str, DataFrame]) -> None:
-        """Adds rows to several tables."""
-        for table, staged in self._stage(frames):
-            table.commit(staged)
+    def append(self, frames: Mapping[str, DataFrame], batch: Batch | None = None) -> None:
+        """Adds rows to those of several tables that do not have `batch` yet."""
+        pending = {name: rows for name, rows in frames.items() if not self.table(name).version().has(batch)}
+        for table, staged in self._stage(pending):
+            table.commit(staged, batch)
 
     def replace(self, frames: Mapping[str, DataFrame]) -> None:
         """Swaps the rows of several tables."""

@@ -43,11 +43,15 @@ def start_ingest(topics: Topics, table: Table, sink: Sink, decode: Decoder = dec
 
 
 def start_all(
-    topics: Topics, *sinks: Sink, tables: Sequence[Table] = TABLES, decode: Decoder = decode_rows
+    topics: Topics,
+    *sinks: Sink,
+    tables: Sequence[Table] = TABLES,
+    decode: Decoder = decode_rows,
+    metrics: Sequence[Callable[[DataFrame, Sink], StreamingQuery]] = (start_running_metrics,),
 ) -> list[StreamingQuery]:
     """Starts the ingest of each table and the daily metrics, side by side and with a checkpoint each."""
     orders = decode(topics.stream(ORDERS.topic), METRIC_INPUT)
-    starters = [partial(start_running_metrics, orders, sink) for sink in sinks]
+    starters = [partial(start_metrics, orders, sink) for sink in sinks for start_metrics in metrics]
     starters += [partial(start_ingest, topics, table, sink, decode) for sink in sinks for table in tables]
     flows = []
     with ExitStack() as on_failure:

@@ -10,6 +10,7 @@ The order metrics come in three forms, which differ in what happens to late orde
 from __future__ import annotations
 
 from datetime import date
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ METRIC_INPUT = ORDERS.only("order_date", "total_amount")
 # Tasks add up their own orders first, so the state is one row per day whatever the volume. More
 # partitions would only add files to every commit. A checkpoint keeps the number it started with.
 STATE_PARTITIONS = 2
+_STARTING = Lock()
 
 # Spark's watermark starts at 1970 and would drop older orders unseen, so it runs on shifted dates.
 _DAYS_AHEAD = (date(1970, 1, 1) - date.min).days
@@ -41,7 +43,7 @@ _DAYS_AHEAD = (date(1970, 1, 1) - date.min).days
 
 def start_small_aggregate(figures: DataFrame, sink: Sink, name: str, mode: str) -> StreamingQuery:
     """Starts a streaming aggregate that has few groups, on `STATE_PARTITIONS` partitions."""
-    with overriding(figures.sparkSession, {SHUFFLE_PARTITIONS: STATE_PARTITIONS}):
+    with _STARTING, overriding(figures.sparkSession, {SHUFFLE_PARTITIONS: STATE_PARTITIONS}):
         return sink.start(figures, name, mode)
 
 
@@ -60,6 +62,9 @@ def start_metric_updates(orders: DataFrame, sink: Sink, lateness_days: int = LAT
     return start_small_aggregate(_watermarked_metrics(orders, lateness_days), sink, METRIC_UPDATES, UPDATE)
 
 
+METRIC_FORMS = {"running": start_running_metrics, "final": start_final_metrics, "updates": start_metric_updates}
+
+
 def start_throughput(messages: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keeps `TOPIC_THROUGHPUT` by adding each batch's figures to the months that it touches.
 
