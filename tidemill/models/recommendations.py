@@ -20,10 +20,9 @@ from tidemill.operators.joins import look_up
 from tidemill.operators.ordering import Sequences
 from tidemill.runtime import materialize, union_all
 
-MIN_CONFIDENCE = 0.05
+MIN_CONFIDENCE = 0.02
 # Added to each product's steps, so that a step seen once for a rare product is weak evidence.
 PRIOR_STEPS = 10
-POPULARITY_WEIGHT = 1.0
 
 
 def recommend(orders: DataFrame, items: DataFrame, before: date, offers: int = 10) -> DataFrame:
@@ -44,7 +43,7 @@ def recommend(orders: DataFrame, items: DataFrame, before: date, offers: int = 1
     by_rank = purchases.select("customer_id", ranks.alias("rank")).join(products, "rank").drop("rank")
 
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    score = F.zeroifnull(F.sum("affinity")) + POPULARITY_WEIGHT * F.max("popularity")
+    score = F.zeroifnull(F.sum("affinity")) + F.max("popularity")
     return (
         union_all([by_rule, by_rank, owned])
         .groupBy("customer_id", "product_id")

@@ -1,7 +1,7 @@
 """Loading delivered CSV files into lake tables: all or nothing per stage, record by record, or as updates.
 
 Loaded rows keep their `load_id` and `line_no`. That shows where a row came from, and lets a load
-that is run again skip what it has already written.
+that is run again skip what it has already written. Corrections of such lines need a new `load_id`.
 """
 
 from __future__ import annotations
