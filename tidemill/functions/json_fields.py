@@ -15,13 +15,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidemill.functions.logic import any_of
+from tidemill.functions.logic import any_of, first_match
 from tidemill.schema import Field
 
 _FLAGGED = "_flagged_text"
 _STRICT = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 _FLAGGING = {**_STRICT, "columnNameOfCorruptRecord": _FLAGGED}
 
+_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
+_SHORTENABLE = rf'{_STRING}(?:(: ?")[^"\\\x00-\x1f]*+(")|(: ?[1-9])\d*+(?:\.\d++)?(?=[,}}]))?'
+_MARK = "#"
+_KINDS_BY_START = {_MARK: "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
+
 
 def parse(raw: Column, fields: Sequence[Field]) -> Column:
     """A struct of the fields in UTF-8 bytes. Dates stay text."""
@@ -30,16 +35,16 @@ def parse(raw: Column, fields: Sequence[Field]) -> Column:
 
 
 def inspect(parsed: Column, fields: Sequence[Field]) -> Column:
-    """The numeric fields as they were written, for text that `parse` flagged; otherwise null."""
-    untyped = [f"{field.name} variant" for field in fields if field.is_numeric]
-    return F.from_json(parsed[_FLAGGED], ", ".join([*untyped, f"{_FLAGGED} string"]), _FLAGGING)
+    """The numeric fields as marked text, for values that `parse` flagged; otherwise null."""
+    as_text = [f"`{_MARK}{field.name}` string" for field in fields if field.is_numeric]
+    return F.from_json(_mark_strings(parsed[_FLAGGED]), ", ".join([*as_text, f"{_FLAGGED} string"]), _FLAGGING)
 
 
 def value(parsed: Column, inspected: Column, field: Field) -> Column:
     """The final value of a field."""
     is_sound = inspected[_FLAGGED].isNull()
     if field.is_numeric:
-        is_sound = inspected.isNull() | (is_sound & _fits(inspected[field.name], field))
+        is_sound = inspected.isNull() | (is_sound & _fits(inspected[_MARK + field.name], field))
     return F.when(is_sound, parsed[field.name])
 
 
@@ -49,28 +54,42 @@ def is_object(parsed: Column, inspected: Column) -> Column:
 
 def is_mistyped(inspected: Column, fields: Sequence[Field]) -> Column:
     """Whether a numeric field holds something other than null or a number that fits it."""
-    written = [(inspected[field.name], field) for field in fields if field.is_numeric]
-    return any_of(found.isNotNull() & ~F.is_variant_null(found) & ~_fits(found, field) for found, field in written)
+    written = [(inspected[_MARK + field.name], field) for field in fields if field.is_numeric]
+    return any_of(marked.isNotNull() & ~_fits(marked, field) for marked, field in written)
+
+
+def outline(raw: Column) -> Column:
+    """The text with plain strings emptied and plain numbers cut to a digit.
+
+    It has the same names, kinds and syntax errors as before, but is now shared by many messages.
+    """
+    return F.regexp_replace(raw.cast("string"), _SHORTENABLE, '"$1$2$3$4')
 
 
-def _fits(found: Column, field: Field) -> Column:
-    kinds = "^(BIGINT|DECIMAL|DOUBLE)" if field.type == "double" else "^BIGINT"
-    return F.schema_of_variant(found).rlike(kinds) & found.try_cast(field.type).isNotNull()
+def entries(text: Column) -> Column:
+    """An object's top-level `(key, value)` pairs in written order, for `name_of` and `kind_of`; else null."""
+    return F.map_entries(F.from_json(_mark_strings(text), "map<string, string>", _STRICT))
 
 
-def entries(raw: Column) -> Column:
-    """The top-level `(key, value)` pairs of an object in written order; null for other text."""
-    return F.map_entries(F.from_json(raw.cast("string"), "map<string, variant>", _STRICT))
+def name_of(marked: Column) -> Column:
+    return F.substr(marked, F.lit(2))
 
 
-def kind_of(found: Column) -> Column:
-    """The JSON kind of a value from `entries`."""
-    kinds = {"STRI": "string", "BOOL": "boolean", "VOID": "null", "ARRA": "array", "OBJE": "object"}
-    by_type_prefix = F.create_map(*[F.lit(text) for pair in kinds.items() for text in pair])
-    spark_type = F.coalesce(F.schema_of_variant(found), F.lit("VOID"))
-    return F.coalesce(by_type_prefix[spark_type.substr(1, 4)], F.lit("number"))
+def kind_of(marked: Column) -> Column:
+    """The JSON kind of a value: null, string, boolean, array, object or number."""
+    by_start = [(marked.startswith(start), kind) for start, kind in _KINDS_BY_START.items()]
+    return first_match([(marked.isNull(), "null"), *by_start], otherwise="number")
 
 
 def render(*fields: Column | str) -> Column:
     """A JSON object of the columns on one line, with nulls written out."""
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false", "timeZone": "UTC"})
+
+
+def _mark_strings(text: Column) -> Column:
+    """Starts every name and string with `_MARK`, so that "7" and 7 still differ when read as text."""
+    return F.regexp_replace(text, _STRING, f'"{_MARK}$1')
+
+
+def _fits(marked: Column, field: Field) -> Column:
+    return kind_of(marked) == "number" if field.type == "double" else marked.try_cast(field.type).isNotNull()

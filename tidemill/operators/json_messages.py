@@ -96,29 +96,33 @@ def split_dead_letters(
 
 
 def schema_drift(messages: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
-    """Counts the top-level fields and kinds of value that each table's topic really carries."""
-    entries = F.col("entries")
-    names = entries["key"]
-    last_of_each_name = F.filter(
-        entries, lambda entry, at: ~F.array_contains(F.slice(names, at + 2, F.size(names)), entry["key"])
-    )
-    fields = (
+    """Counts the top-level fields and kinds of value that each table's topic really carries.
+
+    Messages are first counted by their outline, so that only the distinct outlines are parsed.
+    """
+    totals = [
+        F.sum("message_count").alias("message_count"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    ]
+    outlines = (
         messages.where(F.col("topic").isin([table.topic for table in tables]))
-        .select("topic", "msg_time", json_fields.entries(F.col("msg_value")).alias("entries"))
-        .select(
-            "topic",
-            "msg_time",
-            F.inline(F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last_of_each_name)),
-        )
+        .withColumns({"message_count": F.lit(1), "first_seen": F.col("msg_time"), "last_seen": F.col("msg_time")})
+        .groupBy("topic", json_fields.outline(F.col("msg_value")).alias("outline"))
+        .agg(*totals)
+    )
+
+    entries, names = F.col("entries"), F.col("entries.key")
+    last_of_each_name = F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(
+        F.filter(entries, lambda entry, at: ~F.array_contains(F.slice(names, at + 2, F.size(names)), entry["key"]))
     )
     is_declared = any_of((F.col("topic") == t.topic) & F.col("field_name").isin(t.columns) for t in tables)
     return (
-        fields.withColumns({"field_name": F.col("key"), "value_kind": json_fields.kind_of(F.col("value"))})
+        outlines.withColumn("entries", json_fields.entries(F.col("outline")))
+        .withColumn("entry", F.explode(last_of_each_name))
+        .withColumn("field_name", json_fields.name_of(F.col("entry.key")))
+        .withColumn("value_kind", json_fields.kind_of(F.col("entry.value")))
         .groupBy("topic", "field_name", "value_kind")
-        .agg(
-            F.count("*").alias("message_count"),
-            F.min("msg_time").alias("first_seen"),
-            F.max("msg_time").alias("last_seen"),
-        )
+        .agg(*totals)
         .withColumn("is_declared", is_declared)
     )

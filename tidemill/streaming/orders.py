@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemill.operators.joins import look_up
 from tidemill.operators.json_messages import decode_rows
 from tidemill.operators.requests import price_lines
 from tidemill.runtime import union_all
@@ -94,9 +95,7 @@ def _pair(orders: DataFrame, items: DataFrame, reach: int) -> DataFrame:
         return F.floor(time / (2 * reach + 1))
 
     sent = F.col("order_time")
-    return (
-        orders.withColumn("period", F.explode(F.sequence(period(sent - reach), period(sent + reach))))
-        .join(items.withColumn("period", period(F.col("item_time"))), ["order_id", "period"])
-        .where(F.abs(sent - F.col("item_time")) <= reach)
-        .select(*_PAIR_COLUMNS)
-    )
+    orders = orders.withColumn("period", F.explode(F.sequence(period(sent - reach), period(sent + reach))))
+    items = items.withColumn("period", period(F.col("item_time")))
+    candidates = look_up(items, orders, ["order_id", "period"], "item_offset")
+    return candidates.where(F.abs(sent - F.col("item_time")) <= reach).select(*_PAIR_COLUMNS)
