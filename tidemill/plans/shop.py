@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tidemill.operators import inspection, keys, relations, requests, stock
 from tidemill.runtime import materialize
 from tidemill.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES
 from tidemill.sources.dataset import Dataset
-from tidemill.sources.jdbc import embedded_database
+from tidemill.sources.jdbc import Database, embedded_database
 from tidemill.sources.lake import Lake
 
 
@@ -113,8 +115,8 @@ def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.preview(Dataset(spark, data_dir).stored(CUSTOMERS), [CUSTOMERS.key])
 
 
-def jdbc_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inserts the four tables into an embedded database, and returns control totals read back from it."""
-    with embedded_database(spark) as database:
-        database.load(Dataset(spark, data_dir).stored_tables())
-        return materialize(inspection.control_totals(database.scan_all()).drop("keyed_rows"), "totals")
+def jdbc_bulk_load(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Inserts the four tables into a database, by default an embedded one, and reads control totals back."""
+    with nullcontext(database) if database else embedded_database(spark) as target:
+        target.load(Dataset(spark, data_dir).stored_tables())
+        return materialize(inspection.control_totals(target.scan_all()).drop("keyed_rows"), "totals")

@@ -63,7 +63,10 @@ def start_all(
 
 
 def rebuild_lake(topics: Topics, lake: Lake, decode: Decoder = decode_rows) -> None:
-    """Builds the tables of `start_all` in one batch, from everything that the topics hold now."""
+    """Builds the tables of `start_all` in one batch, from everything that the topics hold now.
+
+    It leaves no checkpoints, so it is for a lake that is rebuilt each time, not one that streams go on with.
+    """
     histories = {table.name: history_rows(topics.read(table.topic), table, decode) for table in TABLES}
     lake.replace(histories)
     lake.table(ORDER_METRICS).replace(order_metrics(lake.read(ORDERS.name)))
