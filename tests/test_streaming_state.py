@@ -8,12 +8,14 @@ import pytest
 from tests.builders import START, Inbox, frame
 from tests.compare import assert_matches_sql, assert_rows
 from tests.odd_shop import write_odd_shop
+from tidemill.operators.merge import key_range
 from tidemill.operators.metrics import flatten_window
 from tidemill.plans import streams_sql
 from tidemill.schema import CUSTOMERS, PRODUCTS
 from tidemill.sources.lake import Lake
 from tidemill.streaming import changes, metrics, orders, stock
 from tidemill.streaming.flows import await_flows
+from tidemill.streaming.memory import Memory
 
 
 class Flow(NamedTuple):
@@ -104,6 +106,18 @@ def test_three_deliveries_with_a_crash_in_the_second(spark, shop, inbox, lake, c
             assert_matches_sql(flow.result(lake), flow.sql, inbox.folder)
 
 
+def test_memory_opens_only_the_parts_near_a_batch_also_after_a_rewrite(spark, lake):
+    memory = Memory(lake.table("a log"), "id")
+    for start in (0, 10, 20, 20):
+        memory.table.append(memory.unseen(spark.range(start, start + 10, numPartitions=1)))
+    for _ in range(2):
+        nearby = memory.near(spark.range(12, 14), "id", reach=1)
+        assert_rows(nearby, zip(range(11, 15)))
+        assert len(nearby.inputFiles()) == 1
+        assert_rows(memory.unseen(spark.range(-1, 31)), [(-1,), (30,)])
+        memory.table.replace(memory.table.read(), key_range("id", keys_per_range=10))
+
+
 def test_the_change_log_keeps_old_and_new_rows(shop, lake):
     await_flows(changes.start_change_log(shop.stream("change_events"), lake))
     assert_rows(lake.read(changes.CHANGE_LOG).collect(), set(shop.read("change_events").collect()))

@@ -89,15 +89,3 @@ def stage_merge(
     touched = version.parts_for(rows, partition)
     before = target.scan(version, touched)
     return Merge(target, target.stage_partitions(combine(before.unionByName(rows)), partition), touched, before)
-
-
-def unseen(rows: DataFrame, log: LakeTable, position: str) -> DataFrame:
-    """The rows whose `position` is not in `log` yet.
-
-    Only the span of positions that `rows` cover is looked up, so Parquet's statistics skip the older files.
-    """
-    version = log.version()
-    if not version.parts:
-        return rows
-    first, last = rows.agg(F.min(position), F.max(position)).first()
-    return rows.join(log.scan(version).where(F.col(position).between(first, last)), position, "left_anti")

@@ -16,12 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemill.functions.dates import utc_midnight
 from tidemill.functions.money import cents
 from tidemill.operators.changes import flat_changes
-from tidemill.operators.merge import Merge, key_range, latest_per_key, stage_merge, unseen
+from tidemill.operators.merge import Merge, key_range, latest_per_key, stage_merge
 from tidemill.operators.metrics import WINDOW
 from tidemill.runtime import union_all
 from tidemill.schema import Table
 from tidemill.sources.lake import Batch, Lake, LakeTable
 from tidemill.streaming.flows import start_flow
+from tidemill.streaming.memory import Memory
 from tidemill.streaming.metrics import METRIC_INPUT
 
 CHANGE_LOG = "change_log"
@@ -49,11 +50,11 @@ def read_mirror(lake: Lake, table: Table) -> DataFrame:
 
 def start_change_log(events: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Appends every event to `CHANGE_LOG` exactly once."""
-    change_log = lake.table(CHANGE_LOG)
-    change_log.create(events.schema)
+    change_log = Memory(lake.table(CHANGE_LOG), "change_seq")
+    change_log.table.create(events.schema)
 
     def append(rows: DataFrame, batch: Batch) -> None:
-        change_log.append(unseen(rows.distinct(), change_log, "change_seq"), batch)
+        change_log.table.append(change_log.unseen(rows.distinct()), batch)
 
     return start_flow(events, lake, CHANGE_LOG, append, every=every)
 

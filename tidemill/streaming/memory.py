@@ -1,0 +1,64 @@
+"""Append-only lake tables as the memory of a flow, read at a cost that does not grow with their age."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tidemill.sources.lake import Batch, LakeTable, Version
+
+BATCH_COLUMN = "batch"
+
+
+class Memory:
+    """A table whose rows are looked up by ranges of the integer column `position`.
+
+    Parts never change, so the span of each is measured once per run, and lookups open only the
+    parts that they overlap.
+    """
+
+    def __init__(self, table: LakeTable, position: str) -> None:
+        self.table = table
+        self.position = position
+        self._spans: dict[str, tuple[int, int] | None] = {}
+
+    def near(self, rows: DataFrame, their_position: str, reach: int = 0) -> DataFrame:
+        """The remembered rows that lie within `reach` of the span that `rows` cover."""
+        version = self.table.version()
+        first, last = rows.agg(F.min(their_position) - reach, F.max(their_position) + reach).first()
+        if first is None:
+            return self.table.scan(version, ())
+        overlapping = {name for name, (low, high) in self._spans_of(version).items() if low <= last and first <= high}
+        return self.table.scan(version, overlapping).where(F.col(self.position).between(first, last))
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """The rows whose position is not remembered yet."""
+        if not self.table.version().parts:
+            return rows
+        return rows.join(self.near(rows, self.position), self.position, "left_anti")
+
+    def _spans_of(self, version: Version) -> dict[str, tuple[int, int]]:
+        """The lowest and highest position of each part that has rows."""
+        ending = {name: "/".join(folder.split("/")[-2:]) for name, folder in version.parts.items()}
+        if unknown := {name for name in version.parts if ending[name] not in self._spans}:
+            folder = F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+)/[^/]+$", 1)
+            spans = self.table.scan(version, unknown).groupBy(folder).agg(F.min(self.position), F.max(self.position))
+            measured = {folder: (low, high) for folder, low, high in spans.collect()}
+            self._spans.update({ending[name]: measured.get(ending[name]) for name in unknown})
+        return {name: self._spans[ending[name]] for name in version.parts if self._spans[ending[name]]}
+
+
+def tagged(rows: DataFrame, batch: Batch) -> DataFrame:
+    """Notes in each row the batch that brought it, which outlasts a compaction or a restore."""
+    return rows.withColumn(BATCH_COLUMN, F.lit(batch.name))
+
+
+def is_from(batch: Batch) -> Column:
+    return F.col(BATCH_COLUMN) == batch.name
+
+
+def appended_by(batch: Batch, table: LakeTable, before: Version) -> DataFrame:
+    """The `tagged` rows of a batch. Only a replayed one, which the table had `before`, must be searched for."""
+    version = table.version()
+    parts = None if before.has(batch) else version.parts.keys() - before.parts.keys()
+    return table.scan(version, parts).where(is_from(batch))

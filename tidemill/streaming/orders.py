@@ -16,6 +16,7 @@ from tidemill.schema import ORDER_ITEMS, ORDERS, Table
 from tidemill.sources.lake import Batch, Lake
 from tidemill.sources.topics import Topics
 from tidemill.streaming.flows import start_flow
+from tidemill.streaming.memory import BATCH_COLUMN, Memory, appended_by, is_from, tagged
 
 ORDER_LINES = "order_lines"
 PRICED_LINES = "priced_lines"
@@ -47,38 +48,34 @@ def start_order_lines(
 
     No pair may be lost to lateness, so a state store would have to hold both topics for ever. The
     messages wait in lake tables instead. Each batch is joined with the earlier messages from around
-    its own time, which Parquet's statistics find, and a pair appears when its second half arrives.
+    its own time, and a pair appears when its second half arrives.
     """
     orders = _timed_messages(topics, ORDERS.only("customer_id", "order_date"), "order")
     items = _timed_messages(topics, ORDER_ITEMS, "item").withColumnsRenamed({"id": "item_id", "price": "unit_price"})
     both = union_all([orders, items])
-    sides = {_SEEN_ORDERS: [*orders.columns, "batch"], _SEEN_ITEMS: [*items.columns, "batch"]}
+    sides = {_SEEN_ORDERS: [*orders.columns, BATCH_COLUMN], _SEEN_ITEMS: [*items.columns, BATCH_COLUMN]}
     side = F.when(F.col("item_time").isNull(), _SEEN_ORDERS).otherwise(_SEEN_ITEMS)
     reach = within // timedelta(microseconds=1)
     lake.create(both, {ORDER_LINES: _PAIR_COLUMNS})
+    seen_orders = Memory(lake.table(_SEEN_ORDERS), "order_time")
+    seen_items = Memory(lake.table(_SEEN_ITEMS), "item_time")
 
     def join(rows: DataFrame, batch: Batch) -> None:
-        has_history = lake.table(_SEEN_ORDERS).exists()
-        lake.append_routed(rows.withColumn("batch", F.lit(batch.name)), side, sides, batch)
-        seen_orders, seen_items = map(lake.read, sides)
-        is_new = F.col("batch") == batch.name
-        new_orders, new_items = seen_orders.where(is_new), seen_items.where(is_new)
-        meetings = [(new_orders, new_items)]
-        if has_history:
-            meetings = [
-                (new_orders, seen_items.where(_is_near("item_time", new_orders, "order_time", reach))),
-                (seen_orders.where(~is_new & _is_near("order_time", new_items, "item_time", reach)), new_items),
-            ]
-        lake.table(ORDER_LINES).append(union_all(_pair(*meeting, reach) for meeting in meetings), batch)
+        orders_before, items_before = seen_orders.table.version(), seen_items.table.version()
+        lake.append_routed(tagged(rows, batch), side, sides, batch)
+        new_orders = appended_by(batch, seen_orders.table, orders_before)
+        new_items = appended_by(batch, seen_items.table, items_before)
+
+        nearby_items = seen_items.near(new_orders, "order_time", reach) if items_before.parts else new_items
+        pairs = [_pair(new_orders, nearby_items, reach)]
+        if orders_before.parts:
+            waiting_orders = seen_orders.near(new_items, "item_time", reach).where(~is_from(batch))
+            pairs.append(_pair(waiting_orders, new_items, reach))
+        lake.table(ORDER_LINES).append(union_all(pairs), batch)
 
     return start_flow(both, lake, ORDER_LINES, join, every=every)
 
 
-def _is_near(time: str, others: DataFrame, their_time: str, reach: int) -> Column:
-    """Whether a time is within reach of the span that `others` cover, as a filter that reaches the scan."""
-    return F.col(time).between(*others.agg(F.min(their_time) - reach, F.max(their_time) + reach).first())
-
-
 def _timed_messages(topics: Topics, table: Table, side: str) -> DataFrame:
     keep = [
         F.col("msg_partition").alias(f"{side}_partition"),

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemill.operators.merge import key_range, latest_per_key, stage_merge, unseen
+from tidemill.operators.merge import key_range, latest_per_key, stage_merge
 from tidemill.operators.stock import apply_adjustments, closing_stock, usable_deltas
 from tidemill.runtime import cached
 from tidemill.sources.lake import Batch, Lake
 from tidemill.streaming.flows import start_flow
+from tidemill.streaming.memory import Memory, appended_by, is_from, tagged
 
 STOCK_LEVELS = "stock_levels"
 STOCK_ADJUSTMENTS = "stock_adjustments"
@@ -25,22 +26,24 @@ def start_stock_levels(deltas: DataFrame, products: DataFrame, lake: Lake, every
     step, a late one can change all that follow it, so its product alone is worked out again from the
     `opening_stock` and the log in `STOCK_ADJUSTMENTS`.
     """
-    levels, log = lake.table(STOCK_LEVELS), lake.table(STOCK_ADJUSTMENTS)
+    levels, log = lake.table(STOCK_LEVELS), Memory(lake.table(STOCK_ADJUSTMENTS), "delta_id")
     partition = key_range("product_id")
     if not levels.exists():
         levels.replace(_opening_levels(products), partition)
     most_applied = partial(latest_per_key, keys=["product_id"], order=["applied_count"])
 
     def update(rows: DataFrame, batch: Batch) -> None:
-        version, has_history = levels.version(), log.exists()
+        version, log_before = levels.version(), log.table.version()
         if version.has(batch):
             return
-        log.append(unseen(rows, log, "delta_id").withColumn("batch", F.lit(batch.name)), batch)
-        logged, is_new = log.read(), F.col("batch") == batch.name
-        new = logged.where(is_new)
-        earlier = logged.where(~is_new) if has_history else None
-        current = levels.scan(version, version.parts_for(new, partition))
-        with cached(_next_levels(current, new, earlier)) as changed:
+        log.table.append(tagged(log.unseen(rows), batch), batch)
+        new = appended_by(batch, log.table, log_before)
+        starts = _starting_levels(levels.scan(version, version.parts_for(new, partition)), new)
+        deltas, late = new, starts.where("starts_over")
+        if log_before.parts and not late.isEmpty():
+            earlier = log.table.scan(log_before).where(~is_from(batch))
+            deltas = new.unionByName(earlier.join(late, "product_id", "left_semi"))
+        with cached(_next_levels(starts, deltas)) as changed:
             stage_merge(levels, changed, partition, most_applied).commit(batch)
 
     return start_flow(usable_deltas(deltas), lake, STOCK_LEVELS, update, every=every)
@@ -57,22 +60,20 @@ def _opening_levels(products: DataFrame) -> DataFrame:
     )
 
 
-def _next_levels(levels: DataFrame, new: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    """The new level of each product that has `new` adjustments."""
+def _starting_levels(levels: DataFrame, new: DataFrame) -> DataFrame:
+    """Where each product with `new` adjustments starts: at its level, or at its opening if it `starts_over`."""
     starts_over = F.col("first_new_id") < F.col("last_delta_id")
     touched = levels.join(new.groupBy("product_id").agg(F.min("delta_id").alias("first_new_id")), "product_id")
-    starts = touched.select(
+    return touched.select(
         "product_id",
         "opening_stock",
+        starts_over.alias("starts_over"),
         F.when(starts_over, F.col("opening_stock")).otherwise(F.col("stock")).alias("stock"),
         F.when(starts_over, 0).otherwise(F.col("applied_count")).alias("applied_before"),
     )
-    deltas, late = new, touched.where(starts_over)
-    if earlier is not None and not late.isEmpty():
-        deltas = new.unionByName(earlier.join(late, "product_id", "left_semi"))
-    return (
-        closing_stock(apply_adjustments(starts, deltas))
-        .join(starts.drop("stock"), "product_id")
-        .withColumn("applied_count", F.col("applied_before") + F.col("applied_count"))
-        .select(levels.columns)
-    )
+
+
+def _next_levels(starts: DataFrame, deltas: DataFrame) -> DataFrame:
+    applied_count = (F.col("applied_before") + F.col("applied_count")).alias("applied_count")
+    closing = closing_stock(apply_adjustments(starts, deltas)).join(starts.drop("stock"), "product_id")
+    return closing.select("product_id", "stock", applied_count, "last_delta_id", "opening_stock")
