@@ -83,6 +83,16 @@ def test_a_backup_that_lost_rows_restores_no_table(small_backup, targets):
     assert targets[1].table_names() == []
 
 
+def test_a_backup_during_which_a_table_changes_stays_unfinished(spark, lake, tmp_path, monkeypatch, targets):
+    lake.table("t").append(spark.range(1))
+    lake.files.make_folder(lake.checkpoints)
+    monkeypatch.setattr(lake.files, "copy_folder", lambda source, target: lake.table("t").append(spark.range(1)))
+    with pytest.raises(BadBackup, match="t changed"):
+        back_up({}, lake, str(tmp_path), "label")
+    with pytest.raises(BadBackup, match="unfinished"):
+        restore(str(tmp_path / "label"), *targets)
+
+
 def test_a_label_is_not_used_twice(small_backup, lake, tmp_path):
     with pytest.raises(FileExistsError):
         back_up({}, lake, str(tmp_path / "backups"), small_backup.label)

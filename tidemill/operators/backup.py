@@ -74,6 +74,7 @@ def back_up(source: Mapping[str, DataFrame], lake: Lake, root: str, label: str |
     """Copies the source tables, all lake tables and the checkpoints. The label defaults to the UTC time.
 
     Stop the lake's streams first, so that the tables and their checkpoints belong to the same moment.
+    If a table changes all the same, the backup is left unfinished.
     """
     spark, files = lake.spark, lake.files
     label = label or datetime.now(UTC).strftime(LABEL_FORMAT)
@@ -83,10 +84,9 @@ def back_up(source: Mapping[str, DataFrame], lake: Lake, root: str, label: str |
     if not (names := lake.table_names()):
         raise TableNotFound(f"There are no tables to back up at {lake.root}.")
 
+    versions = {name: lake.table(name).version() for name in names}
     originals = [(SOURCE, name, rows, {}) for name, rows in source.items()]
-    for name in names:
-        version = lake.table(name).version()
-        originals.append((LAKE, name, lake.table(name).scan(version), version.batches))
+    originals += [(LAKE, name, lake.table(name).scan(version), version.batches) for name, version in versions.items()]
 
     def copy(original: tuple[str, str, DataFrame, dict[str, int]]) -> Entry:
         area, name, rows, batches = original
@@ -99,6 +99,8 @@ def back_up(source: Mapping[str, DataFrame], lake: Lake, root: str, label: str |
     has_checkpoints = files.exists(lake.checkpoints)
     if has_checkpoints:
         files.copy_folder(lake.checkpoints, f"{path}/{_CHECKPOINTS}")
+    if changed := [name for name, version in versions.items() if lake.table(name).version() != version]:
+        raise BadBackup(f"{', '.join(changed)} changed during the backup; stop the lake's streams first.")
     manifest = {"label": label, "has_checkpoints": has_checkpoints, "tables": [asdict(entry) for entry in entries]}
     files.publish_text(f"{path}/{_MANIFEST}", json.dumps(manifest, indent=2))
     return Backup(spark, path, label, entries, has_checkpoints)

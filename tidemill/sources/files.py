@@ -84,12 +84,12 @@ class Files:
             raise OSError(f"Could not move {source} to {target}.")
 
     def copy_folder(self, source: str, target: str) -> None:
-        """Copies a small folder, such as a stream's checkpoint, to a path that must be new."""
-        if self.exists(target):
-            raise FileExistsError(target)
+        """Copies a small folder, such as a stream's checkpoint, to a new path that never holds half of it."""
+        draft = f"{target}.draft-{uuid4().hex}"
         copy = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy
-        if not copy(*self._locate(source), *self._locate(target), False, self._conf):
+        if not copy(*self._locate(source), *self._locate(draft), False, self._conf):
             raise OSError(f"Could not copy {source} to {target}.")
+        self.move(draft, target)
 
     def remove(self, path: str) -> None:
         system, location = self._locate(path)

@@ -132,8 +132,9 @@ class LakeTable:
 
     def replace(self, rows: DataFrame, partition: Column | None = None) -> None:
         """Swaps all rows for `rows`, which may be computed from the table itself."""
+        replaced = self.version().parts
         staged = self.stage(rows) if partition is None else self.stage_partitions(rows, partition)
-        self.commit(staged, drop=self.version().parts)
+        self.commit(staged, drop=replaced)
 
     def stage(self, rows: DataFrame) -> Contents:
         """Writes rows as one part, without making them visible."""
