@@ -8,10 +8,13 @@ from __future__ import annotations
 
 import json
 import random
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from tests.builders import START, Inbox, day_number, message
+from tests.plain_avro import write_frame
 from tidemill.schema import TABLES, Field, Table
+from tidemill.sources.registry import parse_record
 
 KEYS = [-5, 0, *range(1, 30), 2**40]
 _TEXTS = ["", " ", "Ann", "ann ", 'say "hi", \\', "Жé😀", "null"]
@@ -36,7 +39,28 @@ def write_odd_shop(inbox: Inbox, seed: int) -> None:
     positions = [(table, partition, offset) for table in TABLES for partition in range(3) for offset in range(80)]
     inbox.deliver("topic_messages", [shop.message(*position) for position in shop.sample(positions, 700)])
     inbox.deliver("csv_lines", [line for load in range(14) for table in TABLES for line in shop.csv_file(load, table)])
-    inbox.deliver("avro_messages", [message(TABLES[0], 0, b"\0", None)])
+    inbox.deliver("avro_schemas", _REGISTRY)
+    inbox.deliver("avro_messages", [shop.avro_message(*position) for position in shop.sample(positions, 400)])
+
+
+def _schema_json(fields: Sequence[Field], nullable: bool = False) -> str:
+    kinds = {field.name: {"bigint": "long", "date": "int"}.get(field.type, field.type) for field in fields}
+    declared = [{"name": name, "type": [kind, "null"] if nullable else kind} for name, kind in kinds.items()]
+    return json.dumps({"type": "record", "name": "Row", "fields": declared})
+
+
+# Per table: its key, its value, the value with moved, nullable and added fields, and an unsupported schema.
+_REGISTRY = [
+    entry
+    for first, table in zip(range(10, 50, 10), TABLES, strict=True)
+    for entry in [
+        (first, f"{table.topic}-key", 1, _schema_json(table.fields[:1])),
+        (first + 1, f"{table.topic}-value", 1, _schema_json(table.fields)),
+        (first + 2, f"{table.topic}-value", 2, _schema_json([Field("channel", "string"), *table.fields[::-1]], True)),
+        (first + 3, f"{table.topic}-value", 3, _schema_json([Field("picture", "bytes")])),
+    ]
+]
+_RECORDS = {schema_id: parse_record(text) or () for schema_id, _, _, text in _REGISTRY}
 
 
 class _OddShop(random.Random):
@@ -98,6 +122,16 @@ class _OddShop(random.Random):
         key_forms = [*[key] * 9, None, b'{"id', json.dumps({table.key: key}).encode()]
         return message(table, offset, self.choice(key_forms), value, partition, self.instant())
 
+    def avro_message(self, table: Table, partition: int, offset: int) -> tuple:
+        def frame(side: str) -> bytes | None:
+            own = [schema_id for schema_id, subject, _, _ in _REGISTRY if subject == f"{table.topic}-{side}"]
+            schema_id = self.choice(own if self.random() < 0.8 else list(_RECORDS))
+            row = {name: self.value(Field(name, kind)) for name, kind, _ in _RECORDS[schema_id]}
+            whole = write_frame(schema_id, _RECORDS[schema_id], {name: self.maybe(v, 0.05) for name, v in row.items()})
+            return whole and self.choice([*[whole] * 12, whole + b"more", whole[:-1], whole[:3], b"\1" + whole[1:]])
+
+        return message(table, offset, frame("key"), frame("value"), partition, self.instant())
+
     def csv_file(self, load_id: int, table: Table) -> list[tuple]:
         if self.random() < 0.07:
             return []

@@ -7,8 +7,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.builders import event, frame, message
+from tests.builders import Inbox, event, frame, message
 from tests.compare import assert_rows, rows_of
+from tests.odd_shop import write_odd_shop
 from tests.plain_avro import read_frame, write_frame
 from tidemill.functions import avro
 from tidemill.functions.avro import AvroField
@@ -115,9 +116,13 @@ def test_schemas_that_are_not_records_stay_unknown(text):
     assert parse_record(text) is None
 
 
-@pytest.fixture(scope="module")
-def sample(spark, data_root):
-    return Dataset(spark, str(data_root / "sf0.01"))
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def sample(request, spark, data_root, tmp_path_factory):
+    if request.param == "sample":
+        return Dataset(spark, str(data_root / "sf0.01"))
+    inbox = Inbox(spark, str(tmp_path_factory.mktemp("odd")))
+    write_odd_shop(inbox, seed=4)
+    return inbox
 
 
 def plainly_decoded(sample):
@@ -131,7 +136,8 @@ def plainly_decoded(sample):
 
 
 def with_dates(fields, table, epoch):
-    return fields | {name: epoch + timedelta(fields[name]) for name in table.date_columns if name in fields}
+    dated = [name for name in table.date_columns if fields.get(name) is not None]
+    return fields | {name: epoch + timedelta(fields[name]) for name in dated}
 
 
 def test_topic_decoding_equals_the_plain_reader(spark, sample):
@@ -169,13 +175,15 @@ def test_published_topics_equal_the_plain_writer(spark, sample):
 
     def in_hex(subject, row):
         schema_id = registry.first_ids[subject]
-        return write_frame(schema_id, registry.schemas[schema_id], row).hex().upper()
+        written = write_frame(schema_id, registry.schemas[schema_id], row or {})
+        return written and written.hex().upper()
 
     for change in sample.read("change_events").where("source_schema = 'public'").collect():
-        if (table := TABLES_BY_NAME.get(change.source_table)) and change.op != "d":
+        if (table := TABLES_BY_NAME.get(change.source_table)) and change.op in ("c", "r", "u", None):
             key = in_hex(f"{table.topic}-key", {table.key: change.row_key})
-            value = change.op and in_hex(f"{table.topic}-value", change.row_after.asDict())
-            expected.append((change.change_seq, table.topic, key, value))
+            value = change.op and in_hex(f"{table.topic}-value", change.asDict(recursive=True)["row_after"])
+            if value or not change.op:
+                expected.append((change.change_seq, table.topic, key, value))
     assert_rows(messages.publish_change_topics(spark, sample.folder), expected)
 
 
