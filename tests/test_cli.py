@@ -84,6 +84,13 @@ def test_a_delivery_reaches_the_metrics_through_a_snapshot_and_later_changes(run
     assert_rows(order_progress(lake), [(2, 2, 2, 21.0)])
 
 
+def test_tables_can_be_streamed_to_plain_parquet_and_profiled(run, inbox, lake):
+    inbox.deliver("topic_messages", [order_message(1, "2024-01-01", 5), order_message(2, "2024-01-05", 7)])
+    place = ["--lake", lake.root, "--format", "parquet"]
+    run("stream", "--archive", inbox.path("topic_messages"), *place, "--metrics", "final")
+    assert '"total_sales":5.0' in run("profile", "orders", "final_order_metrics", *place)
+
+
 def test_mistyped_paths_are_refused(run, tmp_path):
     run("backup", "--lake", tmp_path / "nowhere", "--to", tmp_path / "backups", status=2)
     run("restore", tmp_path / "backups", "--lake", tmp_path / "new", "--source-lake", tmp_path / "source", status=2)

@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.builders import START, day_number, event, message, order_message
@@ -17,7 +17,7 @@ from tidemill.schema import CUSTOMERS, LAKE_TABLES, ORDER_METRICS, ORDERS, PRODU
 from tidemill.sources.lake import Lake
 from tidemill.sources.topics import KafkaTopics, from_kafka_columns
 from tidemill.streaming import ingest, metrics
-from tidemill.streaming.flows import LakeSink, PreviewSink, await_flows
+from tidemill.streaming.flows import FormatSink, LakeSink, PreviewSink, await_flows
 
 # Four deliveries of (order, day of February, amount). Order 5 comes after its day has closed.
 DELIVERIES = [[(1, 1, 10), (2, 2, 20)], [(3, 5, 30)], [(4, 5, 5)], [(5, 1, 7), (6, 4, 3)]]
@@ -97,6 +97,22 @@ def test_a_failure_in_any_flow_is_raised_and_stops_the_others(spark, inbox, lake
     assert not spark.streams.active
 
 
+def test_a_format_sink_resumes_and_can_be_read_by_plain_spark(spark, inbox, tmp_path):
+    sink = FormatSink(str(tmp_path / "export"), "orc")
+    for orders in (DELIVERIES[0], [], DELIVERIES[1]):
+        deliver_orders(inbox, orders)
+        await_flows(ingest.start_ingest(inbox.json_topics(), ORDERS, sink))
+    assert_rows(spark.read.orc(f"{sink.root}/orders").select("order_id"), [(1,), (2,), (3,)])
+
+
+def test_flows_that_had_started_are_stopped_if_a_later_one_cannot_start(spark, inbox, lake, tmp_path):
+    deliver_orders(inbox, DELIVERIES[0])
+    cannot_replace = FormatSink(str(tmp_path / "export"))
+    with pytest.raises(AnalysisException, match="STREAMING_OUTPUT_MODE.UNSUPPORTED_DATASOURCE"):
+        ingest.start_all(inbox.json_topics(), LakeSink(lake, every="1 second"), cannot_replace)
+    assert not spark.streams.active
+
+
 def test_a_rebuilt_lake_equals_the_streamed_one(spark, inbox, lake):
     for orders in DELIVERIES:
         deliver_orders(inbox, orders)

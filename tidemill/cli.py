@@ -214,7 +214,7 @@ def _parser() -> argparse.ArgumentParser:
         default=["running"],
         help="running totals of all orders; or each day's final figures, or its updates, under a lateness limit",
     )
-    stream.add_argument("--format", help="write with this Spark format's own sink, such as delta")
+    stream.add_argument("--format", help="write with a format's own sink: delta, or parquet with --metrics final")
     stream.add_argument("--preview", action="store_true", help="also show every batch")
 
     snapshot = command(_snapshot, needs_lake=False)

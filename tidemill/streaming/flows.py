@@ -91,7 +91,10 @@ class LakeSink:
 
 @dataclass(frozen=True)
 class FormatSink:
-    """Writes to `<root>/<name>` with the streaming sink of a Spark format, such as parquet or delta."""
+    """Writes to `<root>/<name>` with the streaming sink of a Spark format, such as parquet or delta.
+
+    Plain file formats can only append, so they take the final metrics but not the running ones.
+    """
 
     root: str
     format: str = "parquet"
