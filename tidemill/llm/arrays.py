@@ -45,14 +45,18 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def cut_at(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The inverse of `flat_bytes`, without copying."""
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+
+
 def cut_words(data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray) -> Words:
     """Cuts flat texts into words without dropping a byte. `cuts[i]` says whether one ends after byte `i`."""
     is_edge = np.zeros(len(data) + 1, bool)
     is_edge[1:-1] = cuts
     is_edge[bounds] = True
     edges = np.flatnonzero(is_edge)
-    words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
-    return _encoded(words, np.searchsorted(edges, bounds))
+    return _encoded(cut_at(data, edges), np.searchsorted(edges, bounds))
 
 
 def split_words(texts: pa.Array) -> Words:

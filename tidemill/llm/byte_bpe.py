@@ -5,20 +5,19 @@ from __future__ import annotations
 import json
 import string
 from functools import cached_property
-from itertools import batched
+from itertools import chain
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tidemill.llm.arrays import cut_words, flat_bytes
+from tidemill.llm.arrays import bounds_of, cut_at, cut_words, flat_bytes
 
 TOKEN_ID = np.dtype("<u4")
 _MAX_REMEMBERED_WORDS = 1_000_000
 _MAX_REMEMBERED_WORD_BYTES = 32
-_WORDS_PER_CALL = 512
+_WORDS_PER_RUN = 128
 
 _SPACE, _PUNCTUATION, _ALPHANUMERIC = 1, 2, 3
 _BYTE_CLASS = np.zeros(256, np.uint8)
@@ -54,19 +53,40 @@ class ByteBpe:
     def _tokenizer(self) -> Tokenizer:
         return Tokenizer.from_str(self._definition)
 
-    def _encode_words(self, words: np.ndarray) -> list[bytes]:
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """How many bytes each id stands for. The vocabulary spells a byte as one character, but for added tokens."""
+        sizes = np.zeros(self._tokenizer.get_vocab_size(), np.int64)
+        for token, token_id in self._tokenizer.get_vocab().items():
+            sizes[token_id] = len(token)
+        for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
+            sizes[token_id] = len(token.content.encode())
+        return sizes
+
+    def _encode_words(self, words: np.ndarray) -> np.ndarray:
         if len(self._remembered) > _MAX_REMEMBERED_WORDS:
-            self._remembered.clear()
-        encoded = list(map(self._remembered.get, words))
-        for places in batched([place for place, ids in enumerate(encoded) if ids is None], _WORDS_PER_CALL):
-            unseen = [words[place].decode(errors="replace") for place in places]
-            encodings = self._tokenizer.encode_batch_fast(unseen, add_special_tokens=False)
-            for place, encoding in zip(places, encodings, strict=True):
-                encoded[place] = pack(f"<{len(encoding)}I", *encoding.ids)
-                if len(words[place]) <= _MAX_REMEMBERED_WORD_BYTES:
-                    self._remembered[words[place]] = encoded[place]
+            # Frequent words are met early, so the latest are the ones to forget.
+            for _ in range(len(self._remembered) - _MAX_REMEMBERED_WORDS * 3 // 4):
+                self._remembered.popitem()
+        encoded = np.fromiter(map(self._remembered.get, words), object, len(words))
+        if len(unseen := np.flatnonzero(np.equal(encoded, None))):
+            encoded[unseen] = self._encode_unseen(words[unseen])
+            pairs = zip(words[unseen], encoded[unseen], strict=True)
+            self._remembered.update(pair for pair in pairs if len(pair[0]) <= _MAX_REMEMBERED_WORD_BYTES)
         return encoded
 
+    def _encode_unseen(self, words: np.ndarray) -> np.ndarray:
+        """The library takes long per text, so it gets the words in runs, joined only where it is certain to cut."""
+        data, bounds = flat_bytes(pa.array([word.decode(errors="replace") for word in words], pa.large_string()))
+        starts_run = np.ones(len(bounds), bool)
+        starts_run[1:-1] = ~_certain_cuts(data)[bounds[1:-1] - 1]
+        starts_run[::_WORDS_PER_RUN] = True
+        runs = cut_at(data, bounds[starts_run]).view(pa.large_string()).to_pylist()
+        encodings = (self._tokenizer.encode_batch_fast([run], add_special_tokens=False)[0] for run in runs)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), TOKEN_ID)
+        word_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
+        return cut_at(ids, word_bounds * TOKEN_ID.itemsize).to_numpy(zero_copy_only=False)
+
 
 def _certain_cuts(data: np.ndarray) -> np.ndarray:
     """Places where the tokenizer's own split pattern cuts, whatever the rest of the text is.
