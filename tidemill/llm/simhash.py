@@ -18,8 +18,9 @@ from xxhash import xxh64_intdigest
 
 from tidemill.llm.documents import document_key, match_keys, utf8
 from tidemill.operators.identity import connected_components
-from tidemill.operators.joins import look_up
+from tidemill.operators.joins import broadcast_if_few, look_up
 from tidemill.runtime import materialize
+from tidemill.session import task_count
 
 BITS = 64
 SHINGLE_WORDS = 3
@@ -82,19 +83,26 @@ def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, max_bu
     buckets are linked without comparing them in pairs, which leaves out only links that others imply.
     """
     signed = _with_signatures(fingerprints, max_distance)
-    buckets = materialize(signed.groupBy("signature").count().where("count > 1"), "buckets")
-    members = materialize(look_up(signed, buckets, ["signature"], "fingerprint"), "bucket-members")
+    # Spark applies the rank limit in every task before the shuffle, so a hot bucket only shows that it is too full.
+    bucket = Window.partitionBy("signature")
+    ranked = signed.withColumn("rank", F.row_number().over(bucket.orderBy("fingerprint")))
+    sized = ranked.where(F.col("rank") <= max_bucket + 1).withColumn("count", F.count("*").over(bucket))
+    members = materialize(sized.where("count > 1"), "buckets")
 
     few = members.where(F.col("count") <= max_bucket)
-    left = few.select("signature", "wildcard", "is_first", F.col("fingerprint").alias("node"))
+    left = few.select("signature", "bit", F.col("fingerprint").alias("node"))
     right = few.select("signature", F.col("fingerprint").alias("parent"))
     differing = F.col("node").bitwiseXOR(F.col("parent"))
     # Equal segments meet under all their variants, and count under the first alone.
-    counts_here = F.col("is_first") | (differing.bitwiseAND(F.col("wildcard")) != 0)
+    counts_here = F.col("bit").isin(_segment_cuts(max_distance)) | (F.getbit(differing, "bit") == 1)
     verified = left.join(right, "signature").where(counts_here & (F.bit_count(differing) <= max_distance))
+    links = verified.select("node", "parent")
 
-    crowded = members.where(F.col("count") > max_bucket).select("fingerprint").distinct()
-    return verified.select("node", "parent").union(_links_by_midpoints(crowded, max_distance)).where("node > parent")
+    too_full = members.where(F.col("rank") > max_bucket).select("signature")
+    if count := too_full.count():
+        crowded = signed.join(broadcast_if_few(too_full, count), "signature", "semi").select("fingerprint").distinct()
+        links = links.union(_links_by_midpoints(crowded, max_distance))
+    return links.where("node > parent")
 
 
 def _groups(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
@@ -121,18 +129,20 @@ def _groups(documents: DataFrame, shingle_words: int, max_distance: int) -> Data
     return look_up(rows.withColumn("spread", F.xxhash64("key")), keepers, ["fingerprint"], "spread")
 
 
-def _with_signatures(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """One row per fingerprint and bit: the segment around that `wildcard` bit, without it, as a `signature`."""
+def _segment_cuts(max_distance: int) -> list[int]:
     segments = max_distance // 2 + 1
-    cuts = [BITS * segment // segments for segment in range(segments + 1)]
-    masks = [(1 << end) - (1 << start) - (1 << bit) for start, end in pairwise(cuts) for bit in range(start, end)]
-    variants = fingerprints.select("fingerprint", F.posexplode(_bit_patterns(masks)).alias("bit", "mask"))
-    return variants.select(
-        "fingerprint",
-        F.xxhash64("bit", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("signature"),
-        F.expr("shiftleft(1L, bit)").alias("wildcard"),
-        F.col("bit").isin(cuts).alias("is_first"),
-    )
+    return [BITS * segment // segments for segment in range(segments + 1)]
+
+
+def _with_signatures(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    """One row per fingerprint and `bit`: the segment around that bit, with the bit a wildcard, as a `signature`."""
+    segments = pairwise(_segment_cuts(max_distance))
+    masks = [(1 << end) - (1 << start) - (1 << bit) for start, end in segments for bit in range(start, end)]
+    # Few bytes of fingerprints make many rows, so they are spread over all tasks first.
+    spread = fingerprints.repartition(task_count(fingerprints.sparkSession), "fingerprint")
+    variants = spread.select("fingerprint", F.posexplode(_bit_patterns(masks)).alias("bit", "mask"))
+    signature = F.xxhash64("bit", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    return variants.select("fingerprint", "bit", signature.alias("signature"))
 
 
 def _links_by_midpoints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
