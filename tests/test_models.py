@@ -80,6 +80,15 @@ def test_the_forecast_beats_the_recent_mean_without_seeing_the_future(spark, sho
     assert_rows(forecast_daily(past, FORECAST_START).select(predictions), rows_of(forecast.select(predictions)))
 
 
+def test_an_order_of_long_ago_still_moves_the_forecast(spark):
+    def forecast(ages):
+        orders = [(n, 1, FORECAST_START - timedelta(age), 1.0) for n, age in enumerate(ages)]
+        return forecast_daily(frame(spark, "db_orders", orders), FORECAST_START, days=1).first().forecast_orders
+
+    steady = 4 * list(range(1, 301))
+    assert forecast(steady) == pytest.approx(4) != forecast([*steady, 290])
+
+
 def test_the_forecast_is_finite_and_not_negative_on_little_history(few_orders):
     rows = rows_of(forecast_daily(few_orders, FORECAST_START))
     assert sorted(row[:3] for row in rows) == [(FORECAST_START + timedelta(n), 0, 0.0) for n in range(28)]

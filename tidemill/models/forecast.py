@@ -4,35 +4,48 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemill.operators.metrics import daily_totals
+from tidemill.runtime import materialize
 
 # Days outside this range of their weekday's median are rush days or closures, and set no trend.
 ORDINARY_RANGE = (0.5, 1.5)
+# Every past day counts, but half as much for each such span of its age.
+HALF_LIFE_DAYS = 63
+_WEIGHT_UNITS = 2**40
 
 
-def forecast_daily(orders: DataFrame, first_day: date, days: int = 28, history_weeks: int = 26) -> DataFrame:
-    """Predicted and actual orders and sales for `days` days, learned only from before `first_day`.
+def forecast_daily(orders: DataFrame, first_day: date, days: int = 28) -> DataFrame:
+    """Predicted and actual orders and sales for `days` days, learned from all orders before `first_day`.
 
-    Medians give each weekday's level and the usual order value, so that single bulk orders and rush
-    days move neither. Orders are first reduced to one row per day, which is all that the windows see.
+    Weighted medians give each weekday's level and the usual order value, so that single bulk orders and
+    rush days move neither. Orders are first reduced to one row per day, which is all that the windows see.
     """
-    history_days = 7 * history_weeks
-    span = F.col("order_date").between(first_day - timedelta(history_days), first_day + timedelta(days - 1))
-    calendar = orders.sparkSession.range(-history_days, days, numPartitions=1).select(
+    totals = materialize(daily_totals(orders.where(F.col("order_date") < first_day + timedelta(days))), "daily-totals")
+    first_step = totals.agg(F.least(F.date_diff(F.min("order_date"), F.lit(first_day)), F.lit(-7))).first()[0]
+    calendar = orders.sparkSession.range(first_step, days, numPartitions=1).select(
         F.col("id").alias("step"), F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("order_date")
     )
-    series = calendar.join(daily_totals(orders.where(span)), "order_date", "left").fillna(0)
+    series = calendar.join(totals, "order_date", "left").fillna(0)
 
     step, count, sales = F.col("step"), F.col("order_count"), F.col("total_sales")
-    is_past, all_days = step < 0, Window.partitionBy()
-    weekday_level = F.median(F.when(is_past, count)).over(Window.partitionBy(F.weekday("order_date")))
+    is_past, all_days, weight = step < 0, Window.partitionBy(), F.pow(2.0, F.least(step, F.lit(0)) / HALF_LIFE_DAYS)
     relative = F.try_divide(count, "weekday_level")
-    ordinary = F.when(is_past & relative.between(*ORDINARY_RANGE), relative)
-    trend = F.regr_intercept(ordinary, step).over(all_days) + F.regr_slope(ordinary, step).over(all_days) * step
-    order_value = F.median(F.when(is_past, F.try_divide(sales, count))).over(all_days)
+    trend_weight = F.when(is_past & relative.between(*ORDINARY_RANGE), weight)
+
+    def median(value: Column) -> Column:
+        return F.percentile(F.when(is_past, value), 0.5, F.ceil(weight * _WEIGHT_UNITS))
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(trend_weight * value).over(all_days), F.sum(trend_weight).over(all_days))
+
+    spread = mean(step * step) - mean(step) ** 2
+    slope = F.when(spread > 1, (mean(step * relative) - mean(step) * mean(relative)) / spread)
+    trend = mean(relative) + slope * (step - mean(step))
+    weekday_level = median(count).over(Window.partitionBy(F.weekday("order_date")))
+    order_value = median(F.try_divide(sales, count)).over(all_days)
     return (
         series.withColumn("weekday_level", weekday_level)
         .withColumn("forecast_orders", F.greatest(F.col("weekday_level") * F.coalesce(trend, F.lit(1)), F.lit(0)))
