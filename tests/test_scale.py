@@ -44,6 +44,15 @@ def test_hot_groups_shrink_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 5, Partial", plan_of(analytics.top_products_per_category))
 
 
+def test_the_rollup_shuffles_three_aggregates_and_no_distinct_counts(plan_of):
+    plan = plan_of(analytics.category_sales_rollup)
+    assert len(re.findall(r"\) Exchange", plan)) == 3 and "gid" not in plan
+
+
+def test_chained_scans_of_sliced_keys_do_not_multiply_their_shuffles(plan_of, sliced):
+    assert len(re.findall(r"\) Exchange", plan_of(changes.customer_version_history))) <= 3
+
+
 def test_the_children_of_a_hot_parent_are_spread_over_tasks_without_adaptive_execution(spark):
     children = spark.range(300_000).selectExpr("if(id % 3 = 0, 1, id) AS key", "id AS child")
     parents = spark.range(290_000).toDF("key")

@@ -16,6 +16,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemill.operators.hot_keys import HotKeys
 from tidemill.operators.joins import look_up
 from tidemill.operators.ordering import Sequences
 from tidemill.runtime import materialize, union_all
@@ -31,7 +32,8 @@ def recommend(orders: DataFrame, items: DataFrame, before: date, offers: int = 1
     owned = purchases.groupBy("customer_id", "product_id").agg(F.count("*").alias("times"))
     products = materialize(_by_popularity(owned, max(purchases.count(), 1)), "popularity")
 
-    by_rule = owned.join(_rules(purchases, products), "product_id").select(
+    best_sellers = HotKeys.of(purchases, ["product_id"], "customer_id")
+    by_rule = best_sellers.join(owned, _rules(purchases, products)).select(
         "customer_id",
         F.col("next_product").alias("product_id"),
         "popularity",
@@ -40,7 +42,9 @@ def recommend(orders: DataFrame, items: DataFrame, before: date, offers: int = 1
     # Each purchase can take one popular product out of the running, and so brings in one more.
     last_rank = F.col("place") + offers
     ranks = F.explode(F.sequence(F.when(F.col("place") == 0, 0).otherwise(last_rank), last_rank))
-    by_rank = purchases.select("customer_id", ranks.alias("rank")).join(products, "rank").drop("rank")
+    # Every customer asks for the first ranks, which makes those hot.
+    wanted_ranks = purchases.select("customer_id", ranks.alias("rank"))
+    by_rank = look_up(wanted_ranks, products, ["rank"], "customer_id").drop("rank")
 
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     score = F.zeroifnull(F.sum("affinity")) + F.max("popularity")

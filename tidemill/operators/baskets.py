@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.operators.hot_keys import HotKeys
+from tidemill.operators.joins import look_up
 from tidemill.operators.large_baskets import LargeBaskets
 from tidemill.runtime import materialize, union_all
 
@@ -22,12 +23,16 @@ _JOINS_PER_CHECKPOINT = 10
 def bought_together(items: DataFrame, min_orders: int = 3, max_small: int = MAX_SMALL_BASKET) -> DataFrame:
     """Pairs of products that share at least `min_orders` baskets, with confidence both ways and lift."""
     small, large = _split_by_size(items, max_small)
-    sightings = _pairs(small).withColumn("in_small_basket", F.lit(True))
-    contents = small.select(F.explode("products").alias("product_id"))
+    in_small = small.select("order_id", F.explode("products").alias("product_id"))
+    contents = union_all([in_small, large.contents]) if large else in_small
+    support = materialize(contents.groupBy("product_id").count().where(F.col("count") >= min_orders), "support")
+
+    # A product in too few baskets cannot be in a frequent pair, so it goes before any pair is made.
+    frequent = look_up(in_small, support, ["product_id"], "order_id", "left_semi")
+    sightings = _pairs(_baskets(frequent)).withColumn("in_small_basket", F.lit(True))
     basket_count = small.count()
     if large:
         sightings = union_all([sightings, large.frequent_pairs(min_orders)])
-        contents = union_all([contents, large.contents])
         basket_count += large.members.select("order_id").distinct().count()
 
     together, orders_a, orders_b = F.col("pair_orders"), F.col("orders_a"), F.col("orders_b")
@@ -35,7 +40,6 @@ def bought_together(items: DataFrame, min_orders: int = 3, max_small: int = MAX_
     if large:
         pairs = large.with_shared_orders(materialize(pairs, "pairs"))
         pairs = pairs.withColumn("pair_orders", together + F.col("large_orders"))
-    support = materialize(contents.groupBy("product_id").count(), "support")
     return (
         pairs.where(together >= min_orders)
         .join(support.toDF("product_a", "orders_a"), "product_a")
@@ -98,13 +102,13 @@ def _split_by_size(items: DataFrame, max_small: int) -> tuple[DataFrame, LargeBa
     """A sorted `products` array for each order of up to `max_small` items, and the other orders, if any."""
     items = items.select("order_id", "product_id")
     large_orders = materialize(items.groupBy("order_id").count().where(F.col("count") > max_small), "large-orders")
-    small = (
-        items.join(large_orders, "order_id", "left_anti")
-        .groupBy("order_id")
-        .agg(F.sort_array(F.collect_set("product_id")).alias("products"))
-    )
+    small = _baskets(items.join(large_orders, "order_id", "left_anti"))
     large = None if large_orders.isEmpty() else LargeBaskets.of(items.join(large_orders, "order_id", "left_semi"))
-    return materialize(small.select("products"), "baskets"), large
+    return materialize(small, "baskets"), large
+
+
+def _baskets(items: DataFrame) -> DataFrame:
+    return items.groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("products"))
 
 
 def _pairs(small: DataFrame) -> DataFrame:

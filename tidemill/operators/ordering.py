@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemill.operators.hot_keys import HotKeys
+from tidemill.runtime import materialize
 
 _SLICE = "_slice"
 _WHOLE = -1.0
@@ -32,6 +33,7 @@ class Sequences:
 
     rows: DataFrame
     hot_keys: HotKeys
+    is_scanned: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: str, drop_copies: bool = False) -> Sequences:
@@ -117,6 +119,10 @@ class Sequences:
         combine: Callable[[Column, Column], Column],
     ) -> Sequences:
         """Runs `along` over the rows of each slice and over the slices' summaries, and combines the two."""
+        # A sliced scan reads its input twice, which would double the work of every scan before it.
+        if self.is_scanned:
+            stored = Sequences(materialize(self.rows, "sequences"), self.hot_keys)
+            return stored._scan(values, along, summarize, combine)
         rows = self.rows.withColumns({name: along(value, self._inside_slice) for name, value in values.items()})
         if not self.hot_keys.marks:
             return replace(self, rows=rows)
@@ -132,7 +138,7 @@ class Sequences:
         combined = rows.join(carried, [*self.keys, _SLICE], "left").withColumns(
             {name: combine(F.col(name), F.col(alias)) for name, alias in carried_as.items()}
         )
-        return replace(self, rows=combined.drop(*carried_as.values()))
+        return replace(self, rows=combined.drop(*carried_as.values()), is_scanned=True)
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:

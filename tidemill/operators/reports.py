@@ -16,18 +16,27 @@ from tidemill.runtime import materialize
 
 
 def category_rollup(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Exact orders, buyers, units and revenue by month and category, by each alone, and in total."""
-    sales = items_with_parents(items, orders, products.select("product_id", "category"))
-    sales = sales.withColumn("order_month", month_of("order_date"))
+    """Exact orders, buyers, units and revenue by month and category, by each alone, and in total.
+
+    Items are reduced to orders and those to buyers, so that each distinct count is a plain count of rows.
+    """
+    sales = items_with_parents(items, orders, products.select("product_id", "category")).withColumns(
+        {"order_month": month_of("order_date"), "units": F.col("quantity"), "revenue": line_amount()}
+    )
+    amounts = [F.sum(name).alias(name) for name in ("units", "revenue")]
+
+    def with_subtotals(rows: DataFrame, keys: list[str], over: str, *figures: Column) -> DataFrame:
+        grouped = rows.groupingSets([[*keys, over], keys], *keys, over)
+        return grouped.agg(F.grouping(over).alias(f"any_{over}"), *figures)
+
+    by_order = with_subtotals(sales, ["order_id", "customer_id", "order_month"], "category", *amounts)
+    buyer = ["customer_id", "category", "any_category"]
+    by_buyer = with_subtotals(by_order, buyer, "order_month", F.count("*").alias("order_count"), *amounts)
     grains = F.array(*map(F.lit, ["month_category", "month", "category", "total"]))
-    figures = sales.cube("order_month", "category").agg(
-        grains[F.grouping_id().cast("int")].alias("grain"),
-        F.count_distinct("order_id").alias("order_count"),
-        F.count_distinct("customer_id").alias("buyer_count"),
-        F.sum("quantity").alias("units"),
-        F.sum(line_amount()).alias("revenue"),
+    grain = grains[2 * F.col("any_order_month") + F.col("any_category")].alias("grain")
+    return by_buyer.groupBy(grain, "order_month", "category").agg(
+        F.sum("order_count").alias("order_count"), F.count("*").alias("buyer_count"), *amounts
     )
-    return figures.select("grain", "order_month", "category", "order_count", "buyer_count", "units", "revenue")
 
 
 def best_sellers(items: DataFrame, products: DataFrame, per_category: int = 5) -> DataFrame:
