@@ -9,6 +9,7 @@ from tests.builders import Inbox
 from tidemill.operators.hot_keys import MIN_SLICE_ROWS
 from tidemill.runtime import CHECKPOINT_DIR
 from tidemill.session import SHUFFLE_PARTITIONS, build_session, overriding
+from tidemill.sources.keyed_log import KeyedLog
 from tidemill.sources.lake import Lake, LakeTable
 from tidemill.streaming.flows import await_flows
 
@@ -34,6 +35,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -59,15 +62,21 @@ def crash_after_commit(monkeypatch):
     """Runs a flow that dies just after its first batch was committed to one table, before Spark notes that."""
 
     def run(table, start):
-        commit = LakeTable.commit
+        commit, append = LakeTable.commit, KeyedLog.append
 
         def commit_and_die(self, staged, *batches, **options):
             commit(self, staged, *batches, **options)
             if self.path.endswith(f"/{table}") and staged.parts and self.version().number > 1:
                 raise RuntimeError("Crashed for the test.")
 
+        def append_and_die(self, rows):
+            append(self, rows)
+            if self.name == table:
+                raise RuntimeError("Crashed for the test.")
+
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Crashed for the test"):
             patch.setattr(LakeTable, "commit", commit_and_die)
+            patch.setattr(KeyedLog, "append", append_and_die)
             await_flows(start())
 
     return run

@@ -18,7 +18,7 @@ from tidemill.plans import messages, streams
 from tidemill.schema import CUSTOMERS, ORDERS, PRODUCTS, TABLES, TABLES_BY_NAME, column_types
 from tidemill.sources.dataset import Dataset
 from tidemill.sources.registry import Registry, parse_record
-from tidemill.streaming import ingest
+from tidemill.streaming import avro_topics
 from tidemill.streaming.flows import await_flows
 
 SCHEMAS = {
@@ -127,7 +127,7 @@ def sample(request, spark, data_root, tmp_path_factory):
 
 def plainly_decoded(sample):
     """Each message of the four topics, with its table and its key and value as `read_frame` sees them."""
-    schemas = sample.registry().schemas
+    schemas = Registry.from_table(sample.schemas()).schemas
     for row in sample.read("avro_messages").collect():
         if row.topic in BY_TOPIC:
             status, schema_id, fields = read_frame(row.msg_value, schemas)
@@ -171,7 +171,7 @@ def test_landed_topics_equal_the_plain_reader(spark, sample):
 
 
 def test_published_topics_equal_the_plain_writer(spark, sample):
-    registry, expected = sample.registry(), []
+    registry, expected = Registry.from_table(sample.schemas()), []
 
     def in_hex(subject, row):
         schema_id = registry.first_ids[subject]
@@ -206,19 +206,66 @@ def test_publishing_orders_each_key_and_sets_misfits_aside(spark, sample, lake):
     assert_rows(lake.read(avro_messages.UNENCODABLE).select("change_seq"), [(3,), (6,)])
 
 
+def register(inbox, schema_id, *names):
+    """Registers a schema of whole-number fields, and returns a function that frames values under it."""
+    text = json.dumps({"type": "record", "fields": [{"name": name, "type": "long"} for name in names]})
+    inbox.deliver("avro_schemas", [(schema_id, "any", 1, text)])
+    return lambda *values: write_frame(schema_id, parse_record(text), dict(zip(names, values, strict=True)))
+
+
+def test_only_the_schemas_that_messages_name_are_loaded(spark, inbox):
+    frames = [register(inbox, schema_id, f"field{schema_id}")(1) for schema_id in (1, 2, 2**32 - 1)]
+    rows = [message(ORDERS, 1, frames[0], frames[2]), message(ORDERS, 2, None, b"")]
+    registry = Registry.for_frames(inbox.schemas(), frame(spark, "avro_messages", rows), "msg_key", "msg_value")
+    assert registry.schemas.keys() == {1, 2**32 - 1}
+
+
+def test_a_schema_registered_mid_stream_is_used_and_earlier_frames_are_replayed_once(spark, inbox, lake, tmp_path):
+    def deliver(*orders):
+        inbox.deliver("avro_messages", [message(ORDERS, key, None, write(key, 0)) for key, write in orders])
+        for _ in range(2):
+            flow.processAllAvailable()
+
+    old = register(inbox.deliver("avro_messages"), 1, "order_id", "order_date")
+    new = register(Inbox(spark, str(tmp_path / "elsewhere")), 2, "order_id", "order_date")
+    flow = avro_topics.start_avro_ingest(inbox.avro_topics(), inbox.schemas, lake, True, "100 milliseconds")
+    try:
+        deliver((1, old), (2, new))
+        register(inbox, 2, "order_id", "order_date")
+        deliver((3, new))
+    finally:
+        flow.stop()
+    assert_rows(lake.read("orders").select("order_id", "schema_id"), [(1, 1), (3, 2)])
+    assert lake.read("order_metrics").first().order_count == 2
+    assert [avro_topics.replay_bad_frames(inbox.schemas, lake) for _ in range(2)] == [1, 0]
+    assert_rows(lake.read("orders").select("order_id", "schema_id"), [(1, 1), (2, 2), (3, 2)])
+    assert lake.read("order_metrics").first().order_count == 3
+
+
+def test_a_consumer_group_keeps_every_message_and_resumes(inbox, lake):
+    write = register(inbox, 1, "order_id")
+    for values in ([write(key) for key in range(30)], [None, b"junk"]):
+        first = 100 * (len(values) == 2)
+        inbox.deliver("avro_messages", [message(ORDERS, n, None, value) for n, value in enumerate(values, first)])
+        await_flows(avro_topics.start_consumer(inbox.avro_topics(), inbox.schemas, "audit", lake))
+    inbox.deliver("avro_messages", [message(ORDERS, 0, None, None, partition=1)])
+    positions = avro_topics.group_positions(avro_topics.consumed_by("audit", lake), inbox.avro_topics().read())
+    assert_rows(positions.drop("topic"), [(0, 32, 1, 1, 102, 0), (1, 0, 0, 0, None, 1)])
+
+
 def test_ingest_survives_a_crash_between_its_tables(inbox, lake, crash_after_commit):
-    registry = Registry.for_tables()
+    write = register(inbox, 1, "customer_id", "order_id")
 
     def framed(table, key):
-        schema_id = registry.first_ids[f"{table.topic}-value"]
-        return message(table, key, None, write_frame(schema_id, registry.schemas[schema_id], {table.key: key}))
+        return message(table, key, None, write(key, key))
 
     def start():
-        return ingest.start_avro_ingest(inbox.avro_topics(), registry, lake)
+        return avro_topics.start_avro_ingest(inbox.avro_topics(), inbox.schemas, lake)
 
     inbox.deliver("avro_messages", [framed(CUSTOMERS, 1), framed(ORDERS, 2), message(ORDERS, 3, None, b"junk")])
     crash_after_commit(CUSTOMERS.name, start)
     await_flows(start())
     assert_rows(lake.read(CUSTOMERS.name).select("customer_id"), [(1,)])
     assert_rows(lake.read(ORDERS.name).select("order_id"), [(2,)])
-    assert_rows(lake.read(ingest.BAD_FRAMES).select("msg_offset", "msg_value", "status"), [(3, b"junk", "bad_header")])
+    set_aside = lake.read(avro_topics.BAD_FRAMES)
+    assert_rows(set_aside.select("msg_offset", "msg_value", "status"), [(3, b"junk", "bad_header")])

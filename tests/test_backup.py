@@ -11,7 +11,7 @@ from tidemill.operators.inspection import order_progress
 from tidemill.schema import CUSTOMERS, ORDERS
 from tidemill.sources.lake import Lake
 from tidemill.streaming import changes, ingest
-from tidemill.streaming.flows import LakeSink, await_flows
+from tidemill.streaming.flows import FormatSink, LakeSink, await_flows
 
 
 def run_order_flows(inbox, lake):
@@ -102,3 +102,18 @@ def test_a_lake_with_checkpoints_of_its_own_is_not_restored_over(small_backup, t
     targets[1].files.make_folder(targets[1].checkpoints)
     with pytest.raises(FileExistsError):
         restore(small_backup.path, *targets)
+
+
+def test_ordinary_parquet_tables_are_restored_without_uncommitted_files(spark, inbox, lake, tmp_path, targets):
+    inbox.deliver("topic_messages", [order_message(1, "2024-01-01", 2)])
+    await_flows(ingest.start_ingest(inbox.json_topics(), ORDERS, FormatSink(lake.root)))
+    lake.read("orders").write.parquet(f"{lake.root}/orders", "append")
+    spark.range(4).selectExpr("id", "id % 2 AS half").write.parquet(f"{lake.root}/more/halves", partitionBy="half")
+    restore(back_up({}, lake, str(tmp_path / "backups")).path, *targets)
+
+    restored = targets[1]
+    assert restored.plain_table_names() == ["more/halves", "orders"]
+    assert_rows(spark.read.parquet(f"{restored.root}/orders").select("order_id"), [(1,)])
+    assert_rows(spark.read.parquet(f"{restored.root}/more/halves/half=1"), [(1,), (3,)])
+    with pytest.raises(FileExistsError):
+        ingest.start_ingest(inbox.json_topics(), ORDERS, FormatSink(restored.root))

@@ -68,11 +68,16 @@ def test_a_day_in_the_life_of_a_lake(spark, run, inbox, lake, tmp_path):
 
 def test_deleted_customers_are_erased_from_the_streamed_history(run, inbox, lake):
     log = [(1, {"customer_id": 1, "name": "Gone"}), (2, {"customer_id": 2, "name": "Here"}), (1, None)]
+    log.insert(0, (1, {"customer_id": "1", "name": "Known by the key alone"}))
     inbox.deliver("topic_messages", [message(CUSTOMERS, offset, *entry) for offset, entry in enumerate(log)])
     places = ["--archive", inbox.path("topic_messages"), "--lake", lake.root]
     run("stream", *places)
     assert run("erase", *places, status=1).split() == lake.table(CUSTOMERS.name).unused_folders()
-    assert_rows(lake.read(CUSTOMERS.name).select("customer_id", "name"), [(1, None), (2, "Here"), (None, None)])
+    expected = [(1, None), (2, "Here"), (None, None), (None, None)]
+    assert_rows(lake.read(CUSTOMERS.name).select("customer_id", "name"), expected)
+    versions = [lake.table(name).version() for name in lake.table_names()]
+    run("erase", *places, status=1)
+    assert [lake.table(name).version() for name in lake.table_names()] == versions
 
 
 def test_a_delivery_reaches_the_metrics_through_a_snapshot_and_later_changes(run, inbox, lake, tmp_path):
@@ -100,7 +105,9 @@ def test_mistyped_paths_are_refused(run, tmp_path):
 def test_avro_topics_are_shown_and_landed(run, data_root, lake):
     data = data_root / "sf0.001"
     topics = ["--archive", data / "avro_messages.parquet", "--registry", data / "avro_schemas.parquet"]
-    assert '"status":"ok"' in run("consume", *topics)
+    assert '"status":"ok"' in run("consume", *topics, "--lake", lake.root)
     run("stream", *topics, "--lake", lake.root, "--metrics", "running", "final")
     assert 0 < lake.read("final_order_metrics").count() < lake.read("order_metrics").count()
-    assert order_progress(lake).first().order_count > 0
+    assert order_progress(lake).first().order_count == lake.read("orders").where("schema_id IS NOT NULL").count()
+    assert not lake.read("bad_frames").isEmpty()
+    assert run("replay", *topics[2:], "--lake", lake.root) == "Landed 0 frames.\n"

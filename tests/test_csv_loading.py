@@ -137,3 +137,21 @@ def test_updates_win_by_load_and_line_and_can_be_repeated(spark, lake):
         loading.load_updates(frame(spark, "csv_lines", lines), PRODUCTS, lake)
         assert_rows(lake.read("products").select("product_id", "name"), [(1, "Late"), (2, "Kept"), (3, "New")])
         assert_rows(lake.read("products_unusable"), [(2, "products", 3, "1,,B,4,4")])
+
+
+@pytest.mark.parametrize("quarantine", [False, True])
+def test_a_corrected_delivery_takes_the_place_of_the_faulty_one(tmp_path, lake, quarantine):
+    def load(name, change):
+        return loading.load_folder(write_folder(tmp_path / name, CLEAN | change), lake, 1, quarantine)
+
+    load("faulty", {PRODUCTS: ["7,Lamp,Light,free,3"]})
+    report = load("corrected", {CUSTOMERS: ["2,Bob,bob@example.com,2024-1-6", *CLEAN[CUSTOMERS]]})
+    assert_rows(lake.read("customers").select("name", "line_no"), [("Bob", 2), ("Ann", 3)])
+    assert counts(lake) == [2, 1, 1, 1]
+    if quarantine:
+        assert_rows(report.select("verdict"), [("loaded",)] * 5)
+    else:
+        assert sorted(row.loaded_rows for row in report.collect()) == [1, 1, 1, 2]
+        with pytest.raises(loading.LoadedRowsWithdrawn, match="1 rows of customers"):
+            load("without Bob", {})
+        assert counts(lake) == [2, 1, 1, 1]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tidemill.operators.merge import key_range, stage_merge
-from tidemill.sources.lake import Batch, Lake, TableNotFound
+from tidemill.sources.lake import Batch, Lake, TableChanged, TableNotFound
 
 
 def ids(rows):
@@ -121,3 +121,25 @@ def test_rows_with_other_columns_can_replace_a_table_but_not_join_it(spark, lake
         table.append(as_text)
     table.replace(as_text)
     assert ids(table.read()) == ["0"]
+
+
+def test_a_stale_rewrite_fails_instead_of_doubling_or_losing_rows(spark, lake):
+    table, other = lake.table("t"), Lake(spark, lake.root).table("t")
+    table.append(spark.range(10))
+    version, staged = table.version(), table.stage(table.read())
+    other.append(spark.range(10, 11))
+    with pytest.raises(TableChanged):
+        table.replace(table.scan(version), based_on=version)
+    other.replace(other.read())
+    with pytest.raises(TableChanged):
+        table.commit(staged, drop=version.parts)
+    assert ids(table.read()) == list(range(11))
+
+
+def test_routed_rows_stay_where_they_were_written_and_are_listed_once_unused(spark, lake):
+    lake.append_routed(spark.range(2), F.lit("t"), {"t": ["id"]})
+    (written,) = Path(lake.root).glob("routed/*/lake_part=t")
+    assert all(written.name in file for file in lake.read("t").inputFiles())
+    later = Lake(spark, lake.root).table("t")
+    later.replace(spark.range(1))
+    assert later.unused_folders() == [str(written)]

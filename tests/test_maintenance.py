@@ -10,6 +10,7 @@ from tidemill.operators import maintenance, metrics
 from tidemill.operators.changes import last_changes
 from tidemill.operators.inspection import profile_tables
 from tidemill.operators.merge import upsert_in_place
+from tidemill.plans import streams
 from tidemill.schema import CUSTOMERS, ORDERS
 from tidemill.sources.lake import Lake
 from tidemill.streaming.ingest import history_rows
@@ -115,3 +116,14 @@ def test_profiling_carries_on_past_missing_and_damaged_tables(spark, lake):
         [("missing", "error", None, None), ("damaged", "error", None, None), ("good", "ok", 30, "id,note")],
     )
     assert shown[-1].count("x" * 300) == 20
+
+
+def test_repaired_days_survive_the_next_batch_of_the_stream(spark, inbox, lake):
+    def stream(*orders):
+        inbox.deliver("topic_messages", [order_message(*order) for order in orders])
+        return streams.stream_order_metrics(spark, inbox.folder, lake.root).select("window_start", "total_sales")
+
+    stream((1, "2024-04-01", 1), (2, "2024-04-02", 2))
+    source = frame(spark, "db_orders", [(1, 1, date(2024, 4, 1), 99.0)])
+    metrics.backfill(lake.table("order_metrics"), source, date(2024, 4, 1), date(2024, 4, 30))
+    assert_rows(stream((3, "2024-12-01", 3)), [(datetime(2024, 4, 1), 99.0), (datetime(2024, 12, 1), 3.0)])

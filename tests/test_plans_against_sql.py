@@ -51,6 +51,8 @@ EXPECTED = {
     messages.late_order_audit: messages_sql.LATENESS_BY_DAY,
     messages.topic_compaction: messages_sql.COMPACTED_LOG,
     messages.topic_offset_audit: messages_sql.OFFSET_GAPS,
+    messages.topic_silence_periods: messages_sql.SILENCES,
+    messages.change_delivery_audit: messages_sql.DELIVERY_FINDINGS,
     changes.cdc_initial_snapshot: changes_sql.SNAPSHOT_EVENTS,
     changes.cdc_table_route: changes_sql.ROUTED_EVENTS,
     changes.cdc_unwrap: changes_sql.UNWRAPPED_ORDERS,

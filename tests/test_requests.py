@@ -41,7 +41,8 @@ def test_sign_ups_become_customers_or_are_refused_with_a_reason(spark, shop, lak
     asked = [(None, None), ("x" * 101, "b@example.com"), ("Bo", "b@example.com"), ("", "Ann@example.com")]
     asked.append(("Cy", "ann@example.com"))
     waiting = frame(spark, "signup_requests", [(n, *request, START) for n, request in enumerate(asked)] * 2)
-    requests.save_registrations(requests.register(waiting, shop["customers"]), shop["customers"], lake)
+    requests.adopt(shop, lake)
+    requests.apply_signups(waiting, lake)
     assert_rows(
         lake.read("customers").drop("registration_date"),
         [(5, "Ann", "ann@example.com"), (6, "Customer6", "customer6@example.com"), (7, "", "Ann@example.com")],
@@ -59,7 +60,7 @@ def test_registration_defaults_to_today(spark):
 
 
 def test_carts_become_orders_or_are_refused_whole(cart_lines, shop, lake):
-    requests.save_orders(requests.place(cart_lines, *shop.values()), lake)
+    requests.apply_carts(cart_lines, lake, shop)
     assert_rows(lake.read("orders"), [(101, 5, DAY, 2.5), (102, 5, DAY, 5.0)])
     assert_rows(lake.read("order_items"), [(1, 101, 7, 1, 2.5), (2, 102, 7, 2, 2.5), (3, 102, 7, 0, 2.5)])
     assert_rows(
@@ -78,9 +79,28 @@ def test_no_order_is_visible_if_its_items_could_not_be_committed(cart_lines, sho
 
     monkeypatch.setattr(LakeTable, "commit", fail_for_items)
     with pytest.raises(OSError):
-        requests.save_orders(requests.place(cart_lines, *shop.values()), lake)
+        requests.apply_carts(cart_lines, lake, shop)
     assert not lake.table("orders").exists()
 
+    monkeypatch.undo()
+    requests.apply_carts(cart_lines, lake, shop)
+    assert_rows(lake.read("orders"), [(101, 5, DAY, 2.5), (102, 5, DAY, 5.0)])
+    assert lake.read("order_items").count() == 3
+
+
+def test_a_second_delivery_continues_from_what_the_first_stored(spark, shop, lake):
+    signups = [(1, "Bo", "bo@example.com", START), (2, "Cy", "bo@example.com", START), (3, "Di", None, START)]
+    lines = [(1, 10, 6, 7, 1, START), (2, 20, 7, 7, 2, START), (3, 10, 6, 7, 1, START)]
+    for delivered in (1, 3):
+        requests.adopt(shop, lake)
+        waiting = frame(spark, "signup_requests", signups[:delivered]), frame(spark, "cart_lines", lines[:delivered])
+        requests.apply_delivery(*waiting, lake)
+    assert_rows(lake.read("customers").select("customer_id", "name"), [(5, "Ann"), (6, "Bo"), (7, "Di")])
+    assert_rows(lake.read("orders"), [(100, 5, DAY, 0.0), (101, 6, DAY, 2.5), (102, 7, DAY, 5.0)])
+    assert_rows(lake.read("order_items").select("id", "order_id"), [(1, 101), (2, 102)])
+    assert_rows(lake.read(requests.REFUSED_SIGNUPS).select("request_id", "reason"), [(2, "email_taken")])
+    assert_rows(lake.read(requests.REFUSED_CARTS).select("cart_id", "reason"), [(10, "already_placed")])
+
 
 def test_every_kind_of_constraint_is_checked_on_plain_tables(spark, shop):
     assert constraints.violations(shop).isEmpty()

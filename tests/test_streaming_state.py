@@ -5,17 +5,17 @@ from typing import NamedTuple
 
 import pytest
 
-from tests.builders import START, Inbox, frame
+from tests.builders import START, Inbox, event, frame
 from tests.compare import assert_matches_sql, assert_rows
 from tests.odd_shop import write_odd_shop
-from tidemill.operators.merge import key_range
+from tidemill.operators.maintenance import drop_superseded
 from tidemill.operators.metrics import flatten_window
 from tidemill.plans import streams_sql
 from tidemill.schema import CUSTOMERS, PRODUCTS
+from tidemill.sources.keyed_log import KeyedLog
 from tidemill.sources.lake import Lake
 from tidemill.streaming import changes, metrics, orders, stock
 from tidemill.streaming.flows import await_flows
-from tidemill.streaming.memory import Memory
 
 
 class Flow(NamedTuple):
@@ -65,7 +65,7 @@ FLOWS = [
     Flow(
         "stock_deltas",
         lambda data, lake: stock.start_stock_levels(data.stream("stock_deltas"), data.stored(PRODUCTS), lake),
-        lambda lake: lake.read(stock.STOCK_LEVELS).drop("opening_stock"),
+        stock.read_stock_levels,
         streams_sql.STOCK_LEVELS,
         [stock.STOCK_ADJUSTMENTS, stock.STOCK_LEVELS],
     ),
@@ -106,16 +106,28 @@ def test_three_deliveries_with_a_crash_in_the_second(spark, shop, inbox, lake, c
             assert_matches_sql(flow.result(lake), flow.sql, inbox.folder)
 
 
-def test_memory_opens_only_the_parts_near_a_batch_also_after_a_rewrite(spark, lake):
-    memory = Memory(lake.table("a log"), "id")
-    for start in (0, 10, 20, 20):
-        memory.table.append(memory.unseen(spark.range(start, start + 10, numPartitions=1)))
-    for _ in range(2):
-        nearby = memory.near(spark.range(12, 14), "id", reach=1)
-        assert_rows(nearby, zip(range(11, 15)))
-        assert len(nearby.inputFiles()) == 1
-        assert_rows(memory.unseen(spark.range(-1, 31)), [(-1,), (30,)])
-        memory.table.replace(memory.table.read(), key_range("id", keys_per_range=10))
+def test_one_old_repeat_opens_only_its_own_bucket(spark, lake):
+    log = KeyedLog(lake, "a log", "id", spark.range(1).schema, keys_per_bucket=10)
+    log.append(spark.range(200))
+    found = log.matching(spark.range(200, 205).union(spark.range(3, 4)))
+    assert_rows(found, [(3,)])
+    assert len(found.inputFiles()) == 1
+    log.append(spark.range(10))
+    assert_rows(log.matching(spark.range(-1, 2)), [(0,), (1,)])
+
+
+def test_scattered_updates_write_only_their_own_rows(inbox, lake):
+    def mirror(first_seq, keys, name):
+        inbox.deliver("change_events", [event(first_seq + key, CUSTOMERS, key, "u", name=name) for key in keys])
+        await_flows(changes.start_mirror(inbox.stream("change_events"), CUSTOMERS, lake))
+        return table.version()
+
+    table = lake.table("current_customers")
+    before, after = mirror(0, range(10_000), "Old"), mirror(10_000, range(0, 10_000, 10), "New")
+    assert table.scan(after, after.parts.keys() - before.parts.keys()).count() == 1_000
+    drop_superseded(table, "customer_id", "change_seq")
+    assert table.read().count() == 10_000
+    assert_rows(changes.read_mirror(lake, CUSTOMERS).groupBy("name").count(), [("Old", 9_000), ("New", 1_000)])
 
 
 def test_the_change_log_keeps_old_and_new_rows(shop, lake):
@@ -137,4 +149,4 @@ def test_stock_continues_in_order_and_makes_room_for_a_late_adjustment(spark, in
     for deltas, level in steps:
         inbox.deliver("stock_deltas", [(delta_id, 1, delta, START) for delta_id, delta in deltas])
         await_flows(stock.start_stock_levels(inbox.stream("stock_deltas"), products, lake))
-        assert_rows(lake.read(stock.STOCK_LEVELS).select("stock", "applied_count", "last_delta_id"), [level])
+        assert_rows(stock.read_stock_levels(lake).select("stock", "applied_count", "last_delta_id"), [level])

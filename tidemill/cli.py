@@ -13,22 +13,23 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemill.operators import avro_messages, backup, inspection, loading, maintenance, metrics
+from tidemill.operators import backup, inspection, loading, maintenance, metrics
 from tidemill.operators.changes import snapshot_events
-from tidemill.operators.json_messages import decode_rows
 from tidemill.plans import analytics, changes, deliveries, messages, shop, streams
-from tidemill.schema import CUSTOMERS, LAKE_TABLES, ORDER_METRICS, ORDERS, TABLES, TABLES_BY_NAME
+from tidemill.runtime import materialize
+from tidemill.schema import CUSTOMERS, LAKE_TABLES, ORDER_METRICS, ORDERS, TABLES_BY_NAME
 from tidemill.session import build_session
 from tidemill.sources.dataset import CHANGE_SCHEMA
-from tidemill.sources.jdbc import Database
-from tidemill.sources.lake import Lake, TableNotFound
+from tidemill.sources.jdbc import Database, LoadRefused
+from tidemill.sources.lake import Lake, TableChanged, TableNotFound
 from tidemill.sources.registry import Registry
 from tidemill.sources.topics import ArchivedTopics, KafkaTopics, Topics, parquet_stream
-from tidemill.streaming import ingest
+from tidemill.streaming import avro_topics, ingest
 from tidemill.streaming.flows import FormatSink, LakeSink, PreviewSink, await_flows
 from tidemill.streaming.metrics import METRIC_FORMS
 
 Options = argparse.Namespace
+_REFUSALS = (backup.BadBackup, loading.LoadedRowsWithdrawn, LoadRefused, TableChanged, TableNotFound, FileExistsError)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -40,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         return int(bool(options.run(build_session(options.master), options)))
-    except (backup.BadBackup, TableNotFound, FileExistsError) as refusal:
+    except _REFUSALS as refusal:
         print(f"{type(refusal).__name__}: {refusal}", file=sys.stderr)
         return 2
 
@@ -86,9 +87,22 @@ def _stream(spark: SparkSession, options: Options) -> None:
     sinks = [FormatSink(lake.root, options.format, every) if options.format else LakeSink(lake, every)]
     if options.preview:
         sinks.append(PreviewSink(Lake(spark), print, every))
-    decode = ingest.avro_decoder(_registry(spark, options)) if options.registry else decode_rows
-    forms = [METRIC_FORMS[name] for name in dict.fromkeys(options.metrics)]
-    await_flows(*ingest.start_all(_topics(spark, options), *sinks, decode=decode, metrics=forms))
+    topics, forms = _topics(spark, options), {name: METRIC_FORMS[name] for name in options.metrics}
+    if not options.registry:
+        await_flows(*ingest.start_all(topics, *sinks, metrics=list(forms.values())))
+        return
+    if options.format or options.preview:
+        raise SystemExit("Avro topics are landed as lake tables; use `consume` to see their messages.")
+    schemas, running = _schemas(spark, options), forms.pop("running", None)
+    # Under a lateness limit Spark keeps the figures in its own state, so those forms decode within its plan.
+    decode = ingest.avro_decoder(Registry.for_topics(schemas()))
+    limited = ingest.start_all(topics, *sinks, tables=[], decode=decode, metrics=list(forms.values()))
+    await_flows(avro_topics.start_avro_ingest(topics, schemas, lake, bool(running), every), *limited)
+
+
+def _replay(spark: SparkSession, options: Options) -> None:
+    """Lands the Avro frames that were set aside before their schema was registered."""
+    print(f"Landed {avro_topics.replay_bad_frames(_schemas(spark, options), Lake(spark, options.lake))} frames.")
 
 
 def _snapshot(spark: SparkSession, options: Options) -> None:
@@ -103,10 +117,12 @@ def _capture(spark: SparkSession, options: Options) -> None:
 
 
 def _consume(spark: SparkSession, options: Options) -> None:
-    """Shows the first messages of each batch of the Avro topics, decoded."""
-    arriving = _topics(spark, options).stream(*[table.topic for table in TABLES])
-    rendered = avro_messages.render_messages(arriving, _registry(spark, options))
-    await_flows(PreviewSink(Lake(spark), print, options.every).start(rendered, "messages"))
+    """Stores every message of the Avro topics decoded, from where its group stopped, and shows each batch's first."""
+    topics, lake, group = _topics(spark, options), Lake(spark, options.lake), options.group
+    await_flows(avro_topics.start_consumer(topics, _schemas(spark, options), group, lake, print, options.every))
+    positions = avro_topics.group_positions(avro_topics.consumed_by(group, lake), topics.read(*messages.TOPICS))
+    for row in sorted(positions.collect()):
+        print(json.dumps(row.asDict()))
 
 
 def _profile(spark: SparkSession, options: Options) -> bool:
@@ -129,23 +145,36 @@ def _restore(spark: SparkSession, options: Options) -> None:
     source = Lake(spark, options.source_lake)
     restored = backup.restore(options.backup, source, Lake(spark, options.lake))
     if database := _database(spark, options):
-        database.load({name: source.read(name) for name in source.table_names()})
+        widths = database.load({name: source.read(name) for name in source.table_names()}, options.widen)
+        for column, width in widths.items():
+            print(f"Widened {column} to {width} characters.")
     print(f"Restored {len(restored.entries)} tables from {restored.label}.")
 
 
 def _compact(spark: SparkSession, options: Options) -> None:
-    """Rewrites a history table into few files per month. Stop its stream first."""
+    """Rewrites a history table into few files per month, or a mirror without superseded rows. Stop its stream first."""
     table = Lake(spark, options.lake).table(options.table)
-    maintenance.compact(table, maintenance.utc_month(options.by), [options.by])
+    if options.latest:
+        maintenance.drop_superseded(table, *options.latest)
+    else:
+        maintenance.compact(table, maintenance.utc_month(options.by), [options.by])
 
 
 def _erase(spark: SparkSession, options: Options) -> bool:
-    """Blanks deleted customers in the lake's history, and lists old folders that must still be removed."""
-    history = maintenance.customer_history(_topics(spark, options).read(CUSTOMERS.topic))
-    left = maintenance.erase(Lake(spark, options.lake).table(CUSTOMERS.name), maintenance.deleted_customers(history))
+    """Blanks deleted customers in the lake's histories, and lists old folders that must still be removed."""
+    topics, lake = _topics(spark, options), Lake(spark, options.lake)
+    await_flows(ingest.start_customer_history(topics, LakeSink(lake)))
+    history, streamed = lake.table(ingest.CUSTOMER_HISTORY), lake.table(CUSTOMERS.name)
+    deleted = materialize(maintenance.deleted_customers(history.read()), "deleted-customers")
+    left = maintenance.erase(history, deleted)
+    if streamed.exists():
+        known_by_key = maintenance.rows_known_by_key(topics.read(CUSTOMERS.topic), deleted)
+        left += maintenance.erase(streamed, deleted, known_by_key)
     for folder in left:
         print(folder)
-    return bool(left)
+    if count := maintenance.unattributed(history.read()).count():
+        print(f"{count} rows with personal values name no customer and were left as they are.", file=sys.stderr)
+    return bool(left or count)
 
 
 def _backfill(spark: SparkSession, options: Options) -> None:
@@ -161,8 +190,8 @@ def _topics(spark: SparkSession, options: Options) -> Topics:
     return ArchivedTopics(spark, options.archive, settings)
 
 
-def _registry(spark: SparkSession, options: Options) -> Registry:
-    return Registry.from_table(spark.read.parquet(options.registry))
+def _schemas(spark: SparkSession, options: Options) -> avro_topics.Schemas:
+    return lambda: spark.read.parquet(options.registry)
 
 
 def _database(spark: SparkSession, options: Options) -> Database | None:
@@ -226,7 +255,10 @@ def _parser() -> argparse.ArgumentParser:
     capture.add_argument("--topics", required=True, help="the folder for the published topics, outside the lake")
     _add_interval(capture)
 
-    consume = command(_consume, needs_lake=False)
+    command(_replay).add_argument("--registry", required=True, help="the Parquet table of schemas")
+
+    consume = command(_consume)
+    consume.add_argument("--group", default="default", help="the name under which output and position are kept")
     _add_topics(consume)
     _add_interval(consume)
     consume.add_argument("--registry", required=True, help="the Parquet table of schemas")
@@ -243,11 +275,13 @@ def _parser() -> argparse.ArgumentParser:
     restore = command(_restore)
     restore.add_argument("backup")
     restore.add_argument("--source-lake", required=True, help="the folder for the source tables")
+    restore.add_argument("--widen", action="store_true", help="widen the columns of new database tables to fit")
     _add_database(restore, restore)
 
     compact = command(_compact)
     compact.add_argument("--table", default=ORDERS.name)
     compact.add_argument("--by", default="order_date", help="the timestamp column whose month lays the table out")
+    compact.add_argument("--latest", nargs=2, metavar=("KEY", "ORDER"), help="keep each key's latest row instead")
 
     _add_topics(command(_erase))
 

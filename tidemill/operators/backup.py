@@ -31,13 +31,17 @@ class BadBackup(RuntimeError):
 
 @dataclass(frozen=True)
 class Entry:
-    """One table of a backup. `batches` are the stream batches that it had taken in."""
+    """One table of a backup. `batches` are the stream batches that it had taken in.
+
+    Ordinary Parquet has a `plain_layout`, the columns that partition it, and is restored as such.
+    """
 
     area: str
     name: str
     row_count: int
     schema: dict
     batches: dict[str, int]
+    plain_layout: list[str] | None = None
 
 
 @dataclass(frozen=True)
@@ -73,6 +77,7 @@ class Backup:
 def back_up(source: Mapping[str, DataFrame], lake: Lake, root: str, label: str | None = None) -> Backup:
     """Copies the source tables, all lake tables and the checkpoints. The label defaults to the UTC time.
 
+    Tables that other programs wrote as Parquet are found too, and only their committed rows are copied.
     Stop the lake's streams first, so that the tables and their checkpoints belong to the same moment.
     If a table changes all the same, the backup is left unfinished.
     """
@@ -81,19 +86,22 @@ def back_up(source: Mapping[str, DataFrame], lake: Lake, root: str, label: str |
     path = f"{root.rstrip('/')}/{label}"
     if files.exists(path):
         raise FileExistsError(path)
-    if not (names := lake.table_names()):
+    names, plain_names = lake.table_names(), lake.plain_table_names()
+    if not names and not plain_names:
         raise TableNotFound(f"There are no tables to back up at {lake.root}.")
 
     versions = {name: lake.table(name).version() for name in names}
     originals = [(SOURCE, name, rows, {}) for name, rows in source.items()]
     originals += [(LAKE, name, lake.table(name).scan(version), version.batches) for name, version in versions.items()]
+    originals += [(LAKE, name, lake.read(name), {}) for name in plain_names]
 
     def copy(original: tuple[str, str, DataFrame, dict[str, int]]) -> Entry:
         area, name, rows, batches = original
         folder = f"{path}/{area}/{name}"
         rows.write.parquet(folder)
         copied = spark.read.schema(rows.schema).parquet(folder)
-        return Entry(area, name, copied.count(), rows.schema.jsonValue(), batches)
+        layout = lake.partition_columns(name) if area == LAKE and name in plain_names else None
+        return Entry(area, name, copied.count(), rows.schema.jsonValue(), batches, layout)
 
     entries = concurrently(spark, copy, originals)
     has_checkpoints = files.exists(lake.checkpoints)
@@ -111,22 +119,25 @@ def restore(path: str, source: Lake, lake: Lake) -> Backup:
 
     No table becomes visible before all have the manifest's row counts. `lake` must not have
     checkpoints of its own. Streams started on it afterwards go on from where the backup was taken.
+    Ordinary Parquet tables are restored to new folders for any reader; a file sink cannot continue them.
     """
     backup = Backup.open(lake.spark, path)
-    if lake.files.exists(lake.checkpoints):
-        raise FileExistsError(lake.checkpoints)
+    plain_paths = [f"{lake.root}/{entry.name}" for entry in backup.entries if entry.plain_layout is not None]
+    if taken := list(filter(lake.files.exists, [lake.checkpoints, *plain_paths])):
+        raise FileExistsError(taken[0])
     areas = {SOURCE: source, LAKE: lake}
 
-    def stage(entry: Entry) -> Contents:
-        table = areas[entry.area].table(entry.name)
-        staged = table.stage(backup.read(entry))
-        if (found := table.scan(staged).count()) != entry.row_count:
+    def stage(entry: Entry) -> Contents | None:
+        if (found := backup.read(entry).count()) != entry.row_count:
             raise BadBackup(f"{entry.area}/{entry.name} has {found} rows, but the manifest says {entry.row_count}.")
-        return staged
+        return areas[entry.area].table(entry.name).stage(backup.read(entry)) if entry.plain_layout is None else None
 
     for entry, staged in zip(backup.entries, concurrently(lake.spark, stage, backup.entries), strict=True):
         table = areas[entry.area].table(entry.name)
-        table.commit(staged, *[Batch(*batch) for batch in entry.batches.items()], drop=table.version().parts)
+        if staged:
+            table.commit(staged, *[Batch(*batch) for batch in entry.batches.items()], drop=table.version().parts)
+        else:
+            backup.read(entry).write.parquet(table.path, partitionBy=entry.plain_layout)
     if backup.has_checkpoints:
         lake.files.copy_folder(f"{path}/{_CHECKPOINTS}", lake.checkpoints)
     return backup

@@ -1,7 +1,7 @@
 """Loading delivered CSV files into lake tables: all or nothing per stage, record by record, or as updates.
 
 Loaded rows keep their `load_id` and `line_no`. That shows where a row came from, and lets a load
-that is run again skip what it has already written. Corrections of such lines need a new `load_id`.
+that is run again, as it was or corrected, take the place of what it wrote before.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from tidemill.operators.constraints import (
     lacks_value,
     value_clashes,
 )
+from tidemill.operators.maintenance import fingerprint
 from tidemill.operators.merge import latest_per_key, upsert
 from tidemill.operators.records import FILE, RECORD, belongs_to, row_key, typed_records
 from tidemill.runtime import concurrently, materialize, small_frame, union_all
@@ -38,6 +39,10 @@ _LOADED_COLUMNS = {table.name: [*table.columns, "load_id", "line_no"] for table
 _QUARANTINE_COLUMNS = [*RECORD, "row_key", "verdict", "line_text"]
 
 
+class LoadedRowsWithdrawn(RuntimeError):
+    """A repeated load was refused, because it no longer loads rows that others may have come to refer to."""
+
+
 def load_folder(
     folder: str, target: Lake, load_id: int, quarantine: bool = False, database: Database | None = None
 ) -> DataFrame:
@@ -73,7 +78,7 @@ def load_validated(lines: DataFrame, stored: Mapping[str, DataFrame], target: La
     records = materialize(typed_records(lines).drop("line_text"), "records")
     report = materialize(_judge_loads(lines.select("load_id"), records, stored), "load-report")
     loaded = records.join(report.where(F.col("status") == "loaded"), list(FILE), "left_semi")
-    _append_new(loaded, F.col("table_name"), _LOADED_COLUMNS, target)
+    _store(loaded, F.col("table_name"), _LOADED_COLUMNS, report, target)
     return report
 
 
@@ -84,9 +89,9 @@ def load_with_quarantine(lines: DataFrame, stored: Mapping[str, DataFrame], targ
     too_long, duplicate_key, duplicate_<unique column> and orphan, or else loaded.
     """
     records = materialize(typed_records(lines).withColumn("row_key", row_key()), "records")
-    judged = _refuse_orphans(_refuse_faulty(records, stored), stored)
+    judged = _refuse_orphans(materialize(_refuse_faulty(records, stored), "verdicts", "table_name"), stored)
     destination = F.when(F.col("verdict").isNull(), F.col("table_name")).otherwise(QUARANTINE)
-    _append_new(judged, destination, {**_LOADED_COLUMNS, QUARANTINE: _QUARANTINE_COLUMNS}, target)
+    _store(judged, destination, {**_LOADED_COLUMNS, QUARANTINE: _QUARANTINE_COLUMNS}, lines, target)
     return verdicts(target)
 
 
@@ -189,17 +194,29 @@ def _refuse_orphans(records: DataFrame, stored: Mapping[str, DataFrame]) -> Data
             )
             verdict = F.coalesce("verdict", F.when(F.col("has_parent").isNull(), "orphan"))
             rows = rows.join(parents, key.name, "left").withColumn("verdict", verdict).drop("has_parent")
-        judged[table.name] = rows
+        # A table that is both child and parent is written out, or its children would judge it all over again.
+        is_parent = any(key.parent == table.name for child in TABLES for key in child.foreign_keys)
+        judged[table.name] = materialize(rows, "verdicts") if is_parent and table.foreign_keys else rows
     return union_all(judged.values())
 
 
-def _append_new(records: DataFrame, destination: Column, tables: Mapping[str, list[str]], target: Lake) -> None:
-    """Appends the records that no earlier run has written to any of `tables`."""
-    written = [
-        target.read(name) if name == QUARANTINE else target.read(name).withColumn("table_name", F.lit(name))
-        for name in tables
-        if target.table(name).exists()
-    ]
-    if written:
-        records = records.join(union_all(rows.select(*RECORD) for rows in written), list(RECORD), "left_anti")
-    target.append_routed(records, destination, tables)
+def _store(
+    records: DataFrame, destination: Column, tables: Mapping[str, list[str]], loads: DataFrame, target: Lake
+) -> None:
+    """Makes `records` the rows that `tables` hold of `loads`. Only a table whose share has changed is rewritten."""
+    load_ids = loads.select("load_id").distinct()
+    is_first_load = not any(target.table(name).version().parts for name in tables)
+    target.create(records, tables)
+    earlier = {name: target.read(name).join(load_ids, "load_id", "semi").select(tables[name]) for name in tables}
+    if is_first_load or union_all(rows.select("load_id") for rows in earlier.values()).isEmpty():
+        target.append_routed(records, destination, tables)
+        return
+
+    routed = materialize(records.withColumn("destination", destination), "repeated-load", "destination")
+    now = {name: routed.where(F.col("destination") == name).select(columns) for name, columns in tables.items()}
+    changed = [name for name in tables if fingerprint(now[name]) != fingerprint(earlier[name])]
+    for name in (name for name in changed if name in TABLES_BY_NAME):
+        if count := earlier[name].join(now[name], ["load_id", TABLES_BY_NAME[name].key], "anti").count():
+            raise LoadedRowsWithdrawn(f"{count} rows of {name} were loaded before, but are now missing or refused.")
+    others = {name: target.read(name).join(load_ids, "load_id", "anti") for name in changed}
+    target.replace({name: now[name].unionByName(others[name]) for name in changed})

@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tidemill.functions.dates import month_of, utc_day
-from tidemill.operators.joins import look_up
+from tidemill.functions.logic import any_of
+from tidemill.operators.joins import broadcast_if_few, look_up
 from tidemill.operators.json_messages import decode_rows, is_tombstone, message_key
 from tidemill.operators.merge import latest_per_key
 from tidemill.operators.topic_state import MESSAGE_ORDER
-from tidemill.runtime import concurrently
+from tidemill.runtime import concurrently, materialize
 from tidemill.schema import CUSTOMERS
 from tidemill.sources.lake import LakeTable
 from tidemill.sources.topics import POSITION
@@ -38,7 +39,13 @@ def compact(table: LakeTable, partition: Column, sort_by: Sequence[str] = ()) ->
     before, after = concurrently(table.spark, lambda contents: fingerprint(table.scan(contents)), [old, new])
     if before != after:
         raise RowsChanged(f"Compacting {table.path} turned {before} into {after}.")
-    table.commit(new, drop=old.parts)
+    table.commit(new, drop=old.parts, based_on=old)
+
+
+def drop_superseded(table: LakeTable, key: str, order: str) -> None:
+    """Rewrites a table of appended changes with only each key's latest row, which is all that its readers use."""
+    version = table.version()
+    table.replace(latest_per_key(table.read(), [key], [order]), based_on=version)
 
 
 def utc_month(column: str) -> Column:
@@ -75,19 +82,44 @@ def deleted_customers(history: DataFrame) -> DataFrame:
     return latest_per_key(keyed, [CUSTOMERS.key], MESSAGE_ORDER).where("is_tombstone").select(CUSTOMERS.key)
 
 
-def erase(table: LakeTable, customers: DataFrame) -> list[str]:
+def erase(table: LakeTable, customers: DataFrame, other_rows: DataFrame | None = None) -> list[str]:
     """Blanks the personal columns in all rows of `customers`, and sets `is_erased` if the table has it.
 
-    The table is rewritten, and replaced files that this run wrote are removed at once. Files of other
+    Rows that equal one of `other_rows` in the key and personal columns are blanked too. If anything is left
+    to blank, the table is rewritten, and replaced files that this run wrote are removed at once. Files of other
     runs are never removed here: their folders are returned, and erasure is complete once they are gone.
     """
-    rows = table.read()
+    version, rows = table.version(), table.read()
+    listed = customers.select(CUSTOMERS.key).distinct().withColumn("is_listed", F.lit(True))
+    marked = look_up(rows.withColumn("task", F.spark_partition_id()), listed, [CUSTOMERS.key], "task", "left")
     is_listed = F.col("is_listed").isNotNull()
+    if other_rows is not None:
+        # Only a digest is written to scratch space, where the values themselves would outlive the erasure.
+        identity = F.sha2(F.to_json(F.struct(CUSTOMERS.key, *PERSONAL_COLUMNS)), 256).alias("identity")
+        others = materialize(other_rows.select(identity, F.lit(True).alias("is_other")).distinct(), "identities")
+        marked = marked.select("*", identity).join(broadcast_if_few(others, others.count()), "identity", "left")
+        is_listed |= F.col("is_other").isNotNull()
+
     erased = {name: F.when(~is_listed, F.col(name)) for name in PERSONAL_COLUMNS}
     if "is_erased" in rows.columns:
         erased["is_erased"] = F.col("is_erased") | is_listed
-    listed = customers.select(CUSTOMERS.key).distinct().withColumn("is_listed", F.lit(True))
-    marked = look_up(rows.withColumn("task", F.spark_partition_id()), listed, [CUSTOMERS.key], "task", "left")
-    table.replace(marked.withColumns(erased).select(rows.columns))
+    if not marked.where(any_of(~value.eqNullSafe(F.col(name)) for name, value in erased.items())).isEmpty():
+        table.replace(marked.withColumns(erased).select(rows.columns), based_on=version)
     table.remove_replaced()
     return table.unused_folders()
+
+
+def rows_known_by_key(messages: DataFrame, customers: DataFrame) -> DataFrame:
+    """The rows, as a table without keys holds them, of the messages that only their key ties to one of `customers`."""
+    decoded = decode_rows(messages, CUSTOMERS, [message_key(CUSTOMERS).alias("row_key")])
+    astray = decoded.where(~F.col("row_key").eqNullSafe(F.col(CUSTOMERS.key)) & _is_personal())
+    return astray.join(customers.toDF("row_key"), "row_key", "semi")
+
+
+def unattributed(history: DataFrame) -> DataFrame:
+    """The rows of a `customer_history` that hold personal values of nobody known, and so are never erased."""
+    return history.where(F.col(CUSTOMERS.key).isNull() & _is_personal())
+
+
+def _is_personal() -> Column:
+    return any_of(F.col(name).isNotNull() for name in PERSONAL_COLUMNS)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.schema import Table
-from tidemill.sources.lake import Batch, Contents, LakeTable
+from tidemill.sources.lake import Batch, Contents, LakeTable, Version
 
 KEYS_PER_RANGE = 2**20
 KEY_RANGES = 256
@@ -49,7 +49,8 @@ def upsert(stored: DataFrame, updates: DataFrame, table: Table) -> DataFrame:
 
 def upsert_in_place(target: LakeTable, updates: DataFrame, table: Table) -> None:
     """Replaces a stored table with its `upsert`. Applying the same updates again keeps the same rows."""
-    target.replace(upsert(target.read(), updates, table))
+    version = target.version()
+    target.replace(upsert(target.read(), updates, table), based_on=version)
 
 
 def key_range(key: str, keys_per_range: int = KEYS_PER_RANGE, ranges: int = KEY_RANGES) -> Column:
@@ -67,15 +68,10 @@ class Merge:
     target: LakeTable
     staged: Contents
     replaced_parts: set[str]
-    before: DataFrame
-
-    @property
-    def after(self) -> DataFrame:
-        """The rows that take the place of `before`."""
-        return self.target.scan(self.staged)
+    based_on: Version
 
     def commit(self, batch: Batch | None = None) -> None:
-        self.target.commit(self.staged, batch, drop=self.replaced_parts)
+        self.target.commit(self.staged, batch, drop=self.replaced_parts, based_on=self.based_on)
 
 
 def stage_merge(
@@ -88,4 +84,4 @@ def stage_merge(
     version = target.version()
     touched = version.parts_for(rows, partition)
     before = target.scan(version, touched)
-    return Merge(target, target.stage_partitions(combine(before.unionByName(rows)), partition), touched, before)
+    return Merge(target, target.stage_partitions(combine(before.unionByName(rows)), partition), touched, version)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemill.functions.dates import utc_day, utc_midnight
 from tidemill.operators.ordering import Sequences
 from tidemill.runtime import materialize
-from tidemill.sources.lake import LakeTable
+from tidemill.sources.lake import Batch, LakeTable
 
 # The length of a metrics window, and how long after a later order an order may still arrive.
 WINDOW = "1 day"
@@ -38,10 +38,41 @@ def flatten_window(rows: DataFrame) -> DataFrame:
 
 
 def backfill(metrics: LakeTable, orders: DataFrame, first_day: date, last_day: date) -> None:
-    """Recomputes a range of days of stored daily metrics from `orders`, and keeps all other days."""
-    kept = metrics.read().where(~utc_day("window.start").between(first_day, last_day))
+    """Recomputes a range of days of stored daily metrics from `orders`, and keeps all other days.
+
+    The figures are also kept in a table of corrections. Streams publish those in place of their own, so
+    a repaired day changes only through another backfill.
+    """
+    version, current, corrections = metrics.version(), metrics.read(), _corrections(metrics)
+    days = orders.sparkSession.range(1).select(F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("day"))
+    windows = days.where(F.col("day").between(first_day, last_day)).select(F.window(utc_midnight(F.col("day")), WINDOW))
     repaired = order_metrics(orders.where(F.col("order_date").between(first_day, last_day)))
-    metrics.replace(kept.unionByName(repaired))
+    corrected = windows.join(repaired, "window", "left")
+    if corrections.exists():
+        corrected = corrected.union(corrections.read().where(~utc_day("window.start").between(first_day, last_day)))
+    corrections.replace(corrected)
+    metrics.replace(with_corrections(current, metrics), based_on=version)
+
+
+def with_corrections(figures: DataFrame, metrics: LakeTable) -> DataFrame:
+    """Puts the backfilled days of a table in the place of those in `figures`. One that had no orders gets no row."""
+    if not _corrections(metrics).exists():
+        return figures
+    corrections = _corrections(metrics).read()
+    return figures.join(corrections, "window", "anti").unionByName(corrections.where("order_count IS NOT NULL"))
+
+
+def add_orders(metrics: LakeTable, orders: DataFrame, batch: Batch) -> None:
+    """Adds a batch of orders to stored daily metrics, once."""
+    if (old := metrics.version()).has(batch):
+        return
+    both = metrics.scan(old).unionByName(order_metrics(orders))
+    totals = both.groupBy("window").agg(*[F.sum(name).alias(name) for name in ("order_count", "total_sales")])
+    metrics.commit(metrics.stage(with_corrections(totals, metrics)), batch, drop=old.parts, based_on=old)
+
+
+def _corrections(metrics: LakeTable) -> LakeTable:
+    return metrics.sibling("corrections")
 
 
 def daily_totals(orders: DataFrame) -> DataFrame:

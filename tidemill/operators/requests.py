@@ -1,10 +1,13 @@
 """Turns waiting requests into rows: sign-ups into customers, and carts into orders with their items.
 
-Requests can be retried, which repeats a whole row, so each is taken once.
+Requests can be retried, which repeats a whole row, so each is taken once. A run first commits what
+it has accepted to a ledger, and then posts that to the shop's tables. If it is interrupted in between, the
+next run finishes the posting before it hands out any key.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,15 +20,15 @@ from tidemill.operators.hot_keys import HotKeys
 from tidemill.operators.keys import assign_keys, highest_key
 from tidemill.operators.ordering import Sequences
 from tidemill.runtime import materialize, union_all
-from tidemill.schema import CUSTOMERS, ORDER_ITEMS, ORDERS
+from tidemill.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, TABLES, TABLES_BY_NAME
 from tidemill.sources.lake import Batch, Lake
 
 # The name and address of a customer who gave none, from their key.
 DEFAULT_NAME = "Customer%d"
 DEFAULT_EMAIL = "customer%d@example.com"
 
-REFUSED_SIGNUPS = "refused_signups"
-REFUSED_CARTS = "refused_carts"
+ACCEPTED_SIGNUPS, REFUSED_SIGNUPS = "accepted_signups", "refused_signups"
+PLACED_LINES, REFUSED_CARTS = "placed_lines", "refused_carts"
 
 
 class Outcome(NamedTuple):
@@ -35,6 +38,61 @@ class Outcome(NamedTuple):
     refused: DataFrame
 
 
+def adopt(snapshot: Mapping[str, DataFrame], lake: Lake) -> None:
+    """Adds the rows of the source's tables whose keys the lake's copies of them do not have yet."""
+    missing = {name: _not_in(rows, TABLES_BY_NAME[name].key, lake, name) for name, rows in snapshot.items()}
+    lake.append({name: rows for name, rows in missing.items() if not (lake.table(name).exists() and rows.isEmpty())})
+
+
+def apply_delivery(signups: DataFrame, cart_lines: DataFrame, lake: Lake) -> None:
+    """Applies sign-ups, and then carts, to the four tables that the lake has `adopt`ed."""
+    apply_signups(signups, lake)
+    apply_carts(cart_lines, lake)
+
+
+def apply_signups(requests: DataFrame, lake: Lake) -> None:
+    """Adds customers to the lake's for the requests that no earlier run has judged.
+
+    `ACCEPTED_SIGNUPS` has each new customer with its request and `run_no`, and `REFUSED_SIGNUPS` the other requests.
+    """
+
+    def outcome() -> Outcome:
+        waiting = _not_in(requests, "request_id", lake, ACCEPTED_SIGNUPS, REFUSED_SIGNUPS)
+        return register(waiting, lake.read(CUSTOMERS.name))
+
+    _run(outcome, lake, ACCEPTED_SIGNUPS, REFUSED_SIGNUPS, lambda new: {CUSTOMERS.name: new.select(CUSTOMERS.columns)})
+
+
+def apply_carts(cart_lines: DataFrame, lake: Lake, snapshot: Mapping[str, DataFrame] | None = None) -> None:
+    """Adds orders and items to the lake for the carts that no earlier run has judged.
+
+    Rows count as stored if they are in the lake, or else in the `snapshot` of the source's tables.
+    `PLACED_LINES` has each new item with its line and `run_no`. `REFUSED_CARTS` has the other carts, and those
+    that got further lines after they were placed. Items are posted first, so no order is ever seen without them.
+    """
+
+    def stored(name: str) -> DataFrame:
+        own = [lake.read(name)] if lake.table(name).exists() or not snapshot else []
+        return union_all(own + ([_not_in(snapshot[name], TABLES_BY_NAME[name].key, lake, name)] if snapshot else []))
+
+    def outcome() -> Outcome:
+        lines, tables = _not_in(cart_lines, "cart_id", lake, REFUSED_CARTS), [stored(table.name) for table in TABLES]
+        accepted, refused = place(_not_in(lines, "cart_id", lake, PLACED_LINES), *tables)
+        if lake.table(PLACED_LINES).exists():
+            late = _not_in(lines, "line_id", lake, PLACED_LINES).join(lake.read(PLACED_LINES), "cart_id", "semi")
+            late_carts = _judge_carts(price_lines(late.distinct(), tables[1]), tables[0])
+            refused = refused.union(late_carts.withColumn("reason", F.lit("already_placed")))
+        return Outcome(accepted, refused)
+
+    def postings(new: DataFrame) -> dict[str, DataFrame]:
+        return {
+            ORDER_ITEMS.name: new.withColumnRenamed("item_id", "id").select(ORDER_ITEMS.columns),
+            ORDERS.name: new.where("is_first_line").select(ORDERS.columns),
+        }
+
+    _run(outcome, lake, PLACED_LINES, REFUSED_CARTS, postings)
+
+
 def with_customer_defaults(customers: DataFrame, registered_at: Column | None = None) -> DataFrame:
     """Fills in a null name or email, and dates the registration, by default to today.
 
@@ -76,15 +134,7 @@ def register(requests: DataFrame, customers: DataFrame) -> Outcome:
 
     keyed = assign_keys(judged.where("reason IS NULL"), customers, "customer_id", "request_id")
     new = with_customer_defaults(keyed, F.col("requested_at"))
-    return Outcome(
-        materialize(new.select("request_id", *CUSTOMERS.columns), "new-customers"), judged.where("reason IS NOT NULL")
-    )
-
-
-def save_registrations(outcome: Outcome, customers: DataFrame, lake: Lake) -> None:
-    """Writes the customers table with the new rows added, and the refused requests beside it."""
-    all_customers = customers.unionByName(outcome.accepted.select(CUSTOMERS.columns))
-    lake.replace({REFUSED_SIGNUPS: outcome.refused, CUSTOMERS.name: all_customers})
+    return Outcome(new.select("request_id", *CUSTOMERS.columns), judged.where("reason IS NOT NULL"))
 
 
 def price_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -116,24 +166,38 @@ def place(
         }
     )
     placed = in_cart.hot_keys.join(lines.drop("customer_id"), new_orders).select(
+        "cart_id",
         "line_id",
         (F.col("first_item_id") + F.col("place")).alias("item_id"),
         *("order_id", "customer_id", "order_date", "product_id", "quantity", "price", "total_amount"),
         (F.col("place") == 0).alias("is_first_line"),
     )
-    return Outcome(materialize(placed, "placed-lines"), carts.where("reason IS NOT NULL"))
+    return Outcome(placed, carts.where("reason IS NOT NULL"))
 
 
-def save_orders(outcome: Outcome, lake: Lake, batch: Batch | None = None) -> None:
-    """Appends the new items before their orders, so that no order is ever seen without all its items."""
-    lake.append(
-        {
-            ORDER_ITEMS.name: outcome.accepted.withColumnRenamed("item_id", "id").select(ORDER_ITEMS.columns),
-            ORDERS.name: outcome.accepted.where("is_first_line").select(ORDERS.columns),
-            REFUSED_CARTS: outcome.refused,
-        },
-        batch,
-    )
+def _run(
+    decide: Callable[[], Outcome],
+    lake: Lake,
+    ledger: str,
+    refusals: str,
+    postings: Callable[[DataFrame], Mapping[str, DataFrame]],
+) -> None:
+    """Finishes the ledger's last run if need be, and then records and posts the next."""
+
+    def post(run_no: int) -> None:
+        lake.append(postings(lake.read(ledger).where(F.col("run_no") == run_no)), Batch(ledger, run_no))
+
+    if last_run := lake.table(ledger).version().batches.get(ledger, 0):
+        post(last_run)
+    (accepted, refused), run_no = decide(), last_run + 1
+    lake.append({ledger: accepted.withColumn("run_no", F.lit(run_no)), refusals: refused}, Batch(ledger, run_no))
+    post(run_no)
+
+
+def _not_in(rows: DataFrame, key: str, lake: Lake, *names: str) -> DataFrame:
+    """The rows whose `key` none of the named tables has, as far as those exist."""
+    known = [lake.read(name).select(key) for name in names if lake.table(name).exists()]
+    return rows.join(union_all(known).distinct(), key, "anti").select(rows.columns) if known else rows
 
 
 def _judge_carts(lines: DataFrame, customers: DataFrame) -> DataFrame:

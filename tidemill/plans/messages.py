@@ -1,4 +1,4 @@
-"""Batch jobs on message topics: encoding, decoding, the state behind them, and audits of the logs."""
+"""Jobs on message topics: encoding, decoding, the state behind them, and audits of the logs."""
 
 from __future__ import annotations
 
@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.dates import parse_message_date, utc_midnight
-from tidemill.operators import avro_messages, constraints, json_messages, topic_log, topic_state
+from tidemill.operators import avro_messages, constraints, flow_audits, json_messages, topic_log, topic_state
 from tidemill.operators.metrics import flatten_window, lateness_by_day, order_metrics
 from tidemill.runtime import union_all
 from tidemill.schema import ORDERS, PRODUCTS, TABLES, TABLES_BY_NAME, column_types
 from tidemill.sources.dataset import Dataset
 from tidemill.sources.lake import Lake
+from tidemill.sources.registry import Registry
 from tidemill.sources.topics import POSITION
+from tidemill.streaming import ingest
+from tidemill.streaming.flows import await_flows
 
 TOPICS = [table.topic for table in TABLES]
 _DATED_AMOUNTS = ORDERS.only("order_date", "total_amount")
@@ -52,7 +55,7 @@ def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_error_split(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Writes good messages decoded and the rest as dead letters, and returns where each one went."""
     lake, data = Lake(spark, lake_dir), Dataset(spark, data_dir)
-    json_messages.split_dead_letters(data.json_topics().read(), lake, batch=data.batch)
+    await_flows(ingest.start_dead_letter_split(data.json_topics(), lake))
     return union_all(
         lake.read(name).select("topic", *POSITION, "status", F.lit(name in TABLES_BY_NAME).alias("is_good"))
         for name in (*TABLES_BY_NAME, json_messages.DEAD_LETTERS)
@@ -67,20 +70,23 @@ def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def avro_topic_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Avro orders topic as typed columns across its schema versions, with why each bad frame failed."""
     data = Dataset(spark, data_dir)
-    columns = {**column_types([ORDERS]), "channel": "string"}
-    return avro_messages.decode_avro(data.avro_topics().read(ORDERS.topic), data.registry(), columns, POSITION)
+    messages, columns = data.avro_topics().read(ORDERS.topic), {**column_types([ORDERS]), "channel": "string"}
+    registry = Registry.for_frames(data.schemas(), messages, "msg_value")
+    return avro_messages.decode_avro(messages, registry, columns, POSITION)
 
 
 def consume_avro_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the four Avro topics in readable form; undecodable ones are marked as bad."""
     data = Dataset(spark, data_dir)
-    return avro_messages.render_messages(data.avro_topics().read(*TOPICS), data.registry())
+    messages = data.avro_topics().read(*TOPICS)
+    registry = Registry.for_frames(data.schemas(), messages, "msg_key", "msg_value")
+    return avro_messages.render_messages(messages, registry)
 
 
 def publish_change_topics(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Writes the change events as Avro messages to one log per topic, and returns these in hexadecimal."""
     lake, data = Lake(spark, lake_dir), Dataset(spark, data_dir)
-    avro_messages.publish_changes(data.read("change_events"), data.registry(), lake, batch=data.batch)
+    await_flows(ingest.start_topic_logs(data.stream("change_events"), Registry.for_topics(data.schemas()), lake))
     published = topic_log.printable(union_all(lake.read(topic) for topic in TOPICS))
     return published.select(F.col("msg_offset").alias("change_seq"), "topic", "key_hex", "value_hex")
 
@@ -131,3 +137,15 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that dominate their topic partition, with an estimate of their messages."""
     return topic_log.hot_keys(Dataset(spark, data_dir).json_topics().read())
+
+
+def topic_silence_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a topic partition was silent for over a day, and whether the rest of its topic kept flowing."""
+    return flow_audits.silences(Dataset(spark, data_dir).json_topics().read())
+
+
+def change_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys whose changes were lost, sent again or altered on their way from capture to the topics."""
+    data = Dataset(spark, data_dir)
+    events, topics = data.read("change_events"), data.json_topics()
+    return union_all(flow_audits.delivery_findings(events, topics.read(table.topic), table) for table in TABLES)

@@ -1,6 +1,6 @@
 """What the jobs of `messages` return, in DuckDB SQL."""
 
-from tidemill.plans.sql_parts import day_window, decoded, for_each, last_messages, utc
+from tidemill.plans.sql_parts import changes, day_window, decoded, for_each, last_messages, utc
 from tidemill.schema import ORDER_ITEMS, ORDERS, PRODUCTS, TABLES, TABLES_BY_NAME, Table
 
 AVRO_MESSAGES = f"""
@@ -131,3 +131,38 @@ FROM (
 )
 GROUP BY topic, msg_partition
 """
+
+SILENCES = f"""
+WITH timed AS (SELECT topic, msg_partition, {utc("msg_time")} AS sent FROM topic_messages),
+gaps AS (
+    SELECT topic, msg_partition, sent AS silent_from,
+           coalesce(lead(sent) OVER in_order, (SELECT max(sent) FROM timed)) AS silent_until,
+           lead(sent) OVER in_order IS NULL AS is_open
+    FROM (SELECT DISTINCT * FROM timed) WINDOW in_order AS (PARTITION BY topic, msg_partition ORDER BY sent)
+)
+SELECT g.*, count(t.sent) AS other_messages, count(DISTINCT t.msg_partition) AS active_partitions
+FROM (FROM gaps WHERE epoch_us(silent_until) - epoch_us(silent_from) > 86400000000) g
+LEFT JOIN timed t ON t.topic = g.topic AND silent_from < t.sent AND t.sent < silent_until
+GROUP BY ALL
+"""
+
+
+def _delivery_findings(table: Table) -> str:
+    values = ", ".join(table.value_columns)
+    return f"""
+        SELECT '{table.name}' AS table_name, row_key, sum(c)::BIGINT AS change_count, sum(m)::BIGINT AS message_count,
+               sum(greatest(c - m, 0))::BIGINT AS missing, sum(if(c = 0, m, 0))::BIGINT AS unexplained,
+               sum(if(c > 0, greatest(m - c, 0), 0))::BIGINT AS repeated
+        FROM (
+            SELECT row_key, count(*) FILTER (is_change) AS c, count(*) FILTER (NOT is_change) AS m
+            FROM (
+                SELECT row_key, if(op = 'd', NULL, row(row_after.{table.key}, {values})) AS content, true AS is_change
+                FROM {changes(table)}
+                UNION ALL
+                SELECT coalesce(row_key, {table.key}), if(msg_value IS NULL, NULL, row({table.key}, {values})), false
+                FROM {decoded(table)}
+            ) GROUP BY row_key, content
+        ) GROUP BY row_key HAVING bool_or(c <> m)"""
+
+
+DELIVERY_FINDINGS = for_each(_delivery_findings)

@@ -17,10 +17,10 @@ from tidemill.sources.lake import Lake
 
 def register_customers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Adds the acceptable sign-up requests to the customers table, and returns the new customers."""
-    data = Dataset(spark, data_dir)
-    outcome = requests.register(data.read("signup_requests"), data.stored(CUSTOMERS))
-    requests.save_registrations(outcome, data.stored(CUSTOMERS), Lake(spark, lake_dir))
-    return outcome.accepted
+    lake, data = Lake(spark, lake_dir), Dataset(spark, data_dir)
+    requests.adopt({CUSTOMERS.name: data.stored(CUSTOMERS)}, lake)
+    requests.apply_signups(data.read("signup_requests"), lake)
+    return lake.read(requests.ACCEPTED_SIGNUPS).drop("run_no")
 
 
 def assign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,10 +37,9 @@ def customer_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def place_orders(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Writes the acceptable carts as orders and order items, and returns their lines."""
-    data = Dataset(spark, data_dir)
-    outcome = requests.place(data.read("cart_lines"), *map(data.stored, TABLES))
-    requests.save_orders(outcome, Lake(spark, lake_dir), data.batch)
-    return outcome.accepted.drop("is_first_line")
+    lake, data = Lake(spark, lake_dir), Dataset(spark, data_dir)
+    requests.apply_carts(data.read("cart_lines"), lake, data.stored_tables())
+    return lake.read(requests.PLACED_LINES).drop("cart_id", "is_first_line", "run_no")
 
 
 def price_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,5 +117,6 @@ def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def jdbc_bulk_load(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Inserts the four tables into a database, by default an embedded one, and reads control totals back."""
     with nullcontext(database) if database else embedded_database(spark) as target:
-        target.load(Dataset(spark, data_dir).stored_tables())
+        if widths := target.load(Dataset(spark, data_dir).stored_tables(), widen=True):
+            inspection.log.warning("Columns were widened so that no text is cut: %s", widths)
         return materialize(inspection.control_totals(target.scan_all()).drop("keyed_rows"), "totals")

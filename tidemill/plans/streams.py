@@ -25,7 +25,7 @@ from tidemill.schema import (
 from tidemill.sources.dataset import Dataset
 from tidemill.sources.lake import Lake
 from tidemill.sources.topics import POSITION
-from tidemill.streaming import changes, ingest, metrics, orders, stock
+from tidemill.streaming import avro_topics, changes, ingest, metrics, orders, stock
 from tidemill.streaming.flows import COMPLETE, FormatSink, LakeSink, PreviewSink, await_flows
 
 
@@ -73,7 +73,7 @@ def run_all_streams(spark: SparkSession, data_dir: str, lake_dir: str | None = N
 def ingest_avro_topics(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Lands the four Avro topics, setting bad frames aside, and returns the four tables stacked."""
     lake, data = Lake(spark, lake_dir), Dataset(spark, data_dir)
-    await_flows(ingest.start_avro_ingest(data.avro_topics(), data.registry(), lake))
+    await_flows(avro_topics.start_avro_ingest(data.avro_topics(), data.schemas, lake))
     landed = union_all(lake.read(name).withColumn("table_name", F.lit(name)) for name in TABLES_BY_NAME)
     return landed.select("table_name", *POSITION, *column_types())
 
@@ -153,7 +153,7 @@ def stream_stock_levels(spark: SparkSession, data_dir: str, lake_dir: str | None
     """Every product's stock after the stream of adjustments, each applied once and in its place."""
     lake, data = Lake(spark, lake_dir), Dataset(spark, data_dir)
     await_flows(stock.start_stock_levels(data.stream("stock_deltas"), data.stored(PRODUCTS), lake))
-    return lake.read(stock.STOCK_LEVELS).drop("opening_stock")
+    return stock.read_stock_levels(lake)
 
 
 def stream_topic_throughput(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -46,10 +46,10 @@ def _temporary_root() -> str:
     return Path(folder).as_uri()
 
 
-def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
+def materialize(rows: DataFrame, label: str = "step", partition_by: str | None = None) -> DataFrame:
     """Computes `rows` once into a scratch table, which cuts the lineage and outlives any executor."""
     path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.schema import TABLES, Table, column_types
 from tidemill.sources.csv_files import LINE_SCHEMA
-from tidemill.sources.lake import Batch
-from tidemill.sources.registry import REGISTRY_SCHEMA, Registry
+from tidemill.sources.registry import REGISTRY_SCHEMA
 from tidemill.sources.topics import MESSAGE_SCHEMA, ArchivedTopics, parquet_stream
 
 _ROW_IMAGE = "struct<{}>".format(
@@ -51,11 +50,6 @@ class Dataset:
     spark: SparkSession
     folder: str
 
-    @property
-    def batch(self) -> Batch:
-        """The folder as a single batch, so that a job which appends it to a table does so only once."""
-        return Batch(str(self.folder).rstrip("/"), 0)
-
     def path(self, name: str) -> str:
         return f"{str(self.folder).rstrip('/')}/{name}.parquet"
 
@@ -77,5 +71,5 @@ class Dataset:
     def avro_topics(self) -> ArchivedTopics:
         return ArchivedTopics(self.spark, self.path("avro_messages"))
 
-    def registry(self) -> Registry:
-        return Registry.from_table(self.read("avro_schemas"))
+    def schemas(self) -> DataFrame:
+        return self.read("avro_schemas")

@@ -3,9 +3,9 @@
 Parquet alone cannot replace rows without showing readers a half-written folder. So every write
 goes to a new folder under `<table>/data`, and a small file under `<table>/versions` then names the
 folders that make up the table. It also notes the last batch of each writer, which makes a replayed
-batch harmless. Folder names are relative, so a table still works after being moved or copied.
+batch harmless. Folder names are relative, so a lake still works after being moved or copied.
 
-A table has any number of readers, and one writer at a time.
+A table has any number of readers. A rewrite fails if another writer has committed since it read the table.
 """
 
 from __future__ import annotations
@@ -15,13 +15,13 @@ import time
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemill.functions.logic import first_match
 from tidemill.runtime import concurrently, scratch_path, small_frame
 from tidemill.sources.files import Files
 
@@ -29,12 +29,17 @@ from tidemill.sources.files import Files
 RETENTION_SECONDS = 6 * 3600
 _PART = "lake_part"
 _NULL_PART = "none"
+_ROUTED, _CHECKPOINTS = "routed", "checkpoints"
 
 
 class TableNotFound(LookupError):
     """Nothing has been committed at a table's location."""
 
 
+class TableChanged(RuntimeError):
+    """A rewrite was not made visible, because the table is no longer what it was computed from."""
+
+
 @dataclass(frozen=True)
 class Batch:
     """One of a writer's rising batch numbers. A table takes each of them once."""
@@ -42,10 +47,6 @@ class Batch:
     writer: str
     number: int
 
-    @property
-    def name(self) -> str:
-        return f"{self.writer}-{self.number}"
-
 
 @dataclass(frozen=True)
 class Contents:
@@ -102,6 +103,10 @@ class LakeTable:
     def exists(self) -> bool:
         return self.version().number > 0
 
+    def sibling(self, suffix: str) -> LakeTable:
+        """The table beside this one whose name ends in `_<suffix>`."""
+        return LakeTable(self.spark, f"{self.path}_{suffix}", self._files)
+
     def read(self, partition: Column | None = None, value: int | date | None = None) -> DataFrame:
         """The committed rows, or only those whose `partition` is `value`, without opening other partitions."""
         version = self.version()
@@ -118,7 +123,7 @@ class LakeTable:
         folders = [folder for name, folder in contents.parts.items() if parts is None or name in parts]
         if not folders:
             return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
+        return self.spark.read.schema(schema).parquet(*map(self._locate, folders))
 
     def create(self, schema: StructType) -> None:
         """Makes an empty table, unless there already is one."""
@@ -130,11 +135,11 @@ class LakeTable:
         if not self.version().has(batch):
             self.commit(self.stage(rows), batch)
 
-    def replace(self, rows: DataFrame, partition: Column | None = None) -> None:
-        """Swaps all rows for `rows`, which may be computed from the table itself."""
-        replaced = self.version().parts
+    def replace(self, rows: DataFrame, partition: Column | None = None, based_on: Version | None = None) -> None:
+        """Swaps all rows for `rows`. If they are computed from the table itself, `based_on` is the version read."""
+        old = based_on or self.version()
         staged = self.stage(rows) if partition is None else self.stage_partitions(rows, partition)
-        self.commit(staged, drop=replaced)
+        self.commit(staged, drop=old.parts, based_on=old)
 
     def stage(self, rows: DataFrame) -> Contents:
         """Writes rows as one part, without making them visible."""
@@ -151,17 +156,17 @@ class LakeTable:
         parts = {name: f"{folder}/{leaf}" for name, leaf in leaves.items()}
         return self._staged(rows.schema, parts, str(partition))
 
-    def stage_folder(self, written: str | None, schema: StructType) -> Contents:
-        """Takes over a folder of Parquet files that was just written for this table, or no rows for None."""
-        if written is None:
-            return self._staged(schema, {})
-        folder = f"data/{uuid4().hex}"
-        self._files.move(written, f"{self.path}/{folder}")
-        return self._staged(schema, {folder: folder})
+    def stage_folder(self, folder: str | None, schema: StructType) -> Contents:
+        """Takes a just written folder, named relative to the table, as a part where it lies; no rows for None."""
+        return self._staged(schema, {folder: folder} if folder else {})
 
-    def commit(self, staged: Contents, *batches: Batch | None, drop: Collection[str] = ()) -> None:
+    def commit(
+        self, staged: Contents, *batches: Batch | None, drop: Collection[str] = (), based_on: Version | None = None
+    ) -> None:
         """Makes staged parts visible, in place of those with the same names and those in `drop`."""
         old = self.version()
+        if (based_on and based_on.number != old.number) or not old.parts.keys() >= set(drop):
+            raise TableChanged(f"Another writer has changed {self.path} meanwhile.")
         kept = {name: folder for name, folder in old.parts.items() if name not in drop}
         if kept and staged.schema != old.schema:
             raise ValueError(f"The new rows do not have the columns of the table at {self.path}.")
@@ -183,7 +188,7 @@ class LakeTable:
         """Removes replaced files that this object wrote. Those of other runs are never touched."""
         now = time.monotonic()
         for entry in [entry for entry, at in self._replaced_at.items() if now - at >= min_age_seconds]:
-            self._files.remove(f"{self.path}/{entry}")
+            self._files.remove(self._locate(entry))
             self._written.discard(entry)
             del self._replaced_at[entry]
 
@@ -195,8 +200,14 @@ class LakeTable:
             folders += [f"data/{write}/{entry}" for entry in entries if entry.startswith(_PART)]
             if any(entry.startswith(("part-", "_temporary")) for entry in entries):
                 folders.append(f"data/{write}")
+        own_leaf = f"{_PART}={self.path.rpartition('/')[2]}"
+        routed = (f"../{_ROUTED}/{write}/{own_leaf}" for write in self._files.names(self._locate(f"../{_ROUTED}")))
+        folders += [folder for folder in routed if self._files.exists(self._locate(folder))]
         used = set(self.version().parts.values())
-        return [f"{self.path}/{folder}" for folder in folders if folder not in used]
+        return [self._locate(folder) for folder in folders if folder not in used]
+
+    def _locate(self, entry: str) -> str:
+        return f"{self.path.rpartition('/')[0]}/{entry[3:]}" if entry.startswith("../") else f"{self.path}/{entry}"
 
     def _staged(self, schema: StructType, parts: dict[str, str], layout: str | None = None) -> Contents:
         self._written.update(parts.values())
@@ -218,17 +229,36 @@ class Lake:
 
     @property
     def checkpoints(self) -> str:
-        return f"{self.root}/checkpoints"
+        return f"{self.root}/{_CHECKPOINTS}"
 
     def table(self, name: str) -> LakeTable:
         return self._tables.setdefault(name, LakeTable(self.spark, f"{self.root}/{name}", self.files))
 
     def read(self, name: str) -> DataFrame:
+        """The committed rows of one of the lake's own tables, or of ordinary Parquet that Spark wrote there."""
+        if not self.table(name).exists() and self._is_plain_table(name):
+            return self.spark.read.parquet(f"{self.root}/{name}")
         return self.table(name).read()
 
     def table_names(self) -> list[str]:
         return [name for name in self.files.names(self.root) if self.table(name).exists()]
 
+    def plain_table_names(self, under: str = "") -> list[str]:
+        """The paths, from the lake's root, of the ordinary Parquet tables at any depth."""
+        found = []
+        for entry in self.files.names(f"{self.root}/{under}"):
+            name = under + entry
+            if entry.startswith(("_", ".")) or name in (_ROUTED, _CHECKPOINTS) or self.table(name).exists():
+                continue
+            if not self.files.is_file(f"{self.root}/{name}"):
+                found += [name] if self._is_plain_table(name) else self.plain_table_names(f"{name}/")
+        return found
+
+    def partition_columns(self, name: str) -> list[str]:
+        """The columns by which an ordinary Parquet table is laid out in folders."""
+        leaf = next((entry for entry in self.files.names(f"{self.root}/{name}") if "=" in entry), None)
+        return [unquote(leaf.partition("=")[0]), *self.partition_columns(f"{name}/{leaf}")] if leaf else []
+
     def create(self, like: DataFrame, tables: Mapping[str, Sequence[str]]) -> None:
         """Makes those of `tables` that are missing, empty and with the named columns of `like`."""
         for name, columns in tables.items():
@@ -242,8 +272,9 @@ class Lake:
 
     def replace(self, frames: Mapping[str, DataFrame]) -> None:
         """Swaps the rows of several tables."""
-        for table, staged in self._stage(frames):
-            table.commit(staged, drop=table.version().parts)
+        versions = [self.table(name).version() for name in frames]
+        for (table, staged), old in zip(self._stage(frames), versions, strict=True):
+            table.commit(staged, drop=old.parts, based_on=old)
 
     def append_routed(
         self,
@@ -262,24 +293,28 @@ class Lake:
         if not pending:
             return
         columns = {column: None for name in pending for column in tables[name]}
-        routed = rows.withColumn(_PART, first_match((destination == name, i) for i, name in enumerate(pending)))
+        routed = rows.withColumn(_PART, destination)
         if len(pending) < len(tables):
-            routed = routed.where(F.col(_PART).isNotNull())
+            routed = routed.where(F.col(_PART).isin(pending))
 
         def if_wanted(column: str) -> Column:
-            routes = [i for i, name in enumerate(pending) if column in tables[name]]
+            routes = [name for name in pending if column in tables[name]]
             return F.when(F.col(_PART).isin(routes), F.col(column)).alias(column)
 
-        folder = f"{self.root}/staging/{uuid4().hex}"
+        folder = f"{_ROUTED}/{uuid4().hex}"
         laid_out = routed.select(_PART, *map(if_wanted, columns)).sortWithinPartitions(_PART, *sort_by)
-        laid_out.write.parquet(folder, partitionBy=_PART)
-        written = {route: f"{folder}/{leaf}" for route, leaf in _partition_folders(self.files, folder).items()}
-        if not all(route.isdigit() for route in written):
+        laid_out.write.parquet(f"{self.root}/{folder}", partitionBy=_PART)
+        leaves = _partition_folders(self.files, f"{self.root}/{folder}")
+        written = {unquote(name): f"../{folder}/{leaf}" for name, leaf in leaves.items()}
+        if not written.keys() <= tables.keys():
             raise ValueError(f"Some rows have a destination other than {', '.join(tables)}.")
-        for route, name in enumerate(pending):
+        for name in pending:
             table, schema = self.table(name), _project(rows.schema, tables[name])
-            table.commit(table.stage_folder(written.get(str(route)), schema), batch)
-        self.files.remove(folder)
+            table.commit(table.stage_folder(written.get(name), schema), batch)
+
+    def _is_plain_table(self, name: str) -> bool:
+        entries = self.files.names(f"{self.root}/{name}")
+        return any(entry.endswith(".parquet") or "=" in entry for entry in entries)
 
     def _stage(self, frames: Mapping[str, DataFrame]) -> Iterable[tuple[LakeTable, Contents]]:
         staged = concurrently(self.spark, lambda name: self.table(name).stage(frames[name]), frames)

@@ -7,14 +7,12 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemill.functions.avro import AvroField, Record
 from tidemill.schema import TABLES, Table
 
 REGISTRY_SCHEMA = "schema_id bigint, subject string, schema_version int, schema_json string"
-
-# A registry grows with schema changes, not with data. Every decoding task gets a copy of it.
-MAX_SCHEMAS = 100_000
 _SPARK_TYPES = {"int": "int", "long": "bigint", "double": "double", "string": "string"}
 
 
@@ -27,16 +25,30 @@ class Registry:
 
     @classmethod
     def from_table(cls, entries: DataFrame) -> Registry:
-        """Reads rows in `REGISTRY_SCHEMA`. An id whose schema is not a flat record stays unknown."""
-        rows = entries.orderBy("schema_id").take(MAX_SCHEMAS + 1)
-        if len(rows) > MAX_SCHEMAS:
-            raise ValueError(f"The registry has more than {MAX_SCHEMAS} schemas.")
+        """Reads rows in `REGISTRY_SCHEMA`. An id whose schema is not a flat record stays unknown.
+
+        Every task gets a copy, so jobs read only what they need, through `for_frames` or `for_topics`.
+        """
+        rows = sorted(entries.collect(), key=lambda row: row.schema_id)
         parsed = {row.schema_id: parse_record(row.schema_json) for row in rows if 0 <= row.schema_id < 2**32}
         return cls(
             schemas={schema_id: record for schema_id, record in parsed.items() if record is not None},
             first_ids={row.subject: row.schema_id for row in reversed(rows)},
         )
 
+    @classmethod
+    def for_frames(cls, entries: DataFrame, messages: DataFrame, *frames: str) -> Registry:
+        """The schemas that the given columns of `messages` name in their headers."""
+        headers = messages.select(F.explode(F.array(*[F.substring(frame, 2, 4) for frame in frames])).alias("header"))
+        named = headers.distinct().select(F.conv(F.hex("header"), 16, 10).cast("bigint").alias("schema_id"))
+        return cls.from_table(entries.join(named, "schema_id", "semi"))
+
+    @classmethod
+    def for_topics(cls, entries: DataFrame, tables: Iterable[Table] = TABLES) -> Registry:
+        """The schemas that are registered for the keys and values of some tables' topics."""
+        subjects = [f"{table.topic}-{side}" for table in tables for side in ("key", "value")]
+        return cls.from_table(entries.where(F.col("subject").isin(subjects)))
+
     @classmethod
     def for_tables(cls, tables: Iterable[Table] = TABLES) -> Registry:
         """Schemas derived from the table declarations. Values are nullable, so every row fits."""

@@ -1,14 +1,12 @@
 """Tables kept current from the stream of change events, which can come twice and in any order.
 
 An event may be repeated or overtaken after any length of time, so no watermark could expire what
-these flows remember. Their memory is therefore a lake table, of which a batch reads only the part
-that it concerns, and not a state store that would have to hold every key for ever.
+these flows remember. They append it to tables instead, and a batch reads back only its own keys'
+buckets. So a batch costs what it holds, however old the tables are.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,45 +14,49 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemill.functions.dates import utc_midnight
 from tidemill.functions.money import cents
 from tidemill.operators.changes import flat_changes
-from tidemill.operators.merge import Merge, key_range, latest_per_key, stage_merge
+from tidemill.operators.merge import latest_per_key
 from tidemill.operators.metrics import WINDOW
 from tidemill.runtime import union_all
 from tidemill.schema import Table
-from tidemill.sources.lake import Batch, Lake, LakeTable
+from tidemill.sources.keyed_log import KeyedLog
+from tidemill.sources.lake import Batch, Lake
 from tidemill.streaming.flows import start_flow
-from tidemill.streaming.memory import Memory
 from tidemill.streaming.metrics import METRIC_INPUT
 
 CHANGE_LOG = "change_log"
 NET_METRICS = "net_order_metrics"
-_NET_METRICS_ORDERS = "net_order_metrics_orders"
 
 
 def start_mirror(events: DataFrame, table: Table, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Merges each batch of a table's changes into a copy of it, which `read_mirror` reads."""
+    """Keeps a copy of a table by appending each batch's last change per key, which `read_mirror` merges.
+
+    Deleted keys stay as markers, so that an older change which arrives later cannot revive them.
+    `maintenance.drop_superseded` shrinks the table again.
+    """
     changes, mirror = flat_changes(events, table).drop("commit_time"), lake.table(_mirror_name(table))
     mirror.create(changes.schema)
 
-    def merge(rows: DataFrame, batch: Batch) -> None:
-        if not mirror.version().has(batch):
-            _merge_changes(mirror, rows, table).commit(batch)
+    def append(rows: DataFrame, batch: Batch) -> None:
+        mirror.append(_latest(rows, table), batch)
 
-    return start_flow(changes, lake, _mirror_name(table), merge, every=every)
+    return start_flow(changes, lake, _mirror_name(table), append, every=every)
 
 
 def read_mirror(lake: Lake, table: Table) -> DataFrame:
     """A mirror's live rows, each with the position of the change that wrote it as `last_seq`."""
-    live = lake.read(_mirror_name(table)).where("NOT is_deleted")
+    live = _latest(lake.read(_mirror_name(table)), table).where("NOT is_deleted")
     return live.select(*table.columns, F.col("change_seq").alias("last_seq"))
 
 
 def start_change_log(events: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Appends every event to `CHANGE_LOG` exactly once."""
-    change_log = Memory(lake.table(CHANGE_LOG), "change_seq")
-    change_log.table.create(events.schema)
+    change_log = lake.table(CHANGE_LOG)
+    change_log.create(events.schema)
+    seen = KeyedLog(lake, f"{CHANGE_LOG}_positions", "change_seq", events.select("change_seq").schema)
 
     def append(rows: DataFrame, batch: Batch) -> None:
-        change_log.table.append(change_log.unseen(rows.distinct()), batch)
+        change_log.append(rows.distinct().join(seen.matching(rows), "change_seq", "anti"), batch)
+        seen.append(rows.select("change_seq").distinct())
 
     return start_flow(events, lake, CHANGE_LOG, append, every=every)
 
@@ -65,25 +67,22 @@ def start_net_metrics(events: DataFrame, lake: Lake, every: str | None = None) -
     Each batch takes back what the orders it rewrites had added, and adds what they have become.
     Cents make that exact, however often an order is amended.
     """
-    changes = flat_changes(events, METRIC_INPUT).drop("commit_time")
-    metrics, orders = lake.table(NET_METRICS), lake.table(_NET_METRICS_ORDERS)
+    changes, metrics = flat_changes(events, METRIC_INPUT).drop("commit_time"), lake.table(NET_METRICS)
     metrics.create(_contributions(changes, 1).schema)
-    orders.create(changes.schema)
+    orders = KeyedLog(lake, f"{NET_METRICS}_orders", METRIC_INPUT.key, changes.schema)
 
     def update(rows: DataFrame, batch: Batch) -> None:
-        if orders.version().has(batch):
-            return
-        merge = _merge_changes(orders, rows, METRIC_INPUT)
-        old = metrics.version()
-        if not old.has(batch):
+        if not (old := metrics.version()).has(batch):
+            before = _latest(orders.matching(rows), METRIC_INPUT)
+            after = _latest(before.unionByName(rows), METRIC_INPUT)
             totals = (
-                union_all([metrics.scan(old), _contributions(merge.before, -1), _contributions(merge.after, 1)])
+                union_all([metrics.scan(old), _contributions(before, -1), _contributions(after, 1)])
                 .groupBy("window")
                 .agg(F.sum("order_count").alias("order_count"), F.sum("sales_cents").alias("sales_cents"))
             )
-            metrics.commit(metrics.stage(totals.where("order_count > 0")), batch, drop=old.parts)
+            metrics.commit(metrics.stage(totals.where("order_count > 0")), batch, drop=old.parts, based_on=old)
         # The orders go last: after a crash in between, the replay still finds what they were before.
-        merge.commit(batch)
+        orders.append(_latest(rows, METRIC_INPUT))
 
     return start_flow(changes, lake, NET_METRICS, update, every=every)
 
@@ -92,10 +91,8 @@ def _mirror_name(table: Table) -> str:
     return f"current_{table.name}"
 
 
-def _merge_changes(target: LakeTable, changes: DataFrame, table: Table) -> Merge:
-    """Deleted keys stay as markers, so that an older change which arrives later cannot revive them."""
-    newest = partial(latest_per_key, keys=[table.key], order=["change_seq"])
-    return stage_merge(target, changes, key_range(table.key), newest)
+def _latest(changes: DataFrame, table: Table) -> DataFrame:
+    return latest_per_key(changes, [table.key], ["change_seq"])
 
 
 def _contributions(orders: DataFrame, sign: int) -> DataFrame:

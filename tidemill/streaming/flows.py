@@ -16,6 +16,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidemill.functions import json_fields
 from tidemill.operators.inspection import Show, log, preview
+from tidemill.operators.metrics import with_corrections
+from tidemill.sources.files import Files
 from tidemill.sources.lake import Batch, Lake
 
 APPEND, UPDATE, COMPLETE = "append", "update", "complete"
@@ -64,8 +66,8 @@ def await_flows(*flows: StreamingQuery) -> None:
 class LakeSink:
     """Writes to lake tables, exactly once.
 
-    Append mode adds each batch, and complete mode replaces the table with it. Update mode keeps a log
-    of the revised rows, each with the `batch_no` that revised it.
+    Append mode adds each batch, and complete mode replaces the table with it, but for days that a backfill
+    has corrected. Update mode keeps a log of the revised rows, each with the `batch_no` that revised it.
     """
 
     lake: Lake
@@ -77,7 +79,8 @@ class LakeSink:
 
         def write(batch_rows: DataFrame, batch: Batch) -> None:
             if mode == COMPLETE:
-                table.replace(batch_rows)
+                old = table.version()
+                table.replace(with_corrections(batch_rows, table), based_on=old)
             elif table.version().has(batch):
                 # The rows are stored already, but computing them is what commits the stream's state.
                 batch_rows.write.format("noop").mode("append").save()
@@ -102,6 +105,9 @@ class FormatSink:
     partition_by: Sequence[str] = ()
 
     def start(self, rows: DataFrame, name: str, mode: str = APPEND) -> StreamingQuery:
+        # A file sink would start a log of its own files there, and so hide the others from readers.
+        if Files(rows.sparkSession).exists(f"{self.root}/{name}/_SUCCESS"):
+            raise FileExistsError(f"{self.root}/{name} was written in batch or restored; stream to a new folder.")
         writer = rows.writeStream.format(self.format).option("path", f"{self.root}/{name}")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)

@@ -10,18 +10,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemill.functions.logic import first_match
-from tidemill.operators.avro_messages import address_changes, decode_avro, decode_avro_rows, encode_changes, is_bad
-from tidemill.operators.json_messages import dates_as_timestamps, decode_rows
+from tidemill.operators.avro_messages import (
+    UNENCODABLE,
+    address_changes,
+    decode_avro_rows,
+    encode_changes,
+    publish_changes,
+)
+from tidemill.operators.json_messages import DEAD_LETTERS, dates_as_timestamps, decode_rows, split_dead_letters
+from tidemill.operators.maintenance import customer_history
 from tidemill.operators.metrics import order_metrics
-from tidemill.schema import ORDER_METRICS, ORDERS, TABLES, Table, column_types
-from tidemill.sources.lake import Batch, Lake
+from tidemill.runtime import small_frame
+from tidemill.schema import CUSTOMERS, ORDER_METRICS, ORDERS, TABLES, Table
+from tidemill.sources.lake import Lake
 from tidemill.sources.registry import Registry
-from tidemill.sources.topics import MESSAGE_COLUMNS, POSITION, ArchivedTopics, Topics
+from tidemill.sources.topics import MESSAGE_COLUMNS, ArchivedTopics, Topics
 from tidemill.streaming.flows import FormatSink, LakeSink, Sink, await_flows, start_flow
 from tidemill.streaming.metrics import METRIC_INPUT, start_running_metrics
 
-BAD_FRAMES = "bad_frames"
+CUSTOMER_HISTORY = "customer_history"
 PUBLISHED_TOPICS = "topics"
 
 # Turns the messages of a table's topic into its rows: `decode_rows` for JSON, or `avro_decoder(...)`.
@@ -72,21 +79,27 @@ def rebuild_lake(topics: Topics, lake: Lake, decode: Decoder = decode_rows) -> N
     lake.table(ORDER_METRICS).replace(order_metrics(lake.read(ORDERS.name)))
 
 
-def start_avro_ingest(
-    topics: Topics, registry: Registry, lake: Lake, tables: Sequence[Table] = TABLES, every: str | None = None
-) -> StreamingQuery:
-    """Lands several Avro topics in one pass, keeping positions. Bad frames go to `BAD_FRAMES` as they came."""
-    messages = topics.stream(*[table.topic for table in tables])
-    decoded = dates_as_timestamps(decode_avro(messages, registry, column_types(tables), MESSAGE_COLUMNS), *tables)
-    destination = first_match([(is_bad(), BAD_FRAMES), *[(F.col("topic") == t.topic, t.name) for t in tables]])
-    columns = {table.name: [*POSITION, *table.columns] for table in tables}
-    columns[BAD_FRAMES] = [*MESSAGE_COLUMNS, "status"]
-    lake.create(decoded, columns)
+def start_customer_history(topics: Topics, sink: Sink) -> StreamingQuery:
+    """Appends the customers topic to `CUSTOMER_HISTORY`, with the keys and positions that erasure goes by."""
+    return sink.start(customer_history(topics.stream(CUSTOMERS.topic)), CUSTOMER_HISTORY)
 
-    def write(rows: DataFrame, batch: Batch) -> None:
-        lake.append_routed(rows, destination, columns, batch)
 
-    return start_flow(decoded, lake, "avro_topics", write, every=every)
+def start_dead_letter_split(topics: Topics, lake: Lake, every: str | None = None) -> StreamingQuery:
+    """Appends each good JSON message, decoded, to its table, and all others to the dead letters."""
+    messages = topics.stream(*[table.topic for table in TABLES])
+    return _start_routing(messages, lake, DEAD_LETTERS, partial(split_dead_letters, lake=lake), every)
+
+
+def start_topic_logs(events: DataFrame, registry: Registry, lake: Lake, every: str | None = None) -> StreamingQuery:
+    """Appends change events as Avro messages to one lake table per topic, and sets aside those that fit no schema."""
+    return _start_routing(events, lake, UNENCODABLE, partial(publish_changes, registry=registry, lake=lake), every)
+
+
+def _start_routing(rows: DataFrame, lake: Lake, last_table: str, write: Callable, every: str | None) -> StreamingQuery:
+    """Starts a flow that `write`s several tables. Writing no rows first makes them exist before anything arrives."""
+    if not lake.table(last_table).exists():
+        write(small_frame(lake.spark, [], rows.schema))
+    return start_flow(rows, lake, last_table, lambda batch_rows, batch: write(batch_rows, batch=batch), every=every)
 
 
 def start_publishing(events: DataFrame, registry: Registry, root: str, every: str | None = None) -> StreamingQuery:

@@ -11,12 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemill.operators.joins import look_up
 from tidemill.operators.json_messages import decode_rows
 from tidemill.operators.requests import price_lines
-from tidemill.runtime import union_all
+from tidemill.runtime import cached, union_all
 from tidemill.schema import ORDER_ITEMS, ORDERS, Table
+from tidemill.sources.keyed_log import KeyedLog
 from tidemill.sources.lake import Batch, Lake
 from tidemill.sources.topics import Topics
 from tidemill.streaming.flows import start_flow
-from tidemill.streaming.memory import BATCH_COLUMN, Memory, appended_by, is_from, tagged
 
 ORDER_LINES = "order_lines"
 PRICED_LINES = "priced_lines"
@@ -47,31 +47,27 @@ def start_order_lines(
     """Appends to `ORDER_LINES` every order message and item message of an order sent `within` each other.
 
     No pair may be lost to lateness, so a state store would have to hold both topics for ever. The
-    messages wait in lake tables instead. Each batch is joined with the earlier messages from around
-    its own time, and a pair appears when its second half arrives.
+    messages wait in lake tables instead. Each batch is joined with the earlier messages of its own
+    orders, and a pair appears when its second half arrives.
     """
     orders = _timed_messages(topics, ORDERS.only("customer_id", "order_date"), "order")
     items = _timed_messages(topics, ORDER_ITEMS, "item").withColumnsRenamed({"id": "item_id", "price": "unit_price"})
     both = union_all([orders, items])
-    sides = {_SEEN_ORDERS: [*orders.columns, BATCH_COLUMN], _SEEN_ITEMS: [*items.columns, BATCH_COLUMN]}
-    side = F.when(F.col("item_time").isNull(), _SEEN_ORDERS).otherwise(_SEEN_ITEMS)
     reach = within // timedelta(microseconds=1)
     lake.create(both, {ORDER_LINES: _PAIR_COLUMNS})
-    seen_orders = Memory(lake.table(_SEEN_ORDERS), "order_time")
-    seen_items = Memory(lake.table(_SEEN_ITEMS), "item_time")
+    seen_orders = KeyedLog(lake, _SEEN_ORDERS, "order_id", orders.schema)
+    seen_items = KeyedLog(lake, _SEEN_ITEMS, "order_id", items.schema)
 
     def join(rows: DataFrame, batch: Batch) -> None:
-        orders_before, items_before = seen_orders.table.version(), seen_items.table.version()
-        lake.append_routed(tagged(rows, batch), side, sides, batch)
-        new_orders = appended_by(batch, seen_orders.table, orders_before)
-        new_items = appended_by(batch, seen_items.table, items_before)
-
-        nearby_items = seen_items.near(new_orders, "order_time", reach) if items_before.parts else new_items
-        pairs = [_pair(new_orders, nearby_items, reach)]
-        if orders_before.parts:
-            waiting_orders = seen_orders.near(new_items, "item_time", reach).where(~is_from(batch))
-            pairs.append(_pair(waiting_orders, new_items, reach))
-        lake.table(ORDER_LINES).append(union_all(pairs), batch)
+        with cached(rows):
+            new_orders = rows.where(F.col("item_time").isNull()).select(orders.columns)
+            new_items = rows.where(F.col("item_time").isNotNull()).select(items.columns)
+            pairs = _pair(new_orders, new_items.union(seen_items.matching(new_orders)), reach)
+            completed = _pair(seen_orders.matching(new_items), new_items, reach)
+            # The pairs go first, so that a replayed batch never finds its own messages waiting.
+            lake.table(ORDER_LINES).append(pairs.union(completed), batch)
+            seen_orders.append(new_orders)
+            seen_items.append(new_items)
 
     return start_flow(both, lake, ORDER_LINES, join, every=every)
 

@@ -2,51 +2,51 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemill.operators.merge import key_range, latest_per_key, stage_merge
+from tidemill.operators.merge import latest_per_key
 from tidemill.operators.stock import apply_adjustments, closing_stock, usable_deltas
 from tidemill.runtime import cached
+from tidemill.sources.keyed_log import KeyedLog
 from tidemill.sources.lake import Batch, Lake
 from tidemill.streaming.flows import start_flow
-from tidemill.streaming.memory import Memory, appended_by, is_from, tagged
 
 STOCK_LEVELS = "stock_levels"
 STOCK_ADJUSTMENTS = "stock_adjustments"
+PRODUCTS_PER_BUCKET = 4096
 
 
 def start_stock_levels(deltas: DataFrame, products: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Keeps each product's `stock`, `applied_count` and `last_delta_id` in `STOCK_LEVELS`.
+    """Appends the new levels of each batch's products to `STOCK_LEVELS`, which `read_stock_levels` reads.
 
     Adjustments that arrive in order continue from the stored level. Since stock is floored at every
-    step, a late one can change all that follow it, so its product alone is worked out again from the
-    `opening_stock` and the log in `STOCK_ADJUSTMENTS`.
+    step, a late one can change all that follow it. So a product with a late or repeated one is worked
+    out again from its `opening_stock` and the log in `STOCK_ADJUSTMENTS`.
     """
-    levels, log = lake.table(STOCK_LEVELS), Memory(lake.table(STOCK_ADJUSTMENTS), "delta_id")
-    partition = key_range("product_id")
+    usable, levels = usable_deltas(deltas), lake.table(STOCK_LEVELS)
+    log = KeyedLog(lake, STOCK_ADJUSTMENTS, "product_id", usable.schema, PRODUCTS_PER_BUCKET)
     if not levels.exists():
-        levels.replace(_opening_levels(products), partition)
-    most_applied = partial(latest_per_key, keys=["product_id"], order=["applied_count"])
+        levels.append(_opening_levels(products))
 
     def update(rows: DataFrame, batch: Batch) -> None:
-        version, log_before = levels.version(), log.table.version()
-        if version.has(batch):
-            return
-        log.table.append(tagged(log.unseen(rows), batch), batch)
-        new = appended_by(batch, log.table, log_before)
-        starts = _starting_levels(levels.scan(version, version.parts_for(new, partition)), new)
-        deltas, late = new, starts.where("starts_over")
-        if log_before.parts and not late.isEmpty():
-            earlier = log.table.scan(log_before).where(~is_from(batch))
-            deltas = new.unionByName(earlier.join(late, "product_id", "left_semi"))
-        with cached(_next_levels(starts, deltas)) as changed:
-            stage_merge(levels, changed, partition, most_applied).commit(batch)
-
-    return start_flow(usable_deltas(deltas), lake, STOCK_LEVELS, update, every=every)
+        if not levels.version().has(batch):
+            with cached(_starting_levels(levels.read(), rows)) as starts:
+                due = rows.unionByName(log.matching(starts.where("starts_over")))
+                levels.append(_next_levels(starts, due), batch)
+        log.append(rows)
+
+    return start_flow(usable, lake, STOCK_LEVELS, update, every=every)
+
+
+def read_stock_levels(lake: Lake) -> DataFrame:
+    """Each product's `stock`, `applied_count` and `last_delta_id`."""
+    return _current(lake.read(STOCK_LEVELS)).drop("opening_stock")
+
+
+def _current(levels: DataFrame) -> DataFrame:
+    return latest_per_key(levels, ["product_id"], ["applied_count"])
 
 
 def _opening_levels(products: DataFrame) -> DataFrame:
@@ -62,9 +62,9 @@ def _opening_levels(products: DataFrame) -> DataFrame:
 
 def _starting_levels(levels: DataFrame, new: DataFrame) -> DataFrame:
     """Where each product with `new` adjustments starts: at its level, or at its opening if it `starts_over`."""
-    starts_over = F.col("first_new_id") < F.col("last_delta_id")
+    starts_over = F.col("first_new_id") <= F.col("last_delta_id")
     touched = levels.join(new.groupBy("product_id").agg(F.min("delta_id").alias("first_new_id")), "product_id")
-    return touched.select(
+    return _current(touched).select(
         "product_id",
         "opening_stock",
         starts_over.alias("starts_over"),
