@@ -55,13 +55,14 @@ def score_documents(documents: DataFrame, model: PitmanYorModel) -> DataFrame:
         scorer = _CellScorer(parts, sampling, parents, grid)
         answers = [as_blocks(np.empty(0, np.int64), [])]
         for contexts, words, doc_ids in gathered(requests["block"]):
-            starts = run_bounds(doc_ids)[:-1]
-            sums = [np.add.reduceat(per_token, starts, dtype=np.int64) for per_token in scorer.score(contexts, words)]
-            answers.append(as_blocks(_scrambled(doc_ids[starts]) % return_slots, [doc_ids[starts], *sums]))
+            sums = _summed_runs(doc_ids, scorer.score(contexts, words))
+            answers.append(as_blocks(_scrambled(sums[0]) % return_slots, sums))
         return pa.Table.from_batches(answers)
 
     def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, tokens, known, base, score in gathered(block for batch in batches for block in batch["block"]):
+        for doc_ids, *partial_sums in gathered(block for batch in batches for block in batch["block"]):
+            order = np.argsort(doc_ids, kind="stable")
+            doc_ids, tokens, known, base, score = _summed_runs(doc_ids[order], [sums[order] for sums in partial_sums])
             ids = pa.array(doc_ids, mask=doc_ids == _NULL_ID)
             yield pa.record_batch([ids, tokens, known, base / _UNITS, score / _UNITS], ["doc_id", *_SUMS])
 
@@ -145,6 +146,12 @@ def _parts_by_slot(model: PitmanYorModel, slot_bounds: np.ndarray) -> DataFrame:
     )
 
 
+def _summed_runs(doc_ids: np.ndarray, columns: Columns) -> Columns:
+    """The id of each run of equal ids, and the sum of each column over that run."""
+    starts = run_bounds(doc_ids)[:-1]
+    return [doc_ids[starts], *(np.add.reduceat(column, starts, dtype=np.int64) for column in columns)]
+
+
 def _scrambled(doc_ids: np.ndarray) -> np.ndarray:
     """Numbers that are not negative and spread evenly, whatever pattern the ids follow."""
     return (doc_ids.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).view(np.int64)
