@@ -60,6 +60,7 @@ def test_broken_markup_gives_trimmed_lines(markup):
         ("<article><p>a</p></article><div id=comments><article><p>a much longer reply</p></article></div>", ["a"]),
         ("<form><div class=has-sidebar><h1>T</h1><p>a</p><div><a href=/>Home</a></div></div></form>", ["T", "a"]),
         ("<h1>T</h1><div>x</div><div class=post-body><p>the whole story</p></div>", ["T", "the whole story"]),
+        ("<div><h1>Site</h1></div><article><h1>T</h1><p>a</p></article>", ["T", "a"]),
     ],
 )
 def test_markup_alone(markup, expected):

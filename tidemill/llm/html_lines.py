@@ -68,9 +68,13 @@ def page_lines(html: str) -> list[Line]:
     reader.close()
     blocks, is_furniture = reader.blocks, _furniture(reader)
     content = _declared_content(reader, is_furniture)
+    # A headline may stand outside the content, but only if that has none of its own.
+    inside = range(content.first, content.last)
+    has_own_headline = any(blocks[place].element.tag == "h1" and not is_furniture[place] for place in inside)
     lines = []
     for place, (text, element, linked_chars, shared_depth) in enumerate(blocks):
-        is_headline, is_inside = element.tag == "h1", content.first <= place < content.last
+        is_inside = place in inside
+        is_headline = element.tag == "h1" and (is_inside or not has_own_headline)
         if is_inside and content.tag == "article" and element.tag in _PROSE_TAGS:
             zone = ARTICLE
         else:

@@ -46,6 +46,7 @@ SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DE
 FROM scores QUALIFY rank <= 5
 """
 
+# DuckDB has no CRC-32, so this needs a table `folds` of `doc_id` and `held_out`.
 WORD_FREQUENCY_SCORES = rf"""
 WITH tokens AS (
     SELECT doc_id, held_out, unnest(list_append(regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+'), '')) AS token
