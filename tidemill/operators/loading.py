@@ -205,10 +205,10 @@ def _store(
 ) -> None:
     """Makes `records` the rows that `tables` hold of `loads`. Only a table whose share has changed is rewritten."""
     load_ids = loads.select("load_id").distinct()
-    is_first_load = not any(target.table(name).version().parts for name in tables)
-    target.create(records, tables)
-    earlier = {name: target.read(name).join(load_ids, "load_id", "semi").select(tables[name]) for name in tables}
-    if is_first_load or union_all(rows.select("load_id") for rows in earlier.values()).isEmpty():
+    if has_rows := any(target.table(name).version().parts for name in tables):
+        target.create(records, tables)
+        earlier = {name: target.read(name).join(load_ids, "load_id", "semi").select(tables[name]) for name in tables}
+    if not has_rows or union_all(rows.select("load_id") for rows in earlier.values()).isEmpty():
         target.append_routed(records, destination, tables)
         return
 
