@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import ODD_DOCUMENTS, documents, run_sql
@@ -109,22 +110,24 @@ def test_the_probabilities_of_all_next_words_sum_to_one(spark, model):
 def test_unseen_text_in_order_is_likelier_than_shuffled(spark, model):
     rows = [(0, sentence(n)) for n in range(200, 600)]
     rows += [(1, " ".join(sentence(n).split()[::-1])) for n in range(200, 600)]
-    ordered, shuffled = sorted(score_documents(documents(spark, rows), model).collect())
+    means = [F.avg(name).alias(name) for name in ("base_score", "score", "perplexity")]
+    ordered, shuffled = sorted(score_documents(documents(spark, rows), model).groupBy("doc_id").agg(*means).collect())
     assert ordered.base_score == pytest.approx(shuffled.base_score)
     assert ordered.score > ordered.base_score > shuffled.score
     assert ordered.perplexity == pytest.approx((2 * 3 * 2 * 3) ** (1 / 5), rel=0.35)
 
 
-def test_odd_documents_are_scored_by_id(spark, model):
-    counts, by_id = Counter(token for _, text in TRAINING for token in tokens_of(text)), {}
-    for doc_id, text in ODD_DOCUMENTS:
-        by_id.setdefault(doc_id, []).extend(counts[token] for token in tokens_of(text))
+def test_every_odd_row_is_scored_by_its_own_text(spark, model, sliced):
+    rows = [*ODD_DOCUMENTS, (-(2**63), sentence(1)), *[(900, sentence(1))] * 30, (900, "rain"), (None, sentence(1))]
+    counts = Counter(token for _, text in TRAINING for token in tokens_of(text))
     total = counts.total() + 0.5 * (len(counts) + 1)
+    counted = [(doc_id, [counts[token] for token in tokens_of(text)]) for doc_id, text in rows]
     expected = [
         (doc_id, len(seen), sum(map(bool, seen)), sum(math.log10((count + 0.5) / total) for count in seen))
-        for doc_id, seen in by_id.items()
+        for doc_id, seen in counted
     ]
-    scored = rows_of(score_documents(documents(spark, ODD_DOCUMENTS), model))
+    scored = rows_of(score_documents(documents(spark, rows), model))
+    assert len({row[4] for row in scored if row[0] in (-(2**63), 900)}) == 2
     assert_rows([row[:4] for row in scored], expected)
     assert all(-math.inf < row[4] < 0 for row in scored)
     assert score_documents(documents(spark, []), model).count() == 0

@@ -18,33 +18,56 @@ from tidemill.llm.documents import ids_and_texts
 from tidemill.llm.pitman_yor import ParentState, PitmanYorModel, Sampling
 from tidemill.llm.word_pairs import CHUNK_BYTES, EMPTY_CELL, Cell, Grid, Tokens, find
 from tidemill.llm.workers import by_slot
-from tidemill.operators.joins import broadcast_if_few
-from tidemill.runtime import union_all
+from tidemill.operators.joins import broadcast_if_few, look_up
+from tidemill.runtime import materialize, union_all
 
 _SUMS = ("n_tokens", "n_known", "base_score", "score")
 # Log probabilities are added as whole numbers of these units, which pack well and sum alike in any order.
 _UNITS = 2.0**30
-_NULL_ID = -(2**63)
 _MAX_RETURN_SLOTS = 4096
 _MAX_SHARES = 1 << 22
 
 
 def score_documents(documents: DataFrame, model: PitmanYorModel) -> DataFrame:
-    """For each `doc_id`, its log10 probability as `score`, its `perplexity`, and its `n_tokens` and `n_known` tokens.
+    """For every row, its log10 probability as `score`, its `perplexity`, and its `n_tokens` and `n_known` tokens.
 
     A token's probability is the mean of the predictions of the model's samples. `base_score` is the log10
     probability under word frequencies alone, each raised by a half. In both, all unknown words are one word.
-    A null or empty text is just its end token. Rows that share an id, null included, add up to one document.
+    A null or empty text is just its end token. Repeated rows, and those with a null or shared id, each get
+    their row back with the figures of their own text.
     """
+    texts = ids_and_texts(documents)
+    uses = texts.groupBy(F.col("doc_id").alias("shared_id")).count()
+    shared_ids = materialize(uses.where("count > 1 OR shared_id IS NULL").drop("count"), "shared-ids")
+    scored = []
+    if count := shared_ids.count():
+        shared_ids, is_shared = broadcast_if_few(shared_ids, count), F.col("doc_id").eqNullSafe(F.col("shared_id"))
+        scored.append(_sums_by_text(texts.join(shared_ids, is_shared, "semi"), model))
+        texts = texts.join(shared_ids, is_shared, "anti")
+    sums = union_all([_sums_by_id(texts, model), *scored])
+    return sums.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
+
+
+def _sums_by_text(texts: DataFrame, model: PitmanYorModel) -> DataFrame:
+    """Scores each distinct text once under its hash, which takes more room beside every token than an id does."""
+    hashed = texts.withColumns({"text_hash": F.xxhash64("text"), "place": F.monotonically_increasing_id()})
+    rows = materialize(hashed, "shared-id-texts")
+    distinct = rows.select(F.col("text_hash").alias("doc_id"), "text").dropDuplicates(["doc_id"])
+    sums = _sums_by_id(distinct, model).withColumnRenamed("doc_id", "text_hash")
+    return look_up(rows.drop("text"), sums, ["text_hash"], "place").select("doc_id", *_SUMS)
+
+
+def _sums_by_id(texts: DataFrame, model: PitmanYorModel) -> DataFrame:
+    """The `_SUMS` of texts that each have a `doc_id` of their own."""
     grid, sampling, parents = model.grid, model.sampling, model.parents
-    slot_bounds = _slot_bounds(model, documents.count())
-    slots, shared_bounds = int(slot_bounds[-1]), documents.sparkSession.sparkContext.broadcast(slot_bounds)
+    slot_bounds = _slot_bounds(model, texts.count())
+    slots, shared_bounds = int(slot_bounds[-1]), texts.sparkSession.sparkContext.broadcast(slot_bounds)
     return_slots = min(slots, _MAX_RETURN_SLOTS)
 
     def entries_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in chunks(batches, CHUNK_BYTES):
             tokens = Tokens.of(chunk["text"])
-            ids, doc_ids = grid.ids(tokens.hashes), chunk["doc_id"].fill_null(_NULL_ID).to_numpy()
+            ids, doc_ids = grid.ids(tokens.hashes), chunk["doc_id"].to_numpy()
             yield ids[tokens.context_indices], ids[tokens.indices], np.repeat(doc_ids, np.diff(tokens.bounds))
 
     def slot_of(entries: Columns) -> np.ndarray:
@@ -63,10 +86,9 @@ def score_documents(documents: DataFrame, model: PitmanYorModel) -> DataFrame:
         for doc_ids, *partial_sums in gathered(block for batch in batches for block in batch["block"]):
             order = np.argsort(doc_ids, kind="stable")
             doc_ids, tokens, known, base, score = _summed_runs(doc_ids[order], [sums[order] for sums in partial_sums])
-            ids = pa.array(doc_ids, mask=doc_ids == _NULL_ID)
-            yield pa.record_batch([ids, tokens, known, base / _UNITS, score / _UNITS], ["doc_id", *_SUMS])
+            yield pa.record_batch([doc_ids, tokens, known, base / _UNITS, score / _UNITS], ["doc_id", *_SUMS])
 
-    requests = by_slot(deal(ids_and_texts(documents), entries_of, slot_of, slots), slots)
+    requests = by_slot(deal(texts, entries_of, slot_of, slots), slots)
     parts = by_slot(_parts_by_slot(model, slot_bounds), slots)
     answers = requests.groupBy("slot").cogroup(parts.groupBy("slot")).applyInArrow(answer, BLOCK_SCHEMA)
     return (
@@ -74,7 +96,6 @@ def score_documents(documents: DataFrame, model: PitmanYorModel) -> DataFrame:
         .mapInArrow(as_rows, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
         .groupBy("doc_id")
         .agg(*[F.sum(name).alias(name) for name in _SUMS])
-        .withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
     )
 
 
