@@ -50,6 +50,14 @@ def test_most_blocks_of_clustered_or_copied_vectors_are_skipped():
         assert found == list(plain_top_k(vectors, 5)) and blocks_scored <= 2 * len(vectors)
 
 
+def test_clusters_are_skipped_though_their_ids_are_scattered():
+    rng = np.random.default_rng(0)
+    clustered = np.repeat(rng.choice([-50, 50], (40, 32)), 8, axis=0) + rng.integers(-2, 3, (320, 32))
+    vectors = dict(enumerate(rng.permutation(clustered).tolist()))
+    found, blocks_scored = searched(vectors, 5, 8)
+    assert found == list(plain_top_k(vectors, 5)) and blocks_scored <= 2 * len(vectors)
+
+
 def test_odd_vectors_over_many_shards_and_groups(spark):
     vectors = dict(enumerate(np.random.default_rng(1).integers(-3, 4, (30, 3)).tolist()))
     vectors |= {-1: [], 31: [2], 32: [1, 1, 1, 9], 36: [0, 2]}

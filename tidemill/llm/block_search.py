@@ -8,6 +8,7 @@ queries into groups. Each task searches one shard for one group, and only their
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -32,13 +33,17 @@ class Hits(NamedTuple):
 
 
 class BlockIndex:
-    """Vectors in order of their ids, in blocks of consecutive rows with the extremes of each dimension."""
+    """Vectors laid out so that similar ones are adjacent, and cut into ranges with the extremes of each dimension.
+
+    A vector's row is the rank of its id, wherever it lies. Blocks are numbered in the order of their first rows.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, block_rows: int):
-        order, self._block_rows = np.argsort(ids), block_rows
-        self.ids, self._forward = ids[order], vectors[order]
-        starts = np.arange(0, len(ids), block_rows)
-        self._term_maxima = np.hstack([np.maximum.reduceat(terms, starts) for terms in (self._forward, -self._forward)])
+        order = np.argsort(ids)
+        self.ids, vectors = ids[order], vectors[order]
+        self._members = sorted(_bisected(vectors.astype(np.float64), np.arange(len(ids)), block_rows), key=np.min)
+        self._forward = [vectors[members] for members in self._members]
+        self._term_maxima = np.array([np.append(block.max(axis=0), -block.min(axis=0)) for block in self._forward])
 
     def __len__(self) -> int:
         return len(self.ids)
@@ -58,7 +63,7 @@ class BlockIndex:
             scored_before = blocks_scored
             for block in np.flatnonzero((rounds == current).any(axis=1)):
                 due = np.flatnonzero(rounds[block] == current)
-                due = due[_beats(bounds[due, block], block * self._block_rows, scores[due, -1], rows[due, -1])]
+                due = due[_beats(bounds[due, block], self._members[block][0], scores[due, -1], rows[due, -1])]
                 if len(due):
                     rows[due], scores[due] = self._offer(block, query_ids[due], queries[due], rows[due], scores[due])
                     blocks_scored += len(due)
@@ -70,8 +75,7 @@ class BlockIndex:
         self, block: int, query_ids: np.ndarray, queries: np.ndarray, rows: np.ndarray, scores: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Scores a block through its forward index, and merges it into the queries' best rows so far."""
-        members = np.arange(block * self._block_rows, min((block + 1) * self._block_rows, len(self)))
-        found = _saturated(queries @ self._forward[members].T)
+        members, found = self._members[block], _saturated(queries @ self._forward[block].T)
         improved = np.flatnonzero(found.max(axis=1) >= scores[:, -1])
         is_other = self.ids[members] != query_ids[improved, None]
         all_rows = np.hstack([rows[improved], np.where(is_other, members, len(self))])
@@ -141,6 +145,24 @@ def _search_shard(group: pa.Table, shard: pa.Table, k: int, block_rows: int) ->
     return pa.table(list(np.hstack(results)), names=["query_id", "vec_id", "score"])
 
 
+def _bisected(vectors: np.ndarray, rows: np.ndarray, block_rows: int) -> Iterator[np.ndarray]:
+    """Groups rows into blocks of similar vectors, whose bounds are tight enough to prune.
+
+    Rows are lined up between two that lie far apart, and cut at the widest gap near the middle.
+    """
+    if len(rows) <= block_rows:
+        yield np.sort(rows)
+        return
+    points = vectors[rows]
+    one_end = points[np.square(points - points[0]).sum(axis=1).argmax()]
+    other_end = points[np.square(points - one_end).sum(axis=1).argmax()]
+    along = points @ (other_end - one_end)
+    order, margin = np.argsort(along, kind="stable"), len(rows) // 4
+    cut = margin + 1 + np.diff(along[order[margin : len(rows) - margin]]).argmax()
+    for half in np.split(rows[order], [cut]):
+        yield from _bisected(vectors, half, block_rows)
+
+
 def _exact_matrices(*sides: pa.ChunkedArray) -> list[np.ndarray]:
     """Both sides padded to one width: as doubles if no product can be rounded then, else as Python integers."""
     lengths = [pc.list_value_length(side).to_numpy() for side in sides]
