@@ -97,6 +97,17 @@ def test_odd_and_huge_conversations_read_back(spark, bpe_path):
     assert read_back(format_conversations(turns.limit(0), bpe_path)).count() == 0
 
 
+def test_only_a_conversation_in_one_row_is_marked_whole(spark, bpe_path):
+    turns_of = {1: [0, 9], 2: [0, 10], 3: [-1, 0], 4: [0, None], 5: [20], None: [0, 10]}
+    rows = [(conv_id, turn, "assistant", f"turn {turn}") for conv_id, turns in turns_of.items() for turn in turns]
+    rows += [(6, turn, "user", "long " * 30) for turn in (0, 1)]
+    turns = small_frame(spark, rows, f"{TURN_SCHEMA}, text string").withColumn("parts", text_parts(F.col("text")))
+    formatted = format_conversations(turns, bpe_path, turns_per_range=10, page_chars=100)
+    in_two_rows = [(conv_id, False, 2) for conv_id in (2, 3, 4, 6, None)]
+    assert_rows(formatted.groupBy("conv_id", "is_whole").count(), [(1, True, 1), (5, False, 1), *in_two_rows])
+    assert_rows(digests(formatted), plain_digests(rows))
+
+
 def test_the_sample_reads_back(spark, sample_dir):
     expected = plain_digests(stored_rows(sample_dir, "conversations", "conv_id", "turn", "role", "text"))
     assert_rows(digests(jobs.formatted_conversations(spark, sample_dir)), expected)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 from pathlib import Path
 
@@ -21,7 +21,7 @@ from tidemill.llm.workers import ROWS_PER_BATCH, arrow_schema, per_worker, to_ba
 
 PART_TYPE = "struct<kind: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>"
 FORMATTED_SCHEMA = (
-    "conv_id bigint, turn_range bigint, page int, n_turns bigint, text string, "
+    "conv_id bigint, turn_range bigint, page int, is_whole boolean, n_turns bigint, text string, "
     "loss_spans array<struct<start: bigint, end: bigint>>, "
     "attachments array<struct<kind: string, uri: string, start: bigint, n_tokens: bigint>>, n_tokens bigint"
 )
@@ -29,6 +29,7 @@ DIGEST_SCHEMA = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
     "formatted_chars bigint, n_tokens bigint, n_attachments bigint"
 )
+_DIGEST_OR_PAGE = f"{DIGEST_SCHEMA}, pending struct<{FORMATTED_SCHEMA}>"
 _LAST_RANGE = 2**63 - 1
 
 
@@ -50,6 +51,7 @@ def format_conversations(
     trained roles, its `attachments` in order, and `n_tokens`, in which a turn's three markers count one each
     and placeholders what they expand to. A huge one is spread over tasks by `turn_range`, and starts a new
     `page` at the next turn once it has `page_chars`; its rows joined in that order are the whole text.
+    A row `is_whole` if all of its conversation lies on the first page of range 0.
 
     Null roles and texts are empty, and null parts are left out. Turns with a null number come last, those
     with equal numbers are ordered by role and parts, and repeated rows are all kept. The rows with a null
@@ -73,8 +75,11 @@ def format_conversations(
         F.make_valid_utf8(text_or_empty(F.col("role"))).alias("role"),
         "parts",
     )
+    # One row without a role tells range 0 that its conversation has turns elsewhere.
+    notices = ranged.where("turn_range != 0").select("conv_id", F.lit(0).alias("turn_range")).distinct()
     return (
-        ranged.repartition("conv_id", "turn_range")
+        ranged.unionByName(notices, allowMissingColumns=True)
+        .repartition("conv_id", "turn_range")
         .sortWithinPartitions("conv_id", "turn_range", F.asc_nulls_last("turn"), "role", "parts")
         .mapInArrow(format_pages, FORMATTED_SCHEMA)
     )
@@ -84,41 +89,55 @@ def read_back(formatted: DataFrame) -> DataFrame:
     """Digests each formatted conversation from its text and spans alone, for comparison with its source.
 
     `turns_sha256` covers each turn's role and content, each followed by a line feed, and `loss_sha256` the
-    unescaped text under the loss spans. A digest is sequential by nature, so pages stream through it in order.
+    unescaped text under the loss spans. A conversation in one row is digested where it lies. Only the pages
+    of the others are shuffled, to stream in order through a digest, which is sequential by nature.
     """
-    schema = arrow_schema(DIGEST_SCHEMA)
+    mixed_schema, schema = arrow_schema(_DIGEST_OR_PAGE), arrow_schema(DIGEST_SCHEMA)
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return to_batches((_digest(*pages) for pages in groupby(to_rows(batches), itemgetter("conv_id"))), schema)
+    def begun(page: dict) -> dict:
+        return _digest(page["conv_id"], [page]) if page["is_whole"] else {"conv_id": page["conv_id"], "pending": page}
 
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "turn_range", "page")
-    return in_order.mapInArrow(digest, DIGEST_SCHEMA)
+    def finished(conv_id: int | None, rows: Iterator[dict]) -> dict:
+        first = next(rows)
+        return _digest(conv_id, map(itemgetter("pending"), chain([first], rows))) if first["pending"] else first
+
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return to_batches(map(begun, to_rows(batches)), mixed_schema)
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return to_batches((finished(*rows) for rows in groupby(to_rows(batches), itemgetter("conv_id"))), schema)
+
+    mixed = formatted.mapInArrow(begin, _DIGEST_OR_PAGE).repartition("conv_id")
+    return mixed.sortWithinPartitions("conv_id", "pending.turn_range", "pending.page").mapInArrow(finish, DIGEST_SCHEMA)
 
 
 def _pages(turns: Iterable[dict], chat_format: ChatFormat, page_chars: int) -> Iterator[dict]:
-    """Formatted rows whose `n_tokens` still lacks the ordinary text."""
     for (conv_id, turn_range), in_range in groupby(turns, itemgetter("conv_id", "turn_range")):
-        for page, transcript in enumerate(_transcripts(in_range, chat_format, page_chars)):
-            yield {
-                "conv_id": conv_id,
-                "turn_range": turn_range,
-                "page": page,
-                "n_turns": transcript.n_turns,
-                "text": transcript.text,
-                "loss_spans": transcript.loss_spans,
-                "attachments": list(map(tuple, transcript.attachments)),
-                "n_tokens": 3 * transcript.n_turns + sum(attached.n_tokens for attached in transcript.attachments),
-            }
-
-
-def _transcripts(turns: Iterable[dict], chat_format: ChatFormat, page_chars: int) -> Iterator[Transcript]:
-    transcript = Transcript(chat_format)
-    for turn in turns:
-        if transcript.n_turns and transcript.n_chars >= page_chars:
-            yield transcript
-            transcript = Transcript(chat_format)
-        transcript.add_turn(turn["role"], map(typed_part, filter(None, turn["parts"] or ())))
-    yield transcript
+        place = {"conv_id": conv_id, "turn_range": turn_range, "page": 0, "is_whole": turn_range == 0}
+        transcript = Transcript(chat_format)
+        for turn in in_range:
+            if turn["role"] is None:
+                place["is_whole"] = False
+                continue
+            if transcript.n_turns and transcript.n_chars >= page_chars:
+                place["is_whole"] = False
+                yield place | _contents(transcript)
+                place["page"] += 1
+                transcript = Transcript(chat_format)
+            transcript.add_turn(turn["role"], map(typed_part, filter(None, turn["parts"] or ())))
+        if transcript.n_turns:
+            yield place | _contents(transcript)
+
+
+def _contents(transcript: Transcript) -> dict:
+    """What a page holds. Its `n_tokens` still lacks the ordinary text."""
+    return {
+        "n_turns": transcript.n_turns,
+        "text": transcript.text,
+        "loss_spans": transcript.loss_spans,
+        "attachments": list(map(tuple, transcript.attachments)),
+        "n_tokens": 3 * transcript.n_turns + sum(attached.n_tokens for attached in transcript.attachments),
+    }
 
 
 def _digest(conv_id: int | None, pages: Iterable[dict]) -> dict:
