@@ -136,6 +136,24 @@ def test_a_stale_rewrite_fails_instead_of_doubling_or_losing_rows(spark, lake):
     assert ids(table.read()) == list(range(11))
 
 
+def test_a_sole_writer_does_not_list_its_versions_again(spark, lake, monkeypatch):
+    table = lake.table("t")
+    table.append(spark.range(1))
+    monkeypatch.setattr(lake.files, "last_match", pytest.fail)
+    table.append(spark.range(1, 2), Batch("a", 0))
+    assert ids(table.read()) == ids(Lake(spark, lake.root).read("t")) == [0, 1]
+
+
+def test_a_writer_sees_another_that_has_removed_its_replaced_versions(spark, lake):
+    table, other = lake.table("t"), Lake(spark, lake.root).table("t")
+    table.append(spark.range(1))
+    for count in (2, 3, 4):
+        other.replace(spark.range(count))
+    other.remove_replaced()
+    table.append(spark.range(4, 5))
+    assert ids(table.read()) == ids(other.read()) == list(range(5))
+
+
 def test_routed_rows_stay_where_they_were_written_and_are_listed_once_unused(spark, lake):
     lake.append_routed(spark.range(2), F.lit("t"), {"t": ["id"]})
     (written,) = Path(lake.root).glob("routed/*/lake_part=t")

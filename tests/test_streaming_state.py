@@ -150,3 +150,23 @@ def test_stock_continues_in_order_and_makes_room_for_a_late_adjustment(spark, in
         inbox.deliver("stock_deltas", [(delta_id, 1, delta, START) for delta_id, delta in deltas])
         await_flows(stock.start_stock_levels(inbox.stream("stock_deltas"), products, lake))
         assert_rows(stock.read_stock_levels(lake).select("stock", "applied_count", "last_delta_id"), [level])
+
+
+def test_stock_reads_and_folds_only_the_buckets_of_adjusted_products(spark, inbox, lake, monkeypatch):
+    monkeypatch.setattr(stock, "PRODUCTS_PER_BUCKET", 10)
+    monkeypatch.setattr(stock, "BATCHES_PER_FOLD", 2)
+    products = frame(spark, "db_products", [(key, "Lamp", "Light", 2.5, 5) for key in range(40)])
+    levels = lake.table(stock.STOCK_LEVELS)
+
+    def adjust(delta_id, product_id, delta):
+        inbox.deliver("stock_deltas", [(delta_id, product_id, delta, START)])
+        await_flows(stock.start_stock_levels(inbox.stream("stock_deltas"), products, lake))
+        return levels.version().parts
+
+    before = adjust(2, 13, 1)
+    assert stock.levels_near(levels, products.where("product_id = 25")).count() == 10 + 1
+    folded = adjust(3, 25, 2)
+    assert {name for name, folder in folded.items() if before[name] != folder} == {"1", "2"}
+    assert levels.read().count() == 40
+    adjust(1, 13, -9)
+    assert_rows(stock.read_stock_levels(lake).where("applied_count > 0"), [(13, 1, 2, 2), (25, 7, 1, 3)])

@@ -66,8 +66,12 @@ class Contents:
         """The parts that must be rewritten to merge `rows` in. Loose parts can spill into all the others."""
         if not self.parts or self.loose_parts(partition):
             return set(self.parts)
+        return self.parts_holding(rows, partition)
+
+    def parts_holding(self, rows: DataFrame, partition: Column) -> set[str]:
+        """The parts that can hold rows of the same partitions as `rows`: those partitions, and the loose parts."""
         names = rows.select(_part_name(partition).alias(_PART)).where(F.col(_PART).isin(*self.parts))
-        return {name for (name,) in names.distinct().collect()}
+        return {name for (name,) in names.distinct().collect()} | self.loose_parts(partition)
 
 
 @dataclass(frozen=True)
@@ -94,9 +98,12 @@ class LakeTable:
         self._files = files or Files(spark)
         self._written: set[str] = set()
         self._replaced_at: dict[str, float] = {}
+        self._committed: Version | None = None
 
     def version(self) -> Version:
-        """The latest committed state."""
+        """The latest committed state. A writer that nobody has followed knows it without listing the versions."""
+        if self._committed and not self._files.exists(self._locate(Version(number=self._committed.number + 1).file)):
+            return self._committed
         latest = self._files.last_match(f"{self.path}/versions/*.json")
         return Version(**json.loads(self._files.read_text(latest))) if latest else Version()
 
@@ -178,7 +185,10 @@ class LakeTable:
             batches=old.batches | {batch.writer: batch.number for batch in batches if batch},
         )
         self._files.publish_text(f"{self.path}/{new.file}", json.dumps(asdict(new)))
-        self._written.add(new.file)
+        # The first version after another writer's is never removed: it tells that writer that it was followed.
+        if old is self._committed:
+            self._written.add(new.file)
+        self._committed = new
 
         replaced = {*old.parts.values(), old.file} - set(new.parts.values())
         self._replaced_at.update(dict.fromkeys(replaced & self._written, time.monotonic()))

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemill.operators.merge import latest_per_key
+from tidemill.operators.merge import key_range, latest_per_key
 from tidemill.operators.stock import apply_adjustments, closing_stock, usable_deltas
 from tidemill.runtime import cached
-from tidemill.sources.keyed_log import KeyedLog
-from tidemill.sources.lake import Batch, Lake
+from tidemill.sources.keyed_log import BUCKETS, KeyedLog
+from tidemill.sources.lake import Batch, Lake, LakeTable
 from tidemill.streaming.flows import start_flow
 
 STOCK_LEVELS = "stock_levels"
 STOCK_ADJUSTMENTS = "stock_adjustments"
 PRODUCTS_PER_BUCKET = 4096
+# After this many batches, their appended levels are folded into the buckets that they belong to.
+BATCHES_PER_FOLD = 64
 
 
 def start_stock_levels(deltas: DataFrame, products: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -24,18 +26,21 @@ def start_stock_levels(deltas: DataFrame, products: DataFrame, lake: Lake, every
     Adjustments that arrive in order continue from the stored level. Since stock is floored at every
     step, a late one can change all that follow it. So a product with a late or repeated one is worked
     out again from its `opening_stock` and the log in `STOCK_ADJUSTMENTS`.
+
+    A batch reads the levels of its own products' buckets, and those appended since the last fold.
     """
     usable, levels = usable_deltas(deltas), lake.table(STOCK_LEVELS)
     log = KeyedLog(lake, STOCK_ADJUSTMENTS, "product_id", usable.schema, PRODUCTS_PER_BUCKET)
     if not levels.exists():
-        levels.append(_opening_levels(products))
+        levels.replace(_opening_levels(products), _bucket())
 
     def update(rows: DataFrame, batch: Batch) -> None:
         if not levels.version().has(batch):
-            with cached(_starting_levels(levels.read(), rows)) as starts:
+            with cached(_starting_levels(levels_near(levels, rows), rows)) as starts:
                 due = rows.unionByName(log.matching(starts.where("starts_over")))
                 levels.append(_next_levels(starts, due), batch)
         log.append(rows)
+        _fold_if_due(levels)
 
     return start_flow(usable, lake, STOCK_LEVELS, update, every=every)
 
@@ -45,6 +50,24 @@ def read_stock_levels(lake: Lake) -> DataFrame:
     return _current(lake.read(STOCK_LEVELS)).drop("opening_stock")
 
 
+def levels_near(levels: LakeTable, rows: DataFrame) -> DataFrame:
+    """A part of the stored levels that includes all those of the products in `rows`."""
+    version = levels.version()
+    return levels.scan(version, version.parts_holding(rows, _bucket()))
+
+
+def _fold_if_due(levels: LakeTable) -> None:
+    version = levels.version()
+    if len(appended := version.loose_parts(_bucket())) >= BATCHES_PER_FOLD:
+        touched = version.parts_holding(levels.scan(version, appended), _bucket())
+        folded = levels.stage_partitions(_current(levels.scan(version, touched)), _bucket())
+        levels.commit(folded, drop=touched, based_on=version)
+
+
+def _bucket() -> Column:
+    return key_range("product_id", PRODUCTS_PER_BUCKET, BUCKETS)
+
+
 def _current(levels: DataFrame) -> DataFrame:
     return latest_per_key(levels, ["product_id"], ["applied_count"])
 
