@@ -1,4 +1,5 @@
 import json
+import time
 from datetime import date, datetime, timedelta
 
 import pyarrow as pa
@@ -209,7 +210,7 @@ def test_publishing_orders_each_key_and_sets_misfits_aside(spark, sample, lake):
 def register(inbox, schema_id, *names):
     """Registers a schema of whole-number fields, and returns a function that frames values under it."""
     text = json.dumps({"type": "record", "fields": [{"name": name, "type": "long"} for name in names]})
-    inbox.deliver("avro_schemas", [(schema_id, "any", 1, text)])
+    inbox.deliver("avro_schemas", [(schema_id, f"{ORDERS.topic}-value", 1, text)])
     return lambda *values: write_frame(schema_id, parse_record(text), dict(zip(names, values, strict=True)))
 
 
@@ -242,7 +243,24 @@ def test_a_schema_registered_mid_stream_is_used_and_earlier_frames_are_replayed_
     assert lake.read("order_metrics").first().order_count == 3
 
 
-def test_a_consumer_group_keeps_every_message_and_resumes(inbox, lake):
+def test_metrics_under_a_lateness_limit_take_up_a_new_schema_while_running(inbox, lake):
+    def deliver(key, write):
+        inbox.deliver("avro_messages", [message(ORDERS, key, None, write(0, 0))])
+        deadline = time.monotonic() + 60
+        while lake.read("order_metric_updates").count() < key and time.monotonic() < deadline:
+            flow.awaitTermination(0.5)
+
+    old = register(inbox.deliver("avro_messages"), 1, "order_id", "order_date")
+    flow = avro_topics.start_avro_metrics(inbox.avro_topics(), inbox.schemas, lake, "updates", "100 milliseconds")
+    try:
+        deliver(1, old)
+        deliver(2, register(inbox, 2, "order_date", "order_id"))
+    finally:
+        flow.stop()
+    assert_rows(lake.read("order_metric_updates").select("order_count"), [(1,), (2,)])
+
+
+def test_a_consumer_group_keeps_every_message_and_resumes(inbox, lake, capsys):
     write = register(inbox, 1, "order_id")
     for values in ([write(key) for key in range(30)], [None, b"junk"]):
         first = 100 * (len(values) == 2)
@@ -251,6 +269,7 @@ def test_a_consumer_group_keeps_every_message_and_resumes(inbox, lake):
     inbox.deliver("avro_messages", [message(ORDERS, 0, None, None, partition=1)])
     positions = avro_topics.group_positions(avro_topics.consumed_by("audit", lake), inbox.avro_topics().read())
     assert_rows(positions.drop("topic"), [(0, 32, 1, 1, 102, 0), (1, 0, 0, 0, None, 1)])
+    assert "audit, batch 1" in capsys.readouterr().err
 
 
 def test_ingest_survives_a_crash_between_its_tables(inbox, lake, crash_after_commit):

@@ -22,7 +22,6 @@ from tidemill.session import build_session
 from tidemill.sources.dataset import CHANGE_SCHEMA
 from tidemill.sources.jdbc import Database, LoadRefused
 from tidemill.sources.lake import Lake, TableChanged, TableNotFound
-from tidemill.sources.registry import Registry
 from tidemill.sources.topics import ArchivedTopics, KafkaTopics, Topics, parquet_stream
 from tidemill.streaming import avro_topics, ingest
 from tidemill.streaming.flows import FormatSink, LakeSink, PreviewSink, await_flows
@@ -94,9 +93,7 @@ def _stream(spark: SparkSession, options: Options) -> None:
     if options.format or options.preview:
         raise SystemExit("Avro topics are landed as lake tables; use `consume` to see their messages.")
     schemas, running = _schemas(spark, options), forms.pop("running", None)
-    # Under a lateness limit Spark keeps the figures in its own state, so those forms decode within its plan.
-    decode = ingest.avro_decoder(Registry.for_topics(schemas()))
-    limited = ingest.start_all(topics, *sinks, tables=[], decode=decode, metrics=list(forms.values()))
+    limited = [avro_topics.start_avro_metrics(topics, schemas, lake, form, every) for form in forms]
     await_flows(avro_topics.start_avro_ingest(topics, schemas, lake, bool(running), every), *limited)
 
 

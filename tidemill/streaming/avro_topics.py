@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemill.functions.avro import UNKNOWN_SCHEMA
 from tidemill.functions.logic import first_match
-from tidemill.operators.avro_messages import decode_avro, is_bad, render_messages
-from tidemill.operators.inspection import Show, log, preview_text
+from tidemill.operators.avro_messages import decode_avro, decode_avro_rows, is_bad, render_messages
+from tidemill.operators.inspection import Show, preview_text, to_console
 from tidemill.operators.json_messages import dates_as_timestamps
 from tidemill.operators.metrics import add_orders, order_metrics, with_corrections
 from tidemill.operators.topic_log import LOG
@@ -20,7 +20,8 @@ from tidemill.schema import ORDER_METRICS, ORDERS, TABLES, column_types
 from tidemill.sources.lake import Batch, Lake
 from tidemill.sources.registry import Registry
 from tidemill.sources.topics import MESSAGE_COLUMNS, POSITION, Topics
-from tidemill.streaming.flows import start_flow
+from tidemill.streaming.flows import LakeSink, ReplannedFlow, start_flow
+from tidemill.streaming.metrics import METRIC_FORMS, METRIC_INPUT
 
 BAD_FRAMES = "bad_frames"
 REPLAYED = "replayed"
@@ -53,6 +54,21 @@ def start_avro_ingest(
     return start_flow(messages, lake, "avro_topics", write, every=every)
 
 
+def start_avro_metrics(
+    topics: Topics, schemas: Schemas, lake: Lake, form: str, every: str | None = None
+) -> ReplannedFlow:
+    """Keeps one of the `METRIC_FORMS` of the orders topic.
+
+    Spark holds these figures in its own state, so frames are decoded within the plan, and a new schema needs a new one.
+    """
+
+    def start(registry: Registry, check: Callable[[], None]) -> StreamingQuery:
+        orders = decode_avro_rows(topics.stream(ORDERS.topic), METRIC_INPUT, registry=registry)
+        return METRIC_FORMS[form](orders, LakeSink(lake, every, check))
+
+    return ReplannedFlow(lambda: Registry.for_topics(schemas()), start)
+
+
 def replay_bad_frames(schemas: Schemas, lake: Lake) -> int:
     """Lands the set-aside frames whose schema has been registered since, marks them `REPLAYED`, and counts them.
 
@@ -79,7 +95,7 @@ def replay_bad_frames(schemas: Schemas, lake: Lake) -> int:
 
 
 def start_consumer(
-    topics: Topics, schemas: Schemas, group: str, lake: Lake, show: Show = log.info, every: str | None = None
+    topics: Topics, schemas: Schemas, group: str, lake: Lake, show: Show = to_console, every: str | None = None
 ) -> StreamingQuery:
     """Appends every message of the four topics, made readable, to a group's own table, and shows each batch's first.
 

@@ -10,12 +10,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidemill.functions import json_fields
-from tidemill.operators.inspection import Show, log, preview
+from tidemill.operators.inspection import Show, preview, to_console
 from tidemill.operators.metrics import with_corrections
 from tidemill.sources.files import Files
 from tidemill.sources.lake import Batch, Lake
@@ -51,7 +52,7 @@ def start_flow(
     return _start(rows.writeStream.foreachBatch(on_batch), f"{lake.checkpoints}/{name}", mode, every)
 
 
-def await_flows(*flows: StreamingQuery) -> None:
+def await_flows(*flows: StreamingQuery | ReplannedFlow) -> None:
     """Waits for all flows to end. The first failure of any of them stops the others and is raised."""
     running = list(flows)
     try:
@@ -62,22 +63,62 @@ def await_flows(*flows: StreamingQuery) -> None:
             flow.stop()
 
 
+class ReplannedFlow[Settings]:
+    """A flow whose plan is built from settings that can change while it runs, such as registered schemas.
+
+    `start` gets the settings and a check to call before each batch. The check fails a batch whose plan is
+    outdated before anything is computed. Awaiting the flow then starts it anew, which takes that batch again.
+    """
+
+    def __init__(
+        self, read_settings: Callable[[], Settings], start: Callable[[Settings, Callable[[], None]], StreamingQuery]
+    ) -> None:
+        self._read_settings, self._start = read_settings, start
+        self._plan()
+
+    def awaitTermination(self, timeout: float) -> bool:
+        try:
+            return self._flow.awaitTermination(timeout)
+        except StreamingQueryException:
+            if not self._is_outdated:
+                raise
+        self._flow.stop()
+        self._plan()
+        return False
+
+    def stop(self) -> None:
+        self._flow.stop()
+
+    def _plan(self) -> None:
+        self._settings, self._is_outdated = self._read_settings(), False
+        self._flow = self._start(self._settings, self._check)
+
+    def _check(self) -> None:
+        self._is_outdated = self._read_settings() != self._settings
+        if self._is_outdated:
+            raise RuntimeError("The flow's settings have changed, so it must be planned anew.")
+
+
 @dataclass(frozen=True)
 class LakeSink:
     """Writes to lake tables, exactly once.
 
     Append mode adds each batch, and complete mode replaces the table with it, but for days that a backfill
     has corrected. Update mode keeps a log of the revised rows, each with the `batch_no` that revised it.
+    `before_batch` can fail a batch before it is computed.
     """
 
     lake: Lake
     every: str | None = None
+    before_batch: Callable[[], None] | None = None
 
     def start(self, rows: DataFrame, name: str, mode: str = APPEND) -> StreamingQuery:
         def stored(batch_rows: DataFrame, number: int) -> DataFrame:
             return batch_rows.select("*", _batch_no(number)) if mode == UPDATE else batch_rows
 
         def write(batch_rows: DataFrame, batch: Batch) -> None:
+            if self.before_batch:
+                self.before_batch()
             if mode == COMPLETE:
                 old = table.version()
                 table.replace(with_corrections(batch_rows, table), based_on=old)
@@ -123,7 +164,7 @@ class PreviewSink:
     """For debugging: logs every batch whole, as JSON, to `preview_<name>`, and shows its first rows."""
 
     lake: Lake
-    show: Show = log.info
+    show: Show = to_console
     every: str | None = None
 
     def start(self, rows: DataFrame, name: str, mode: str = APPEND) -> StreamingQuery:
