@@ -38,13 +38,13 @@ def unpack(block: bytes) -> Columns:
     return np.split(values, bounds[1:-1])
 
 
-def gathered(blocks: Iterable[pa.Scalar]) -> Iterator[Columns]:
+def gathered(blocks: Iterable[pa.Scalar], step_entries: int = _ENTRIES_PER_STEP) -> Iterator[Columns]:
     """Unpacks blocks and joins them up to a size that is worth a step of work, yet bounded."""
     pending, entries = [], 0
     for block in blocks:
         pending.append(unpack(block.as_py()))
         entries += len(pending[-1][0])
-        if entries >= _ENTRIES_PER_STEP:
+        if entries >= step_entries:
             yield concatenated(pending)
             pending, entries = [], 0
     if pending:

@@ -26,6 +26,7 @@ _SUMS = ("n_tokens", "n_known", "base_score", "score")
 _UNITS = 2.0**30
 _MAX_RETURN_SLOTS = 4096
 _MAX_SHARES = 1 << 22
+_TOKENS_PER_STEP = 1 << 18
 
 
 def score_documents(documents: DataFrame, model: PitmanYorModel) -> DataFrame:
@@ -77,7 +78,7 @@ def _sums_by_id(texts: DataFrame, model: PitmanYorModel) -> DataFrame:
     def answer(requests: pa.Table, parts: pa.Table) -> pa.Table:
         scorer = _CellScorer(parts, sampling, parents, grid)
         answers = [as_blocks(np.empty(0, np.int64), [])]
-        for contexts, words, doc_ids in gathered(requests["block"]):
+        for contexts, words, doc_ids in gathered(requests["block"], _TOKENS_PER_STEP):
             sums = _summed_runs(doc_ids, scorer.score(contexts, words))
             answers.append(as_blocks(_scrambled(sums[0]) % return_slots, sums))
         return pa.Table.from_batches(answers)
@@ -103,23 +104,31 @@ class _CellScorer:
     """Looks pairs up in one cell and its two shards. Each array ends in a zero that stands for anything unseen."""
 
     def __init__(self, parts: pa.Table, sampling: Sampling, parents: Sequence[ParentState], grid: Grid):
-        self._sampling, self._parents, n_tokens, n_words = sampling, parents, grid.n_tokens, grid.n_words
-        blocks = dict(zip(parts["part"].to_pylist(), parts["block"].to_pylist(), strict=True))
+        self._sampling, self._parents = sampling, parents
+        blocks = dict(zip(parts["part"].to_pylist(), parts["block"], strict=True))
         no_words = np.empty((2 + 3 * len(parents), 0), np.int64)
-        self._contexts, *by_context = unpack(blocks["contexts"]) if "contexts" in blocks else no_words
-        self._words, *by_word = unpack(blocks["words"]) if "words" in blocks else no_words
-        self._context_customers, *self._context_tables = map(_with_unseen, [by_context[0], *by_context[1::3]])
-        self._base_scores = _as_units((_with_unseen(by_word[0]) + 0.5) / (n_tokens + 0.5 * (n_words + 1)))
+        # A view of one column would keep its whole block in memory, so each step copies what it keeps.
+        self._take_contexts(*(unpack(blocks["contexts"].as_py()) if "contexts" in blocks else no_words))
+        self._take_words(grid, *(unpack(blocks["words"].as_py()) if "words" in blocks else no_words))
+        cell = Cell.unpacked(blocks["pairs"].as_py()) if "pairs" in blocks else EMPTY_CELL
+        self._take_pairs(cell, *(unpack(blocks["tables"].as_py()) if "tables" in blocks else [cell.counts]))
+
+    def _take_contexts(self, ids: np.ndarray, counts: np.ndarray, *samples: np.ndarray) -> None:
+        self._contexts = ids.copy()
+        self._context_customers, *self._context_tables = map(_with_unseen, [counts, *samples[::3]])
+
+    def _take_words(self, grid: Grid, ids: np.ndarray, counts: np.ndarray, *samples: np.ndarray) -> None:
+        self._words, choices = ids.copy(), grid.n_words + 1
+        self._base_scores = _as_units((_with_unseen(counts) + 0.5) / (grid.n_tokens + 0.5 * choices))
         self._parent_probabilities = [
-            sampling.parent.predict(_with_unseen(customers), _with_unseen(tables), *totals[:2], 1 / (n_words + 1))
-            for customers, tables, totals in zip(by_word[2::3], by_word[3::3], parents, strict=True)
+            self._sampling.parent.predict(_with_unseen(customers), _with_unseen(tables), *totals[:2], 1 / choices)
+            for customers, tables, totals in zip(samples[1::3], samples[2::3], self._parents, strict=True)
         ]
 
-        cell = Cell.unpacked(blocks["pairs"]) if "pairs" in blocks else EMPTY_CELL
-        (table_sums,) = unpack(blocks["tables"]) if "tables" in blocks else [cell.counts]
+    def _take_pairs(self, cell: Cell, table_sums: np.ndarray) -> None:
         rows, columns = cell.places()
         self._keys = self._key(find(self._contexts, cell.contexts)[rows], find(self._words, cell.words)[columns])
-        self._customers, self._mean_tables = _with_unseen(cell.counts), _with_unseen(table_sums) / len(parents)
+        self._customers, self._mean_tables = _with_unseen(cell.counts), _with_unseen(table_sums) / len(self._parents)
 
     def score(self, contexts: np.ndarray, words: np.ndarray) -> Columns:
         """What each token adds to the `_SUMS` of its document."""
