@@ -171,7 +171,11 @@ def _refuse_faulty(records: DataFrame, stored: Mapping[str, DataFrame]) -> DataF
     # Clashes are usually few. Written out, they have a known size, and spare the records a shuffle if so.
     flagged = records
     for verdict, values in zip(clashes, concurrently(records.sparkSession, materialize, clashes.values()), strict=True):
-        flagged = flagged.join(values.withColumn(verdict, F.lit(True)), values.columns, "left")
+        # Records without the value, like all those of other tables, match nothing and must not meet in one task.
+        is_absent = F.col(values.columns[0]).isNull().cast("long")
+        flags = values.withColumns({"spread": is_absent, verdict: F.lit(True)})
+        flagged = flagged.withColumn("spread", is_absent * F.xxhash64(*RECORD))
+        flagged = flagged.join(flags, [*values.columns, "spread"], "left")
     cases = [
         (F.col("is_malformed"), "malformed"),
         (lacks_value(), "null_value"),
