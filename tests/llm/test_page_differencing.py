@@ -1,7 +1,9 @@
 import html
 import random
 import re
+from collections import Counter
 from functools import cache
+from os.path import commonprefix
 
 import pytest
 from hypothesis import given
@@ -84,6 +86,70 @@ def test_the_partner_is_the_nearest_path_of_the_host_that_is_no_copy(spark):
     assert found[0][2] == found[1][2] == "\n".join(article(1))
 
 
+@pytest.mark.parametrize("min_range_pages", [1_000, 1])
+def test_every_one_of_many_adjacent_copies_loses_its_template(spark, min_range_pages):
+    placed = [(n, f"//mid/b?ref={n}", 0) for n in range(20)] + [(20, "//mid/a", 1), (21, "//mid/c", 2)]
+    placed += [(n, f"//edge/a#{n}", 3) for n in range(30, 50)] + [(50, "//edge/b", 4)]
+    placed += [(60, "//repeated/b", 5)] * 20 + [(61, "//repeated/a", 6)]
+    rows = [(n, url, f"<nav>{n}</nav>" + unmarked_page("h", article(seed))) for n, url, seed in placed]
+    found = extract_main_text(pages(spark, rows), min_range_pages=min_range_pages)
+    assert_rows(
+        found.selectExpr("page_id", "text", "partner_id IS NOT NULL", "n_shared_lines"),
+        [(n, "\n".join(article(seed)), True, 3) for n, _, seed in placed],
+    )
+
+
+@pytest.mark.parametrize("min_range_pages", [1_000, 1])
+def test_a_partner_is_found_beyond_many_longer_versions_of_a_page(spark, min_range_pages):
+    versions = [article(0), *([*article(0), f"Update {n}"] for n in range(20)), article(1)]
+    rows = [(n, f"//h/{n:02d}", unmarked_page("h", lines)) for n, lines in enumerate(versions)]
+    found = extract_main_text(pages(spark, rows), min_range_pages=min_range_pages)
+    assert_rows(found.where("page_id = 0").select("partner_id", "text"), [(21, "\n".join(article(0)))])
+
+
+def test_a_much_repeated_row_is_spread_over_tasks(spark):
+    keys = [0, *[1] * 800, 2]
+    rows = [(n, f"//h/{n}", unmarked_page("h", article(n))) for n in keys]
+    found = extract_main_text(pages(spark, rows), min_range_pages=1)
+    found = rows_of(found.selectExpr("page_id", "partner_id", "text", "spark_partition_id()"))
+    assert_rows([row[:3] for row in found], [(n, 0 if n == 1 else 1, "\n".join(article(n))) for n in keys])
+    assert max(Counter(row[3] for row in found).values()) < len(keys) / 4
+
+
+def test_a_page_is_not_emptied_by_a_menu_that_names_it(spark):
+    rows = [(1, "//h/a", "<p>Welcome<p>Contact"), (2, "//h/b", "<p>Welcome</p><nav>Contact</nav><p>News")]
+    assert_rows(extract_main_text(pages(spark, rows)).select("page_id", "text"), [(1, "Contact"), (2, "News")])
+
+
+@pytest.mark.parametrize("partners", [1, 2, 5])
+def test_partners_equal_those_of_a_search_through_the_whole_host(spark, partners):
+    rng = random.Random(partners)
+    runs = [[rng.sample("abcd", rng.randint(0, 4))] * rng.choice([1, 1, 1, 2, 25]) for _ in range(50)]
+    contents = [tuple(lines) for run in runs for lines in run]
+    urls = sorted(f"{rng.choice('ghhhhi')}/{n:04d}" for n in rng.sample(range(10_000), len(contents)))
+    rows = [(n, url, "".join(f"<p>{line}" for line in contents[n])) for n, url in enumerate(urls)]
+
+    def expected(n):
+        common = {other: set(common_subsequence(contents[n], other)) for other in set(contents)}
+
+        def distinct(others):
+            first = {}
+            for other in others:
+                if urls[other][0] == urls[n][0] and len(common[contents[other]]) < len(contents[n]):
+                    first.setdefault(contents[other], other)
+            return list(first.values())
+
+        sides = [*enumerate(distinct(range(n, -1, -1))), *enumerate(distinct(range(n, len(urls))))]
+        ranked = sorted((-len(commonprefix([urls[n], urls[other]])), step, other) for step, other in sides)
+        chosen = distinct(other for *_, other in ranked)[:partners]
+        shared = set.intersection(*(common[contents[other]] for other in chosen)) if chosen else set()
+        text = "\n".join(line for place, line in enumerate(contents[n]) if place not in shared)
+        return n, chosen[0] if chosen else None, text
+
+    found = extract_main_text(pages(spark, rows), partners, min_range_pages=1)
+    assert_rows(found.select("page_id", "partner_id", "text"), list(map(expected, range(len(rows)))))
+
+
 def test_odd_pages(spark):
     many = [f"line {n}" for n in range(5_000)]
     expected = [

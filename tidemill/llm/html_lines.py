@@ -55,9 +55,6 @@ class Line(NamedTuple):
     shared_depth: int
 
 
-LINE_TYPE = "struct<text: string, zone: int, is_headline: boolean, container: int, depth: int, shared_depth: int>"
-
-
 def page_lines(html: str) -> list[Line]:
     """The blocks that show any text, with character references decoded and white space collapsed.
 

@@ -3,56 +3,65 @@
 Pages of one host with similar paths come from one template. So all pages are put in order of host and path,
 each page's lines are aligned with those of its nearest neighbours, and the lines that they share are deleted.
 The order is cut into ranges of about equal size, which spreads a large host, and the text is shuffled once.
+
+Copies tell nothing about the template, so a partner can lie any number of pages or ranges away. Partners are
+found by outlines, the hashes of a page's content lines, and those in other ranges are sent along as guests.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
-from collections import Counter, defaultdict, deque
-from collections.abc import Hashable, Iterable, Iterator, Sequence
-from itertools import chain, islice
+import pickle
+import zlib
+from array import array
+from bisect import bisect_left, bisect_right
+from collections import Counter, OrderedDict, defaultdict
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from functools import lru_cache
+from itertools import chain, groupby, islice
 from os.path import commonprefix
+from tempfile import SpooledTemporaryFile
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_digest
 
 from tidemill.llm.documents import text_or_empty, utf8
-from tidemill.llm.html_lines import ARTICLE, FURNITURE, LINE_TYPE, Line, page_lines
+from tidemill.llm.html_lines import ARTICLE, FURNITURE, Line, page_lines
 from tidemill.llm.workers import arrow_schema, per_worker, to_batches, to_rows
+from tidemill.operators.joins import broadcast_if_few
+from tidemill.runtime import materialize
 from tidemill.session import task_count
 
 TEXT_SCHEMA = "page_id bigint, url string, text string, partner_id bigint, n_lines bigint, n_shared_lines bigint"
-_PARSED_SCHEMA = (
-    f"url_range int, address binary, is_guest boolean, page_id bigint, url string, lines array<{LINE_TYPE}>"
-)
+_OUTLINE_SCHEMA = "url_range int, address binary, outline binary"
+_PARSED_SCHEMA = f"{_OUTLINE_SCHEMA}, is_guest boolean, page_id bigint, url string, lines binary"
+_REQUEST_SCHEMA = f"{_OUTLINE_SCHEMA}, asker int, request binary"
+_OFFER_SCHEMA = "asker int, request binary, ranges_away int, step int, address binary, outline binary"
 _URL = r"(?s)^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#\x00]*)([^#\x00]*)"
-# Partners are chosen among this many pages on either side.
-_REACH = 3
+# Beyond this size, a host's pages wait on the task's disk while their partners are chosen.
+_SPOOL_BYTES = 32 << 20
 
 
 class _Page(NamedTuple):
-    """A guest is a page of the next range, which is here only to serve as a partner."""
+    """A guest is a page of another range, which is here only to serve as a partner."""
 
-    address: bytes
     is_guest: bool
     page_id: int | None
     url: str | None
     lines: list[Line]
 
-    @property
-    def host(self) -> bytes:
-        return self.address.partition(b"\0")[0]
-
 
 def extract_main_text(pages: DataFrame, partners: int = 2, min_range_pages: int = 200) -> DataFrame:
     """For every row of `page_id`, `url` and `html`, its main `text` with one line per block, and how it was found.
 
     A line is deleted if it aligns with a line of each of the `partners` nearest pages, of which `partner_id` is
-    the first. Asking more than one keeps a sentence that two articles share by chance. A neighbour that would
-    leave nothing is a copy and is passed over, and of two that are equally near the earlier is taken.
+    the first. Asking more than one keeps a sentence that two articles share by chance. A neighbour whose content
+    would leave nothing is a copy and is passed over, however many there are. Neighbours with equal content count
+    as one, and of two that are equally near the earlier is taken.
 
     Markup settles what differencing cannot. Paragraphs of an <article> stay even if shared, while marked
     furniture such as adverts and comments goes even though it differs from page to page. So a page without a
@@ -60,27 +69,33 @@ def extract_main_text(pages: DataFrame, partners: int = 2, min_range_pages: int
     ids each get their row back.
     """
     spark = pages.sparkSession
-    url, html = F.make_valid_utf8(F.col("url").cast("string")), utf8(F.col("html")).alias("html")
-    addressed = pages.select(_address(url).alias("address"), F.col("page_id").cast("long"), url.alias("url"), html)
+    url, html = F.make_valid_utf8(F.col("url").cast("string")), utf8(F.col("html"))
+    addressed = pages.select(_address(url, html), F.col("page_id").cast("long"), url.alias("url"), html.alias("html"))
     ranges = min(task_count(spark), 1 + pages.count() // min_range_pages)
-    edges = addressed.select("address").repartitionByRange(ranges, "address").sortWithinPartitions("address")
-    layout = per_worker(spark, _Layout(edges.mapInArrow(_range_edges, "edges array<binary>").collect()))
-    parsed_schema, text_schema = arrow_schema(_PARSED_SCHEMA), arrow_schema(TEXT_SCHEMA)
-
-    def dealt(page: dict) -> list[dict]:
-        page["lines"] = list(map(tuple, page_lines(page.pop("html").decode(errors="replace"))))
-        home, *others = layout.value.ranges_of(page["address"])
-        return [{**page, "url_range": place, "is_guest": place != home} for place in (home, *others)]
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return to_batches(chain.from_iterable(map(dealt, to_rows(batches))), parsed_schema)
-
-    def difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        in_order = (_Page(**row | {"lines": [Line(**line) for line in row["lines"]]}) for row in to_rows(batches))
-        return to_batches((_differenced(*placed, partners) for placed in _with_neighbours(in_order)), text_schema)
-
-    parsed = addressed.mapInArrow(parse, _PARSED_SCHEMA).repartitionById(ranges, "url_range")
-    return parsed.sortWithinPartitions("address", "lines").drop("url_range").mapInArrow(difference, TEXT_SCHEMA)
+    salted = addressed.select("address", F.rand(0).alias("salt")).repartitionByRange(ranges, "address", "salt")
+    starts = salted.groupBy(F.spark_partition_id()).agg(F.min("address")).collect()
+    layout = per_worker(spark, _Layout(start for _, start in starts))
+
+    def parse(rows: Iterator[dict]) -> Iterator[dict]:
+        # Repeats of a row go to its ranges in turn, and only the first is also sent as a guest.
+        turns = Counter()
+        for page in rows:
+            lines, address = _lines_of(page.pop("html")), page["address"]
+            page |= {"outline": _outline(lines), "lines": zlib.compress(pickle.dumps(list(map(tuple, lines))), 1)}
+            homes, turn = layout.value.ranges_of(address), turns[address]
+            home, places = homes[turn % len(homes)], {*homes, *(page["guest_of"] or ())}
+            if len(places) > 1:
+                turns[address] += 1
+            for place in [home] if turn else places:
+                yield {**page, "url_range": place, "is_guest": place != home}
+
+    def difference(host: bytes, rows: Iterator[dict]) -> Iterator[dict]:
+        paired = _with_partners(rows, partners) if host else ((_unpacked(row), []) for row in rows)
+        return (_differenced(page, chosen) for page, chosen in paired)
+
+    guests = _guests(addressed, layout, ranges, partners)
+    routed = addressed.join(broadcast_if_few(guests, guests.count()), "address", "left")
+    return _map_hosts(_map_rows(routed, parse, _PARSED_SCHEMA), ranges, difference, TEXT_SCHEMA)
 
 
 def common_subsequence(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[int]:
@@ -110,59 +125,203 @@ def _common_lengths(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return lengths
 
 
-def _address(url: Column) -> Column:
-    """Bytes that sort by host, then path and query, then page id."""
+def _address(url: Column, html: Column) -> Column:
+    """Bytes that sort by host, then path and query, then page id, and are equal only for repeats of a row."""
     host, path = (F.regexp_extract(text_or_empty(url), _URL, group) for group in (1, 2))
-    return F.concat_ws("\0", F.lower(host), path, F.col("page_id").cast("string")).cast("binary")
+    parts = F.lower(host), path, text_or_empty(F.col("page_id")), F.hex(F.xxhash64(url, html))
+    return F.concat_ws("\0", *parts).cast("binary").alias("address")
+
+
+def _host(row: dict) -> bytes:
+    return row["address"].partition(b"\0")[0]
+
 
+def _lines_of(html: bytes) -> list[Line]:
+    return page_lines(html.decode(errors="replace"))
 
-def _range_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    addresses = (address for batch in batches for address in batch["address"].to_pylist())
-    if edges := [*islice(addresses, _REACH), *deque(addresses, _REACH)]:
-        yield pa.record_batch({"edges": [edges]})
+
+def _content(lines: Sequence[Line]) -> list[str]:
+    return [line.text for line in lines if line.zone != FURNITURE]
+
+
+def _outline(lines: Sequence[Line]) -> bytes:
+    return b"".join(xxh3_64_digest(text.encode()) for text in _content(lines))
+
+
+def _contains(outline: bytes, part: bytes) -> bool:
+    rest = iter(array("Q", outline))
+    return all(line in rest for line in array("Q", part))
+
+
+def _unpacked(row: dict) -> _Page:
+    lines = list(map(Line._make, pickle.loads(zlib.decompress(row["lines"]))))
+    return _Page(row["is_guest"], row["page_id"], row["url"], lines)
 
 
 class _Layout:
-    """Where the order of addresses is cut, from the first and last few addresses of each range."""
-
-    def __init__(self, edges_by_range: Iterable[Sequence[list[bytes]]]):
-        ranges = sorted(list(map(bytes, edges)) for (edges,) in edges_by_range)
-        self._cuts = [edges[0] for edges in ranges[1:]]
-        self._near_ranges = defaultdict(set)
-        in_order = [(address, number) for number, edges in enumerate(ranges) for address in edges]
-        for place, (address, _) in enumerate(in_order):
-            nearby = in_order[max(0, place - _REACH) : place + _REACH + 1]
-            self._near_ranges[address].update(number for _, number in nearby)
-
-    def ranges_of(self, address: bytes) -> list[int]:
-        """A page's own range, followed by those that need it as a guest."""
-        home = bisect_right(self._cuts, address)
-        return [home, *sorted(self._near_ranges.get(address, set()) - {home})]
-
-
-def _with_neighbours(pages: Iterable[_Page]) -> Iterator[tuple[_Page, list[_Page]]]:
-    """Each of a range's own pages with the pages of its host around it, by longest common prefix of the path."""
-    window: deque[_Page | None] = deque([None] * 2 * _REACH, 2 * _REACH + 1)
-    for latest in chain(pages, [None] * _REACH):
-        window.append(latest)
-        if (page := window[_REACH]) and not page.is_guest:
-            outwards = (window[_REACH + side * step] for step in range(1, _REACH + 1) for side in (-1, 1))
-            around = [other for other in outwards if other and page.host and other.host == page.host]
-            yield page, sorted(around, key=lambda other: -len(commonprefix([page.address, other.address])))
-
-
-def _differenced(page: _Page, neighbours: Sequence[_Page], partners: int) -> dict:
+    """Where the order of addresses is cut, from the first address of each range."""
+
+    def __init__(self, starts: Iterable[bytes]):
+        self._cuts = sorted(map(bytes, starts))[1:]
+
+    def ranges_of(self, address: bytes) -> range:
+        """One range, or all that start with a much repeated row."""
+        last = bisect_right(self._cuts, address)
+        return range(min(bisect_left(self._cuts, address) + 1, last), last + 1)
+
+    def span_of(self, host: bytes) -> range:
+        """The ranges that can hold pages of a host."""
+        return range(bisect_left(self._cuts, host + b"\0"), bisect_left(self._cuts, host + b"\1") + 1)
+
+
+def _map_rows(rows: DataFrame, work: Callable[[Iterator[dict]], Iterable[dict]], ddl: str) -> DataFrame:
+    schema = arrow_schema(ddl)
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return to_batches(work(to_rows(batches)), schema)
+
+    return rows.mapInArrow(mapped, ddl)
+
+
+def _map_hosts(
+    rows: DataFrame, ranges: int, work: Callable[[bytes, Iterator[dict]], Iterable[dict]], ddl: str
+) -> DataFrame:
+    """Gives `work` each host of each range, with its rows in order of address."""
+    in_order = rows.repartitionById(ranges, "url_range").sortWithinPartitions("address")
+    return _map_rows(in_order, lambda own: chain.from_iterable(work(*group) for group in groupby(own, _host)), ddl)
+
+
+def _guests(addressed: DataFrame, layout: Broadcast, ranges: int, partners: int) -> DataFrame:
+    """The `address` of each page that the ranges in `guest_of` need as a partner.
+
+    A range whose own pages are too few on one side asks all the host's ranges on that side, once for each
+    outline, and takes the nearest of their offers. Pages are parsed for this alone, so that no text is stored.
+    """
+
+    def outline(rows: Iterator[dict]) -> Iterator[dict]:
+        spread = set()
+        for page in rows:
+            host, address = _host(page), page["address"]
+            if host and len(layout.value.span_of(host)) > 1 and address not in spread:
+                if len(homes := layout.value.ranges_of(address)) > 1:
+                    spread.add(address)
+                page["outline"] = _outline(_lines_of(page.pop("html")))
+                yield from ({**page, "url_range": place} for place in homes)
+
+    def ask(host: bytes, rows: Iterator[dict]) -> Iterator[dict]:
+        first, span = next(rows), layout.value.span_of(host)
+        home, own = first["url_range"], [row["outline"] for row in chain([first], rows)]
+        lacking = dict.fromkeys(
+            (wanted, beyond)
+            for inwards, beyond in ((own, range(span.start, home)), (own[::-1], range(home + 1, span.stop)))
+            for wanted, found in zip(inwards, _nearest_before(inwards, partners), strict=True)
+            if wanted and len(found) < partners
+        )
+        for number, (wanted, beyond) in enumerate(lacking):
+            request = {**first, "outline": wanted, "asker": home, "request": b"%b %d" % (host, number)}
+            yield from ({**request, "url_range": place} for place in beyond)
+
+    outlines = materialize(_map_rows(addressed.select("address", "html"), outline, _OUTLINE_SCHEMA), "outlines")
+    asked = _map_hosts(outlines, ranges, ask, _REQUEST_SCHEMA).unionByName(outlines, allowMissingColumns=True)
+    offers = _map_hosts(asked, ranges, lambda _, rows: _offers(rows, partners), _OFFER_SCHEMA)
+    nearest = (
+        offers.repartition("asker", "request")
+        .groupBy("asker", "request", "outline")
+        .agg(F.min(F.struct("ranges_away", "step", "address")).alias("offer"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("asker", "request").orderBy("offer")))
+        .where(F.col("place") <= partners)
+        .select("asker", "offer.address")
+    )
+    return materialize(nearest.groupBy("address").agg(F.collect_set("asker").alias("guest_of")), "guests")
+
+
+def _offers(rows: Iterable[dict], partners: int) -> Iterator[dict]:
+    """Answers the requests among a host's rows with the pages that are nearest to the asking range."""
+    first, last, requests = {}, OrderedDict(), defaultdict(list)
+    for row in rows:
+        if row["asker"] is None:
+            first.setdefault(row["outline"], row["address"])
+            last[row["outline"]] = row["address"]
+            last.move_to_end(row["outline"], last=False)
+        else:
+            requests[row["outline"], row["asker"] < row["url_range"]].append(row)
+    for (wanted, from_before), asking in requests.items():
+        usable = (page for page in (first if from_before else last).items() if not _contains(page[0], wanted))
+        for step, (outline, address) in enumerate(islice(usable, partners)):
+            for row in asking:
+                ranges_away = abs(row["url_range"] - row["asker"])
+                yield {**row, "ranges_away": ranges_away, "step": step, "address": address, "outline": outline}
+
+
+def _nearest_before(outlines: Sequence[bytes], count: int) -> Iterator[list[int]]:
+    """For each outline, the places of the `count` nearest distinct ones before it that do not contain it.
+
+    Copies are collapsed to the latest, and a search that reaches a copy of its own outline takes over what that found.
+    """
+    latest: OrderedDict[bytes, tuple[int, list[int]]] = OrderedDict()
+    for place, outline in enumerate(outlines):
+        found = {}
+        for other, (other_place, found_before) in reversed(latest.items()):
+            if not outline or len(found) == count:
+                break
+            if other == outline:
+                for earlier in found_before:
+                    found.setdefault(outlines[earlier], earlier)
+                break
+            if not _contains(other, outline):
+                found[other] = other_place
+        nearest = list(found.values())[:count]
+        latest[outline] = place, nearest
+        latest.move_to_end(outline)
+        yield nearest
+
+
+def _with_partners(rows: Iterable[dict], partners: int) -> Iterator[tuple[_Page, list[_Page]]]:
+    """Each of a range's own pages of one host with its partners, by longest common prefix of the path."""
+    with SpooledTemporaryFile(_SPOOL_BYTES) as spool:
+        addresses, outlines, offsets = [], [], array("Q")
+        for row in rows:
+            addresses.append(row.pop("address"))
+            outlines.append(row.pop("outline"))
+            offsets.append(spool.tell())
+            pickle.dump(row, spool)
+
+        @lru_cache(4 * partners)
+        def page_at(place: int) -> _Page:
+            spool.seek(offsets[place])
+            return _unpacked(pickle.load(spool))
+
+        from_end = list(_nearest_before(outlines[::-1], partners))
+        for place, before in enumerate(_nearest_before(outlines, partners)):
+            after = [len(outlines) - 1 - other for other in from_end.pop()]
+            if (page := page_at(place)).is_guest:
+                continue
+            around = sorted(
+                (-len(commonprefix([addresses[place], addresses[other]])), step, other)
+                for step, other in chain(enumerate(before), enumerate(after))
+            )
+            distinct = {}
+            for *_, other in around:
+                distinct.setdefault(outlines[other], other)
+            yield page, list(map(page_at, islice(distinct.values(), partners)))
+
+
+def _differenced(page: _Page, chosen: Sequence[_Page]) -> dict:
     texts = [line.text for line in page.lines]
     content = {place for place, line in enumerate(page.lines) if line.zone != FURNITURE}
-    aligned = ((other, set(common_subsequence(texts, [line.text for line in other.lines]))) for other in neighbours)
-    chosen = list(islice(((other, common) for other, common in aligned if content - common), partners))
-    shared = set.intersection(*(common for _, common in chosen)) if chosen else set()
+
+    def shared_with(other: _Page) -> set[int]:
+        common = set(common_subsequence(texts, [line.text for line in other.lines]))
+        # A partner's menu or teaser may quote all that a short page has of its own, and must not empty it.
+        return common if content - common else set(common_subsequence(texts, _content(other.lines)))
+
+    shared = set.intersection(*map(shared_with, chosen)) if chosen else set()
     kept = [place for place in sorted(content) if place not in shared or page.lines[place].zone == ARTICLE]
     return {
         "page_id": page.page_id,
         "url": page.url,
         "text": "\n".join(texts[place] for place in _near_headline(page.lines, kept)),
-        "partner_id": chosen[0][0].page_id if chosen else None,
+        "partner_id": chosen[0].page_id if chosen else None,
         "n_lines": len(texts),
         "n_shared_lines": len(shared),
     }
