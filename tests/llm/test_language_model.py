@@ -1,9 +1,11 @@
 import math
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -49,6 +51,15 @@ def test_blocks_round_trip(columns):
     assert [column.tolist() for column in blocks.unpack(packed)] == columns
 
 
+@pytest.mark.parametrize("kind", [pa.binary(), pa.large_binary()])
+def test_a_slice_of_a_batch_has_the_tokens_of_its_own_texts(kind):
+    texts = [b"The cat", b"", b"A DOG likes rain", "ÉMEU sees".encode(), b"fish"]
+    for first in range(len(texts)):
+        found = word_pairs.Tokens.of(pa.array(texts, kind)[first : first + 2])
+        alone = word_pairs.Tokens.of(pa.array(texts[first : first + 2], kind))
+        assert [part.tolist() for part in found] == [part.tolist() for part in alone]
+
+
 def test_gibbs_sweeps_reach_the_posterior_of_seating_customers_one_by_one():
     dishes, parent, chains = [0, 1, 0, 0, 1, 0], np.array([0.3, 0.1]), 20_000
     seatings = {(): 1.0}
@@ -133,6 +144,31 @@ def test_every_odd_row_is_scored_by_its_own_text(spark, model, sliced):
     assert score_documents(documents(spark, []), model).count() == 0
 
 
+def test_texts_beyond_the_first_chunk_of_a_batch_are_learned_and_scored(spark, tmp_path):
+    texts = [sentence(0) + " " * word_pairs.CHUNK_BYTES, *(f"{sentence(n)} Word{n}" for n in range(30)), None]
+    pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), tmp_path / "documents.parquet")
+    rows = [(n, zlib.crc32(str(n).encode()) % 5 == 1, tokens_of(text)) for n, text in enumerate(texts)]
+    counts = Counter(token for _, held_out, tokens in rows if not held_out for token in tokens)
+    total = counts.total() + 0.5 * (len(counts) + 1)
+
+    def expected(doc_id, held_out, tokens):
+        seen = [counts[token] for token in tokens]
+        base_score = sum(math.log10((count + 0.5) / total) for count in seen)
+        return doc_id, held_out, len(seen), sum(map(bool, seen)), counts.total(), base_score
+
+    scored = jobs.language_model_scores(spark, str(tmp_path)).drop("score", "perplexity")
+    assert_rows(scored, [expected(*row) for row in rows])
+
+
+def test_rounding_does_not_build_up_in_the_base_score_of_a_repeated_word(spark, model):
+    counts = Counter(token for _, text in TRAINING for token in tokens_of(text))
+    total = counts.total() + 0.5 * (len(counts) + 1)
+    texts = [f"{word} " * 100_000 for word in ("cat", "the", "unseen")]
+    expected = [math.fsum(math.log10((counts[token] + 0.5) / total) for token in tokens_of(text)) for text in texts]
+    scored = score_documents(documents(spark, list(enumerate(texts))), model).select("doc_id", "base_score")
+    assert [base_score for _, base_score in sorted(rows_of(scored))] == pytest.approx(expected, rel=0, abs=1e-9)
+
+
 def test_a_model_of_nothing_knows_only_the_unknown_word(spark):
     blank = train_language_model(documents(spark, []), Sampling(burn_in=0, samples=1))
     assert_rows(score_documents(documents(spark, [(1, "a b")]), blank), [(1, 3, 0, 0.0, 0.0, 1.0)])

@@ -69,8 +69,11 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def as_unchecked_strings(texts: pa.Array) -> pa.Array:
-    """Bytes in the type that Arrow's ASCII functions ask for, which do not mind broken UTF-8."""
-    return texts.cast(pa.large_binary()).view(pa.large_string())
+    """Bytes in the type that Arrow's ASCII functions ask for, which do not mind broken UTF-8.
+
+    The first text starts at byte 0. In a slice that was merely cast it does not, and `ascii_lower` misreads that.
+    """
+    return cut_at(*flat_bytes(texts)).view(pa.large_string())
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:

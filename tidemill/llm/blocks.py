@@ -26,7 +26,8 @@ _ENTRIES_PER_STEP = 1 << 20
 def pack(*columns: np.ndarray) -> bytes:
     """Compresses integer columns of any lengths. Bytes of equal significance go together, for small numbers."""
     header = np.array([len(columns), *map(len, columns)], "<i8")
-    planes = np.concatenate(columns, dtype="<i8").view(np.uint8).reshape(-1, 8).T
+    # `tobytes` would transpose too, but several times more slowly than `copy`.
+    planes = np.concatenate(columns, dtype="<i8").view(np.uint8).reshape(-1, 8).T.copy()
     return header.tobytes() + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
@@ -34,7 +35,7 @@ def unpack(block: bytes) -> Columns:
     count = int.from_bytes(block[:8], "little")
     bounds = bounds_of(np.frombuffer(block, "<i8", count, 8))
     planes = pa.decompress(memoryview(block)[8 + 8 * count :], 8 * bounds[-1], "zstd", asbytes=True)
-    values = np.frombuffer(np.frombuffer(planes, np.uint8).reshape(8, -1).T.tobytes(), "<i8")
+    values = np.stack(np.frombuffer(planes, np.uint8).reshape(8, -1), axis=1).ravel().view("<i8")
     return np.split(values, bounds[1:-1])
 
 

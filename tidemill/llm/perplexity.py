@@ -24,6 +24,9 @@ from tidemill.runtime import materialize, union_all
 _SUMS = ("n_tokens", "n_known", "base_score", "score")
 # Log probabilities are added as whole numbers of these units, which pack well and sum alike in any order.
 _UNITS = 2.0**30
+# What that rounds off a base score would grow with every repeat of a word, so it is added apart, in finer units.
+_PARTS = (*_SUMS, "base_rest")
+_PARTS_SCHEMA = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double, base_rest double"
 _MAX_RETURN_SLOTS = 4096
 _MAX_SHARES = 1 << 22
 _TOKENS_PER_STEP = 1 << 18
@@ -86,17 +89,19 @@ def _sums_by_id(texts: DataFrame, model: PitmanYorModel) -> DataFrame:
     def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, *partial_sums in gathered(block for batch in batches for block in batch["block"]):
             order = np.argsort(doc_ids, kind="stable")
-            doc_ids, tokens, known, base, score = _summed_runs(doc_ids[order], [sums[order] for sums in partial_sums])
-            yield pa.record_batch([doc_ids, tokens, known, base / _UNITS, score / _UNITS], ["doc_id", *_SUMS])
+            *counted, base, score, rest = _summed_runs(doc_ids[order], [sums[order] for sums in partial_sums])
+            yield pa.record_batch([*counted, base / _UNITS, score / _UNITS, rest / _UNITS**2], ["doc_id", *_PARTS])
 
     requests = by_slot(deal(texts, entries_of, slot_of, slots), slots)
     parts = by_slot(_parts_by_slot(model, slot_bounds), slots)
     answers = requests.groupBy("slot").cogroup(parts.groupBy("slot")).applyInArrow(answer, BLOCK_SCHEMA)
     return (
         by_slot(answers, return_slots)
-        .mapInArrow(as_rows, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
+        .mapInArrow(as_rows, _PARTS_SCHEMA)
         .groupBy("doc_id")
-        .agg(*[F.sum(name).alias(name) for name in _SUMS])
+        .agg(*[F.sum(name).alias(name) for name in _PARTS])
+        .withColumn("base_score", F.col("base_score") + F.col("base_rest"))
+        .drop("base_rest")
     )
 
 
@@ -119,7 +124,8 @@ class _CellScorer:
 
     def _take_words(self, grid: Grid, ids: np.ndarray, counts: np.ndarray, *samples: np.ndarray) -> None:
         self._words, choices = ids.copy(), grid.n_words + 1
-        self._base_scores = _as_units((_with_unseen(counts) + 0.5) / (grid.n_tokens + 0.5 * choices))
+        frequencies = (_with_unseen(counts) + 0.5) / (grid.n_tokens + 0.5 * choices)
+        self._base_scores, self._base_rests = _as_units(frequencies), _rounded_off(frequencies)
         self._parent_probabilities = [
             self._sampling.parent.predict(_with_unseen(customers), _with_unseen(tables), *totals[:2], 1 / choices)
             for customers, tables, totals in zip(samples[1::3], samples[2::3], self._parents, strict=True)
@@ -131,7 +137,7 @@ class _CellScorer:
         self._customers, self._mean_tables = _with_unseen(cell.counts), _with_unseen(table_sums) / len(self._parents)
 
     def score(self, contexts: np.ndarray, words: np.ndarray) -> Columns:
-        """What each token adds to the `_SUMS` of its document."""
+        """What each token adds to the `_PARTS` of its document."""
         rows, columns = find(self._contexts, contexts), find(self._words, words)
         pairs = find(self._keys, self._key(rows, columns))
         # A prediction is linear in the pair's own tables, so their mean serves for every sample.
@@ -141,7 +147,8 @@ class _CellScorer:
             for tables, parent in zip(self._context_tables, self._parent_probabilities, strict=True)
         )
         scores = _as_units(sum(predictions) / len(self._parents))
-        return np.ones(len(words), bool), columns < len(self._words), self._base_scores[columns], scores
+        is_known = columns < len(self._words)
+        return np.ones(len(words), bool), is_known, self._base_scores[columns], scores, self._base_rests[columns]
 
     def _key(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         return rows * (len(self._words) + 1) + columns
@@ -193,3 +200,8 @@ def _with_unseen(values: np.ndarray) -> np.ndarray:
 
 def _as_units(probabilities: np.ndarray) -> np.ndarray:
     return np.rint(np.log10(probabilities) * _UNITS).astype(np.int64)
+
+
+def _rounded_off(probabilities: np.ndarray) -> np.ndarray:
+    """What `_as_units` leaves out, with each unit divided into `_UNITS` again."""
+    return np.rint((np.log10(probabilities) * _UNITS - _as_units(probabilities)) * _UNITS).astype(np.int32)

@@ -160,10 +160,12 @@ def count_pairs(texts: DataFrame, grid: Grid) -> DataFrame:
 
 def find(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The place of each value among distinct sorted ones; their number for a value that is not there."""
-    places = np.searchsorted(ordered, values)
+    # Searching for each distinct value once, and in order, avoids most cache misses.
+    distinct, inverse = np.unique(values, return_inverse=True)
+    places = np.searchsorted(ordered, distinct)
     if len(ordered):
-        places[ordered.take(places, mode="clip") != values] = len(ordered)
-    return places
+        places[ordered.take(places, mode="clip") != distinct] = len(ordered)
+    return places[inverse]
 
 
 def sums_by(places: np.ndarray, values: np.ndarray, length: int) -> np.ndarray:
