@@ -89,7 +89,10 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets as `kind:start:end`, with counts and a digest of those that known patterns find."""
+    """Every document's secrets as `kind:start:end`, with counts and a digest of those that known patterns find.
+
+    A span is the whole match of its pattern, so that of an assignment starts at its keyword.
+    """
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
@@ -98,7 +101,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
     documents = read_table(spark, data_dir, "documents")
-    return find_secrets(documents, RandomnessModel.train(labelled_samples(documents))).select(
+    return find_secrets(documents, RandomnessModel.train(labelled_samples(documents)), whole_matches=True).select(
         "doc_id",
         *[count_of(rule.kind) for rule in KNOWN_PATTERNS],
         F.sha2(listed(F.filter("spans", lambda span: span.kind != CANDIDATES.kind)), 256).alias("base_sha256"),

@@ -36,11 +36,14 @@ MIN_LOG_RATIO = 8.0
 PLACEHOLDER = "[SECRET]"
 
 
-def secret_spans(text: Column, model: RandomnessModel, min_log_ratio: float = MIN_LOG_RATIO) -> Column:
+def secret_spans(
+    text: Column, model: RandomnessModel, min_log_ratio: float = MIN_LOG_RATIO, whole_matches: bool = False
+) -> Column:
     """A text's secrets as structs of `kind`, `start` and `end`, by start and then in the order of the rules.
 
     Places are code points from 0, and ends exclusive. Spans of one kind never overlap, but those of different
     kinds may: the model adds spans of kind `random` and takes none away. A null or empty text has none.
+    The span of an assignment is its value, or with `whole_matches` all from its keyword to the end of its value.
     """
 
     def spans_of(order: int, rule: Rule) -> Column:
@@ -48,20 +51,25 @@ def secret_spans(text: Column, model: RandomnessModel, min_log_ratio: float = MI
         if rule is CANDIDATES:
             matches = F.filter(matches, lambda match: model.log_likelihood_ratio(match["text"]) >= min_log_ratio)
 
+        def secret(match: Column) -> Column:
+            return F.regexp_extract(match["text"], rule.pattern, rule.group) if rule.group else match["text"]
+
         def span(match: Column) -> Column:
-            secret = F.regexp_extract(match["text"], rule.pattern, rule.group) if rule.group else match["text"]
-            fields = {"start": match["end"] - F.length(secret), "order": order, "kind": rule.kind, "end": match["end"]}
+            length = F.length(match["text"] if whole_matches else secret(match))
+            fields = {"start": match["end"] - length, "order": order, "kind": rule.kind, "end": match["end"]}
             return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
 
-        return F.filter(F.transform(matches, span), lambda found: found["end"] - found["start"] >= rule.min_chars)
+        return F.transform(F.filter(matches, lambda match: F.length(secret(match)) >= rule.min_chars), span)
 
     ordered = F.sort_array(F.concat(*[spans_of(*numbered) for numbered in enumerate((*KNOWN_PATTERNS, CANDIDATES))]))
     return F.transform(ordered, lambda span: F.struct(*[span[name].alias(name) for name in ("kind", "start", "end")]))
 
 
-def find_secrets(documents: DataFrame, model: RandomnessModel, min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
+def find_secrets(
+    documents: DataFrame, model: RandomnessModel, min_log_ratio: float = MIN_LOG_RATIO, whole_matches: bool = False
+) -> DataFrame:
     """The `spans` of every row, repeats and null ids included."""
-    spans = secret_spans(F.col("text"), model, min_log_ratio)
+    spans = secret_spans(F.col("text"), model, min_log_ratio, whole_matches)
     return documents.select(F.col("doc_id").cast("long"), spans.alias("spans"))
 
 
